@@ -85,6 +85,11 @@ def minute_key(instant: Column | str) -> Column:
     return F.translate(F.substring_index(format_time(instant), ":", 2), "- :", "")
 
 
+def day_literal(day: date) -> Column:
+    """``day`` as a constant. Unlike ``lit``, this also takes the years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def midnight(day: date) -> datetime:
     """The first instant of a UTC day, for use as a parameter."""
     return datetime.combine(day, time.min, timezone.utc)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import id_list, json_object, none_if
-from shoptrail.functions.times import as_instant, is_day, is_time, utc_day
+from shoptrail.functions.times import as_instant, day_literal, is_day, is_time, utc_day
 
 ABSENT_ID = -1
 OPTIONAL_IDS = ("user_id", "click_category_id", "click_product_id", "city_id")
@@ -35,7 +35,7 @@ def scan_actions(log: DataFrame, start: date, end: date) -> DataFrame:
     """
     if dict(log.dtypes)["date"] == "string":
         return log.where(F.col("date").between(start.isoformat(), end.isoformat()))
-    return log.where(F.col("date").between(start, end))
+    return log.where(F.col("date").between(day_literal(start), day_literal(end)))
 
 
 def normalize_actions(raw: DataFrame) -> DataFrame:

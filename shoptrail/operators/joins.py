@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from shoptrail.operators.ordering import running_max
-from shoptrail.workspace import materialize, materialize_with
+from shoptrail.workspace import materialize, materialize_with, shuffle_partitions
 
 BROADCAST_SETTING = "spark.shoptrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -33,24 +33,26 @@ def lookup_join(
     if weight:
         totals["facts"] = F.sum(weight)
     lookup, measured = materialize_with(lookup, **totals)
-    if _fits_broadcast(lookup, measured["bytes"]):
+    if fits_broadcast(facts.sparkSession, measured["bytes"]):
         return facts.join(F.broadcast(lookup), key, how)
     if weight:
-        hot = lookup.where(F.col(weight) > HOT_SHARE * (measured["facts"] or 0))
+        heavy = lookup.where(F.col(weight) > HOT_SHARE * (measured["facts"] or 0))
+        hot_keys = [row[key] for row in heavy.select(key).collect()]
     else:
-        hot = frequent_values(facts, key, HOT_SHARE)
-    return salted_join(facts, lookup, key, [row[0] for row in hot.select(key).collect()], how)
+        hot_keys = frequent_keys(facts, key)
+    salting = Salting(facts.sparkSession, key, hot_keys)
+    return salting.join(salting.spread(facts), lookup, how)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and mark them for broadcast if their measured size allows it."""
     rows, measured = materialize_with(rows, bytes=F.sum(_row_bytes(rows)))
-    return F.broadcast(rows) if _fits_broadcast(rows, measured["bytes"]) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, measured["bytes"]) else rows
 
 
-def _fits_broadcast(rows: DataFrame, size: int | None) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return (size or 0) <= int(limit)
+def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether ``size`` bytes may be sent to every executor."""
+    return (size or 0) <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -82,28 +84,36 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot_keys: Sequence, how: str = "inner"
-) -> DataFrame:
-    """Join with the facts of ``hot_keys``, and those without a key, spread over all tasks.
+def frequent_keys(rows: DataFrame, key: str) -> list:
+    """The hot values of ``key``."""
+    return [row[key] for row in frequent_values(rows, key, HOT_SHARE).collect()]
+
+
+class Salting:
+    """Spreads the facts of hot keys, and those without a key, over all tasks of a join.
 
     The salt is the input partition's number. It separates even identical rows, and unlike a
     random number it comes out the same when a lost task runs again.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.col(key).isin(list(hot_keys))
-    own_salt = F.when(hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn(_SALT, own_salt)
-        .join(lookup.withColumn(_SALT, every_salt), [key, _SALT], how)
-        .drop(_SALT)
-    )
 
+    def __init__(self, spark: SparkSession, key: str, hot_keys: Sequence):
+        self.keys = [key, _SALT]
+        self.salts = shuffle_partitions(spark)
+        self._hot = F.col(key).isin(list(hot_keys))
+        self._keyless = F.col(key).isNull()
 
-def as_of_join(
-    rows: DataFrame, history: DataFrame, key: str, time: str, since: str
-) -> DataFrame:
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Give each fact its salt."""
+        salt = F.when(self._hot | self._keyless, F.spark_partition_id() % self.salts).otherwise(0)
+        return facts.withColumn(_SALT, salt)
+
+    def join(self, spread_facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join facts from :meth:`spread` to a lookup, whose hot rows are repeated per salt."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(self._hot, self.salts - 1).otherwise(0)))
+        return spread_facts.join(lookup.withColumn(_SALT, every_salt), self.keys, how).drop(_SALT)
+
+
+def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, since: str) -> DataFrame:
     """Give each row the columns of its key's latest ``history`` row with ``since <= time``.
 
     A null ``since`` means from the beginning. Among history rows of the same instant, the one

@@ -11,6 +11,7 @@ from shoptrail.operators.cleaning import ID_LISTS
 from shoptrail.operators.joins import lookup_join
 
 PROFILE_FIELDS = ("age", "professional", "sex", "city")
+SESSION_LISTS = ("search_keywords", "click_category_ids")
 
 _MOST_VALUES_AS_FLAGS = 32
 
@@ -23,8 +24,9 @@ def session_summary(
 ) -> DataFrame:
     """One row per session with its user, times, lengths, keywords and clicked categories.
 
-    The user is the smallest one present. ``visit_length`` is in seconds and ``step_length``
-    counts rows. ``by`` names further columns within which sessions are formed separately.
+    The user is the smallest one present. ``visit_length`` is in seconds, ``step_length`` counts
+    rows, and ``last_date`` is the last day that a row is filed under. ``by`` names further columns
+    within which sessions are formed separately.
 
     Every aggregate is combined before the shuffle, so a huge session costs one row per input
     partition. Only the two sorted lists grow with a session's variety. Spark drops them when they
@@ -36,6 +38,7 @@ def session_summary(
         F.max("action_time").alias("end_time"),
         seconds_between(F.min("action_time"), F.max("action_time")).alias("visit_length"),
         F.count("*").alias("step_length"),
+        F.max("date").alias("last_date"),
         _distinct_values("search_keyword", "string", keywords).alias("search_keywords"),
         _distinct_values("click_category_id", "bigint", category_ids).alias("click_category_ids"),
     )
@@ -73,30 +76,26 @@ def _first_uses(actions: DataFrame, column: str, count: str) -> DataFrame:
     )
 
 
-def partial_sessions(actions: DataFrame) -> DataFrame:
-    """Summarize one batch of actions in a form that :func:`merge_sessions` can combine."""
-    return merge_sessions(
-        actions.select(
-            "session_id",
-            "user_id",
-            F.col("action_time").alias("start_time"),
-            F.col("action_time").alias("end_time"),
-            F.lit(1).alias("step_length"),
-            F.col("date").alias("last_date"),
-        )
-    )
+def merge_sessions(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Combine summaries of disjoint batches into what one pass over all actions would give.
 
+    ``parts`` may have any of the columns of :func:`session_summary` beside the two times.
+    """
 
-def merge_sessions(parts: DataFrame) -> DataFrame:
-    """Combine summaries of disjoint batches into what one pass over all actions would give."""
-    return parts.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        seconds_between(F.min("start_time"), F.max("end_time")).alias("visit_length"),
-        F.sum("step_length").alias("step_length"),
-        F.max("last_date").alias("last_date"),
-    )
+    def united(values: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(values))))
+
+    merged = {
+        "user_id": F.min("user_id"),
+        "start_time": F.min("start_time"),
+        "end_time": F.max("end_time"),
+        "visit_length": seconds_between(F.min("start_time"), F.max("end_time")),
+        "step_length": F.sum("step_length"),
+        "last_date": F.max("last_date"),
+        **{values: united(values) for values in SESSION_LISTS},
+    }
+    present = [value.alias(name) for name, value in merged.items() if name in parts.columns]
+    return parts.groupBy(*by, "session_id").agg(*present)
 
 
 def join_user_profile(sessions: DataFrame, users: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ STEP_BUCKETS = (
 )
 BUCKETS = VISIT_BUCKETS + STEP_BUCKETS
 SESSION_COUNT = "session_count"
+COUNT_COLUMNS = (SESSION_COUNT, *[bucket.name for bucket in BUCKETS])
 SEGMENT_FIELDS = ("sex", "professional", "city")
 
 

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import day_literal
 from shoptrail.operators import cleaning, filters, pages, rankings, sampling, sessions, stats
 from shoptrail.operators.tasks import Task
 from shoptrail.plans.inputs import (
@@ -185,14 +186,15 @@ def backfill_daily_session_stat(
 
     All days come from one scan. They replace their own partitions and leave other days alone.
     """
-    actions = read_actions(spark, location, task).withColumnRenamed("date", "report_date")
+    actions = read_actions(spark, location, task).withColumn("report_date", F.col("date"))
     daily = filters.task_sessions(actions, read_users(spark, location), task, by=["report_date"])
+    first, last = day_literal(task.start_date), day_literal(task.end_date)
     days = spark.range((task.end_date - task.start_date).days + 1).select(
-        F.date_add(F.lit(task.start_date), F.col("id").cast("int")).alias("report_date")
+        F.date_add(first, F.col("id").cast("int")).alias("report_date")
     )
     path = destination or new_folder(spark, "daily_session_stat")
     stored = replace_partitions(stats.session_aggr_stat_by(daily, days), path, ["report_date"])
-    return stored.where(F.col("report_date").between(task.start_date, task.end_date))
+    return stored.where(F.col("report_date").between(first, last))
 
 
 def visit_length_histogram(

@@ -35,7 +35,7 @@ _LISTED = ("session_id", "user_id", "start_time", "visit_length", "step_length")
 
 def session_summary(spark: SparkSession, location: str) -> DataFrame:
     """Summarize every session: user, times, lengths, keywords and clicked categories."""
-    return read_sessions(spark, location)
+    return read_sessions(spark, location).drop("last_date")
 
 
 def session_keywords(spark: SparkSession, location: str) -> DataFrame:

@@ -47,11 +47,13 @@ def _read_tasks(spark: SparkSession, location: str) -> tuple[DataFrame, tasks.Ta
     """The parsed tasks, and the date range that covers all of them."""
     parsed, span = materialize_with(
         tasks.parse_tasks(read_table(spark, location, "analysis_tasks")),
-        first=F.min("start_date"),
-        last=F.max("end_date"),
+        first=F.min("start_date").cast("string"),
+        last=F.max("end_date").cast("string"),
     )
     tasks.log_task_findings(parsed)
-    return parsed, tasks.Task(span["first"] or date.max, span["last"] or date.min)
+    if span["first"] is None:
+        return parsed, tasks.Task(date.max, date.min)
+    return parsed, tasks.Task(date.fromisoformat(span["first"]), date.fromisoformat(span["last"]))
 
 
 def _sessions_per_task(

@@ -114,7 +114,7 @@ def merge_daily_sessions(
 
     def summarize(first: date, last: date) -> DataFrame:
         actions = cleaning.normalize_actions(cleaning.scan_actions(raw, first, last))
-        return sessions.partial_sessions(actions)
+        return sessions.session_summary(actions).drop(*sessions.SESSION_LISTS)
 
     initial = summarize(date.min, initial_until)
     path = destination or new_folder(spark, "sessions")
@@ -148,6 +148,6 @@ def erase_deleted_users(
     if copy.last_batch() is None:
         copy.replace(0, raw)
     copy.replace(copy.last_batch() + 1, profiles.without_users(copy.read(), accounts))
-    for folder in copy.superseded():
+    for folder in copy.purge():
         log.warning("%s is superseded and may still hold rows of closed accounts", folder)
     return copy.read()

@@ -1,6 +1,5 @@
 """Parquet tables that incremental jobs change one numbered batch at a time."""
 
-import logging
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -17,8 +16,6 @@ Transform = Callable[[DataFrame], DataFrame]
 _COMPLETE_FOLDER = re.compile(r"(changes|snapshot)-(-?\d+)/_SUCCESS\Z")
 _WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-log = logging.getLogger(__name__)
-
 
 def latest_per(*keys: str) -> Transform:
     """A merge rule under which each key keeps its row of the most recent batch."""
@@ -74,69 +71,80 @@ class IncrementalTable:
         ``only`` narrows the stored rows to some keys ahead of the merge, so that the others are
         neither shuffled nor, where Parquet statistics allow, read.
         """
-        folders = _current([f for f in self._complete() if before is None or f.batch < before])
-        if folders:
-            batch = F.regexp_extract("_metadata.file_path", r"[a-z]-(-?\d+)/[^/]*\z", 1)
-            rows = self._spark.read.schema(self._schema).parquet(*map(self._location, folders))
-        else:
-            batch = F.lit(None)
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
-            rows = self._spark.range(1).select(nulls).limit(0)
-        rows = rows.withColumn(BATCH, batch.cast("bigint"))
-        if only:
+        folders = self._current(before)
+        rows = self._scan(folders)
+        if only and folders:
             rows = only(rows)
         if len(folders) > 1:
             rows = self._merge(rows)
         return rows.select(self._schema.names)
 
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        """Merge in ``changes``, at most one row per key, unless ``batch`` is already applied."""
-        if self._write_once(_Folder(batch, "changes"), changes):
-            earlier = _current([folder for folder in self._complete() if folder.batch < batch])
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows behind :meth:`read`, for a caller that aggregates them anyway."""
+        return self._scan(self._current(before)).drop(BATCH)
+
+    def apply(self, batch: int, changes: DataFrame) -> DataFrame:
+        """Merge in ``changes``, one row per key, unless ``batch`` is already applied.
+
+        Returns the batch's rows as stored, which later steps can read without computing them again.
+        """
+        folder, earlier = _Folder(batch, "changes"), self._current()
+        if self._is_new(batch, earlier):
+            self._write(folder, changes)
             if len(earlier) >= self._compact_every:
                 # The snapshot ends before this batch, which a restart may still have to replay.
-                # The folders it replaces stay one cycle longer for readers that are under way.
                 self._write(_Folder(earlier[-1].batch, "snapshot"), self.read(before=batch))
-                self._remove_own_before(earlier[0])
+                self._remove_own_before(earlier)
+        return self._spark.read.schema(self._schema).parquet(self._location(folder))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless ``batch`` is already applied."""
-        snapshot = _Folder(batch, "snapshot")
-        if self._write_once(snapshot, rows):
-            self._remove_own_before(snapshot)
+        earlier = self._current()
+        if self._is_new(batch, earlier):
+            self._write(_Folder(batch, "snapshot"), rows)
+            self._remove_own_before(earlier)
+
+    def purge(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and list those of earlier runs.
 
-    def superseded(self) -> list[str]:
-        """Folders that no longer count. Those of earlier runs are the caller's to remove."""
-        complete = self._complete()
-        return [self._location(f) for f in complete if f not in _current(complete)]
+        Without this call, superseded folders stay for one more snapshot, for readers under way.
+        """
+        current = self._current()
+        self._remove_own_before(current)
+        return [self._location(folder) for folder in self._complete() if folder not in current]
 
     def _location(self, folder: _Folder) -> str:
         return f"{self.path}/{folder.kind}-{folder.batch}"
 
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._spark.range(1).select(nulls).limit(0)
+        batch = F.regexp_extract("_metadata.file_path", r"[a-z]-(-?\d+)/[^/]*\z", 1)
+        rows = self._spark.read.schema(self._schema).parquet(*map(self._location, folders))
+        return rows.withColumn(BATCH, batch.cast("bigint"))
+
     def _complete(self) -> list[_Folder]:
         markers = map(_COMPLETE_FOLDER.search, files.matching(self._spark, self.path, "*/_SUCCESS"))
         return sorted(_Folder(int(marker[2]), marker[1]) for marker in markers if marker)
 
-    def _write_once(self, folder: _Folder, rows: DataFrame) -> bool:
-        last = self.last_batch()
-        if last is not None and folder.batch <= last:
-            log.info("Batch %d is already in %s", folder.batch, self.path)
-            return False
-        self._write(folder, rows)
-        return True
+    def _current(self, before: int | None = None) -> list[_Folder]:
+        """The last snapshot and the changes after it."""
+        folders = [f for f in self._complete() if before is None or f.batch < before]
+        snapshots = [place for place, folder in enumerate(folders) if folder.kind == "snapshot"]
+        return folders[max(snapshots, default=0) :]
+
+    def _is_new(self, batch: int, earlier: list[_Folder]) -> bool:
+        if earlier and batch < earlier[-1].batch:
+            raise ValueError(f"{self.path} is at batch {earlier[-1].batch}, ahead of batch {batch}")
+        return not earlier or batch > earlier[-1].batch
 
     def _write(self, folder: _Folder, rows: DataFrame) -> None:
         writer = rows.select(self._schema.names).write.options(**_WRITE_SUCCESS_MARKER)
         writer.mode("overwrite").parquet(self._location(folder))
         self._written.append(folder)
 
-    def _remove_own_before(self, oldest_needed: _Folder) -> None:
-        for folder in [written for written in self._written if written < oldest_needed]:
+    def _remove_own_before(self, needed: list[_Folder]) -> None:
+        for folder in [written for written in self._written if needed and written < needed[0]]:
             files.remove(self._spark, self._location(folder))
             self._written.remove(folder)
-
-
-def _current(folders: list[_Folder]) -> list[_Folder]:
-    """The last snapshot among sorted ``folders`` and the changes after it."""
-    snapshots = [place for place, folder in enumerate(folders) if folder.kind == "snapshot"]
-    return folders[max(snapshots, default=0) :]

@@ -14,7 +14,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail.sources import files
 
@@ -58,10 +58,41 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate the aggregates ``totals`` in the same pass."""
-    observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    """Materialize ``rows`` and evaluate numeric or text aggregates over them in the same pass."""
+    # An Observation object would leave the session unserializable in Spark 4.1, which breaks every
+    # MLlib model that is fitted afterwards. Named metrics have no such effect.
+    observed = rows.observe("totals", *[total.alias(name) for name, total in totals.items()])
+    stored = materialize(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, {name: metrics.get(place) for place, name in enumerate(totals)}
+
+
+class LoopState:
+    """The successive states of an iterative job, as tables of which only the last few are kept.
+
+    Unlike a checkpoint, a table also resets Spark's size estimate, which would otherwise be
+    multiplied by itself in every iteration that joins the state twice.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, generations: int = 2):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._generations = generations
+        self._written = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state and return it as stored."""
+        path = f"{self._folder}/{self._written}"
+        rows.write.parquet(path)
+        if self._written >= self._generations:
+            files.remove(self._spark, f"{self._folder}/{self._written - self._generations}")
+        self._written += 1
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
