@@ -192,6 +192,7 @@ def _build(spark: SparkSession, kind: type, value, options: dict):
         if value.startswith("jdbc:"):
             return DatabaseReports(_build(spark, Database, value, options))
         return FolderReports(value)
-    if kind in _DETAILS:
-        return kind(value, **{name: options[name] for name in _DETAILS[kind] if name in options})
-    return value
+    details = {name: options[name] for name in _DETAILS.get(kind, ()) if name in options}
+    if kind is Database:
+        return Database(value, password=os.environ.get(PASSWORD_VARIABLE), **details)
+    return StreamRun(value, **details) if kind is StreamRun else value
