@@ -85,7 +85,9 @@ def _move_nodes(graph: DataFrame) -> tuple[DataFrame, float]:
                 "sum(inside) AS inside", "sum(cast(degree AS decimal(19, 0)) * volume) AS expected"
             ).first()
             weight = totals["weight"]
-            scored.append(((measured["inside"] * weight - int(measured["expected"])) / weight**2, state))
+            scored.append(
+                ((measured["inside"] * weight - int(measured["expected"])) / weight**2, state)
+            )
             if sweep and scored[-1][0] - scored[-2][0] < LEAST_GAIN:
                 break
             state = moved
@@ -102,7 +104,9 @@ def _sweep(edges: Edges, state: DataFrame, total_weight: int, sweep: int) -> Dat
     )
     options = (
         offers.unionByName(
-            placed.select("node", "degree", "community", "volume", F.lit(0).alias("weight"), "inner"),
+            placed.select(
+                "node", "degree", "community", "volume", F.lit(0).alias("weight"), "inner"
+            ),
             allowMissingColumns=True,
         )
         .groupBy("node", "degree", "community", "volume")

@@ -23,7 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = remaining.advance(edges)
         if edges.isEmpty():
             break
-        lots = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in edges.columns]
+        lots = [
+            F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node"))
+            for end in edges.columns
+        ]
         merge = broadcast_if_small(
             both_directions(edges)
             .groupBy(F.col("source").alias("node"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import Salting, fits_broadcast, frequent_keys
 from shoptrail.operators.ordering import with_neighbors
 
-# Room for a node's id, a few numbers and its entry in a hash table.
-_NODE_BYTES = 96
+# Room for a row of a node's id and up to four numbers.
+_NODE_BYTES = 48
 
 
 def click_successors(actions: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def product_click_rank(actions: DataFrame, iterations: int) -> DataFrame:
                 .select(F.col("target").alias("node"), share)
                 .unionByName(nodes, allowMissingColumns=True)
                 .groupBy("node")
-                .agg(F.max("outgoing").alias("outgoing"), (base + DAMPING * received).alias("score")),
+                .agg(
+                    F.max("outgoing").alias("outgoing"), (base + DAMPING * received).alias("score")
+                ),
                 stranded=F.sum(F.when(dead_end, F.col("score"))),
             )
             stranded = totals["stranded"] or 0.0

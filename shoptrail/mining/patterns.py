@@ -86,13 +86,17 @@ def _condense(views: DataFrame, visited: DataFrame) -> DataFrame:
     ends = [F.struct(F.col(end).alias("action_time"), "page_id") for end in ("first", "last")]
     landmarks = (
         visited.groupBy("session_id")
-        .agg(F.flatten(F.collect_list(F.array(*ends))).alias("marks"), F.sum("views").alias("views"))
+        .agg(
+            F.flatten(F.collect_list(F.array(*ends))).alias("marks"), F.sum("views").alias("views")
+        )
         .where(F.col("views") > MOST_VIEWS_UNCONDENSED)
     )
     marked = lookup_join(views, landmarks, "session_id", "left", weight="views")
     here = F.struct(*VIEW_ORDER)
     stretch = F.aggregate(
-        "marks", F.lit(0), lambda n, mark: n + F.when(mark < here, 2).when(mark == here, 1).otherwise(0)
+        "marks",
+        F.lit(0),
+        lambda n, mark: n + F.when(mark < here, 2).when(mark == here, 1).otherwise(0),
     )
     view = F.struct("action_time", "copies")
     condensed = (

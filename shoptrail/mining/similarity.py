@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.fanout import block_join
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ordering import running_sum
+from shoptrail.operators.ordering import number_by
 from shoptrail.workspace import materialize
 
-# Equally popular products are spread over this many slices when a session's are put in order.
-_SLICES_PER_POPULARITY = 16
-
 
 def similar_sessions(actions: DataFrame, threshold: float, min_products: int) -> DataFrame:
     """All pairs of sessions whose product sets have a Jaccard similarity of ``threshold`` or more.
@@ -27,10 +24,11 @@ def similar_sessions(actions: DataFrame, threshold: float, min_products: int) ->
         .select("session_id", F.col("click_product_id").alias("product_id"))
         .distinct()
     )
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(n), "product_id")) for n in range(2)])
+    # A set is known by 128 bits that don't depend on the order of its products.
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "product_id")) for half in range(2)]
     sessions = materialize(
         clicked.groupBy("session_id")
-        .agg(F.count("*").alias("size"), fingerprint.cast("string").alias("set_id"))
+        .agg(F.count("*").alias("size"), F.concat_ws("/", *map(F.hex, halves)).alias("set_id"))
         .where(F.col("size") >= min_products)
     )
     sets = materialize(
@@ -41,42 +39,46 @@ def similar_sessions(actions: DataFrame, threshold: float, min_products: int) ->
     members = materialize(
         lookup_join(clicked, sets.drop("sessions"), "session_id", weight="size").drop("session_id")
     )
-    alike = _verify(_candidates(members, Fraction(str(threshold))), members).where(
-        F.col("similarity") >= threshold
-    )
+    candidates = _candidates(members, Fraction(str(threshold)))
+    alike = _similarities(candidates, members).where(F.col("similarity") >= threshold)
     equal = sets.where("sessions > 1").select("set_id", "set_id", F.lit(1.0))
-    return _session_pairs(alike.union(equal), sessions)
+    return _session_pairs(alike.union(equal), sets, sessions)
 
 
 def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that pass the prefix, size and position filters, the smaller one first."""
-    popularity = members.groupBy("product_id").agg(F.count("*").alias("holders"))
-    piece = F.pmod(F.xxhash64("product_id"), F.lit(_SLICES_PER_POPULARITY))
-    rarity = F.col("holders") * _SLICES_PER_POPULARITY + piece
-    ranked = running_sum(
-        lookup_join(members, popularity, "product_id", weight="holders").withColumn("rarity", rarity),
-        ["set_id"],
-        ["rarity", "product_id"],
-        slice_by=F.col("rarity"),
-        place=F.lit(1),
-    ).select("product_id", "set_id", "size", "holders", F.expr("size - place + 1 AS left_over"))
-
-    def reaches(overlap: Column, size_a: Column, size_b: Column) -> Column:
+    """The pairs of sets that pass the prefix, size and position filters, the smaller one first.
+
+    From the first product that two sets share, the overlap is at most what either has left.
+    """
+
+    def suffices(overlap: Column, size_a: Column, size_b: Column) -> Column:
         return overlap * threshold.denominator >= (size_a + size_b - overlap) * threshold.numerator
 
-    size, left_over = F.col("size"), F.col("left_over")
-    prefixes = materialize(ranked.where((F.col("holders") > 1) & reaches(left_over, size, left_over)))
-    small = prefixes.where(reaches(left_over, size, size)).alias("a")
+    size, left = F.col("size"), F.col("left")
+    prefixes = materialize(
+        number_by(_with_count(members, "holders"), ["set_id"], F.col("holders"), "product_id")
+        .withColumn("left", size - F.col("place") + 1)
+        .where((F.col("holders") > 1) & suffices(left, size, left))
+        .select("product_id", "set_id", "size", "left")
+    )
+    larger = _with_count(prefixes, "sharers")
+    smaller = larger.where(suffices(left, size, size))
     return (
-        small.join(prefixes.alias("b"), "product_id")
+        block_join(smaller, larger, ["product_id"], F.col("sharers"))
         .where("(a.size, a.set_id) < (b.size, b.set_id)")
-        .where(reaches(F.least("a.left_over", "b.left_over"), F.col("a.size"), F.col("b.size")))
+        .where(suffices(F.least("a.left", "b.left"), F.col("a.size"), F.col("b.size")))
         .selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "a.size + b.size AS sizes")
         .distinct()
     )
 
 
-def _verify(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _with_count(rows: DataFrame, name: str) -> DataFrame:
+    """Add the number of rows that have the same product."""
+    counts = rows.groupBy("product_id").agg(F.count("*").alias(name))
+    return lookup_join(rows, counts, "product_id", weight=name)
+
+
+def _similarities(candidates: DataFrame, members: DataFrame) -> DataFrame:
     products = members.select("set_id", "product_id")
     return (
         candidates.join(products.toDF("set_a", "product_id"), "set_a")
@@ -87,11 +89,18 @@ def _verify(candidates: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _session_pairs(set_pairs: DataFrame, sessions: DataFrame) -> DataFrame:
+def _session_pairs(set_pairs: DataFrame, sets: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Spell pairs of sets out as the pairs of their sessions, all of which are results."""
     holders = sessions.select("set_id", "session_id")
+    crowds = sets.select(F.col("set_id").alias("set_b"), "sessions")
+    firsts = set_pairs.join(crowds, "set_b").join(holders.toDF("set_a", "session_id"), "set_a")
+    seconds = holders.toDF("set_b", "session_id").join(crowds, "set_b")
     return (
-        set_pairs.join(holders.toDF("set_a", "a"), "set_a")
-        .join(holders.toDF("set_b", "b"), "set_b")
-        .where("set_a <> set_b OR a < b")
-        .selectExpr("least(a, b) AS session_a", "greatest(a, b) AS session_b", "similarity")
+        block_join(firsts, seconds, ["set_b"], F.col("sessions"))
+        .where("a.set_a <> a.set_b OR a.session_id < b.session_id")
+        .select(
+            F.least("a.session_id", "b.session_id").alias("session_a"),
+            F.greatest("a.session_id", "b.session_id").alias("session_b"),
+            "a.similarity",
+        )
     )

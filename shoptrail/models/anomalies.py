@@ -7,15 +7,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import seconds_between
+from shoptrail.functions.ratios import total_if
+from shoptrail.functions.times import MINUTE, period_number, seconds_between
 from shoptrail.operators.cleaning import action_kinds
 from shoptrail.operators.joins import lookup_join
 from shoptrail.workspace import materialize, materialize_with
 
-TRAITS = ("length", "pace", "page_rarity", "page_variety", "search", "click", "order", "pay")
+TRAITS = (
+    "length", "pace", "burst", "page_rarity", "page_variety", "search", "click", "order", "pay"
+)
 
 # Sessions beyond this distance, one in a thousand under a normal law, are left out of the refit.
-ORDINARY_DISTANCE = 5.1
+ORDINARY_DISTANCE = 5.3
 
 # Each session is padded with this many average actions, so that a short one has no extreme shares.
 _PADDING = 5
@@ -45,7 +48,9 @@ class _Ordinary(NamedTuple):
         deviations = [
             F.struct(
                 (F.abs(F.col(trait) - mean) / spread).alias("size"),
-                F.when(F.col(trait) > mean, f"high_{trait}").otherwise(f"low_{trait}").alias("name"),
+                F.when(F.col(trait) > mean, f"high_{trait}")
+                .otherwise(f"low_{trait}")
+                .alias("name"),
             )
             for trait, mean, spread in zip(TRAITS, self.mean.tolist(), spreads.tolist())
         ]
@@ -71,35 +76,44 @@ def session_anomaly_scores(actions: DataFrame) -> DataFrame:
 
 
 def _session_traits(actions: DataFrame) -> DataFrame:
+    """Each session's :data:`TRAITS`, from its totals per page and per clock minute."""
     kinds = action_kinds()
-    visits, totals = materialize_with(
-        actions.groupBy("session_id", "page_id").agg(
+    by_page, by_minute = F.col("page_id").isNotNull(), F.col("minute").isNotNull()
+    facets = ("page_id", "minute")
+    parts, shop = materialize_with(
+        actions.withColumns({"minute": period_number("action_time", MINUTE), **kinds})
+        .groupingSets([["session_id", facet] for facet in facets], "session_id", *facets)
+        .agg(
             F.min("user_id").alias("user_id"),
             F.min("action_time").alias("first"),
             F.max("action_time").alias("last"),
             F.count("*").alias("steps"),
-            *[F.count_if(is_kind).alias(kind) for kind, is_kind in kinds.items()],
+            *[F.count_if(kind).alias(kind) for kind in kinds],
         ),
-        visits=F.count("*"),
-        **{kind: F.avg(F.col(kind) / F.col("steps")) for kind in kinds},
+        visits=F.count("page_id"),
+        **{kind: F.try_divide(F.sum(kind), F.sum("steps")) for kind in kinds},
     )
-    rarity = visits.groupBy("page_id").agg(F.log(totals["visits"] / F.count("*")).alias("rarity"))
-    steps, seconds = F.sum("steps"), seconds_between(F.min("first"), F.max("last"))
+    rarity = parts.groupBy("page_id").agg(F.log(shop["visits"] / F.count("*")).alias("rarity"))
+    steps = total_if(by_page, F.col("steps"))
+    seconds = seconds_between(F.min("first"), F.max("last"))
+
+    def share(kind: str) -> Column:
+        padded = total_if(by_page, F.col(kind)) + _PADDING * (shop[kind] or 0)
+        return F.sqrt(padded / (steps + _PADDING)).alias(kind)
+
     return (
-        lookup_join(visits, rarity, "page_id")
+        lookup_join(parts, rarity, "page_id", "left")
         .groupBy("session_id")
         .agg(
             F.min("user_id").alias("user_id"),
             steps.alias("step_length"),
             seconds.alias("visit_length"),
-            F.log(steps).alias("length"),
+            F.sqrt(steps).alias("length"),
             F.log(steps / (seconds + _PADDING)).alias("pace"),
+            F.max(F.when(by_minute, F.col("steps"))).cast("double").alias("burst"),
             F.avg("rarity").alias("page_rarity"),
-            F.log(F.count("*") / steps).alias("page_variety"),
-            *[
-                F.sqrt((F.sum(kind) + _PADDING * (totals[kind] or 0)) / (steps + _PADDING)).alias(kind)
-                for kind in kinds
-            ],
+            F.log(F.count("page_id") / steps).alias("page_variety"),
+            *map(share, kinds),
         )
     )
 

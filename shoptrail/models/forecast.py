@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.ratios import total_if
 from shoptrail.functions.times import HOUR, midnight, period_number
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize_with
 
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
@@ -22,50 +23,57 @@ def forecast_hourly_traffic(
 
     The forecast is the shop's mean for that hour of the week times the city's share of traffic,
     then moved towards the city's own record as far as that record can be trusted (the posterior
-    mean of a gamma-Poisson model). Days on which the log is empty don't count as quiet days.
+    mean of a gamma-Poisson model).
     """
     origin = int(midnight(first_day).timestamp()) // HOUR
-    hour, slot = F.col("hour"), F.pmod(F.col("hour"), F.lit(HOURS_PER_WEEK))
-    traffic = materialize(
-        actions.withColumn("hour", period_number("action_time", HOUR) - origin)
-        .where(hour.between(-history_weeks * HOURS_PER_WEEK, HOURS_PER_WEEK - 1))
-        .where("city_id IS NOT NULL")
-        .groupBy("city_id", "hour")
-        .agg(F.count_distinct("session_id").alias("sessions"))
-    )
-    past = traffic.where(hour < 0)
-    total = F.sum("sessions")
-
-    # One bit per past week tells on which of its days, per weekday, the log has any traffic.
-    week_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ((-hour - 1) / HOURS_PER_WEEK).cast("int"))
-    weekday = Window.partitionBy(F.floor(hour / HOURS_PER_DAY))
-    rhythm = (
-        past.groupBy(slot.alias("slot"))
-        .agg(total.alias("shop_sessions"), F.bit_or(week_bit).alias("weeks"))
-        .withColumnRenamed("slot", "hour")
-        .withColumn("weeks", F.bit_count(F.bit_or("weeks").over(weekday)))
+    is_past, sessions = F.col("week") < 0, F.col("sessions")
+    traffic, totals = materialize_with(
+        _weekly_traffic(actions, origin).where(F.col("week").between(-history_weeks, 0)),
+        past=total_if(is_past, sessions),
     )
-    everything = past.agg(total).scalar()
-    shares = past.groupBy("city_id").agg(total.alias("sessions"))
-    shares = shares.select("city_id", (F.col("sessions") / everything).alias("share"))
-    records = traffic.groupBy("city_id", slot.alias("slot")).agg(
-        F.sum(F.when(hour < 0, F.col("sessions"))).alias("own_sessions"),
-        F.sum(F.when(hour >= 0, F.col("sessions"))).alias("actual"),
+    past = traffic.where(is_past)
+    shares = past.groupBy("city_id").agg((F.sum(sessions) / (totals["past"] or 1)).alias("share"))
+    records = traffic.groupBy("city_id", "hour").agg(
+        total_if(is_past, sessions).alias("own_sessions"),
+        total_if(~is_past, sessions).alias("actual"),
     )
 
     expected = F.col("shop_sessions") * F.col("share")
     correction = (F.col("own_sessions") + OWN_RHYTHM_SESSIONS) / (expected + OWN_RHYTHM_SESSIONS)
-    week = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("hour")
+    every_hour = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HOURS_PER_WEEK - 1)))
     return (
-        cities.select("city_id", week)
-        .join(records.withColumnRenamed("slot", "hour"), ["city_id", "hour"], "left")
+        cities.select("city_id", every_hour.alias("hour"))
+        .join(records, ["city_id", "hour"], "left")
         .join(shares, "city_id", "left")
-        .join(F.broadcast(rhythm), "hour", "left")
+        .join(_shop_rhythm(past), "hour", "left")
         .fillna(0, ["own_sessions", "actual"])
         .select(
             "city_id",
-            F.timestamp_seconds((hour.cast("bigint") + origin) * HOUR).alias("hour_start"),
+            F.timestamp_seconds((F.col("hour") + origin) * HOUR).alias("hour_start"),
             "actual",
             F.coalesce(expected * correction / F.col("weeks"), F.lit(0.0)).alias("forecast"),
         )
     )
+
+
+def _weekly_traffic(actions: DataFrame, origin: int) -> DataFrame:
+    """Distinct sessions per city, ``week`` and ``hour`` of that week, from the hour ``origin``."""
+    elapsed = period_number("action_time", HOUR) - origin
+    week, hour = F.floor(elapsed / HOURS_PER_WEEK), F.pmod(elapsed, F.lit(HOURS_PER_WEEK))
+    return (
+        actions.where("city_id IS NOT NULL")
+        .withColumns({"week": week, "hour": hour})
+        .groupBy("city_id", "week", "hour")
+        .agg(F.count_distinct("session_id").alias("sessions"))
+    )
+
+
+def _shop_rhythm(past: DataFrame) -> DataFrame:
+    """Per hour of the week, the shop's sessions and the ``weeks`` in which that weekday was logged.
+
+    A day on which the log is empty is missing, not quiet, and so doesn't lower the mean.
+    """
+    past = past.withColumn("weekday", F.floor(F.col("hour") / HOURS_PER_DAY))
+    logged = past.groupBy("weekday").agg(F.count_distinct("week").alias("weeks"))
+    totals = past.groupBy("weekday", "hour").agg(F.sum("sessions").alias("shop_sessions"))
+    return totals.join(logged, "weekday")

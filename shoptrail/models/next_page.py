@@ -32,7 +32,9 @@ def predict_next_pages(actions: DataFrame, cutoff: datetime) -> DataFrame:
         .groupBy("page_id", "likeliest")
         .agg(F.sum("moves").alias("moves"))
     )
-    model = top_k(moves, ["page_id"], [F.desc("moves"), "likeliest"], 1).select("page_id", "likeliest")
+    model = top_k(moves, ["page_id"], [F.desc("moves"), "likeliest"], 1).select(
+        "page_id", "likeliest"
+    )
 
     numbered = running_sum(views, ["session_id"], VIEW_ORDER, steps=F.col("copies"))
     later = materialize(numbered.where(F.col("action_time") >= cutoff))

@@ -13,7 +13,7 @@ from shoptrail.functions.times import DAY, seconds_between
 from shoptrail.operators.cleaning import action_kinds
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordering import running_sum
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, materialize_with
 
 RECENT_DAYS = (3, 7, 14, 28)
 
@@ -27,14 +27,22 @@ def logistic_scores(
 ) -> DataFrame:
     """Fit the boolean ``label`` of ``training`` and add its chance to ``scoring`` as ``score``.
 
-    Text features are categories, and null ones are left out. With no examples the chance is 0.5.
+    Text features are categories, and null ones are left out. Equal examples are counted first, so
+    the passes of the fit go over the few distinct ones. With no examples the chance is 0.5.
     """
-    if training.isEmpty():
+    examples, totals = materialize_with(
+        training.groupBy(*features, F.col(label).cast("double").alias("label")).count(),
+        distinct=F.count("*"),
+    )
+    if not totals["distinct"]:
         return scoring.withColumn("score", F.lit(0.5))
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features")
-    examples = hasher.transform(training).select("features", F.col(label).cast("double").alias("label"))
-    learner = LogisticRegression(family="binomial", regParam=_REGULARIZATION, maxIter=_MOST_PASSES)
-    scored = learner.fit(examples).transform(hasher.transform(scoring))
+    hasher = FeatureHasher(
+        numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features"
+    )
+    learner = LogisticRegression(
+        family="binomial", weightCol="count", regParam=_REGULARIZATION, maxIter=_MOST_PASSES
+    )
+    scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(scoring))
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
@@ -51,19 +59,7 @@ def purchase_propensity(actions: DataFrame, users: DataFrame, cutoff: datetime)
     A score rests on the session's first second, the profile of whoever is signed in then, and how
     many of that user's sessions had paid by then. The model sees nothing from ``cutoff`` on.
     """
-    kinds = action_kinds()
-    # The furthest kind of action in the first second, packed behind the time so that one plain
-    # minimum finds both.
-    furthest = F.greatest(*[F.when(is_kind, n).otherwise(0) for n, is_kind in enumerate(kinds.values(), 1)])
-    places = len(kinds) + 1
-    opening = F.unix_seconds("action_time") * places + len(kinds) - furthest
-    appearances = materialize(
-        actions.groupBy("session_id", "user_id").agg(
-            F.min("action_time").alias("time"),
-            F.pmod(F.min(opening), F.lit(places)).cast("string").alias("opening"),
-            F.min(F.when(kinds["pay"], F.col("action_time"))).alias("paid_at"),
-        )
-    )
+    appearances = materialize(_appearances(actions))
     first = F.min(F.struct("time", F.isnull("user_id").alias("guest"), "user_id", "opening"))
     starts = (
         appearances.groupBy("session_id")
@@ -91,6 +87,20 @@ def purchase_propensity(actions: DataFrame, users: DataFrame, cutoff: datetime)
     return scored.select("session_id", F.col("paid_at").isNotNull().alias("paid"), "score")
 
 
+def _appearances(actions: DataFrame) -> DataFrame:
+    """Per session and user: the first ``time``, the kind of action then, and the first payment."""
+    kinds = action_kinds()
+    ranks = [F.when(is_kind, rank) for rank, is_kind in enumerate(reversed(kinds.values()))]
+    # With the kind as a last digit behind the second, one minimum finds the first second's
+    # furthest kind.
+    opening = F.unix_seconds("action_time") * 10 + F.coalesce(*ranks, F.lit(len(kinds)))
+    return actions.groupBy("session_id", "user_id").agg(
+        F.min("action_time").alias("time"),
+        F.pmod(F.min(opening), F.lit(10)).cast("string").alias("opening"),
+        F.min(F.when(kinds["pay"], F.col("action_time"))).alias("paid_at"),
+    )
+
+
 def _payment_record(appearances: DataFrame) -> DataFrame:
     """Per user and instant, the sessions that the user has ``begun`` and been ``paying`` in."""
     events = (

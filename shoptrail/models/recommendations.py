@@ -14,7 +14,7 @@ from shoptrail.mining.graphs import both_directions, click_successors
 from shoptrail.operators.cleaning import ABSENT_ID
 from shoptrail.operators.fanout import count_up
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.ordering import running_sum, top_k
+from shoptrail.operators.ordering import number_by, top_k
 from shoptrail.workspace import materialize, materialize_with
 
 # The taste of the whole shop counts as this many clicks of each user.
@@ -25,11 +25,10 @@ CATEGORY_SESSIONS = 30
 SHOP_SESSIONS = 10
 
 _WHOLE_SHOP = ABSENT_ID
-_SLICES_PER_POPULARITY = 64
 
 
 def recommend_products(actions: DataFrame, k: int) -> DataFrame:
-    """For each user with a click, the ``k`` best products that other users clicked and they didn't."""
+    """For each user with a click, the ``k`` best products that only other users have clicked."""
     clicks = _click_counts(actions.where("user_id IS NOT NULL"), "user_id")
     catalog = _catalog(clicks)
     seen = materialize(
@@ -41,7 +40,7 @@ def recommend_products(actions: DataFrame, k: int) -> DataFrame:
         )
     )
     interests = materialize(
-        seen.withColumn("shelf", F.explode(_shelves_of_product()))
+        _on_shelves(seen)
         .groupBy("user_id", "shelf")
         .agg(F.sum("clicks").alias("interest"), (F.count("*") + k).alias("depth"))
     )
@@ -72,18 +71,17 @@ def related_products(actions: DataFrame, k: int) -> DataFrame:
         .agg(F.count_distinct("session_id").alias("sessions"))
     )
     shelf_tops = _shelves(catalog).where(F.col("place") <= k + 1).select("shelf", "product_id")
-    nearby = lookup_join(
-        catalog.select(F.col("product_id").alias("source"), F.explode(_shelves_of_product()).alias("shelf")),
-        shelf_tops,
-        "shelf",
-    )
+    standing = _on_shelves(catalog).select(F.col("product_id").alias("source"), "shelf")
+    nearby = lookup_join(standing, shelf_tops, "shelf")
     candidates = (
         hops.union(nearby.select("source", "product_id", F.lit(0)))
         .where("source <> product_id")
         .groupBy("source", "product_id")
         .agg(F.sum("sessions").alias("sessions"))
     )
-    own = catalog.selectExpr("product_id AS source", "category AS own_category", "popularity AS rows")
+    own = catalog.selectExpr(
+        "product_id AS source", "category AS own_category", "popularity AS rows"
+    )
     described = lookup_join(candidates, catalog, "product_id", weight="popularity")
     described = lookup_join(described, own, "source", weight="rows")
     in_category = F.when(F.col("category") == F.col("own_category"), F.col("category_share"))
@@ -123,15 +121,12 @@ def _catalog(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _shelves_of_product():
-    return F.array_compact(F.array("category", F.lit(_WHOLE_SHOP)))
+def _on_shelves(products: DataFrame) -> DataFrame:
+    """Each row once for its category's ``shelf``, if it has a category, and once for the shop's."""
+    shelves = F.array_compact(F.array("category", F.lit(_WHOLE_SHOP)))
+    return products.withColumn("shelf", F.explode(shelves))
 
 
 def _shelves(catalog: DataFrame) -> DataFrame:
-    """The catalog with each product's ``place``, from 1, on each ``shelf`` that it stands on."""
-    piece = F.pmod(F.xxhash64("product_id"), F.lit(_SLICES_PER_POPULARITY))
-    shelved = catalog.withColumn("shelf", F.explode(_shelves_of_product())).withColumn(
-        "standing", piece - F.col("popularity") * _SLICES_PER_POPULARITY
-    )
-    order = ["standing", "product_id"]
-    return running_sum(shelved, ["shelf"], order, slice_by=F.col("standing"), place=F.lit(1))
+    """The catalog with each product's ``place``, from 1, on each shelf that it stands on."""
+    return number_by(_on_shelves(catalog), ["shelf"], -F.col("popularity"), "product_id")

@@ -20,17 +20,23 @@ _FULL_VOTE = 1_000_000
 
 
 def labeled_searches(actions: DataFrame) -> DataFrame:
-    """Searches (``copies`` per row) with the ``category`` and time of the click that answers them."""
+    """Answered searches, ``copies`` per row, with the answering click's time and ``category``."""
     moments = (
         actions.where("search_keyword IS NOT NULL OR click_category_id IS NOT NULL")
         .groupBy("session_id", "action_time", F.col("search_keyword").alias("keyword"))
         .agg(F.count("*").alias("copies"), F.min("click_category_id").alias("clicked"))
     )
     return (
-        first_within(moments, ["session_id"], "action_time", ANSWER_SECONDS, answer=F.col("clicked"))
+        first_within(
+            moments, ["session_id"], "action_time", ANSWER_SECONDS, answer=F.col("clicked")
+        )
         .where("keyword IS NOT NULL AND answer IS NOT NULL")
         .selectExpr(
-            "keyword", "copies", "action_time", "answer.time AS clicked_at", "answer.value AS category"
+            "keyword",
+            "copies",
+            "action_time",
+            "answer.time AS clicked_at",
+            "answer.value AS category",
         )
     )
 
@@ -66,7 +72,9 @@ def predict_keyword_categories(actions: DataFrame, cutoff: datetime) -> DataFram
     keyword_id = F.md5("keyword").alias("keyword_id")
     asked = materialize(asked.select("*", keyword_id))
     predictions = (
-        lookup_join(asked.select("keyword_id", F.explode(_grams("keyword")).alias("gram")), model, "gram")
+        lookup_join(
+            asked.select("keyword_id", F.explode(_grams("keyword")).alias("gram")), model, "gram"
+        )
         .groupBy("keyword_id", "category")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("keyword_id")

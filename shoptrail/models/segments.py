@@ -12,7 +12,8 @@ from shoptrail.workspace import materialize_with, shuffle_partitions
 def user_segments(actions: DataFrame, segments: int, seed: int) -> DataFrame:
     """Each active user's four action shares and the k-means ``segment`` that they fall into."""
     shares = {
-        f"{kind}_share": F.count_if(is_kind) / F.count("*") for kind, is_kind in action_kinds().items()
+        f"{kind}_share": F.count_if(is_kind) / F.count("*")
+        for kind, is_kind in action_kinds().items()
     }
     # K-means samples its starting points by position, so a fixed layout makes the seed decisive.
     users, totals = materialize_with(

@@ -1,7 +1,9 @@
 """From raw input tables to the typed frames that all analyses work on."""
 
 from datetime import date
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,16 +46,21 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     ``-1`` and empty text become null, and comma lists become arrays of ids. Session ids and
     keywords stay exactly as written, and repeated rows stay repeated.
     """
+    is_valid, typed = _typing_rules(raw.sparkSession.sparkContext)
+    return raw.where(is_valid).withColumns(typed)
+
+
+@lru_cache(maxsize=1)
+def _typing_rules(_owner: SparkContext) -> tuple[Column, dict[str, Column]]:
+    """Built once per application: nearly every job needs them, and they take many JVM calls."""
     has_session, has_day, has_time = _requirements().values()
-    return raw.where(has_session & has_day & has_time).withColumns(
-        {
-            "date": F.col("date").try_cast("date"),
-            "action_time": as_instant(F.col("action_time")),
-            "search_keyword": none_if(F.col("search_keyword"), ""),
-            **{name: none_if(F.col(name), ABSENT_ID) for name in OPTIONAL_IDS},
-            **{name: id_list(F.col(name)) for name in ID_LISTS},
-        }
-    )
+    return has_session & has_day & has_time, {
+        "date": F.col("date").try_cast("date"),
+        "action_time": as_instant(F.col("action_time")),
+        "search_keyword": none_if(F.col("search_keyword"), ""),
+        **{name: none_if(F.col(name), ABSENT_ID) for name in OPTIONAL_IDS},
+        **{name: id_list(F.col(name)) for name in ID_LISTS},
+    }
 
 
 def rejected_actions(raw: DataFrame) -> DataFrame:
@@ -64,7 +71,9 @@ def rejected_actions(raw: DataFrame) -> DataFrame:
 def rejected_between(raw: DataFrame, start: date, end: date) -> DataFrame:
     """The invalid rows that may belong to a date range: filed in it, or under no readable day."""
     day = F.col("date")
-    return rejected_actions(raw.where(day.between(start.isoformat(), end.isoformat()) | ~is_day(day)))
+    return rejected_actions(
+        raw.where(day.between(start.isoformat(), end.isoformat()) | ~is_day(day))
+    )
 
 
 def action_kinds() -> dict[str, Column]:
@@ -80,7 +89,9 @@ def action_kinds() -> dict[str, Column]:
 def normalize_products(raw: DataFrame) -> DataFrame:
     """Replace the JSON column by the integer ``product_status`` in it, null if there is none."""
     details = json_object(F.col("extend_info"), "product_status int")
-    return raw.select("product_id", "product_name", details["product_status"].alias("product_status"))
+    return raw.select(
+        "product_id", "product_name", details["product_status"].alias("product_status")
+    )
 
 
 def count_copies(rows: DataFrame, *columns: str) -> DataFrame:

@@ -28,17 +28,26 @@ def count_up(rows: DataFrame, limit: str, name: str) -> DataFrame:
     return short.unionByName(long).withColumn(name, F.explode(numbers)).drop("_first")
 
 
-def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
+def block_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    size: Column,
+    rows_per_block: int = ROWS_PER_BLOCK,
+) -> DataFrame:
     """An inner join for keys that have many rows on both sides, as structs ``a`` and ``b``.
 
-    ``size`` is the key's number of rows, equal on both sides. The right rows of a large key are
-    hashed into blocks, and each block meets the left rows in a join group of its own.
+    ``size`` must give, on either side, the key's number of right rows. Those rows are hashed into
+    blocks, and each block meets the left rows in a join group of its own.
     """
-    blocks = F.ceil(size / ROWS_PER_BLOCK)
+    blocks = F.ceil(size / rows_per_block)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block")
     own_block = F.pmod(F.xxhash64(*right.columns), blocks).alias("_block")
+    blocked = right.select(*keys, own_block, F.struct(*right.columns).alias("b"))
+    # A fixed number of partitions keeps Spark from merging tasks by their small input.
     return (
         left.select(*keys, every_block, F.struct(*left.columns).alias("a"))
-        .join(right.select(*keys, own_block, F.struct(*right.columns).alias("b")), [*keys, "_block"])
+        .repartition(shuffle_partitions(left.sparkSession), *keys, "_block")
+        .join(blocked, [*keys, "_block"])
         .select("a", "b")
     )

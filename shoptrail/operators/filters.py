@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.sessions import actions_of, join_user_profile, session_summary
+from shoptrail.operators.sessions import (
+    actions_of,
+    join_user_profile,
+    merge_sessions,
+    session_summary,
+)
 from shoptrail.operators.tasks import Task
 
 log = logging.getLogger(__name__)
@@ -79,8 +84,8 @@ def task_actions(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
 def sessions_per_task(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Answer a table of runnable, parsed tasks with one scan: a row per task and kept session.
 
-    Sessions are formed once per distinct date range, whatever the number of tasks that share it,
-    and remember only the keywords and categories that some task asks for.
+    Sessions are summarized once per day, and the days are merged once per distinct date range,
+    however many tasks share it. They remember only the keywords and categories that a task lists.
     """
     period = F.concat_ws("/", "start_date", "end_date").alias("period")
     tasks = tasks.where("start_date <= end_date")
@@ -89,10 +94,11 @@ def sessions_per_task(actions: DataFrame, users: DataFrame, tasks: DataFrame) ->
 
     actions = _keep_listed(actions, "search_keyword", tasks, "keywords")
     actions = _keep_listed(actions, "click_category_id", tasks, "category_ids")
-    in_period = lookup_join(
-        actions.withColumn("month", F.trunc("date", "month")), calendar.distinct(), "month"
-    ).where("date BETWEEN start_date AND end_date")
-    profiled = join_user_profile(session_summary(in_period, by=["period"]), users)
+    daily = session_summary(actions, by=["date"]).withColumn("month", F.trunc("date", "month"))
+    in_period = lookup_join(daily, calendar.distinct(), "month").where(
+        "date BETWEEN start_date AND end_date"
+    )
+    profiled = join_user_profile(merge_sessions(in_period, by=["period"]), users)
 
     task = F.col("task")
     return (

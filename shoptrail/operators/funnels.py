@@ -1,5 +1,6 @@
 """Funnels: how far sessions get through a list of stages, with anything in between."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +28,16 @@ def funnel_depth(events: DataFrame, stages: Sequence[int]) -> DataFrame:
             depths, lambda depth: depth + F.get(wanted, depth).eqNullSafe(stage).cast("int")
         )
 
-    repeats = F.array_repeat("stage", F.least("copies", F.lit(len(stages))).cast("int"))
-    event = F.when(F.col("stage").isin(list(stages)), F.struct("action_time", repeats.alias("run")))
-    in_order = F.flatten(F.sort_array(F.collect_list(event))["run"])
+    # Equal events matter only where a stage follows itself, and counting them costs a shuffle.
+    run = F.array("stage")
+    if any(stage == following for stage, following in itertools.pairwise(stages)):
+        events = count_copies(events, "session_id", "action_time", "stage")
+        run = F.array_repeat("stage", F.least("copies", F.lit(len(stages))).cast("int"))
+    event = F.when(F.col("stage").isin(list(stages)), F.struct("action_time", run.alias("run")))
+    in_order = F.flatten(F.sort_array(F.collect_set(event))["run"])
     every_depth = F.sequence(F.lit(0), F.lit(len(stages)))
     hours = (
-        count_copies(events, "session_id", "action_time", "stage")
-        .groupBy("session_id", period_number("action_time", SLICE_SECONDS).alias("hour"))
+        events.groupBy("session_id", period_number("action_time", SLICE_SECONDS).alias("hour"))
         .agg(
             F.min("action_time").alias("start_time"),
             F.aggregate(in_order, every_depth, advance).alias("outcomes"),

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +10,14 @@ from pyspark.sql.types import AtomicType, StringType
 from shoptrail.operators.ordering import running_max
 from shoptrail.workspace import materialize, materialize_with, shuffle_partitions
 
-BROADCAST_SETTING = "spark.shoptrail.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
 
 _SALT = "_salt"
 _WORD_BYTES = 8
+_BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp])?i?b?")
 
 
 def lookup_join(
@@ -24,8 +25,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` that has few rows per key (inner, left, semi or anti).
 
-    The lookup is computed once and measured. It is broadcast if it is within
-    ``spark.shoptrail.broadcastBytes``; otherwise both sides are shuffled and the hot keys salted.
+    The lookup is computed once and measured. It is broadcast if its true size is within the
+    session's broadcast threshold; otherwise both sides are shuffled and the hot keys salted.
     ``weight`` may name a lookup column that tells how many facts each key has, which saves the
     pass over the facts that finds the hot keys.
     """
@@ -52,12 +53,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
     """Whether ``size`` bytes may be sent to every executor."""
-    return (size or 0) <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    amount, unit = _BYTE_SIZE.fullmatch(spark.conf.get(BROADCAST_SETTING).strip().lower()).groups()
+    return (size or 0) <= int(amount) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """A row's size in a hash table, erring on the large side for nested values."""
-    size = F.lit(_WORD_BYTES * (len(rows.columns) + 3)).cast("bigint")
+    """A row's size in memory, erring on the large side for nested values."""
+    size = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
     for column in rows.schema:
         if isinstance(column.dataType, StringType):
             size += F.coalesce(F.octet_length(column.name), F.lit(0))

@@ -4,6 +4,7 @@ A crawler's session can hold a large share of the log, so a plain window over ``
 stall on one task. The helpers here cut each key's rows into time slices and work on the slices in
 parallel. Only a few rows per slice meet again under the bare key, which makes that last step grow
 with the length of the period and not with the traffic. The results equal those of plain windows.
+An ``order`` always starts with the timestamp that the rows are sliced by.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,15 +17,16 @@ from shoptrail.functions.times import HOUR, period_number, seconds_between
 SLICE_SECONDS = HOUR
 
 _SLICE = "_slice"
+_SLICES_PER_COUNT = 64
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """Keep each key's first ``k`` rows, numbered from 1 in ``rank_no``.
+def top_k(rows: DataFrame, keys: Sequence[str], best: Sequence[Column | str], k: int) -> DataFrame:
+    """Keep each key's first ``k`` rows when sorted by ``best``, numbered from 1 in ``rank_no``.
 
     Spark applies a constant limit on ``row_number`` before the shuffle as well, so each input
     partition sends at most ``k`` rows per key.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*best))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
 
@@ -33,12 +35,12 @@ def with_neighbors(
 ) -> DataFrame:
     """Add, for each named offset, the ``order`` values of the row that far ahead (or behind).
 
-    ``order`` starts with a timestamp and tells all rows of a key apart. Each new column is a
-    struct, or null where the key has no such row.
+    ``order`` must tell all rows of a key apart. Each new column is a struct, or null where the key
+    has no such row.
     """
     reach = max(abs(offset) for offset in offsets.values())
     position = F.struct(*order)
-    in_slice = Window.partitionBy(*keys, period_number(order[0], SLICE_SECONDS)).orderBy(*order)
+    in_slice = Window.partitionBy(*keys, _time_slice(order)).orderBy(*order)
     near_start, near_end = (F.lead(F.lit(False), n, True).over(in_slice) for n in (-reach, reach))
     found = {name: F.lead(position, offset).over(in_slice) for name, offset in offsets.items()}
     marked = rows.withColumns({**found, "_edge": near_start | near_end})
@@ -54,42 +56,48 @@ def with_neighbors(
 
 
 def running_sum(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column | None = None,
-    **amounts: Column,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:
-    """Add each named amount summed over the key's rows up to this one, ties included.
-
-    ``slice_by`` must never fall along ``order``; by default it is the hour of its first column.
-    """
-
-    def add(here: str, carried: str) -> Column:
-        return F.coalesce(here, F.lit(0)) + F.coalesce(carried, F.lit(0))
-
-    return _running(rows, keys, order, slice_by, amounts, F.sum, add)
+    """Add each named amount summed over the key's rows up to this one, ties included."""
+    return _running(rows.withColumn(_SLICE, _time_slice(order)), keys, order, amounts, F.sum, _add)
 
 
 def running_max(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column
 ) -> DataFrame:
     """Add each named value's maximum over the key's rows up to this one, ties included."""
-    return _running(rows, keys, order, None, values, F.max, F.greatest)
+    sliced = rows.withColumn(_SLICE, _time_slice(order))
+    return _running(sliced, keys, order, values, F.max, F.greatest)
+
+
+def number_by(rows: DataFrame, keys: Sequence[str], count: Column, item: str) -> DataFrame:
+    """Number each key's distinct items from 1, as ``place``, by a rising integer ``count``.
+
+    Counts take few distinct values, so they serve as slices. Items of equal count follow a hash,
+    the same under every key, which also splits the long tail of items that all have count 1.
+    """
+    piece = F.pmod(F.xxhash64(item), F.lit(_SLICES_PER_COUNT))
+    sliced = rows.withColumn(_SLICE, count * _SLICES_PER_COUNT + piece)
+    return _running(sliced, keys, [item], {"place": F.lit(1)}, F.sum, _add)
+
+
+def _time_slice(order: Sequence[str]) -> Column:
+    return period_number(order[0], SLICE_SECONDS)
+
+
+def _add(here: str, carried: str) -> Column:
+    return F.coalesce(here, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 
 def _running(
-    rows: DataFrame,
+    sliced: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_by: Column | None,
     values: dict[str, Column],
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[str, str], Column],
 ) -> DataFrame:
-    if slice_by is None:
-        slice_by = period_number(order[0], SLICE_SECONDS)
-    sliced = rows.withColumn(_SLICE, slice_by)
+    """Aggregate within each slice, and ``combine`` that with the result of all earlier slices."""
     carry = {name: f"_before_{name}" for name in values}
 
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,7 @@ from shoptrail.operators.ordering import first_within
 
 
 def unpaid_orders(actions: DataFrame, grace_seconds: int) -> DataFrame:
-    """Ordered products that the same user, in any session, did not pay for within the grace time."""
+    """Ordered products that the user did not pay for, in any session, within the grace time."""
     kinds = action_kinds()
     products = F.concat("order_product_ids", "pay_product_ids")
     is_order = F.col("place") < F.size("order_product_ids")

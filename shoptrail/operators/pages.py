@@ -33,7 +33,9 @@ def page_moves(views: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataF
 
     ``to_page`` is null for a session's last action, so ``moves`` adds up to all actions.
     """
-    onward = F.struct(F.col("next.page_id").alias("to_page"), F.lit(1).cast("bigint").alias("moves"))
+    onward = F.struct(
+        F.col("next.page_id").alias("to_page"), F.lit(1).cast("bigint").alias("moves")
+    )
     staying = F.struct(F.col("page_id").alias("to_page"), (F.col("copies") - 1).alias("moves"))
     return (
         with_neighbors(views, keys, VIEW_ORDER, next=1)
@@ -84,7 +86,7 @@ def page_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
 
 
 def page_transitions(actions: DataFrame) -> DataFrame:
-    """Moves and distinct sessions for each pair of pages, and the pair's share of its first page."""
+    """Per pair of pages, its moves, its sessions and its share of the first page's moves."""
     leaving = F.sum("transitions").over(Window.partitionBy("from_page"))
     return (
         page_moves(page_views(actions))

@@ -64,7 +64,7 @@ def session_random_extract(
 
 
 def sample_whole_sessions(actions: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each session, with all its actions, with probability ``fraction``, before any shuffle."""
+    """Keep each session whole, with probability ``fraction``, before anything is shuffled."""
     return actions.where(_lot("session_id", seed) < int(fraction * _LOTS))
 
 

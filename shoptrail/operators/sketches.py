@@ -18,6 +18,8 @@ PERCENTILES = (50, 90, 99)
 # Percentiles are off by at most one part in this many of the day's sessions.
 PERCENTILE_ACCURACY = 2000
 
+_SKETCHES_PER_BLOCK = 4
+
 
 def _sketch(column: str) -> Column:
     return F.theta_sketch_agg(column, LOG2_HASHES)
@@ -44,14 +46,20 @@ def session_percentiles(sessions: DataFrame) -> DataFrame:
         sessions.groupBy(utc_day("start_time").alias("start_day"))
         .agg(
             F.count("*").alias("session_count"),
-            *[F.percentile_approx(name, shares, PERCENTILE_ACCURACY).alias(name) for name in metrics],
+            *[
+                F.percentile_approx(name, shares, PERCENTILE_ACCURACY).alias(name)
+                for name in metrics
+            ],
         )
         .unpivot(["start_day", "session_count"], list(metrics), "metric", "values")
         .select(
             "start_day",
             "metric",
             "session_count",
-            *[F.col("values")[n].alias(f"p{percentile}") for n, percentile in enumerate(PERCENTILES)],
+            *[
+                F.col("values")[n].alias(f"p{percentile}")
+                for n, percentile in enumerate(PERCENTILES)
+            ],
         )
     )
 
@@ -95,7 +103,7 @@ def category_overlap(actions: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("a.audience", "b.audience", LOG2_HASHES))
     both = F.theta_sketch_estimate(F.theta_intersection("a.audience", "b.audience"))
     return (
-        block_join(audiences, audiences, [], F.lit(max(totals["categories"], 1)))
+        block_join(audiences, audiences, [], F.lit(totals["categories"] or 1), _SKETCHES_PER_BLOCK)
         .where("a.category < b.category")
         .select("a.category", "b.category", either, both)
         .toDF("category_a", "category_b", "approx_either", "approx_both")

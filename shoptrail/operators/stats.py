@@ -22,11 +22,12 @@ class Bucket(NamedTuple):
         """The name of the column that counts the bucket's sessions."""
         return f"{self.measure}_{self.label}"
 
-    def holds(self) -> Column:
-        """Whether a session falls into the bucket."""
+    @property
+    def condition(self) -> str:
+        """The SQL condition under which a session falls into the bucket."""
         if self.high is None:
-            return F.expr(f"{self.measure} >= {self.low}")
-        return F.expr(f"{self.measure} BETWEEN {self.low} AND {self.high}")
+            return f"{self.measure} >= {self.low}"
+        return f"{self.measure} BETWEEN {self.low} AND {self.high}"
 
 
 # The report's buckets. A session of 0 seconds is in no visit-length bucket but still counts.
@@ -57,7 +58,7 @@ SEGMENT_FIELDS = ("sex", "professional", "city")
 
 def bucket_counts(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``session_count`` and one count column per bucket, overall or per value of ``by``."""
-    counts = [F.count_if(bucket.holds()).alias(bucket.name) for bucket in BUCKETS]
+    counts = [F.expr(f"count_if({bucket.condition}) AS {bucket.name}") for bucket in BUCKETS]
     return sessions.groupBy(*by).agg(F.count("*").alias(SESSION_COUNT), *counts)
 
 
@@ -118,7 +119,7 @@ def count_by_key(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
 def session_counters(sessions: DataFrame) -> DataFrame:
     """Count sessions under ``session_count`` and their bucket labels; unused labels are absent."""
     labels = [
-        F.coalesce(*[F.when(bucket.holds(), bucket.label) for bucket in buckets])
+        F.coalesce(*[F.when(F.expr(bucket.condition), bucket.label) for bucket in buckets])
         for buckets in (VISIT_BUCKETS, STEP_BUCKETS)
     ]
     return count_by_key(sessions, [F.lit(SESSION_COUNT), *labels])

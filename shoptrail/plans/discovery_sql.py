@@ -37,7 +37,8 @@ PRODUCT_CLICK_RANK = f"""
     shares AS MATERIALIZED (
         SELECT source, target, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
         FROM hops WHERE source <> target GROUP BY source, target),
-    nodes AS MATERIALIZED (SELECT source AS product_id, count(*) OVER () AS n FROM hops GROUP BY source),
+    nodes AS MATERIALIZED (
+        SELECT source AS product_id, count(*) OVER () AS n FROM hops GROUP BY source),
     scores_0 AS (SELECT product_id, 1 / n AS score FROM nodes), {_RANK_STEPS}
     FROM scores_20"""
 
@@ -45,11 +46,13 @@ LINKED_ACCOUNTS = f"""
     WITH RECURSIVE {ACTIONS},
     members AS (SELECT DISTINCT session_id, user_id FROM actions WHERE user_id IS NOT NULL),
     links AS MATERIALIZED (
-        SELECT DISTINCT a.user_id, b.user_id AS other FROM members a JOIN members b USING (session_id)),
+        SELECT DISTINCT a.user_id, b.user_id AS other
+        FROM members a JOIN members b USING (session_id)),
     reachable AS (
         FROM links
         UNION SELECT r.user_id, l.other FROM reachable r JOIN links l ON r.other = l.user_id)
-    SELECT user_id, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY user_id"""
+    SELECT user_id, min(other) AS group_id, count(*) AS group_size
+    FROM reachable GROUP BY user_id"""
 
 PAGE_PAYMENT_PROBABILITY = f"""
     WITH RECURSIVE {ACTIONS},
@@ -67,7 +70,8 @@ PAGE_PAYMENT_PROBABILITY = f"""
         SELECT 0, page_id, sum(n)::BIGINT, 0::DOUBLE FROM chain GROUP BY page_id
         UNION ALL
         SELECT v.step + 1, c.page_id, sum(n)::BIGINT,
-            sum(n * CASE WHEN next_page IS NULL THEN pays::INTEGER ELSE v.pay_probability END) / sum(n)
+            sum(n * CASE WHEN next_page IS NULL THEN pays::INTEGER ELSE v.pay_probability END)
+                / sum(n)
         FROM chain c JOIN chances v ON v.page_id = coalesce(next_page, c.page_id)
         WHERE v.step < 30 GROUP BY v.step, c.page_id)
     SELECT page_id, moves, pay_probability FROM chances WHERE step = 30"""
@@ -86,7 +90,7 @@ def _patterns_sql(one_in: int) -> str:
         for length in range(1, 5)
     )
     found = " UNION ALL ".join(
-        f"SELECT pattern, {length} AS size, count(*) AS sessions FROM level_{length} GROUP BY pattern"
+        f"SELECT pattern, {length} AS size, count(*) AS sessions FROM level_{length} GROUP BY 1"
         for length in range(1, 5)
     )
     return f"""level_0 AS (
@@ -105,7 +109,8 @@ FREQUENT_CATEGORY_SETS = f"""
 FREQUENT_PAGE_SEQUENCES = f"""
     WITH {ACTIONS},
     items AS MATERIALIZED (
-        SELECT session_id, page_id AS item, row_number() OVER {IN_SESSION_ORDER} AS place FROM actions),
+        SELECT session_id, page_id AS item, row_number() OVER {IN_SESSION_ORDER} AS place
+        FROM actions),
     {_patterns_sql(50)}
     SELECT pattern AS page_ids, size AS page_count, sessions AS session_count
     FROM patterns WHERE size > 1"""

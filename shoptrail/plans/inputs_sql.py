@@ -32,7 +32,7 @@ def ids_sql(text: str) -> str:
 
 
 def ratio_sql(part: str, whole: str) -> str:
-    """A share to two places with halves going up, in integer arithmetic; NULL for an empty whole."""
+    """A share to two places with halves going up, in integers; NULL for an empty whole."""
     return f"((200 * {part} + {whole}) // nullif(2 * {whole}, 0)) / 100"
 
 
@@ -95,7 +95,8 @@ CHANGES = """changes AS (
         FROM user_changes WHERE change_type IN ('insert', 'update', 'delete')),
     last_changes AS (
         FROM changes
-        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 IN_SESSION_ORDER = "(PARTITION BY session_id ORDER BY action_time, page_id)"
 

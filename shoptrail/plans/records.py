@@ -34,10 +34,13 @@ def archived_session_counters(
 def pack_sessions(
     spark: SparkSession, location: str, *, task: Task = DEFAULT_TASK, destination: str | None = None
 ) -> DataFrame:
-    """Export a task's sessions as packed records to a text folder, replacing an earlier export."""
+    """Export a task's sessions as packed records, one per line.
+
+    They replace an earlier export in the text folder ``records`` below ``destination``.
+    """
     summaries = sessions.session_summary(read_actions(spark, location, task))
     profiled = sessions.join_user_profile(summaries, read_users(spark, location))
     records = materialize(packed.pack_sessions(filters.filter_sessions(profiled, task)))
-    path = destination or new_folder(spark, "packed_sessions")
-    records.select("packed").write.mode("overwrite").text(path)
+    destination = destination or new_folder(spark, "packed_sessions")
+    records.select("packed").write.mode("overwrite").text(f"{destination}/records")
     return records

@@ -4,7 +4,9 @@ from shoptrail.plans.inputs_sql import DEFAULT_TASK_SESSIONS, histogram_sql, tim
 
 
 def _text(key: str) -> str:
-    return f"[pair[2] FOR pair IN pairs IF len(pair) = 2 AND pair[1] = '{key}' AND pair[2] <> ''][1]"
+    return (
+        f"[pair[2] FOR pair IN pairs IF len(pair) = 2 AND pair[1] = '{key}' AND pair[2] <> ''][1]"
+    )
 
 
 def _number(key: str) -> str:

@@ -63,7 +63,7 @@ def session_random_extract(
     per_day: int = SESSIONS_DRAWN_PER_DAY,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Draw a task's sessions at random, ``per_day`` a day and spread over the hours like traffic."""
+    """Draw a few of a task's sessions per day at random, spread over the hours like traffic."""
     actions = read_actions(spark, location, task)
     kept = filters.task_sessions(actions, read_users(spark, location), task)
     extract = sampling.session_random_extract(actions, kept, per_day, seed)
@@ -174,7 +174,8 @@ def session_analysis_run(
         partial(_set_invalid_rows_aside, spark, location, task, taskid, quarantine),
     )
     counts = [
-        rows.agg(F.lit(table), F.lit(taskid), F.count("*")) for table, rows in sorted(stored.items())
+        rows.agg(F.lit(table), F.lit(taskid), F.count("*"))
+        for table, rows in sorted(stored.items())
     ]
     return reduce(lambda a, b: a.union(b), counts).toDF("table_name", "taskid", "row_count")
 

@@ -21,7 +21,8 @@ _RANKINGS = f"""{DEFAULT_TASK_SESSIONS},
         SELECT category_id, session_id, count(*) AS clicks
         FROM kept_actions JOIN top ON click_category_id = category_id
         GROUP BY category_id, session_id
-        QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY clicks DESC, session_id) <= 10),
+        QUALIFY row_number() OVER (
+            PARTITION BY category_id ORDER BY clicks DESC, session_id) <= 10),
     detail AS (FROM september SEMI JOIN leaders USING (session_id))"""
 
 SESSION_AGGR_STAT = f"WITH {DEFAULT_TASK_SESSIONS} SELECT {_TASKID}, {REPORT_COLUMNS} FROM kept"

@@ -30,7 +30,8 @@ TOP_KEYWORDS_PER_DAY = f"""
             count(*) AS searches
         FROM actions WHERE search_keyword IS NOT NULL GROUP BY ALL)
     SELECT date, row_number() OVER (
-            PARTITION BY date ORDER BY session_count DESC, searches DESC, keyword)::INTEGER AS rank_no,
+            PARTITION BY date ORDER BY session_count DESC, searches DESC, keyword)::INTEGER
+            AS rank_no,
         keyword, session_count, searches
     FROM counts QUALIFY rank_no <= 10"""
 
@@ -39,7 +40,8 @@ SEARCH_CLICK_THROUGH = f"""
     searched AS (FROM actions WHERE search_keyword IS NOT NULL),
     clicked AS (FROM actions WHERE click_product_id IS NOT NULL)
     SELECT s.search_keyword AS keyword, count(*) AS searches,
-        count(*) FILTER (c.action_time <= least(s.action_time + INTERVAL 300 SECONDS, n.action_time))
+        count(*) FILTER (
+            c.action_time <= least(s.action_time + INTERVAL 300 SECONDS, n.action_time))
             AS successes,
         successes / searches AS click_rate
     FROM searched s
@@ -50,7 +52,8 @@ SEARCH_CLICK_THROUGH = f"""
 AREA_TOP_PRODUCTS = f"""
     WITH {ACTIONS}, {PRODUCTS}
     SELECT area,
-        row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, product_id)::INTEGER AS rank_no,
+        row_number() OVER (
+            PARTITION BY area ORDER BY count(*) DESC, product_id)::INTEGER AS rank_no,
         product_id, count(*) AS click_count,
         string_agg(DISTINCT city_name, ',' ORDER BY city_name) AS city_names,
         product_name, product_status
@@ -63,7 +66,8 @@ CATEGORY_DAILY_TREND = f"""
     SELECT d.*,
         coalesce(sum(e.click_count) FILTER (e.date = d.date - 1), 0)::BIGINT AS clicks_day_before,
         sum(e.click_count)::BIGINT AS clicks_7_days
-    FROM daily d JOIN daily e ON d.category_id = e.category_id AND e.date BETWEEN d.date - 6 AND d.date
+    FROM daily d JOIN daily e
+        ON d.category_id = e.category_id AND e.date BETWEEN d.date - 6 AND d.date
     GROUP BY ALL"""
 
 UNPAID_ORDERS = f"""
@@ -86,6 +90,7 @@ AD_CLICK_ATTRIBUTION = f"""
         FROM payments JOIN clicks USING (user_id)
         WHERE event_time BETWEEN action_time - INTERVAL 24 HOURS AND action_time
         QUALIFY row_number() OVER (PARTITION BY payment ORDER BY event_time DESC, ad_id) = 1)
-    SELECT ad_id, click_count, count(payment) AS payment_count, count(DISTINCT user_id) AS paying_users
+    SELECT ad_id, click_count,
+        count(payment) AS payment_count, count(DISTINCT user_id) AS paying_users
     FROM (SELECT ad_id, count(*) AS click_count FROM clicks GROUP BY ad_id)
     LEFT JOIN credited USING (ad_id) GROUP BY ad_id, click_count"""

@@ -39,12 +39,12 @@ def session_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def session_keywords(spark: SparkSession, location: str) -> DataFrame:
-    """List each session's distinct keywords, one per row, with how often and when first searched."""
+    """List each session's keywords, one per row, with their count and first time."""
     return sessions.session_keywords(read_actions(spark, location))
 
 
 def session_categories(spark: SparkSession, location: str) -> DataFrame:
-    """List each session's clicked categories, one per row, with how often and when first clicked."""
+    """List each session's clicked categories, one per row, with their count and first time."""
     return sessions.session_categories(read_actions(spark, location))
 
 

@@ -48,7 +48,8 @@ SPLIT_SESSIONS_BY_GAP = f"""
     WITH {ACTIONS},
     marked AS (
         SELECT session_id, action_time,
-            coalesce(date_diff('second', lag(action_time) OVER w, action_time) > 1800, true) AS opens
+            coalesce(date_diff('second', lag(action_time) OVER w, action_time) > 1800, true)
+                AS opens
         FROM actions WINDOW w AS (PARTITION BY session_id ORDER BY action_time)),
     numbered AS (
         SELECT *, sum(opens::INTEGER) OVER (PARTITION BY session_id ORDER BY action_time) AS visit
@@ -69,7 +70,8 @@ ROBOT_SESSIONS = f"""
 
 PEAK_CONCURRENT_SESSIONS = f"""
     WITH {SESSIONS},
-    hours AS (FROM range(TIMESTAMP '2019-09-01', TIMESTAMP '2019-10-01', INTERVAL 1 HOUR) h(hour_start)),
+    hours AS (
+        FROM range(TIMESTAMP '2019-09-01', TIMESTAMP '2019-10-01', INTERVAL 1 HOUR) h(hour_start)),
     present AS (
         SELECT hour_start, session_id, greatest(start_time, hour_start) AS since, end_time
         FROM hours JOIN sessions

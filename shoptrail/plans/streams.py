@@ -14,7 +14,14 @@ from shoptrail.sources.database import Database
 from shoptrail.sources.embedded import embedded_database
 from shoptrail.sources.tables import read_table, stream_table
 from shoptrail.sources.topics import Topic, stream_topic
-from shoptrail.streaming import ad_orders, ad_totals, ad_windows, live_reports, transport, user_table
+from shoptrail.streaming import (
+    ad_orders,
+    ad_totals,
+    ad_windows,
+    live_reports,
+    transport,
+    user_table,
+)
 from shoptrail.streaming.run import StreamRun
 from shoptrail.workspace import new_folder
 
@@ -127,7 +134,9 @@ def stream_province_top_ads(
 ) -> DataFrame:
     """Keep each province's most clicked ads of the day current, leaving out blocklisted users."""
     run = _or_new(spark, run)
-    return ad_totals.ProvinceRanking(_clicks(spark, location, run, topic), run, limit, top).execute()
+    return ad_totals.ProvinceRanking(
+        _clicks(spark, location, run, topic), run, limit, top
+    ).execute()
 
 
 def stream_ad_click_orders(
@@ -141,7 +150,9 @@ def stream_ad_click_orders(
     """Match the live ad clicks with the orders that the same user places soon after."""
     run = _or_new(spark, run)
     actions = normalize_actions(_follow(spark, location, ACTION_LOG, run))
-    return ad_orders.match_orders(_clicks(spark, location, run, topic), actions, run, within_seconds)
+    return ad_orders.match_orders(
+        _clicks(spark, location, run, topic), actions, run, within_seconds
+    )
 
 
 def stream_session_aggr_stat(

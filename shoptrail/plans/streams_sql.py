@@ -17,7 +17,8 @@ _TIMELY = f"""{AD_CLICKS},
 _LISTED = f"""{AD_CLICKS},
     listed AS (
         SELECT user_id, min(day) AS first_day, max(n) AS peak_clicks
-        FROM (SELECT user_id, ad_id, event_time::DATE AS day, count(*) AS n FROM clicks GROUP BY ALL)
+        FROM (SELECT user_id, ad_id, event_time::DATE AS day, count(*) AS n
+            FROM clicks GROUP BY ALL)
         WHERE n >= 20 GROUP BY user_id)"""
 
 _PUBLISHED = """published AS (
@@ -39,7 +40,8 @@ PUBLISH_AND_COUNT_AD_CLICKS = rf"""
     SELECT strftime(make_timestamp(micros), '%Y%m%d%H%M') AS minute_key, ad_id,
         count(*) AS click_count
     FROM published
-    WHERE year(make_timestamp(micros)) BETWEEN 1970 AND 9999 AND NOT regexp_matches(line, '\d{{19}}')
+    WHERE year(make_timestamp(micros)) BETWEEN 1970 AND 9999
+        AND NOT regexp_matches(line, '\d{{19}}')
     GROUP BY ALL"""
 
 STREAM_AD_HOUR_TREND = f"""
@@ -84,7 +86,8 @@ STREAM_PROVINCE_TOP_ADS = f"""
 
 STREAM_AD_CLICK_ORDERS = f"""
     WITH {_TIMELY}, {ACTIONS}
-    SELECT message_id, user_id, ad_id, event_time AS click_time, session_id, action_time AS order_time
+    SELECT message_id, user_id, ad_id, event_time AS click_time, session_id,
+        action_time AS order_time
     FROM timely JOIN actions USING (user_id)
     WHERE len(order_product_ids) > 0
         AND action_time BETWEEN event_time AND event_time + INTERVAL 30 MINUTES"""

@@ -31,7 +31,8 @@ _TASKS = rf"""
         FROM members JOIN problems USING (task_id) WHERE problem IS NULL)"""
 
 _SELECTED = f"""{ACTIONS}, {_TASKS},
-    in_range AS (SELECT task_id, a.* FROM tasks JOIN actions a ON date BETWEEN start_date AND end_date),
+    in_range AS (
+        SELECT task_id, a.* FROM tasks JOIN actions a ON date BETWEEN start_date AND end_date),
     selected AS (
         SELECT task_id, session_id, user_id, visit_length, step_length
         FROM ({sessions_sql("in_range", "task_id")})
@@ -49,4 +50,5 @@ FILTER_SESSIONS_PER_TASK = f"WITH {_SELECTED} FROM selected"
 
 SESSION_AGGR_STAT_PER_TASK = f"""
     WITH {_SELECTED}
-    SELECT task_id, {REPORT_COLUMNS} FROM tasks LEFT JOIN selected USING (task_id) GROUP BY task_id"""
+    SELECT task_id, {REPORT_COLUMNS}
+    FROM tasks LEFT JOIN selected USING (task_id) GROUP BY task_id"""

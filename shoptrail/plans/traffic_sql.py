@@ -17,8 +17,9 @@ ACTIVITY_BY_PERIOD = f"WITH {ACTIONS} " + " UNION ALL ".join(
 
 SLICE_BY_TIME = f"""
     WITH {ACTIONS},
-    slices(slice_name, day) AS (VALUES ('between', DATE '2019-09-15'), ('day_key', DATE '2019-09-01'),
-        ('today', DATE '2019-10-01'), ('yesterday', DATE '2019-09-30'))
+    slices(slice_name, day) AS (
+        VALUES ('between', DATE '2019-09-15'), ('day_key', DATE '2019-09-01'),
+            ('today', DATE '2019-10-01'), ('yesterday', DATE '2019-09-30'))
     SELECT slice_name, session_id, user_id, page_id, action_time,
         date_diff('second', day::TIMESTAMP, action_time) AS elapsed_seconds
     FROM actions JOIN slices ON action_time::DATE = day
@@ -51,8 +52,8 @@ TOP_PAGE_PATHS = f"""
     WITH {ACTIONS},
     stops AS (FROM actions QUALIFY page_id IS DISTINCT FROM lag(page_id) OVER {IN_SESSION_ORDER}),
     paths AS (
-        SELECT session_id, page_id || ',' || lead(page_id, 1) OVER w || ',' || lead(page_id, 2) OVER w
-            || ',' || lead(page_id, 3) OVER w AS page_path
+        SELECT session_id, page_id || ',' || lead(page_id, 1) OVER w
+            || ',' || lead(page_id, 2) OVER w || ',' || lead(page_id, 3) OVER w AS page_path
         FROM stops WINDOW w AS {IN_SESSION_ORDER})
     SELECT page_path, count(DISTINCT session_id) AS session_count, count(*) AS occurrences
     FROM paths WHERE page_path IS NOT NULL GROUP BY page_path

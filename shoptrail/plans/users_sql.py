@@ -53,7 +53,8 @@ WEEKLY_RETENTION = f"""
         SELECT DISTINCT user_id, date_trunc('week', action_time)::DATE AS week
         FROM actions WHERE user_id IS NOT NULL),
     cohorts AS (
-        SELECT user_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_users
+        SELECT user_id, min(week) AS cohort_week,
+            count(*) OVER (PARTITION BY min(week)) AS cohort_users
         FROM weeks GROUP BY user_id)
     SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS week_offset, cohort_users,
         count(*) AS active_users, count(*) / cohort_users AS retention

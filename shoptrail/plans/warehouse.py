@@ -7,12 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import parse_day
 from shoptrail.operators import cleaning, profiles, sessions
 from shoptrail.plans.inputs import ACTION_LOG, SEPTEMBER, read_users
 from shoptrail.sources.incremental import IncrementalTable
 from shoptrail.sources.tables import read_table, replace_folder, replace_table
-from shoptrail.workspace import new_folder, run_together
+from shoptrail.workspace import materialize, new_folder, run_together
 
 WAREHOUSE_TABLES = (ACTION_LOG, "user_info", "product_info")
 
@@ -107,25 +106,25 @@ def merge_daily_sessions(
     """Bring a stored session table up to date, one filed day at a time.
 
     A new table starts with everything up to ``initial_until``. Each later day is a batch, stored
-    under its number ``yyyyMMdd``, that reads only that day's actions. A run continues after the
-    last stored day, so a day must be complete in the log before the job sees it.
+    under its number ``yyyyMMdd``. A run reads only the days after the last stored one, so a day
+    must be complete in the log before the job sees it.
     """
     raw = read_table(spark, location, ACTION_LOG)
 
-    def summarize(first: date, last: date) -> DataFrame:
-        actions = cleaning.normalize_actions(cleaning.scan_actions(raw, first, last))
-        return sessions.session_summary(actions).drop(*sessions.SESSION_LISTS)
+    def summarize(rows: DataFrame, *by: str) -> DataFrame:
+        summaries = sessions.session_summary(cleaning.normalize_actions(rows), by)
+        return summaries.drop(*sessions.SESSION_LISTS)
 
-    initial = summarize(date.min, initial_until)
+    initial = summarize(cleaning.scan_actions(raw, date.min, initial_until))
     path = destination or new_folder(spark, "sessions")
     table = IncrementalTable(path, initial, sessions.merge_sessions)
     if table.last_batch() is None:
         table.replace(_day_number(initial_until), initial)
 
     merged_until = date.fromisoformat(f"{table.last_batch():08d}")
-    later = raw.where(F.col("date") > merged_until.isoformat()).select("date").distinct()
-    for (day,) in sorted(later.select(parse_day(F.col("date"))).dropna().collect()):
-        table.apply(_day_number(day), summarize(day, day))
+    later = materialize(summarize(raw.where(F.col("date") > merged_until.isoformat()), "date"))
+    for (day,) in sorted(later.select("date").distinct().collect()):
+        table.apply(_day_number(day), later.where(F.col("date") == day))
     return table.read()
 
 

@@ -39,7 +39,8 @@ ACTION_QUALITY_REPORT = f"""
     UNION ALL SELECT 'unknown_user', count(*) FROM valid
         WHERE user_id <> -1 AND user_id NOT IN (SELECT user_id FROM user_info)
     UNION ALL SELECT 'unknown_product', count(*) FROM valid
-        WHERE click_product_id <> -1 AND click_product_id NOT IN (SELECT product_id FROM product_info)
+        WHERE click_product_id <> -1
+            AND click_product_id NOT IN (SELECT product_id FROM product_info)
     UNION ALL SELECT 'unknown_city', count(*) FROM valid
         WHERE city_id <> -1 AND city_id NOT IN (SELECT city_id FROM city_info)"""
 

@@ -6,12 +6,15 @@ A *location* is either a folder that holds ``<table>.parquet`` for each table, o
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoptrail.sources import files, schemas
 
 CATALOG_PREFIX = "catalog:"
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 def read_table(spark: SparkSession, location: str, table: str, exact: bool = False) -> DataFrame:
     """Read an input table against its declared schema; a mismatch raises before any work."""
@@ -20,8 +23,12 @@ def read_table(spark: SparkSession, location: str, table: str, exact: bool = Fal
         schemas.check_schema(table, dict(stored.dtypes), exact)
         return _as_declared(stored, table)
     path = f"{location}/{table}.parquet"
-    schemas.check_schema(table, dict(spark.read.parquet(path).dtypes), exact)
-    return spark.read.schema(schemas.ddl(table)).parquet(path).selectExpr(*schemas.TABLES[table])
+    stored = spark.read.parquet(path)
+    types = dict(stored.dtypes)
+    schemas.check_schema(table, types, exact)
+    if types != schemas.TABLES[table]:
+        stored = spark.read.schema(schemas.ddl(table)).parquet(path)
+    return stored.selectExpr(*schemas.TABLES[table])
 
 
 def stream_table(
@@ -36,8 +43,11 @@ def stream_table(
         schemas.check_schema(table, dict(stored.dtypes))
         return _as_declared(stored, table)
     path = f"{location}/{table}.parquet"
-    if spark.read.schema(schemas.ddl(table)).parquet(path).inputFiles():
+    try:
         schemas.check_schema(table, dict(spark.read.parquet(path).dtypes))
+    except AnalysisException as problem:
+        if problem.getCondition() != _NO_FILES_YET:
+            raise
     if files.is_file(spark, path):
         # The file source takes folders and patterns only; this pattern matches just the file.
         path = f"{location}/{{{table}.parquet}}"

@@ -10,6 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +22,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start Spark. ``settings`` and those given to ``spark-submit`` win over the recommended ones."""
+    """Start Spark. ``settings`` and those from ``spark-submit`` win over the recommended ones."""
     conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)

@@ -13,7 +13,7 @@ from shoptrail.functions.times import minute_key
 from shoptrail.operators.ad_clicks import CLICK_FIELDS, CLOCK_TOLERANCE, is_timely
 from shoptrail.operators.visits import number_stretches
 from shoptrail.sources.incremental import IncrementalTable, Transform, latest_per
-from shoptrail.streaming.run import StreamRun, per_update
+from shoptrail.streaming.run import StreamRun, into_table
 
 
 def timely_clicks(clicks: DataFrame, run: StreamRun) -> DataFrame:
@@ -29,11 +29,14 @@ def timely_clicks(clicks: DataFrame, run: StreamRun) -> DataFrame:
 
 
 def _store_updates(
-    updates: DataFrame, run: StreamRun, name: str, merge: Transform | None, **others: DataStreamWriter
+    updates: DataFrame,
+    run: StreamRun,
+    name: str,
+    merge: Transform | None,
+    **others: DataStreamWriter,
 ) -> DataFrame:
     table = IncrementalTable(run.path(name), updates, merge)
-    store = per_update(updates, lambda batch, number: table.apply(number, batch))
-    run.execute(**{name: store}, **others)
+    run.execute(**{name: into_table(updates, table)}, **others)
     return table.read()
 
 
@@ -102,7 +105,7 @@ def hour_trend(clicks: DataFrame, run: StreamRun) -> DataFrame:
         )
 
     table = IncrementalTable(run.path("hour_trend"), entries, merge)
-    run.execute(hour_trend=per_update(entries, lambda rows, batch: table.apply(batch, merge(rows))))
+    run.execute(hour_trend=into_table(entries, table, merge))
     return table.read()
 
 

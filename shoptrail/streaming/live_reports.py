@@ -21,7 +21,8 @@ from shoptrail.operators.rankings import CATEGORY_COUNTS, category_counts, categ
 from shoptrail.operators.sessions import join_user_profile, merge_sessions, session_summary
 from shoptrail.operators.tasks import Task
 from shoptrail.sources.incremental import IncrementalTable, latest_per, sum_per
-from shoptrail.streaming.run import StreamRun, per_batch, per_update
+from shoptrail.streaming.run import StreamRun, into_table, per_batch
+from shoptrail.workspace import materialize
 
 
 def _before_and_after(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -72,19 +73,22 @@ def hourly_top_categories(raw: DataFrame, run: StreamRun, top: int) -> DataFrame
     actions = normalize_actions(raw).withColumn("hour_start", period_start("action_time", HOUR))
     counts = category_counts(actions, "hour_start")
     ranked = counts.select("hour_start", F.lit(1).alias("rank_no"), "category_id", *CATEGORY_COUNTS)
-    rankings = IncrementalTable(run.path("hourly_rankings"), ranked, latest_per("hour_start", "rank_no"))
+    rankings = IncrementalTable(
+        run.path("hourly_rankings"), ranked, latest_per("hour_start", "rank_no")
+    )
 
-    def update(changed: DataFrame, batch: int) -> None:
+    def rank(changed: DataFrame) -> DataFrame:
+        changed = materialize(changed)
         hours = changed.select("hour_start").distinct()
-        leaders = rankings.read(batch, lambda rows: rows.join(hours, "hour_start", "left_semi"))
+        leaders = rankings.read(only=lambda rows: rows.join(hours, "hour_start", "left_semi"))
         contenders = (
             changed.unionByName(leaders.drop("rank_no"))
             .groupBy("hour_start", "category_id")
             .agg(*[F.max(count).alias(count) for count in CATEGORY_COUNTS])
         )
-        rankings.apply(batch, top_k(contenders, ["hour_start"], category_order(), top))
+        return top_k(contenders, ["hour_start"], category_order(), top)
 
-    run.execute(hourly_rankings=per_update(counts, update))
+    run.execute(hourly_rankings=into_table(counts, rankings, rank))
     return rankings.read()
 
 
@@ -103,8 +107,12 @@ def daily_page_conversion(raw: DataFrame, run: StreamRun, flow: Sequence[int]) -
         return sum_per(*keys)(counts).withColumn("rate", report_ratio("transitions", "visits"))
 
     actions = normalize_actions(raw)
-    views = IncrementalTable(run.path("views"), page_views(actions), sum_per("session_id", *VIEW_ORDER))
-    rates = IncrementalTable(run.path("conversion"), total(count_changes(views.read(), views.read())))
+    views = IncrementalTable(
+        run.path("views"), page_views(actions), sum_per("session_id", *VIEW_ORDER)
+    )
+    rates = IncrementalTable(
+        run.path("conversion"), total(count_changes(views.read(), views.read()))
+    )
 
     def update(batch_actions: DataFrame, batch: int) -> None:
         fresh = views.apply(batch, page_views(batch_actions))

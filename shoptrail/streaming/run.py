@@ -4,12 +4,14 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.functions.times import HOUR
+from shoptrail.sources.incremental import IncrementalTable, Transform
 
 _WATCH_SECONDS = 5
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class LateDelivery(RuntimeError):
@@ -55,13 +57,24 @@ class StreamRun:
         with ExitStack() as cleanup:
             running = []
             for name, writer in writers.items():
-                query = writer.trigger(**trigger).start(checkpointLocation=f"{restart}/{name}")
+                query = _start(writer.trigger(**trigger), f"{restart}/{name}")
                 cleanup.callback(query.stop)
                 running.append(query)
             while running:
                 running = [query for query in running if not _has_ended(query)]
 
 
+def _start(writer: DataStreamWriter, restart: str) -> StreamingQuery:
+    """Start a query that runs no batches without data, as no output here waits for a watermark."""
+    settings = SparkSession.active().conf
+    usual = settings.get(_EMPTY_BATCHES)
+    settings.set(_EMPTY_BATCHES, "false")
+    try:
+        return writer.start(checkpointLocation=restart)
+    finally:
+        settings.set(_EMPTY_BATCHES, usual)
+
+
 def _has_ended(query: StreamingQuery) -> bool:
     ended = query.awaitTermination(_WATCH_SECONDS)
     for progress in query.recentProgress:
@@ -81,19 +94,16 @@ def per_batch(rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> Da
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def per_update(totals: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """Like :func:`per_batch`, for the changed rows of a stateful aggregation.
+def into_table(
+    rows: DataFrame, table: IncrementalTable, prepare: Transform | None = None
+) -> DataStreamWriter:
+    """Apply each batch's new or changed rows to ``table``, by way of ``prepare`` if given."""
 
-    Computing a batch is what advances the state. So it is computed once and in full here, however
-    often ``handle`` reads it and even if it skips a batch that it has seen.
-    """
-
-    def consume(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            batch.write.format("noop").mode("append").save()
-            handle(batch, number)
-        finally:
-            batch.unpersist()
+    def store(changed: DataFrame, batch: int) -> None:
+        if table.last_batch() == batch:
+            # The table has this batch already, but computing it is what advances the state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.apply(batch, prepare(changed) if prepare else changed)
 
-    return per_batch(totals, consume)
+    return per_batch(rows, store)

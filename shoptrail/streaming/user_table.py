@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import profiles
 from shoptrail.sources.incremental import IncrementalTable
 from shoptrail.sources.schemas import PROFILE_COLUMNS
-from shoptrail.streaming.run import StreamRun, per_batch
+from shoptrail.streaming.run import StreamRun, into_table
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -22,7 +22,7 @@ def merge_user_changes(users: DataFrame, changes: DataFrame, run: StreamRun) ->
     if table.last_batch() is None:
         table.replace(_BEFORE_FIRST_BATCH, profiles.initial_entries(users))
     run.execute(
-        users=per_batch(entries, lambda rows, batch: table.apply(batch, profiles.last_entries(rows))),
+        users=into_table(entries, table, profiles.last_entries),
         unknown_changes=run.appender(profiles.unknown_changes(changes), "unknown_changes"),
     )
     last_change = F.col("change_id").alias("last_change_id")

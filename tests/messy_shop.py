@@ -12,7 +12,9 @@ from tests.support import action, utc
 USERS = [*range(1, 25), 2**40, -5]
 PRODUCTS = [*range(60), 2**35]
 CATEGORIES = [0, 5, 7, 9, 10, 11, 12, 13, 14, 15, 53, 100]
-KEYWORDS = ["zorvik", "Zorvik", "zorvik ", "zorvik mini", "岚壶", " ", "a,b|c=d", "x\r\ny", "😀", "～"]
+KEYWORDS = [
+    "zorvik", "Zorvik", "zorvik ", "zorvik mini", "岚壶", " ", "a,b|c=d", "x\r\ny", "😀", "～"
+]
 PAUSES = [0, 0, 0, 1, 1, 2, 5, 20, 59, 60, 299, 300, 301, 1799, 1800, 1801, 7200]
 STARTS = [
     "2019-08-31 23:59:58",
@@ -26,7 +28,16 @@ STARTS = [
     "2019-09-30 23:30:00",
     "2019-10-03 12:00:00",
 ]
-BAD_DAYS = [None, "", "2019-09-31", "2019-9-7", "2019-09-07 ", "2019-09-07\n", "0000-01-01", "２０１９-09-07"]
+BAD_DAYS = [
+    None,
+    "",
+    "2019-09-31",
+    "2019-9-7",
+    "2019-09-07 ",
+    "2019-09-07\n",
+    "0000-01-01",
+    "２０１９-09-07",
+]
 BAD_TIMES = [
     None,
     "",
@@ -84,7 +95,10 @@ def _payload(rng):
     click = {"click_category_id": rng.choice(CATEGORIES), "click_product_id": rng.choice(PRODUCTS)}
     search = {"search_keyword": rng.choice([*KEYWORDS, ""])}
     lists = [
-        {f"{kind}_category_ids": _id_list(rng, CATEGORIES), f"{kind}_product_ids": _id_list(rng, PRODUCTS)}
+        {
+            f"{kind}_category_ids": _id_list(rng, CATEGORIES),
+            f"{kind}_product_ids": _id_list(rng, PRODUCTS),
+        }
         for kind in ("order", "pay")
     ]
     halves = [{"click_product_id": 3}, {"click_category_id": 5}]
@@ -116,7 +130,9 @@ def _actions(rng):
         rows += _session(rng, name, rng.choice(STARTS), rng.choice([1, 2, 4, 8, 20]), users, pauses)
     for number, products in enumerate([range(10)] * 3 + [range(11), range(14), range(1, 15)]):
         rows += [action(f"script{number}", STARTS[2], click_product_id=p) for p in products]
-    rows += [action(session, STARTS[3], user=user) for session in (None, "") for user in (-1, *USERS)]
+    rows += [
+        action(session, STARTS[3], user=user) for session in (None, "") for user in (-1, *USERS)
+    ]
     rows += [action("s1", STARTS[3], date=day) for day in BAD_DAYS]
     rows += [action("s1", time, date="2019-09-07") for time in BAD_TIMES]
     rows += [action("ageless", time, date="2019-09-07", **_payload(rng)) for time in ODD_TIMES]
@@ -142,7 +158,9 @@ def _changes(rng):
         kind = rng.choice(["insert", "update", "update", "delete", "DELETE", None])
         row = {
             "change_id": change_id,
-            "changed_at": utc(rng.choice(STARTS)) + timedelta(seconds=rng.choice([0, 0, 0.5, 3600])),
+            "changed_at": utc(rng.choice(STARTS)) + timedelta(
+                seconds=rng.choice([0, 0, 0.5, 3600])
+            ),
             "change_type": kind,
             "user_id": rng.choice([*USERS[4:], 3, -1, 500, *[7] * 10]),
             **({} if kind == "delete" else _profile(rng)),
@@ -153,7 +171,9 @@ def _changes(rng):
 
 
 def _products(rng):
-    statuses = ["0", "1", "-7", "2147483648", "1.0", "1e0", '"1"', "null", "true", "[1]", '{"a": 1}']
+    statuses = [
+        "0", "1", "-7", "2147483648", "1.0", "1e0", '"1"', "null", "true", "[1]", '{"a": 1}'
+    ]
     details = [
         *[f'{{"product_status": {status}}}' for status in statuses],
         *[f'{{"product_status": 1}}{tail}' for tail in (" x", "]", ",{}", "{}", "\n")],
@@ -181,13 +201,18 @@ def _click_log(rng):
             milliseconds=300_000 * rng.randint(-6, 6) + rng.choice([0, 0, 1, -1, 40_000])
         )
         user = rng.choice([*USERS, -1, 7, 7, 7, 7, 8, 8, 9, 9])
-        line = f"{round(time.timestamp() * 1000)} {user % 3} {rng.randint(0, 6)} {user} {rng.randint(0, 4)}"
+        city, ad = rng.randint(0, 6), rng.randint(0, 4)
+        line = f"{round(time.timestamp() * 1000)} {user % 3} {city} {user} {ad}"
         drift = rng.choice([0, 0, 0, 1, 600, -600, 600.000001, -600.000001, 60_000, -3e7])
         messages += [(time + timedelta(seconds=drift), line)] * rng.choice([1] * 9 + [2])
     now, millis = utc(STARTS[6]), round(utc(STARTS[6]).timestamp() * 1000)
     messages += [(now + timedelta(seconds=n), f"{millis} 9 1 77 1") for n in range(0, 80_000, 4000)]
-    odd = ["", None, "1 2 3 4", "1 2 3 4 5 6", "1  2 3 4 5", "1 2 3 4 5\n", "1 2 3 4 x", "-1 2 3 4 5"]
-    odd += [f"{first} 2 3 4 5" for first in ("-0", "007", 253402300799999, 253402300800000, "9" * 18)]
+    odd = [
+        "", None, "1 2 3 4", "1 2 3 4 5 6", "1  2 3 4 5", "1 2 3 4 5\n", "1 2 3 4 x", "-1 2 3 4 5"
+    ]
+    odd += [
+        f"{first} 2 3 4 5" for first in ("-0", "007", 253402300799999, 253402300800000, "9" * 18)
+    ]
     messages += [(now, line) for line in (*odd, f"1 2 3 4 {'9' * 19}", f"{millis} -1 -2 -3 -4")]
     messages.sort(key=lambda message: message[0])
     ids = rng.sample(range(10_000), len(messages))
@@ -207,7 +232,9 @@ def _outbox(rng):
 
 
 def _archive(rng):
-    numbers = ["0", "1", "3", "20", "30", "31", "50", "61", "1801", "-4", "+5", " 5", "1.5", "1" * 10]
+    numbers = [
+        "0", "1", "3", "20", "30", "31", "50", "61", "1801", "-4", "+5", " 5", "1.5", "1" * 10
+    ]
     values = {
         **dict.fromkeys(["visitLength", "stepLength", "age"], numbers),
         **dict.fromkeys(["sessionid", "searchKeywords", "clickCategoryIds"], ["a,b", "a\nb", " "]),
@@ -217,7 +244,9 @@ def _archive(rng):
 
     def piece():
         key = rng.choice(list(values))
-        return rng.choice([f"{key}={rng.choice(values[key])}"] * 6 + [key, f"{key}=", f"{key}=3=", ""])
+        return rng.choice(
+            [f"{key}={rng.choice(values[key])}"] * 6 + [key, f"{key}=", f"{key}=3=", ""]
+        )
 
     records = [None, "", "|", *["|".join(piece() for _ in range(25)) for _ in range(150)]]
     return [{"record_id": n, "packed": record} for n, record in enumerate(records)]

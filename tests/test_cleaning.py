@@ -45,8 +45,13 @@ def test_id_lists_keep_order_and_repeats_and_drop_the_rest(spark, text, ids):
 
 
 def test_markers_of_absence_become_null_and_nothing_is_trimmed(spark):
-    rows = [action("s ", NOON, user=-1, search_keyword=""), action("S", NOON, -1, -2, search_keyword=" ")]
-    typed = typed_actions(spark, rows).select("session_id", "user_id", "page_id", "search_keyword", "city_id")
+    rows = [
+        action("s ", NOON, user=-1, search_keyword=""),
+        action("S", NOON, -1, -2, search_keyword=" "),
+    ]
+    typed = typed_actions(spark, rows).select(
+        "session_id", "user_id", "page_id", "search_keyword", "city_id"
+    )
     assert_rows(typed, [("s ", None, 1, None, None), ("S", -2, -1, " ", None)])
 
 

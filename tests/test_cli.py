@@ -39,7 +39,9 @@ def test_the_page_flow_comes_from_the_task(spark, command, tmp_path):
 
 
 def test_an_invalid_task_is_refused_before_anything_is_written(command, tmp_path, capsys):
-    options = ["--task", '{"startDate": "2019-09-01"}', "--reports", tmp_path, "--quarantine", tmp_path]
+    options = [
+        "--task", '{"startDate": "2019-09-01"}', "--reports", tmp_path, "--quarantine", tmp_path
+    ]
     assert command("session_analysis_run", *options) == 2
     assert "bad_date" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
@@ -49,7 +51,9 @@ def test_a_stream_takes_its_destination_and_restart_folder(spark, command, tmp_p
     options = ["--run", tmp_path / "tables", "--restart", tmp_path / "restart"]
     for attempt in ("first", "second"):
         command("ingest_ad_clicks", *options, "--output", tmp_path / attempt)
-    first, second = (spark.read.parquet(str(tmp_path / name)).count() for name in ("first", "second"))
+    first, second = (
+        spark.read.parquet(str(tmp_path / name)).count() for name in ("first", "second")
+    )
     assert first == second > 0
     assert (tmp_path / "restart" / "clicks" / "offsets").is_dir()
 

@@ -44,7 +44,9 @@ def test_large_audiences_are_estimated_closely_and_repeats_change_nothing(spark)
     )
     visitors = sketches.daily_visitors(actions).first()
     assert visitors[3:] == pytest.approx((300_000, 150_000), rel=0.03)
-    assert sketches.daily_visitors(actions.union(actions).repartition(3)).first()[3:] == visitors[3:]
+    assert (
+        sketches.daily_visitors(actions.union(actions).repartition(3)).first()[3:] == visitors[3:]
+    )
     overlap = sketches.category_overlap(actions).where("category_b = 2").first()
     assert overlap[2:] == pytest.approx((300_000, 50_000), abs=0.03 * 300_000)
 
@@ -52,7 +54,10 @@ def test_large_audiences_are_estimated_closely_and_repeats_change_nothing(spark)
 def test_reach_outlives_the_clicks(spark, tmp_path):
     for day, users in enumerate([(1, 2), (2, 3)]):
         time = utc("2019-09-01") + timedelta(days=day)
-        log = [dict(message_id=u, received_at=time, line=f"{time.timestamp():.0f}000 1 1 {u} 9") for u in users]
+        log = [
+            dict(message_id=u, received_at=time, line=f"{time.timestamp():.0f}000 1 1 {u} 9")
+            for u in users
+        ]
         shop = add_rows(tmp_path / str(day), ad_click_log=log)
         reach = estimates.approx_ad_reach(spark, shop, destination=str(tmp_path / "audiences"))
     assert_rows(reach.select("daily_reach", "total_reach"), [(2, 2), (2, 3)])
@@ -79,14 +84,19 @@ def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, sample_shop
 def test_frequent_keywords_stand_out_of_a_tail_longer_than_the_counters(spark):
     keyword = """CASE WHEN id % 1000 < 300 THEN 'hot' WHEN id % 1000 < 305 THEN 'just enough'
         WHEN id % 1000 < 309 AND id > 1000 THEN 'too rare' ELSE string(id) END AS search_keyword"""
-    found = dict(rows_of(sketches.frequent_keywords(spark.range(1_000_000).selectExpr(keyword), 0.0045)))
+    found = dict(
+        rows_of(sketches.frequent_keywords(spark.range(1_000_000).selectExpr(keyword), 0.0045))
+    )
     assert found == pytest.approx({"hot": 300_000, "just enough": 5000}, abs=1000)
 
 
 def test_frequent_keywords_of_the_sample_shop(spark, sample_shop):
-    sql = f"WITH {ACTIONS} SELECT search_keyword AS k, count(*) FROM actions WHERE k NOTNULL GROUP BY k"
+    sql = f"""WITH {ACTIONS} SELECT search_keyword, count(*) FROM actions
+        WHERE search_keyword IS NOT NULL GROUP BY search_keyword"""
     exact = dict(rows_of(sql_result(sample_shop(0.1), sql)))
     total = sum(exact.values())
     found = dict(rows_of(estimates.approx_frequent_keywords(spark, sample_shop(0.1))))
     assert {keyword for keyword, count in exact.items() if count >= 0.005 * total} <= set(found)
-    assert all(exact[k] >= 0.004 * total and abs(exact[k] - n) <= 0.001 * total for k, n in found.items())
+    assert all(
+        exact[k] >= 0.004 * total and abs(exact[k] - n) <= 0.001 * total for k, n in found.items()
+    )

@@ -9,7 +9,7 @@ from shoptrail.cli import jobs
 from shoptrail.operators.joins import BROADCAST_SETTING
 from tests.support import assert_matches_sql, settings
 
-NO_BROADCAST = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {BROADCAST_SETTING: "-1"}
 
 
 def checking_sql(job):

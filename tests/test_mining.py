@@ -24,7 +24,10 @@ START = utc("2019-09-01 00:00:00")
 
 
 def clicks(session, products):
-    return [action(session, START + timedelta(seconds=n), click_product_id=p) for n, p in enumerate(products)]
+    return [
+        action(session, START + timedelta(seconds=n), click_product_id=p)
+        for n, p in enumerate(products)
+    ]
 
 
 def test_a_long_chain_of_accounts_and_a_crowded_session_are_one_group_each(spark):
@@ -33,14 +36,20 @@ def test_a_long_chain_of_accounts_and_a_crowded_session_are_one_group_each(spark
     alone = [action("other", START, user=user) for user in (-1, 5000)]
     assert_rows(
         components.linked_accounts(typed_actions(spark, chain + kiosk + alone)),
-        [*[(n, 0, 301) for n in range(301)], *[(n, 1000, 200) for n in range(1000, 1200)], (5000, 5000, 1)],
+        [
+            *[(n, 0, 301) for n in range(301)],
+            *[(n, 1000, 200) for n in range(1000, 1200)],
+            (5000, 5000, 1),
+        ],
     )
 
 
 def test_planted_communities_are_found_whatever_the_partitioning(spark):
     groups = [range(0, 6), range(10, 16), range(20, 26)]
     pairs = [pair for group in groups for pair in itertools.combinations(group, 2)]
-    rows = [row for pair in [*pairs, (5, 10), (15, 20), (30, 31)] for row in clicks(str(pair), pair)]
+    rows = [
+        row for pair in [*pairs, (5, 10), (15, 20), (30, 31)] for row in clicks(str(pair), pair)
+    ]
     actions = typed_actions(spark, rows + clicks("alone", [99, 99]))
     expected = [*[(p, group[0]) for group in groups for p in group], (30, 30), (31, 30), (99, 99)]
     for partitions in (1, 5):
@@ -74,7 +83,9 @@ def test_condensing_long_sessions_loses_no_sequence(spark, monkeypatch, seed):
     monkeypatch.setattr(patterns, "MOST_VIEWS_UNCONDENSED", 0)
     rng, rows, expected = random.Random(seed), [], Counter()
     for session in range(40):
-        views = sorted((rng.randrange(20), rng.choice([1] * 9 + [2] * 4 + [3, 3, 4])) for _ in range(22))
+        views = sorted(
+            (rng.randrange(20), rng.choice([1] * 9 + [2] * 4 + [3, 3, 4])) for _ in range(22)
+        )
         rows += [action(str(session), START + timedelta(seconds=s), page) for s, page in views]
         trail = [str(page) for _, page in views]
         expected.update({found for n in (2, 3, 4) for found in itertools.combinations(trail, n)})
@@ -87,7 +98,9 @@ def test_bulk_orders_count_exactly_without_being_expanded(spark):
     orders += [[product] for product in range(30_000)]
     rows = [action("s", START, order_product_ids=",".join(map(str, order))) for order in orders]
     found = baskets.products_ordered_together(typed_actions(spark, rows), 3)
-    assert_rows(found.select("product_a", "product_b", "basket_count"), [(1, 2, 3), (2, 3, 4), (0, 5, 3)])
+    assert_rows(
+        found.select("product_a", "product_b", "basket_count"), [(1, 2, 3), (2, 3, 4), (0, 5, 3)]
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])

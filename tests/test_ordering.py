@@ -39,7 +39,9 @@ def test_neighbors(spark, rows):
 
     found = ordering.with_neighbors(events(spark, rows), ["key"], ["time", "value"], a=-1, b=3)
     assert_rows(
-        found.select("key", F.unix_seconds("a.time"), "a.value", F.unix_seconds("b.time"), "b.value"),
+        found.select(
+            "key", F.unix_seconds("a.time"), "a.value", F.unix_seconds("b.time"), "b.value"
+        ),
         [(row[0], *neighbor(n, -1), *neighbor(n, 3)) for n, row in enumerate(rows)],
     )
 
@@ -72,7 +74,10 @@ def test_sum_within(spark, rows):
     found = ordering.sum_within(events(spark, rows), ["key"], "time", 60, total=F.col("value"))
     assert_rows(
         found.select("key", "second", "total"),
-        [(key, t, sum(v for k, s, v in rows if k == key and t <= s < t + 60)) for key, t, _ in rows],
+        [
+            (key, t, sum(v for k, s, v in rows if k == key and t <= s < t + 60))
+            for key, t, _ in rows
+        ],
     )
 
 
@@ -104,26 +109,23 @@ def skewed_facts(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     facts, lookup = skewed_facts(spark), spark.range(100).selectExpr("id % 50 AS key", "id")
-    with settings(spark, {joins.BROADCAST_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {joins.BROADCAST_SETTING: "100b"}):
         found = joins.lookup_join(facts, lookup, "key", how)
         assert "Broadcast" not in executed_plan(found)
         assert_rows(found, rows_of(facts.join(lookup, "key", how)))
 
 
 def test_salting_spreads_identical_hot_rows_and_null_keys_evenly(spark):
-    fixed_layout = {
-        joins.BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-    }
-    with settings(spark, fixed_layout):
+    with settings(spark, {joins.BROADCAST_SETTING: "-1", "spark.sql.adaptive.enabled": "false"}):
         joined = joins.lookup_join(skewed_facts(spark), spark.range(9).toDF("key"), "key", "left")
         sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < 0.3 * sum(sizes)
 
 
 def test_count_up_numbers_long_runs_in_pieces(spark):
-    limits = [1, fanout.NUMBERS_PER_PIECE, fanout.NUMBERS_PER_PIECE + 1, 3 * fanout.NUMBERS_PER_PIECE]
+    limits = [
+        1, fanout.NUMBERS_PER_PIECE, fanout.NUMBERS_PER_PIECE + 1, 3 * fanout.NUMBERS_PER_PIECE
+    ]
     found = fanout.count_up(spark.createDataFrame(pa.table({"n": limits})), "n", "i")
     assert_rows(found, [(n, i) for n in limits for i in range(1, n + 1)])
 

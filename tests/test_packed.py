@@ -19,7 +19,9 @@ def test_the_first_well_formed_pair_wins(spark):
 
 
 def test_a_value_of_the_wrong_form_is_not_replaced_by_a_later_one(spark):
-    found = packed.unpack_records(record(spark, "n=x|n=2"), "packed", [packed.Field("n", "n", "int")])
+    found = packed.unpack_records(
+        record(spark, "n=x|n=2"), "packed", [packed.Field("n", "n", "int")]
+    )
     assert_rows(found, [(None,)])
 
 
@@ -49,7 +51,9 @@ def test_unpacking_undoes_packing(spark):
         action("s", "2019-09-01 7:00:09", search_keyword="a b", click_category_id=9),
     ]
     users = frame(spark, "user_info", [dict(user_id=1, age=30, city="Varnoth ")])
-    profiled = sessions.join_user_profile(sessions.session_summary(typed_actions(spark, rows)), users)
+    profiled = sessions.join_user_profile(
+        sessions.session_summary(typed_actions(spark, rows)), users
+    )
     lines = packed.pack_sessions(profiled).select("packed")
     assert_rows(
         packed.unpack_records(lines, "packed", packed.SESSION_FIELDS),
@@ -59,5 +63,5 @@ def test_unpacking_undoes_packing(spark):
 
 def test_an_export_replaces_the_last_one_with_one_line_per_session(spark, messy_shop, tmp_path):
     for _ in range(2):
-        exported = records.pack_sessions(spark, messy_shop, destination=str(tmp_path / "export"))
-    assert_rows(spark.read.text(str(tmp_path / "export")), rows_of(exported.select("packed")))
+        exported = records.pack_sessions(spark, messy_shop, destination=str(tmp_path))
+    assert_rows(spark.read.text(str(tmp_path / "records")), rows_of(exported.select("packed")))

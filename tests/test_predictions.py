@@ -8,7 +8,7 @@ import pytest
 
 from shoptrail.plans import predictions, sessions
 from shoptrail.plans.inputs_sql import ACTIONS, IN_SESSION_ORDER
-from tests.messy_shop import messy_tables
+from tests.messy_shop import PRODUCTS, messy_tables
 from tests.support import action, add_rows, assert_rows, rows_of, sql_result, utc
 
 CUTOFF = "TIMESTAMP '2019-09-23'"
@@ -52,7 +52,9 @@ def other_future(tmp_path_factory):
     """The messy shop with many more actions from 2019-10-04 on, in old sessions and new ones."""
     tables = messy_tables()
     names = sorted({row["session_id"] for row in tables["user_visit_action"] if row["session_id"]})
-    more = dict(search_keyword="zorvik", click_category_id=77, click_product_id=5, pay_product_ids="5")
+    more = dict(
+        search_keyword="zorvik", click_category_id=77, click_product_id=5, pay_product_ids="5"
+    )
     tables["user_visit_action"] += [
         action(name, utc("2019-10-05") + timedelta(seconds=n), 42, n % 5, city_id=1, **more)
         for name in [*names, "new"]
@@ -92,14 +94,16 @@ def test_purchase_propensity(spark, shop):
 def test_return_prediction(spark, shop):
     scored = predictions.user_return_prediction(spark, shop)
     outcomes = f"""SELECT user_id, bool_or(action_time >= {CUTOFF} AND action_time < '2019-10-07')
-        FROM actions WHERE user_id IS NOT NULL GROUP BY user_id HAVING min(action_time) < {CUTOFF}"""
+        FROM actions WHERE user_id IS NOT NULL
+            GROUP BY user_id HAVING min(action_time) < {CUTOFF}"""
     assert_rows(scored.drop("score"), query(shop, outcomes))
     assert area_under_curve(scored, "returned") > 0.72
 
 
 def test_segments_explain_most_of_the_variance(spark, shop):
     found = predictions.user_segments(spark, shop)
-    shares = """SELECT user_id, avg((search_keyword NOTNULL)::INT), avg((click_product_id NOTNULL)::INT),
+    shares = """SELECT user_id,
+        avg((search_keyword NOTNULL)::INT), avg((click_product_id NOTNULL)::INT),
         avg((len(order_product_ids) > 0)::INT), avg((len(pay_product_ids) > 0)::INT)
         FROM actions WHERE user_id IS NOT NULL GROUP BY user_id"""
     assert_rows(found.drop("segment"), query(shop, shares))
@@ -112,16 +116,24 @@ def test_segments_explain_most_of_the_variance(spark, shop):
 
 def clicked_products(shop, when):
     seen = defaultdict(Counter)
-    sql = f"SELECT user_id AS u, click_product_id AS p FROM actions WHERE action_time {when} {CUTOFF}"
+    sql = (
+        f"SELECT user_id AS u, click_product_id AS p FROM actions WHERE action_time {when} {CUTOFF}"
+    )
     for user, product in query(shop, f"{sql} AND u NOTNULL AND p NOTNULL"):
         seen[user][product] += 1
     return seen
 
 
-def test_recommendations_are_ten_unseen_products_or_all_that_are_left(spark, messy_shop):
-    seen = clicked_products(messy_shop, "<")
+def test_recommendations_are_ten_unseen_products_or_all_that_are_left(spark, tmp_path):
+    thorough = [
+        action("thorough", "2019-09-02 10:00:00", user=user, click_product_id=product)
+        for user, skipped in ((600, 0), (601, 4))
+        for product in PRODUCTS[skipped:]
+    ]
+    folder = add_rows(tmp_path, user_visit_action=messy_tables()["user_visit_action"] + thorough)
+    seen = clicked_products(folder, "<")
     catalog = set().union(*seen.values())
-    lists = ranked_lists(predictions.product_recommendations(spark, messy_shop))
+    lists = ranked_lists(predictions.product_recommendations(spark, folder))
     assert set(lists) <= set(seen) and any(len(catalog - set(own)) < 10 for own in seen.values())
     for user, own in seen.items():
         assert len(set(lists[user]) & (catalog - set(own))) == len(lists[user])
@@ -134,20 +146,31 @@ def test_recommendations_beat_the_best_sellers(spark, shop):
     for own in seen.values():
         popularity.update(own)
     best_sellers = sorted(popularity, key=lambda product: (-popularity[product], product))
-    baseline = {u: [p for p in best_sellers[: len(own) + 10] if p not in own][:10] for u, own in seen.items()}
+    baseline = {
+        u: [p for p in best_sellers[: len(own) + 10] if p not in own][:10]
+        for u, own in seen.items()
+    }
 
     def hits(lists):
-        return sum(product in later[user] for user, products in lists.items() for product in products)
+        return sum(
+            product in later[user] for user, products in lists.items() for product in products
+        )
 
-    assert hits(ranked_lists(predictions.product_recommendations(spark, shop))) > 1.5 * hits(baseline)
+    assert (
+        hits(ranked_lists(predictions.product_recommendations(spark, shop))) > 1.5 * hits(baseline)
+    )
 
 
 def test_related_products_beat_the_best_sellers(spark, shop):
     earlier = f"FROM actions WHERE click_product_id NOTNULL AND action_time < {CUTOFF}"
-    catalog = [p for p, in query(shop, f"SELECT click_product_id {earlier} GROUP BY 1 ORDER BY -count(*), 1")]
+    catalog = [
+        p
+        for p, in query(shop, f"SELECT click_product_id {earlier} GROUP BY 1 ORDER BY -count(*), 1")
+    ]
     hops = query(
         shop,
-        f"""SELECT click_product_id AS a, lead(a) OVER (PARTITION BY session_id ORDER BY action_time, a) b
+        f"""SELECT click_product_id AS a, lead(a) OVER (
+            PARTITION BY session_id ORDER BY action_time, a) b
         FROM actions WHERE a IS NOT NULL QUALIFY a <> b AND action_time >= {CUTOFF}""",
     )
     lists = ranked_lists(predictions.related_products(spark, shop))
@@ -159,13 +182,16 @@ def test_related_products_beat_the_best_sellers(spark, shop):
 
 def test_next_page_rows_and_accuracy(spark, shop, messy_shop):
     steps = f"""SELECT session_id, row_number() OVER w, page_id, lead(page_id) OVER w AS next_page
-        FROM actions WINDOW w AS {IN_SESSION_ORDER} QUALIFY next_page NOTNULL AND action_time >= {CUTOFF}"""
+        FROM actions WINDOW w AS {IN_SESSION_ORDER}
+            QUALIFY next_page NOTNULL AND action_time >= {CUTOFF}"""
     for folder in (messy_shop, shop):
         found = predictions.next_page_prediction(spark, folder).toArrow()
         assert_rows(found.drop_columns("predicted_page"), query(folder, steps))
     table = found.to_pandas()
     assert table.predicted_page.notna().all()
-    assert (table.predicted_page == table.next_page).sum() > 2.3 * table.next_page.value_counts().max()
+    assert (
+        (table.predicted_page == table.next_page).sum() > 2.3 * table.next_page.value_counts().max()
+    )
 
 
 def test_keyword_rows_and_accuracy(spark, shop, messy_shop):
@@ -179,9 +205,15 @@ def test_keyword_rows_and_accuracy(spark, shop, messy_shop):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, shop):
-    hourly = "SELECT city_id, date_trunc('hour', action_time) {}, count(DISTINCT session_id) FROM actions"
+    hourly = """SELECT city_id, date_trunc('hour', action_time) {}, count(DISTINCT session_id)
+        FROM actions"""
     actual, last_week = (
-        Counter({(city, hour): n for city, hour, n in query(shop, f"{hourly.format(shift)} GROUP BY ALL")})
+        Counter(
+            {
+                (city, hour): n
+                for city, hour, n in query(shop, f"{hourly.format(shift)} GROUP BY ALL")
+            }
+        )
         for shift in ("", "+ INTERVAL 7 DAYS")
     )
     found = rows_of(predictions.hourly_traffic_forecast(spark, shop))
@@ -193,7 +225,12 @@ def test_the_forecast_beats_repeating_last_week(spark, shop):
 
 
 def test_robots_get_the_highest_anomaly_scores(spark, shop):
-    scores = predictions.session_anomaly_scores(spark, shop).toArrow().to_pandas().set_index("session_id")
+    scores = (
+        predictions.session_anomaly_scores(spark, shop)
+        .toArrow()
+        .to_pandas()
+        .set_index("session_id")
+    )
     robots = [row.session_id for row in sessions.robot_sessions(spark, shop).collect()]
     assert scores.score.idxmax() == scores.step_length.idxmax()
-    assert scores.score.rank(pct=True)[robots].median() > 0.99
+    assert scores.score.rank(pct=True)[robots].min() > 0.99

@@ -19,11 +19,19 @@ def plan(spark):
 
 
 def log_scans(plan_text):
-    return [line for line in plan_text.splitlines() if "FileScan" in line and "user_visit_action" in line]
+    return [
+        line
+        for line in plan_text.splitlines()
+        if "FileScan" in line and "user_visit_action" in line
+    ]
 
 
-def test_the_main_report_reads_four_columns_once_with_its_filters_pushed_down(spark, sample_shop, plan):
-    text = plan(stats.session_aggr_stat(read_task_sessions(spark, sample_shop(0.001), DEFAULT_TASK)))
+def test_the_main_report_reads_four_columns_once_with_its_filters_pushed_down(
+    spark, sample_shop, plan
+):
+    text = plan(
+        stats.session_aggr_stat(read_task_sessions(spark, sample_shop(0.001), DEFAULT_TASK))
+    )
     (scan,) = log_scans(text)
     assert "GreaterThanOrEqual(date,2019-09-01), LessThanOrEqual(date,2019-09-30)" in scan
     assert "struct<date:string,user_id:bigint,session_id:string,action_time:string>" in scan
@@ -52,7 +60,9 @@ def test_the_main_report_reads_four_columns_once_with_its_filters_pushed_down(sp
         users.user_activity_profile,
     ],
 )
-def test_the_log_is_scanned_once_and_combined_before_its_first_shuffle(spark, sample_shop, plan, job):
+def test_the_log_is_scanned_once_and_combined_before_its_first_shuffle(
+    spark, sample_shop, plan, job
+):
     text = plan(job(spark, sample_shop(0.001)))
     (scan,) = log_scans(text)
     first_stage = text[: text.index(scan)].rsplit("Exchange hashpartitioning", 1)[1]
@@ -69,7 +79,9 @@ def test_a_user_with_a_third_of_the_sessions_is_split_in_the_profile_join(spark,
     summaries = spark.range(300_000, numPartitions=8).selectExpr(
         "md5(string(id)) AS session_id", "if(id % 3 = 0, 7, id) AS user_id"
     )
-    profiles = spark.range(1000).selectExpr("id AS user_id", *[f"id AS {f}" for f in sessions.PROFILE_FIELDS])
+    profiles = spark.range(1000).selectExpr(
+        "id AS user_id", *[f"id AS {f}" for f in sessions.PROFILE_FIELDS]
+    )
     as_on_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",

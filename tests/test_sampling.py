@@ -13,7 +13,9 @@ from tests.support import assert_rows, rows_of
 
 def test_the_extract_draws_each_hours_share_of_the_daily_number(spark, sample_shop):
     shop = sample_shop(0.01)
-    starts = dict(rows_of(read_task_sessions(spark, shop, DEFAULT_TASK).select("session_id", "start_time")))
+    starts = dict(
+        rows_of(read_task_sessions(spark, shop, DEFAULT_TASK).select("session_id", "start_time"))
+    )
     per_day = Counter(start[:10] for start in starts.values())
     per_hour = Counter(start[:13] for start in starts.values())
 
@@ -21,7 +23,9 @@ def test_the_extract_draws_each_hours_share_of_the_daily_number(spark, sample_sh
 
     assert len({row.sessionid for row in drawn}) == len(drawn)
     assert all(starts[row.sessionid] == row.starttime for row in drawn)
-    assert Counter(row.starttime[:10] for row in drawn) == {d: min(20, n) for d, n in per_day.items()}
+    assert (
+        Counter(row.starttime[:10] for row in drawn) == {d: min(20, n) for d, n in per_day.items()}
+    )
     drawn_per_hour = Counter(row.starttime[:13] for row in drawn)
     for hour, count in per_hour.items():
         in_day = per_day[hour[:10]]
@@ -32,7 +36,9 @@ def test_the_extract_lists_all_keywords_and_categories(spark, messy_shop):
     summaries = sessions.session_summary(read_actions(spark, messy_shop, DEFAULT_TASK))
     lists = {
         session: (",".join(keywords), ",".join(map(str, categories)))
-        for session, keywords, categories in rows_of(summaries.select("session_id", *sessions.SESSION_LISTS))
+        for session, keywords, categories in rows_of(
+            summaries.select("session_id", *sessions.SESSION_LISTS)
+        )
     }
     drawn = reports.session_random_extract(spark, messy_shop).collect()
     assert drawn
@@ -48,7 +54,9 @@ def hourly_sessions(spark, days):
 def test_the_seed_decides_and_the_row_order_does_not(spark):
     population = hourly_sessions(spark, 10)
     drawn = rows_of(sampling.session_sample(population, 5, seed=1))
-    assert_rows(sampling.session_sample(population.orderBy(F.rand(3)).repartition(7), 5, seed=1), drawn)
+    assert_rows(
+        sampling.session_sample(population.orderBy(F.rand(3)).repartition(7), 5, seed=1), drawn
+    )
     assert set(rows_of(sampling.session_sample(population, 5, seed=2))) != set(drawn)
 
 

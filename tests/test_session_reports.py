@@ -135,7 +135,9 @@ def test_bucket_edges(spark):
     assert [n for _, n in rows_of(stats.step_length_histogram(found))] == [9, 2, 2, 2, 2, 1]
 
 
-@pytest.mark.parametrize(("part", "whole", "ratio"), [(1, 8, 0.13), (29, 200, 0.15), (57, 200, 0.29)])
+@pytest.mark.parametrize(
+    ("part", "whole", "ratio"), [(1, 8, 0.13), (29, 200, 0.15), (57, 200, 0.29)]
+)
 def test_ratios_take_halves_up(spark, part, whole, ratio):
     found = lengths(spark, [(2, 1)] * part + [(0, 1)] * (whole - part))
     assert stats.session_aggr_stat(found).first().visit_length_1s_3s_ratio == ratio

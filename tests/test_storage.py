@@ -32,9 +32,13 @@ def test_intermediate_results_go_below_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "trial")
 
 
-def test_loading_twice_equals_loading_once_and_reports_read_the_catalog(spark, messy_shop, tmp_path):
+def test_loading_twice_equals_loading_once_and_reports_read_the_catalog(
+    spark, messy_shop, tmp_path
+):
     for _ in range(2):
-        totals = warehouse.load_warehouse_tables(spark, messy_shop, warehouse=str(tmp_path), schema="shop")
+        totals = warehouse.load_warehouse_tables(
+            spark, messy_shop, warehouse=str(tmp_path), schema="shop"
+        )
     assert_matches_sql(totals, messy_shop, warehouse_sql.LOAD_WAREHOUSE_TABLES)
     report = reports.session_aggr_stat(spark, "catalog:shop")
     assert_matches_sql(report, messy_shop, reports_sql.SESSION_AGGR_STAT)
@@ -43,7 +47,9 @@ def test_loading_twice_equals_loading_once_and_reports_read_the_catalog(spark, m
 def test_one_mismatched_input_stops_the_load_before_any_write(spark, tmp_path):
     shop = add_rows(tmp_path / "shop", user_visit_action=[], user_info=[])
     pq.write_table(pa.table({"product_id": ["1"], "price": [1]}), f"{shop}/product_info.parquet")
-    with pytest.raises(SchemaMismatch, match="product_id is string.*is missing.*price is not declared"):
+    with pytest.raises(
+        SchemaMismatch, match="product_id is string.*is missing.*price is not declared"
+    ):
         warehouse.load_warehouse_tables(spark, shop, warehouse=str(tmp_path / "warehouse"))
     assert not (tmp_path / "warehouse").exists()
 
@@ -59,7 +65,9 @@ def test_stored_and_quarantined_rows_add_up_to_the_input(spark, messy_shop, tmp_
     for _ in range(2):
         stored = warehouse.normalize_actions(spark, messy_shop, destination=str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert stored.count() + quarantined.count() == read_table(spark, messy_shop, "user_visit_action").count()
+    assert stored.count() + quarantined.count() == read_table(
+        spark, messy_shop, "user_visit_action"
+    ).count()
     assert (tmp_path / "actions" / "date=2019-09-24").is_dir()
 
 
@@ -71,7 +79,9 @@ def test_deduplication_never_overwrites(spark, tmp_path):
 
 
 def test_a_backfill_replaces_only_its_days(spark, messy_shop, empty_shop, tmp_path):
-    before = rows_of(reports.backfill_daily_session_stat(spark, messy_shop, destination=str(tmp_path)))
+    before = rows_of(
+        reports.backfill_daily_session_stat(spark, messy_shop, destination=str(tmp_path))
+    )
     day = date(2019, 9, 24)
     one_day = replace(DEFAULT_TASK, start_date=day, end_date=day)
     reports.backfill_daily_session_stat(spark, empty_shop, task=one_day, destination=str(tmp_path))
@@ -82,7 +92,9 @@ def test_a_backfill_replaces_only_its_days(spark, messy_shop, empty_shop, tmp_pa
     )
 
 
-def test_an_analysis_run_finishes_after_a_stop_and_leaves_other_runs_alone(spark, messy_shop, tmp_path):
+def test_an_analysis_run_finishes_after_a_stop_and_leaves_other_runs_alone(
+    spark, messy_shop, tmp_path
+):
     class StopsAtTheDetail(FolderReports):
         def save(self, table, taskid, rows):
             return super().save(table, taskid, failing(rows) if table == "session_detail" else rows)
@@ -91,7 +103,9 @@ def test_an_analysis_run_finishes_after_a_stop_and_leaves_other_runs_alone(spark
     reports.top_categories(spark, messy_shop, taskid="other", reports=store)
     with pytest.raises(Exception, match="stopped"):
         reports.session_analysis_run(spark, messy_shop, reports=StopsAtTheDetail(store.path))
-    counts = reports.session_analysis_run(spark, messy_shop, reports=store, quarantine=str(tmp_path))
+    counts = reports.session_analysis_run(
+        spark, messy_shop, reports=store, quarantine=str(tmp_path)
+    )
 
     assert_matches_sql(counts, messy_shop, reports_sql.SESSION_ANALYSIS_RUN)
     stored = spark.read.parquet(f"{store.path}/top_categories")
@@ -122,7 +136,9 @@ def test_daily_merges_continue_where_they_stopped_without_the_earlier_days(spark
 def test_erasure_leaves_no_older_copy(spark, messy_shop, tmp_path):
     remaining = warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
     on_disk = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
-    assert on_disk.count() == remaining.count() < read_table(spark, messy_shop, "user_visit_action").count()
+    assert on_disk.count() == remaining.count() < read_table(
+        spark, messy_shop, "user_visit_action"
+    ).count()
 
 
 def test_erasure_loses_nothing_in_a_stop(spark, messy_shop, tmp_path, monkeypatch, caplog):

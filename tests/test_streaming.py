@@ -87,7 +87,9 @@ def test_without_a_delivery_lag_windows_take_clicks_in_any_order(spark, shop, ru
 
 def test_a_clock_far_ahead_does_not_cost_other_clicks_their_place(spark, shop, run):
     run = replace(run, delivery_lag_seconds=0)
-    for batch in ([click(525_600, received=0), click(10, received=0)], [click(0)], [click(-10, received=0)]):
+    for batch in (
+        [click(525_600, received=0), click(10, received=0)], [click(0)], [click(-10, received=0)]
+    ):
         counts = streams.ad_clicks_per_minute(spark, add_rows(shop, ad_click_log=batch), run=run)
     assert_rows(counts, [("201909240950", 1, 1), ("201909241000", 1, 1), ("201909241010", 1, 1)])
     assert spark.read.parquet(run.path("untimely")).count() == 1
@@ -105,13 +107,17 @@ def test_a_late_click_joins_two_bursts(spark, shop, run):
         found = streams.stream_ad_click_bursts(spark, add_rows(shop, ad_click_log=batch), run=run)
         return found.select("first_click", "click_count", "ad_count")
 
-    assert_rows(bursts(click(0), click(10)), [("2019-09-24 10:00:00", 1, 1), ("2019-09-24 10:10:00", 1, 1)])
+    assert_rows(
+        bursts(click(0), click(10)), [("2019-09-24 10:00:00", 1, 1), ("2019-09-24 10:10:00", 1, 1)]
+    )
     assert_rows(bursts(click(5, ad=2, received=11)), [("2019-09-24 10:00:00", 3, 2)])
 
 
 def test_listing_a_user_takes_back_the_clicks_and_the_ranks_they_earned(spark, shop, run):
     def ranking(*batch):
-        found = streams.stream_province_top_ads(spark, add_rows(shop, ad_click_log=batch), run=run, top=1)
+        found = streams.stream_province_top_ads(
+            spark, add_rows(shop, ad_click_log=batch), run=run, top=1
+        )
         return found.select("province", "ad_id", "click_count")
 
     earlier = [click(0, user=7)] * 19 + [click(-1440, user=7, province=2), click(0, ad=5)]
@@ -129,13 +135,17 @@ def test_a_late_action_moves_a_session_between_buckets_and_users(spark, shop, ru
         stored = spark.read.parquet(str(max(Path(run.path("report")).iterdir())))
         return rows_of(stored.select("session_count", "visit_length_4s_6s_ratio"))[0]
 
-    assert [report(0, -1), report(1, 5), report(-4, 5), report(0, 2)] == [(0, 0), (1, 0), (1, 1), (0, 0)]
+    assert [report(0, -1), report(1, 5), report(-4, 5), report(0, 2)] == [
+        (0, 0), (1, 0), (1, 1), (0, 0)
+    ]
 
 
 def test_every_message_ends_up_in_exactly_one_output(spark, messy_shop, run):
     clicks = streams.ingest_ad_clicks(spark, messy_shop, run=run).select("message_id")
     malformed = spark.read.parquet(run.path("malformed")).select("message_id")
-    assert_rows(clicks.union(malformed), [(m["message_id"],) for m in messy_tables()["ad_click_log"]])
+    assert_rows(
+        clicks.union(malformed), [(m["message_id"],) for m in messy_tables()["ad_click_log"]]
+    )
 
 
 def test_every_outbox_row_is_published_or_kept_back(spark, messy_shop, run):
@@ -169,6 +179,7 @@ def test_with_an_interval_the_job_keeps_following_its_input(spark, shop, run):
 
 def test_kafka_records_get_distinct_message_ids(spark):
     records = spark.createDataFrame(
-        [(0, 1, TEN, b"a"), (1, 1, TEN, None)], "partition int, offset long, timestamp timestamp, value binary"
+        [(0, 1, TEN, b"a"), (1, 1, TEN, None)],
+        "partition int, offset long, timestamp timestamp, value binary",
     )
     assert_rows(as_messages(records).drop("received_at"), [(1, "a"), (2**48 + 1, None)])

@@ -83,7 +83,9 @@ def test_the_queue_reports_invalid_tasks_and_a_rerun_replaces_its_rows(
 ):
     with caplog.at_level(logging.WARNING):
         for _ in range(2):
-            report = task_queue.session_aggr_stat_per_task(spark, messy_shop, destination=str(tmp_path))
+            report = task_queue.session_aggr_stat_per_task(
+                spark, messy_shop, destination=str(tmp_path)
+            )
     invalid = spark.read.parquet(str(tmp_path / "invalid_tasks"))
     everything = spark.read.parquet(f"{messy_shop}/analysis_tasks.parquet").select("task_id")
     assert_rows(report.select("task_id").union(invalid.select("task_id")), rows_of(everything))
