@@ -9,9 +9,10 @@ from shoptrail.operators.cleaning import normalize_actions, scan_actions
 from shoptrail.operators.filters import task_actions, task_sessions
 from shoptrail.operators.sessions import session_summary
 from shoptrail.operators.tasks import Task
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import has_table, read_table
 
 ACTION_LOG = "user_visit_action"
+TYPED_ACTIONS = "actions"
 
 SEPTEMBER = (date(2019, 9, 1), date(2019, 9, 30))
 DEFAULT_TASK = Task(*SEPTEMBER, start_age=20, end_age=50, page_flow=(1, 2, 3, 4, 5, 6, 7))
@@ -20,11 +21,16 @@ DEFAULT_SEED = 0
 
 
 def read_actions(spark: SparkSession, location: str, task: Task | None = None) -> DataFrame:
-    """The valid, typed actions: all of them, or those filed in a task's date range."""
-    log = read_table(spark, location, ACTION_LOG)
+    """The valid, typed actions: all of them, or those filed in a task's date range.
+
+    Where the location holds the typed table, it is read in place of the raw log. That spares the
+    parsing, and a date range then opens only its own days.
+    """
+    is_typed = has_table(spark, location, TYPED_ACTIONS)
+    log = read_table(spark, location, TYPED_ACTIONS if is_typed else ACTION_LOG)
     if task:
         log = scan_actions(log, task.start_date, task.end_date)
-    return normalize_actions(log)
+    return log if is_typed else normalize_actions(log)
 
 
 def read_users(spark: SparkSession, location: str) -> DataFrame:

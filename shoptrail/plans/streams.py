@@ -103,7 +103,7 @@ def stream_ad_blocklist(
 ) -> DataFrame:
     """Keep a live list of the users who click the same ad too often in one day."""
     run = _or_new(spark, run)
-    return ad_totals.blocklist(_clicks(spark, location, run, topic), run, limit)
+    return ad_totals.Blocklist(_clicks(spark, location, run, topic), run, limit).execute()
 
 
 def stream_ad_city_counts(

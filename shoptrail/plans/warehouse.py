@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import cleaning, profiles, sessions
-from shoptrail.plans.inputs import ACTION_LOG, SEPTEMBER, read_users
+from shoptrail.operators.tasks import Task
+from shoptrail.plans.inputs import ACTION_LOG, SEPTEMBER, TYPED_ACTIONS, read_actions, read_users
 from shoptrail.sources.incremental import IncrementalTable
 from shoptrail.sources.tables import read_table, replace_folder, replace_table
 from shoptrail.workspace import materialize, new_folder, run_together
@@ -46,8 +47,7 @@ def scan_actions(
     spark: SparkSession, location: str, *, start: date = SEPTEMBER[0], end: date = SEPTEMBER[1]
 ) -> DataFrame:
     """Read the valid, typed actions that are filed in a date range, skipping the other files."""
-    raw = read_table(spark, location, ACTION_LOG)
-    return cleaning.normalize_actions(cleaning.scan_actions(raw, start, end))
+    return read_actions(spark, location, Task(start, end))
 
 
 def scan_users(spark: SparkSession, location: str) -> DataFrame:
@@ -60,14 +60,16 @@ def normalize_actions(
 ) -> DataFrame:
     """Store the action log typed and partitioned by day, with the invalid rows in quarantine.
 
-    The two tables are ``actions`` and ``quarantine`` below ``destination``.
+    The tables ``actions`` and ``invalid_actions`` in the folder ``destination`` are replaced. Name
+    the input folder as the destination to have all other batch jobs read the typed table.
     """
     raw = read_table(spark, location, ACTION_LOG)
+    valid, invalid = cleaning.normalize_actions(raw), cleaning.rejected_actions(raw)
     destination = destination or new_folder(spark, "normalized")
     stored, _ = run_together(
         spark,
-        lambda: replace_folder(cleaning.normalize_actions(raw), f"{destination}/actions", ["date"]),
-        lambda: replace_folder(cleaning.rejected_actions(raw), f"{destination}/quarantine"),
+        lambda: replace_folder(valid, f"{destination}/{TYPED_ACTIONS}.parquet", ["date"]),
+        lambda: replace_folder(invalid, f"{destination}/invalid_actions.parquet"),
     )
     return stored
 

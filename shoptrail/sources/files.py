@@ -22,6 +22,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths below ``folder`` that match a glob pattern."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

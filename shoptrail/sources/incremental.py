@@ -13,7 +13,8 @@ BATCH = "_batch"
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_COMPLETE_FOLDER = re.compile(r"(changes|snapshot)-(-?\d+)/_SUCCESS\Z")
+_COMPLETE_FOLDER = re.compile(r"batches_(-?\d+)_to_(-?\d+)/_SUCCESS\Z")
+_LAST_BATCH_OF_FILE = r"_to_(-?\d+)/[^/]*\z"
 _WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -38,35 +39,46 @@ def sum_per(*keys: str) -> Transform:
 
 
 class _Folder(NamedTuple):
-    batch: int
-    kind: str
+    """A folder that holds the merged rows of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    def supersedes(self, other: "_Folder") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
 
 
 class IncrementalTable:
-    """A table that is the ``merge`` of its last snapshot and the changes stored since.
+    """A table that is the ``merge`` of its batches. The merge must be associative.
 
     Each batch writes only its own rows, to a folder that counts once Spark has marked it complete.
-    A batch is thus applied wholly or not at all, and applying its number again does nothing. Every
-    ``compact_every`` batches the table is folded into a snapshot, which bounds what a reader has
-    to merge. There must be one writer at a time.
+    A batch is thus applied wholly or not at all, and applying it again does nothing. Beyond
+    ``most_folders``, the newer folders are merged into one, with the rows of a ``cluster_by`` value
+    kept together so that a filter on it can skip files. There must be one writer at a time.
     """
 
     def __init__(
-        self, path: str, like: DataFrame, merge: Transform | None = None, compact_every: int = 16
+        self,
+        path: str,
+        like: DataFrame,
+        merge: Transform | None = None,
+        cluster_by: str | None = None,
+        most_folders: int = 16,
     ):
         self.path = path
         self._spark = like.sparkSession
         self._schema = like.schema
         self._merge = merge or (lambda rows: rows)
-        self._compact_every = compact_every
+        self._cluster_by = cluster_by
+        self._most_folders = most_folders
         self._written: list[_Folder] = []
 
     def last_batch(self) -> int | None:
         """The number of the last complete batch, or ``None`` for a new table."""
-        return max((folder.batch for folder in self._complete()), default=None)
+        return max((folder.last for folder in self._complete()), default=None)
 
-    def read(self, before: int | None = None, only: Transform | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch.
+    def read(self, *, before: int | None = None, only: Transform | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` the batch that is being applied.
 
         ``only`` narrows the stored rows to some keys ahead of the merge, so that the others are
         neither shuffled nor, where Parquet statistics allow, read.
@@ -79,72 +91,73 @@ class IncrementalTable:
             rows = self._merge(rows)
         return rows.select(self._schema.names)
 
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows behind :meth:`read`, for a caller that aggregates them anyway."""
-        return self._scan(self._current(before)).drop(BATCH)
-
     def apply(self, batch: int, changes: DataFrame) -> DataFrame:
         """Merge in ``changes``, one row per key, unless ``batch`` is already applied.
 
-        Returns the batch's rows as stored, which later steps can read without computing them again.
+        Returns the batch's rows as stored, for later steps to read without computing them again.
         """
-        folder, earlier = _Folder(batch, "changes"), self._current()
+        folder, earlier = _Folder(batch, batch), self._current()
         if self._is_new(batch, earlier):
             self._write(folder, changes)
-            if len(earlier) >= self._compact_every:
-                # The snapshot ends before this batch, which a restart may still have to replay.
-                self._write(_Folder(earlier[-1].batch, "snapshot"), self.read(before=batch))
-                self._remove_own_before(earlier)
+            if len(earlier) >= self._most_folders:
+                # This batch stays apart, because a restart may still have to replay it.
+                self._compact(earlier)
         return self._spark.read.schema(self._schema).parquet(self._location(folder))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless ``batch`` is already applied."""
         earlier = self._current()
         if self._is_new(batch, earlier):
-            self._write(_Folder(batch, "snapshot"), rows)
-            self._remove_own_before(earlier)
+            self.purge()
+            self._write(_Folder(earlier[0].first if earlier else batch, batch), rows)
 
     def purge(self) -> list[str]:
         """Remove the superseded folders that this run wrote, and list those of earlier runs.
 
-        Without this call, superseded folders stay for one more snapshot, for readers under way.
+        Without this call, folders stay until others are superseded in turn, for readers under way.
         """
-        current = self._current()
-        self._remove_own_before(current)
-        return [self._location(folder) for folder in self._complete() if folder not in current]
+        superseded = set(self._complete()) - set(self._current())
+        for folder in superseded.intersection(self._written):
+            files.remove(self._spark, self._location(folder))
+            self._written.remove(folder)
+            superseded.remove(folder)
+        return [self._location(folder) for folder in sorted(superseded)]
+
+    def _compact(self, folders: list[_Folder]) -> None:
+        """Merge the newer folders. An old one is left alone until they have outgrown it."""
+        sizes = [files.size(self._spark, self._location(folder)) for folder in folders]
+        while len(folders) > 2 and sizes[0] > sum(sizes[1:]):
+            folders, sizes = folders[1:], sizes[1:]
+        rows = self._merge(self._scan(folders))
+        if self._cluster_by:
+            rows = rows.hint("rebalance", self._cluster_by).sortWithinPartitions(self._cluster_by)
+        self.purge()
+        self._write(_Folder(folders[0].first, folders[-1].last), rows)
 
     def _location(self, folder: _Folder) -> str:
-        return f"{self.path}/{folder.kind}-{folder.batch}"
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(1).select(nulls).limit(0)
-        batch = F.regexp_extract("_metadata.file_path", r"[a-z]-(-?\d+)/[^/]*\z", 1)
-        rows = self._spark.read.schema(self._schema).parquet(*map(self._location, folders))
-        return rows.withColumn(BATCH, batch.cast("bigint"))
+        return f"{self.path}/batches_{folder.first}_to_{folder.last}"
 
     def _complete(self) -> list[_Folder]:
         markers = map(_COMPLETE_FOLDER.search, files.matching(self._spark, self.path, "*/_SUCCESS"))
-        return sorted(_Folder(int(marker[2]), marker[1]) for marker in markers if marker)
+        return sorted(_Folder(int(marker[1]), int(marker[2])) for marker in markers if marker)
 
     def _current(self, before: int | None = None) -> list[_Folder]:
-        """The last snapshot and the changes after it."""
-        folders = [f for f in self._complete() if before is None or f.batch < before]
-        snapshots = [place for place, folder in enumerate(folders) if folder.kind == "snapshot"]
-        return folders[max(snapshots, default=0) :]
+        folders = [folder for folder in self._complete() if before is None or folder.last < before]
+        return [folder for folder in folders if not any(f.supersedes(folder) for f in folders)]
 
     def _is_new(self, batch: int, earlier: list[_Folder]) -> bool:
-        if earlier and batch < earlier[-1].batch:
-            raise ValueError(f"{self.path} is at batch {earlier[-1].batch}, ahead of batch {batch}")
-        return not earlier or batch > earlier[-1].batch
+        if earlier and batch < earlier[-1].last:
+            raise ValueError(f"{self.path} is at batch {earlier[-1].last}, ahead of batch {batch}")
+        return not earlier or batch > earlier[-1].last
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        batch = F.regexp_extract("_metadata.file_path", _LAST_BATCH_OF_FILE, 1)
+        rows = self._spark.read.schema(self._schema).parquet(*map(self._location, folders))
+        return rows.withColumn(BATCH, batch.cast("bigint"))
 
     def _write(self, folder: _Folder, rows: DataFrame) -> None:
         writer = rows.select(self._schema.names).write.options(**_WRITE_SUCCESS_MARKER)
         writer.mode("overwrite").parquet(self._location(folder))
         self._written.append(folder)
-
-    def _remove_own_before(self, needed: list[_Folder]) -> None:
-        for folder in [written for written in self._written if needed and written < needed[0]]:
-            files.remove(self._spark, self._location(folder))
-            self._written.remove(folder)

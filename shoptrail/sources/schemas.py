@@ -26,6 +26,21 @@ TABLES = {
         "pay_product_ids": "string",
         "city_id": "bigint",
     },
+    "actions": {
+        "date": "date",
+        "user_id": "bigint",
+        "session_id": "string",
+        "page_id": "bigint",
+        "action_time": "timestamp",
+        "search_keyword": "string",
+        "click_category_id": "bigint",
+        "click_product_id": "bigint",
+        "order_category_ids": "array<bigint>",
+        "order_product_ids": "array<bigint>",
+        "pay_category_ids": "array<bigint>",
+        "pay_product_ids": "array<bigint>",
+        "city_id": "bigint",
+    },
     "user_info": {"user_id": "bigint", **_PROFILE},
     "user_changes": {
         "change_id": "bigint",

@@ -16,6 +16,13 @@ CATALOG_PREFIX = "catalog:"
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
+def has_table(spark: SparkSession, location: str, table: str) -> bool:
+    """Tell whether ``location`` holds ``table``."""
+    if location.startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(_catalog_name(location, table))
+    return files.exists(spark, f"{location}/{table}.parquet")
+
+
 def read_table(spark: SparkSession, location: str, table: str, exact: bool = False) -> DataFrame:
     """Read an input table against its declared schema; a mismatch raises before any work."""
     if location.startswith(CATALOG_PREFIX):

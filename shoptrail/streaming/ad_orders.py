@@ -3,39 +3,66 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import period_number
+from shoptrail.functions.times import period_number, utc_day
 from shoptrail.operators.ad_clicks import is_timely
 from shoptrail.operators.cleaning import action_kinds
-from shoptrail.sources.tables import read_like
-from shoptrail.streaming.run import StreamRun
+from shoptrail.sources.incremental import IncrementalTable
+from shoptrail.streaming.lookups import touched_by
+from shoptrail.streaming.run import StreamRun, per_batch
+
+_CLICK_COLUMNS = ("message_id", "user_id", "ad_id", "click_time")
+_ORDER_COLUMNS = ("session_id", "order_time")
 
 
 def match_orders(clicks: DataFrame, actions: DataFrame, run: StreamRun, seconds: int) -> DataFrame:
     """Append each timely click and order of its user within ``seconds`` to the table ``matches``.
 
-    The join key holds a time cell beside the user, so a busy user's state is spread over tasks and
-    an order is compared only with clicks near it. An order may come however late and either stream
-    may run ahead, so there is no watermark and both sides stay in the state store.
+    An order may come however late and either stream may run ahead, so nothing may ever be
+    forgotten, and the state of Spark's own stream join would grow without end. Both sides go to a
+    table instead. A batch is joined with itself and with the stored events of its users and times,
+    so each pair is found once, by the batch that brings the second of the two.
     """
-    clicked = clicks.where(is_timely()).select(
-        "message_id",
-        "user_id",
-        "ad_id",
-        F.col("event_time").alias("click_time"),
-        period_number("event_time", seconds).alias("cell"),
+    stream = _events(clicks, actions, seconds)
+    events = IncrementalTable(run.path("clicks_and_orders"), stream, cluster_by="day")
+    matches = IncrementalTable(run.path("matches"), _pairs(stream, stream, seconds))
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        fresh = events.apply(batch, arrived)
+        earlier = events.read(before=batch, only=touched_by(fresh, "user_id", "cell", day="day"))
+        of_fresh_clicks = _pairs(fresh, fresh.union(earlier), seconds)
+        matches.apply(batch, of_fresh_clicks.union(_pairs(earlier, fresh, seconds)))
+
+    run.execute(matches=per_batch(stream, update))
+    return matches.read()
+
+
+def _events(clicks: DataFrame, actions: DataFrame, seconds: int) -> DataFrame:
+    """Both streams as one, keyed by user and by a time ``cell`` of ``seconds``.
+
+    An order also stands in the cell before its own. The cell spreads a busy user over many tasks,
+    and an order is compared only with the clicks near it.
+    """
+    clicked = (
+        clicks.where(is_timely())
+        .withColumnRenamed("event_time", "click_time")
+        .select(*_CLICK_COLUMNS, period_number("click_time", seconds).alias("cell"))
     )
-    cell = period_number("action_time", seconds)
-    ordered = actions.where(action_kinds()["order"] & F.col("user_id").isNotNull()).select(
-        "user_id",
-        "session_id",
-        F.col("action_time").alias("order_time"),
-        F.explode(F.array(cell - 1, cell)).alias("cell"),
+    cell = period_number("order_time", seconds)
+    ordered = (
+        actions.where(action_kinds()["order"] & F.col("user_id").isNotNull())
+        .withColumnRenamed("action_time", "order_time")
+        .select("user_id", *_ORDER_COLUMNS, F.explode(F.array(cell - 1, cell)).alias("cell"))
     )
+    day = utc_day(F.timestamp_seconds(F.greatest("cell", F.lit(0)) * seconds))
+    return clicked.unionByName(ordered, allowMissingColumns=True).withColumn("day", day)
+
+
+def _pairs(with_clicks: DataFrame, with_orders: DataFrame, seconds: int) -> DataFrame:
+    clicked = with_clicks.where("click_time IS NOT NULL").select(*_CLICK_COLUMNS, "cell")
+    ordered = with_orders.where("order_time IS NOT NULL").select("user_id", *_ORDER_COLUMNS, "cell")
     delay = F.unix_millis("order_time") - F.unix_millis("click_time")
-    matches = (
+    return (
         clicked.join(ordered, ["user_id", "cell"])
         .where(delay.between(0, seconds * 1000))
-        .select("message_id", "user_id", "ad_id", "click_time", "session_id", "order_time")
+        .select(*_CLICK_COLUMNS, *_ORDER_COLUMNS)
     )
-    run.execute(matches=run.appender(matches, "matches"))
-    return read_like(matches, run.path("matches"))

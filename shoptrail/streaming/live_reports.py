@@ -21,6 +21,7 @@ from shoptrail.operators.rankings import CATEGORY_COUNTS, category_counts, categ
 from shoptrail.operators.sessions import join_user_profile, merge_sessions, session_summary
 from shoptrail.operators.tasks import Task
 from shoptrail.sources.incremental import IncrementalTable, latest_per, sum_per
+from shoptrail.streaming.lookups import touched_by
 from shoptrail.streaming.run import StreamRun, into_table, per_batch
 from shoptrail.workspace import materialize
 
@@ -52,8 +53,7 @@ def session_report(raw: DataFrame, users: DataFrame, task: Task, run: StreamRun)
 
     def update(batch_actions: DataFrame, batch: int) -> None:
         fresh = sessions.apply(batch, summarize(batch_actions))
-        touched = fresh.select("session_id")
-        earlier = sessions.read(batch, lambda rows: rows.join(touched, "session_id", "left_semi"))
+        earlier = sessions.read(before=batch, only=touched_by(fresh, "session_id"))
         so_far = report.read(before=batch).select(*stats.COUNT_COLUMNS)
         report.replace(batch, total(so_far.union(count_changes(earlier, fresh))))
 
@@ -79,8 +79,7 @@ def hourly_top_categories(raw: DataFrame, run: StreamRun, top: int) -> DataFrame
 
     def rank(changed: DataFrame) -> DataFrame:
         changed = materialize(changed)
-        hours = changed.select("hour_start").distinct()
-        leaders = rankings.read(only=lambda rows: rows.join(hours, "hour_start", "left_semi"))
+        leaders = rankings.read(only=touched_by(changed, "hour_start"))
         contenders = (
             changed.unionByName(leaders.drop("rank_no"))
             .groupBy("hour_start", "category_id")
@@ -116,14 +115,15 @@ def daily_page_conversion(raw: DataFrame, run: StreamRun, flow: Sequence[int]) -
 
     def update(batch_actions: DataFrame, batch: int) -> None:
         fresh = views.apply(batch, page_views(batch_actions))
-        changes = count_changes(_surroundings(views, batch, fresh), fresh)
+        earlier = views.read(before=batch, only=lambda stored: _surroundings(stored, fresh))
+        changes = count_changes(earlier, fresh)
         rates.replace(batch, total(rates.read(before=batch).drop("rate").unionByName(changes)))
 
     run.execute(conversion=per_batch(actions, update))
     return rates.read().drop("step")
 
 
-def _surroundings(views: IncrementalTable, batch: int, fresh: DataFrame) -> DataFrame:
+def _surroundings(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The stored views that a fresh one can come next to.
 
     These are all views in the hours that a session's fresh views fall into, and the first and last
@@ -134,7 +134,7 @@ def _surroundings(views: IncrementalTable, batch: int, fresh: DataFrame) -> Data
     touched = fresh.groupBy("session_id").agg(F.collect_set(hour).alias("hours"))
     view = F.struct(*VIEW_ORDER)
     return (
-        lookup_join(views.unmerged(before=batch), touched, "session_id")
+        lookup_join(stored, touched, "session_id")
         .groupBy("session_id", hour, F.when(F.array_contains("hours", hour), view))
         .agg(
             F.array_distinct(F.array(F.min(view), F.max(view))).alias("ends"),

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from shoptrail.sources.schemas import TABLES
 from shoptrail.spark import build_session
 from tests.messy_shop import messy_tables
 from tests.support import add_rows
@@ -56,4 +55,4 @@ def messy_shop(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
-    return add_rows(tmp_path_factory.mktemp("empty"), **{table: [] for table in TABLES})
+    return add_rows(tmp_path_factory.mktemp("empty"), **{table: [] for table in messy_tables()})

@@ -63,7 +63,7 @@ def connect(folder):
     for table in TABLES:
         path = Path(folder) / f"{table}.parquet"
         if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
+            pattern = path / "**" / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(pattern)).create_view(table)
     return connection
 

@@ -16,7 +16,8 @@ from shoptrail.sources.incremental import IncrementalTable, latest_per, sum_per
 from shoptrail.sources.reports import FolderReports
 from shoptrail.sources.schemas import SchemaMismatch
 from shoptrail.sources.tables import read_table
-from tests.support import action, add_rows, assert_matches_sql, assert_rows, rows_of
+from tests.messy_shop import messy_tables
+from tests.support import action, add_rows, assert_matches_sql, assert_rows, executed_plan, rows_of
 
 
 def amounts(spark, keys, amount):
@@ -64,11 +65,19 @@ def test_a_raw_log_may_be_partitioned_by_date(spark, tmp_path):
 def test_stored_and_quarantined_rows_add_up_to_the_input(spark, messy_shop, tmp_path):
     for _ in range(2):
         stored = warehouse.normalize_actions(spark, messy_shop, destination=str(tmp_path))
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantined = spark.read.parquet(str(tmp_path / "invalid_actions.parquet"))
     assert stored.count() + quarantined.count() == read_table(
         spark, messy_shop, "user_visit_action"
     ).count()
-    assert (tmp_path / "actions" / "date=2019-09-24").is_dir()
+
+
+def test_jobs_read_only_their_days_of_the_typed_table_where_there_is_one(spark, tmp_path):
+    shop = add_rows(tmp_path, **messy_tables())
+    warehouse.normalize_actions(spark, shop, destination=shop)
+    september = warehouse.scan_actions(spark, shop)
+    assert "PartitionFilters: [isnotnull(date" in executed_plan(september.select("page_id"))
+    assert_matches_sql(september, shop, warehouse_sql.SCAN_ACTIONS)
+    assert_matches_sql(reports.top_categories(spark, shop), shop, reports_sql.TOP_CATEGORIES)
 
 
 def test_deduplication_never_overwrites(spark, tmp_path):
@@ -149,19 +158,29 @@ def test_erasure_loses_nothing_in_a_stop(spark, messy_shop, tmp_path, monkeypatc
         for _ in range(2):
             remaining = warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
             assert_matches_sql(remaining, messy_shop, warehouse_sql.ERASE_DELETED_USERS)
-    assert "snapshot-0 is superseded" in caplog.text
+    assert "batches_0_to_0 is superseded" in caplog.text
 
 
 @pytest.mark.parametrize(("rule", "total"), [(sum_per("id"), sum), (latest_per("id"), max)])
 def test_batches_apply_once_across_compactions(spark, tmp_path, rule, total):
-    table = IncrementalTable(str(tmp_path), amounts(spark, 0, 0), rule, compact_every=3)
+    table = IncrementalTable(str(tmp_path), amounts(spark, 0, 0), rule, "id", most_folders=3)
     assert_rows(table.read(), [])
     for batch in range(8):
         for _ in range(2):
             table.apply(batch, amounts(spark, 1, batch))
         assert_rows(table.read(), [(0, total(range(batch + 1)))])
     assert_rows(table.read(before=7), [(0, total(range(7)))])
-    assert not (tmp_path / "changes-0").exists()
+    assert not (tmp_path / "batches_0_to_0").exists()
+
+
+def test_small_batches_do_not_rewrite_a_large_history(spark, tmp_path):
+    table = IncrementalTable(str(tmp_path), amounts(spark, 0, 0), sum_per("id"), most_folders=3)
+    for batch, keys in enumerate([100_000, 1, 1, 1, 1, 1]):
+        table.apply(batch, amounts(spark, keys, 1))
+    table.purge()
+    names = sorted(folder.name for folder in tmp_path.iterdir())
+    assert names == ["batches_0_to_0", "batches_1_to_4", "batches_5_to_5"]
+    assert_rows(table.read().where("id < 2"), [(0, 6), (1, 1)])
 
 
 def test_a_batch_that_dies_leaves_the_table_as_it_was(spark, tmp_path):
