@@ -76,31 +76,44 @@ def _topic(text: str) -> Topic:
     return Topic(brokers, name)
 
 
-# For each type of job argument, how it is written and how it is read before Spark starts.
-_OPTION_FORMS = {
-    str: ("TEXT", str),
-    int: ("N", int),
-    float: ("NUMBER", float),
-    date: ("YYYY-MM-DD", date.fromisoformat),
-    datetime: ("UTC_TIME", _instant),
-    tuple[str, ...]: ("A,B", _texts),
-    tuple[int, ...]: ("N,N", _integers),
-    Topic: ("BROKERS/NAME", _topic),
-    Task: ("JSON", str),
-    DataFrame: ("PARQUET", str),
-    Database: ("JDBC_URL", str),
-    ReportStore: ("FOLDER_OR_JDBC_URL", str),
-    StreamRun: ("FOLDER", str),
+class _Option(typing.NamedTuple):
+    """How an option is written, how it is read before Spark starts, and what it means."""
+
+    metavar: str
+    type: Callable[[str], object] = str
+    help: str = ""
+
+
+_OPTIONS_BY_TYPE = {
+    str: _Option("TEXT"),
+    int: _Option("N", int),
+    float: _Option("NUMBER", float),
+    date: _Option("YYYY-MM-DD", date.fromisoformat),
+    datetime: _Option("UTC_TIME", _instant),
+    tuple[str, ...]: _Option("A,B", _texts),
+    tuple[int, ...]: _Option("N,N", _integers),
+    Topic: _Option("BROKERS/NAME", _topic, "a Kafka topic"),
+    Task: _Option("JSON", help="the task, with at least startDate and endDate"),
+    DataFrame: _Option("FOLDER", help="a Parquet table"),
+    Database: _Option("JDBC_URL", help="the database"),
+    ReportStore: _Option("FOLDER_OR_JDBC_URL", help="where the report tables are"),
+    StreamRun: _Option("FOLDER", help="where the job keeps its tables; name it again to resume"),
 }
 
 # Further options that fill in the fields of an argument of these types.
 _DETAILS = {
-    Database: {"user": str, "jdbc_class": str, "connections": int},
+    Database: {
+        "user": _Option("NAME", help=f"the database user; the password is ${PASSWORD_VARIABLE}"),
+        "jdbc_class": _Option("CLASS", help="the JDBC class, for a jar given to spark-submit"),
+        "connections": _Option("N", int, "the most connections at once"),
+    },
     StreamRun: {
-        "restart": str,
-        "interval_seconds": int,
-        "files_per_batch": int,
-        "delivery_lag_seconds": _seconds_or_none,
+        "restart": _Option("FOLDER", help="where offsets and state go, if not below --run"),
+        "interval_seconds": _Option("N", int, "keep running, with a batch this often"),
+        "files_per_batch": _Option("N", int, "the most input files in one batch"),
+        "delivery_lag_seconds": _Option(
+            "N|none", _seconds_or_none, "how far out of order timely ad clicks may be delivered"
+        ),
     },
 }
 
@@ -131,11 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("location", help="the folder of the input tables, or catalog:DATABASE")
         command.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
-        for argument, kind in _argument_types(job).items():
-            form, read = _OPTION_FORMS[kind]
-            command.add_argument(_flag(argument), metavar=form, type=read)
-            for detail, read in _DETAILS.get(Database if kind is ReportStore else kind, {}).items():
-                command.add_argument(_flag(detail), type=read, help=f"goes with {_flag(argument)}")
+        _add_job_options(command, job)
     return parser
 
 
@@ -153,7 +162,9 @@ def run_job(spark: SparkSession, options: dict) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    _check_details(parser, options)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"shoptrail {options['job']}")
@@ -169,6 +180,29 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    for argument, kind in _argument_types(job).items():
+        option, default = _OPTIONS_BY_TYPE[kind], job.__kwdefaults__[argument]
+        if argument == "taskid":
+            option = option._replace(help="the run's id, to retry it; by default a new one")
+        elif default is not None and not option.help:
+            option = option._replace(help=f"default: {default}")
+        for name, described in {argument: option, **_details_of(kind)}.items():
+            command.add_argument(_flag(name), **described._asdict())
+
+
+def _details_of(kind: type) -> dict[str, _Option]:
+    return _DETAILS.get(Database if kind is ReportStore else kind, {})
+
+
+def _check_details(parser: argparse.ArgumentParser, options: dict) -> None:
+    """Refuse an option that would be ignored because the one that it belongs to is missing."""
+    for argument, kind in _argument_types(jobs()[options["job"]]).items():
+        for detail in _details_of(kind):
+            if detail in options and argument not in options:
+                parser.error(f"{_flag(detail)} needs {_flag(argument)}")
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 

@@ -6,11 +6,11 @@ that stalls, each community becomes one node and the moves start over on the sma
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ratios import total_if
-from shoptrail.mining.graphs import Edges, both_directions, click_successors
+from shoptrail.mining.graphs import Edges, both_directions, product_hops
 from shoptrail.operators.joins import lookup_join
 from shoptrail.workspace import LoopState, materialize, materialize_with
 
@@ -23,11 +23,7 @@ MOVING_PERCENT = 80
 
 def product_communities(actions: DataFrame) -> DataFrame:
     """Each clicked product with the smallest product id of its community."""
-    hops = materialize(
-        click_successors(actions)
-        .groupBy(F.col("product_id").alias("source"), F.col("next_product_id").alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
+    hops = product_hops(actions)
     labels = louvain(hops.where("target IS NOT NULL"))
     names = labels.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     named = lookup_join(labels, names, "community", weight="size")
@@ -77,45 +73,50 @@ def _move_nodes(graph: DataFrame) -> tuple[DataFrame, float]:
     degrees = nodes.select(F.col("node").alias("target"), "degree")
     links = materialize(lookup_join(graph.where(~loop), degrees, "target"))
     states = LoopState(graph.sparkSession, "communities", generations=3)
-    scored: list[tuple[float, DataFrame]] = []
+    total = totals["weight"]
     with Edges(links, totals["count"]) as edges:
+        # A sweep also measures the state that it starts from, so scores lag one sweep behind.
+        candidate = states.advance(_sweep(edges, state, total, _toward_heavier_node()))
+        initial = best = _modularity_before(candidate, total)
         for sweep in itertools.count():
-            moved = states.advance(_sweep(edges, state, totals["weight"], sweep))
-            measured = moved.selectExpr(
-                "sum(inside) AS inside", "sum(cast(degree AS decimal(19, 0)) * volume) AS expected"
-            ).first()
-            weight = totals["weight"]
-            scored.append(
-                ((measured["inside"] * weight - int(measured["expected"])) / weight**2, state)
-            )
-            if sweep and scored[-1][0] - scored[-2][0] < LEAST_GAIN:
+            following = states.advance(_sweep(edges, candidate, total, _drawn_by_lot(sweep)))
+            gain = _modularity_before(following, total) - best
+            if gain > 0:
+                state, best = candidate, best + gain
+            if gain < LEAST_GAIN:
                 break
-            state = moved
-    modularity, best = max(scored[-2:], key=lambda candidate: candidate[0])
-    return best.select("node", "community"), modularity - scored[0][0]
+            candidate = following
+    return state.select("node", "community"), best - initial
+
+
+def _toward_heavier_node() -> Column:
+    """While all nodes are alone, only the lighter of two may join the other."""
+    return F.expr("volume > degree OR (volume = degree AND community < node)")
+
 
+def _drawn_by_lot(sweep: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(100)) < MOVING_PERCENT
 
-def _sweep(edges: Edges, state: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """Move nodes once. ``inside`` and ``volume`` describe the community each node was in before."""
+
+def _sweep(edges: Edges, state: DataFrame, total_weight: int, may_move: Column) -> DataFrame:
+    """Give each node the best community that it may move to, or let it stay.
+
+    ``inside`` and ``volume`` are the node's weight within, and the summed degrees of, the community
+    that it was in before.
+    """
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = state.drop("volume").join(volumes, "community")
+    placed = state.select("node", "degree", "inner", "community").join(volumes, "community")
     offers = edges.carrying(placed.select("node", "community", "volume")).select(
         F.col("target").alias("node"), "degree", "community", "volume", "weight"
     )
     options = (
-        offers.unionByName(
-            placed.select(
-                "node", "degree", "community", "volume", F.lit(0).alias("weight"), "inner"
-            ),
-            allowMissingColumns=True,
-        )
+        offers.unionByName(placed.withColumn("weight", F.lit(0)), allowMissingColumns=True)
         .groupBy("node", "degree", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.max("inner").alias("inner"))
     )
     own = F.col("inner").isNotNull()
     others = F.col("volume") - F.when(own, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") / total_weight * others
-    may_move = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(100)) < MOVING_PERCENT
     best = F.max(F.when(own | may_move, F.struct(gain, own, "community")))
     return options.groupBy("node", "degree").agg(
         F.max("inner").alias("inner"),
@@ -123,3 +124,11 @@ def _sweep(edges: Edges, state: DataFrame, total_weight: int, sweep: int) -> Dat
         F.max(F.col("weight") + F.col("inner")).alias("inside"),
         F.max(F.when(own, F.col("volume"))).alias("volume"),
     )
+
+
+def _modularity_before(swept: DataFrame, total_weight: int) -> float:
+    """Computed from integer sums, so that no run stops at a different sweep than another."""
+    inside, by_chance = swept.selectExpr(
+        "sum(inside)", "sum(cast(degree AS decimal(19, 0)) * volume)"
+    ).first()
+    return (inside * total_weight - int(by_chance)) / total_weight**2

@@ -4,17 +4,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import Salting, fits_broadcast, frequent_keys
+from shoptrail.operators.joins import HOT_SHARE, Salting, fits_broadcast, frequent_values
 from shoptrail.operators.ordering import with_neighbors
+from shoptrail.workspace import materialize
 
 # Room for a row of a node's id and up to four numbers.
 _NODE_BYTES = 48
 
 
 def click_successors(actions: DataFrame) -> DataFrame:
-    """Each session's distinct product clicks, by time and then id, with the ``next_product_id``.
+    """Each session's distinct clicks: the ``source`` product and the ``target`` clicked next.
 
-    It is null for a session's last click and where the next click is on the same product.
+    Clicks are ordered by time, then product. The target is null for a session's last click and
+    where the next click is on the same product.
     """
     clicks = (
         actions.where("click_product_id IS NOT NULL")
@@ -23,8 +25,20 @@ def click_successors(actions: DataFrame) -> DataFrame:
     )
     return with_neighbors(clicks, ["session_id"], ["action_time", "product_id"], next=1).select(
         "session_id",
-        "product_id",
-        F.nullif("next.product_id", "product_id").alias("next_product_id"),
+        F.col("product_id").alias("source"),
+        F.nullif("next.product_id", "product_id").alias("target"),
+    )
+
+
+def product_hops(actions: DataFrame) -> DataFrame:
+    """The number of hops, as ``weight``, from each ``source`` product to each ``target``.
+
+    Clicks that lead nowhere give a null target of weight 0, so every clicked product is a source.
+    """
+    return materialize(
+        click_successors(actions)
+        .groupBy("source", "target")
+        .agg(F.count("target").alias("weight"))
     )
 
 
@@ -43,11 +57,10 @@ class Edges:
     """
 
     def __init__(self, edges: DataFrame, node_count: int):
-        spark = edges.sparkSession
         self._edges = edges
         self._salting = None
-        if not fits_broadcast(spark, node_count * _NODE_BYTES):
-            self._salting = Salting(spark, "source", frequent_keys(edges, "source"))
+        if not fits_broadcast(edges.sparkSession, node_count * _NODE_BYTES):
+            self._salting = Salting(frequent_values(edges, "source", HOT_SHARE), "source")
             self._edges = (
                 self._salting.spread(edges)
                 .repartition(self._salting.salts, *self._salting.keys)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.mining.graphs import Edges, click_successors
-from shoptrail.workspace import materialize, materialize_with
+from shoptrail.mining.graphs import Edges, product_hops
+from shoptrail.workspace import materialize_with
 
 DAMPING = 0.85
 
@@ -15,21 +15,17 @@ def product_click_rank(actions: DataFrame, iterations: int) -> DataFrame:
     A product passes its score on in proportion to its outgoing hops, or evenly to all products if
     it has none. That even part is one number per step, totaled while the scores are stored.
     """
-    hops = materialize(
-        click_successors(actions)
-        .groupBy(F.col("product_id").alias("source"), F.col("next_product_id").alias("target"))
-        .agg(F.count("next_product_id").alias("hops"))
-    )
+    hops = product_hops(actions)
     dead_end = F.col("outgoing") == 0
     nodes, totals = materialize_with(
-        hops.groupBy(F.col("source").alias("node")).agg(F.sum("hops").alias("outgoing")),
+        hops.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing")),
         count=F.count("*"),
         dead_ends=F.count_if(dead_end),
     )
     count = max(totals["count"], 1)
     scores = nodes.withColumn("score", F.lit(1 / count))
     stranded = totals["dead_ends"] / count
-    share = (F.col("score") * F.col("hops") / F.col("outgoing")).alias("share")
+    share = (F.col("score") * F.col("weight") / F.col("outgoing")).alias("share")
 
     with Edges(hops.where("target IS NOT NULL"), count) as edges:
         for _ in range(iterations):

@@ -1,17 +1,15 @@
 """Product suggestions for users and beside products.
 
-Both models give a product the score ``interest in its category * its share of the category +
-a constant * its share of the shop``. Within a category, and among the categories of no interest,
-that score rises with popularity. So the exact best products lie at the top of a few *shelves*,
-lists by popularity for each category and for the whole shop, and nobody is scored against the
-whole catalog.
+Both models draw on *shelves*: the products of each category, and those of the whole shop, in order
+of popularity. What is worth suggesting lies at the top of a few shelves, so nobody is scored
+against the whole catalog.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.mining.graphs import both_directions, click_successors
-from shoptrail.operators.cleaning import ABSENT_ID
+from shoptrail.operators.cleaning import ABSENT_ID, count_copies
 from shoptrail.operators.fanout import count_up
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordering import number_by, top_k
@@ -24,16 +22,22 @@ SHOP_CLICKS = 15
 CATEGORY_SESSIONS = 30
 SHOP_SESSIONS = 10
 
+# No category has this id.
 _WHOLE_SHOP = ABSENT_ID
 
 
 def recommend_products(actions: DataFrame, k: int) -> DataFrame:
-    """For each user with a click, the ``k`` best products that only other users have clicked."""
-    clicks = _click_counts(actions.where("user_id IS NOT NULL"), "user_id")
-    catalog = _catalog(clicks)
+    """For each user with a click, the ``k`` best products that only other users have clicked.
+
+    A product's score is its share of its category times the user's clicks there, plus its share of
+    the shop times a constant. On any one shelf that rises with popularity. So going ``k`` places
+    deeper into each of the user's shelves than the user has seen finds exactly the best ``k``.
+    """
+    clicked = materialize(count_copies(_clicks(actions.where("user_id IS NOT NULL"), "user_id")))
+    catalog = _catalog(clicked)
     seen = materialize(
         lookup_join(
-            clicks.groupBy("user_id", "product_id").agg(F.sum("clicks").alias("clicks")),
+            clicked.groupBy("user_id", "product_id").agg(F.sum("copies").alias("clicks")),
             catalog.select("product_id", "category", "popularity"),
             "product_id",
             weight="popularity",
@@ -44,17 +48,15 @@ def recommend_products(actions: DataFrame, k: int) -> DataFrame:
         .groupBy("user_id", "shelf")
         .agg(F.sum("clicks").alias("interest"), (F.count("*") + k).alias("depth"))
     )
-    by_category = interests.select("user_id", F.col("shelf").alias("category"), "interest")
-    score = F.expr("coalesce(interest * category_share, 0)") + SHOP_CLICKS * F.col("shop_share")
+    score = F.col("interest") * F.col("category_share") + SHOP_CLICKS * F.col("shop_share")
     candidates = (
-        count_up(interests.drop("interest"), "depth", "place")
+        count_up(interests, "depth", "place")
         .join(_shelves(catalog), ["shelf", "place"])
-        .select("user_id", "product_id", "category", "category_share", "shop_share")
         .join(seen, ["user_id", "product_id"], "left_anti")
-        .distinct()
-        .join(by_category, ["user_id", "category"], "left")
+        .groupBy("user_id", "product_id")
+        .agg(F.max(score).alias("score"))
     )
-    best = top_k(candidates, ["user_id"], [score.desc(), "product_id"], k)
+    best = top_k(candidates, ["user_id"], [F.desc("score"), "product_id"], k)
     return best.select("user_id", "rank_no", "product_id")
 
 
@@ -62,49 +64,39 @@ def related_products(actions: DataFrame, k: int) -> DataFrame:
     """For each clicked product, the ``k`` others that its viewers most likely go on to.
 
     The evidence is the number of sessions that hop between the two, either way, so a crawler has
-    one vote. The shelves fill in for products with few hops.
+    one vote. The leaders of the product's shelves get a head start, which fills the list of a
+    product with few hops.
     """
-    catalog = _catalog(_click_counts(actions, "session_id"))
     hops = (
-        both_directions(click_successors(actions).dropna().toDF("session_id", "source", "target"))
-        .groupBy("source", F.col("target").alias("product_id"))
-        .agg(F.count_distinct("session_id").alias("sessions"))
-    )
-    shelf_tops = _shelves(catalog).where(F.col("place") <= k + 1).select("shelf", "product_id")
-    standing = _on_shelves(catalog).select(F.col("product_id").alias("source"), "shelf")
-    nearby = lookup_join(standing, shelf_tops, "shelf")
-    candidates = (
-        hops.union(nearby.select("source", "product_id", F.lit(0)))
-        .where("source <> product_id")
-        .groupBy("source", "product_id")
-        .agg(F.sum("sessions").alias("sessions"))
+        both_directions(click_successors(actions).where("target IS NOT NULL"))
+        .groupBy("source", "target")
+        .agg(F.count_distinct("session_id").alias("sessions"), F.lit(0.0).alias("head_start"))
     )
-    own = catalog.selectExpr(
-        "product_id AS source", "category AS own_category", "popularity AS rows"
+    catalog = _catalog(_clicks(actions))
+    head_start = CATEGORY_SESSIONS * F.col("category_share") + SHOP_SESSIONS * F.col("shop_share")
+    leaders = top_k(_with_shares(catalog), ["shelf"], [F.desc("popularity"), "product_id"], k + 1)
+    nearby = lookup_join(
+        _on_shelves(catalog).select(F.col("product_id").alias("source"), "shelf"),
+        leaders.select("shelf", F.col("product_id").alias("target"), head_start.alias("start")),
+        "shelf",
     )
-    described = lookup_join(candidates, catalog, "product_id", weight="popularity")
-    described = lookup_join(described, own, "source", weight="rows")
-    in_category = F.when(F.col("category") == F.col("own_category"), F.col("category_share"))
-    score = (
-        F.col("sessions")
-        + CATEGORY_SESSIONS * in_category.otherwise(0)
-        + SHOP_SESSIONS * F.col("shop_share")
+    scored = (
+        hops.union(nearby.select("source", "target", F.lit(0), "start").where("source <> target"))
+        .groupBy("source", "target")
+        .agg((F.sum("sessions") + F.max("head_start")).alias("score"))
     )
-    best = top_k(described, ["source"], [score.desc(), "product_id"], k)
-    return best.selectExpr("source AS product_id", "rank_no", "product_id AS related_product_id")
+    best = top_k(scored, ["source"], [F.desc("score"), "target"], k)
+    return best.selectExpr("source AS product_id", "rank_no", "target AS related_product_id")
 
 
-def _click_counts(actions: DataFrame, who: str) -> DataFrame:
-    return materialize(
-        actions.where("click_product_id IS NOT NULL")
-        .groupBy(who, "click_product_id", "click_category_id")
-        .count()
-        .toDF(who, "product_id", "category", "clicks")
+def _clicks(actions: DataFrame, *keep: str) -> DataFrame:
+    return actions.where("click_product_id IS NOT NULL").selectExpr(
+        *keep, "click_product_id AS product_id", "click_category_id AS category"
     )
 
 
 def _catalog(clicks: DataFrame) -> DataFrame:
-    """Each product's usual category, its ``popularity`` in clickers, and its shares."""
+    """Each product's usual ``category``, its ``popularity`` in rows, and its ``shop_share``."""
     usual = F.max(F.when(F.col("category").isNotNull(), F.struct("count", "category")))["category"]
     products, totals = materialize_with(
         clicks.groupBy("product_id", "category")
@@ -113,12 +105,7 @@ def _catalog(clicks: DataFrame) -> DataFrame:
         .agg(usual.alias("category"), F.sum("count").alias("popularity")),
         popularity=F.sum("popularity"),
     )
-    categories = products.groupBy("category").agg(F.sum("popularity").alias("in_category"))
-    return lookup_join(products, categories, "category", "left").select(
-        *products.columns,
-        (F.col("popularity") / F.col("in_category")).alias("category_share"),
-        (F.col("popularity") / (totals["popularity"] or 1)).alias("shop_share"),
-    )
+    return products.withColumn("shop_share", F.col("popularity") / (totals["popularity"] or 1))
 
 
 def _on_shelves(products: DataFrame) -> DataFrame:
@@ -127,6 +114,14 @@ def _on_shelves(products: DataFrame) -> DataFrame:
     return products.withColumn("shelf", F.explode(shelves))
 
 
+def _with_shares(catalog: DataFrame) -> DataFrame:
+    """The catalog on its shelves, with a ``category_share`` that is 0 on the whole shop's."""
+    totals = catalog.groupBy(F.col("category").alias("shelf")).agg(F.sum("popularity").alias("all"))
+    share = F.coalesce(F.col("popularity") / F.col("all"), F.lit(0.0))
+    shelved = lookup_join(_on_shelves(catalog), totals, "shelf", "left")
+    return shelved.withColumn("category_share", share)
+
+
 def _shelves(catalog: DataFrame) -> DataFrame:
-    """The catalog with each product's ``place``, from 1, on each shelf that it stands on."""
-    return number_by(_on_shelves(catalog), ["shelf"], -F.col("popularity"), "product_id")
+    """:func:`_with_shares`, with each product's ``place`` on the shelf, from 1."""
+    return number_by(_with_shares(catalog), ["shelf"], -F.col("popularity"), "product_id")

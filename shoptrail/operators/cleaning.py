@@ -153,13 +153,10 @@ def quality_report(
 
 def column_totals(table: DataFrame) -> DataFrame:
     """For each column, the table's rows, its nulls and the summed length of its values as text."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.coalesce(F.sum(F.length(F.col(name).cast("string"))), F.lit(0)).alias("total_length"),
-        )
+    totals = ", ".join(
+        f"named_struct('column_name', '{name}', 'row_count', count(*), "
+        f"'null_count', count_if(`{name}` IS NULL), "
+        f"'total_length', coalesce(sum(length(string(`{name}`))), 0))"
         for name in table.columns
-    ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    )
+    return table.selectExpr(f"array({totals}) AS totals").select(F.inline("totals"))

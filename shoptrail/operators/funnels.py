@@ -53,20 +53,18 @@ def funnel_depth(events: DataFrame, stages: Sequence[int]) -> DataFrame:
 def page_flow_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """For each page of ``flow``, the sessions that reach it and their share of those that began."""
     events = actions.where(F.col("page_id").isin(list(flow))).withColumnRenamed("page_id", "stage")
-    steps = [
-        F.struct(
-            F.lit(step).alias("step"),
-            F.lit(page).cast("bigint").alias("page_id"),
-            F.count_if(F.col("depth") >= step).alias("session_count"),
-        )
-        for step, page in enumerate(flow, 1)
-    ]
+    reached = [F.expr(f"count_if(depth > {place})") for place in range(len(flow))]
+    place = F.col("place")
     return (
         funnel_depth(events, flow)
-        .agg(F.array(*steps).alias("steps"))
-        .select(F.inline("steps"), F.col("steps")[0]["session_count"].alias("began"))
-        .withColumn("share", F.try_divide("session_count", "began"))
-        .drop("began")
+        .agg(F.array(*reached).alias("reached"))
+        .select("reached", F.posexplode("reached").alias("place", "session_count"))
+        .select(
+            (place + 1).alias("step"),
+            F.lit(list(flow))[place].cast("bigint").alias("page_id"),
+            "session_count",
+            F.try_divide("session_count", F.col("reached")[0]).alias("share"),
+        )
     )
 
 

@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +36,9 @@ def lookup_join(
     if fits_broadcast(facts.sparkSession, measured["bytes"]):
         return facts.join(F.broadcast(lookup), key, how)
     if weight:
-        heavy = lookup.where(F.col(weight) > HOT_SHARE * (measured["facts"] or 0))
-        hot_keys = [row[key] for row in heavy.select(key).collect()]
+        salting = Salting(lookup.where(F.col(weight) > HOT_SHARE * (measured["facts"] or 0)), key)
     else:
-        hot_keys = frequent_keys(facts, key)
-    salting = Salting(facts.sparkSession, key, hot_keys)
+        salting = Salting(frequent_values(facts, key, HOT_SHARE), key)
     return salting.join(salting.spread(facts), lookup, how)
 
 
@@ -86,11 +83,6 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
-def frequent_keys(rows: DataFrame, key: str) -> list:
-    """The hot values of ``key``."""
-    return [row[key] for row in frequent_values(rows, key, HOT_SHARE).collect()]
-
-
 class Salting:
     """Spreads the facts of hot keys, and those without a key, over all tasks of a join.
 
@@ -98,10 +90,13 @@ class Salting:
     random number it comes out the same when a lost task runs again.
     """
 
-    def __init__(self, spark: SparkSession, key: str, hot_keys: Sequence):
+    def __init__(self, hot: DataFrame, key: str):
+        """``hot`` has the hot values of ``key``. They are known by a hash, whatever their type."""
+        fingerprint = f"xxhash64(string(`{key}`))"
+        listed = ", ".join(f"{value}L" for (value,) in hot.selectExpr(fingerprint).collect())
         self.keys = [key, _SALT]
-        self.salts = shuffle_partitions(spark)
-        self._hot = F.col(key).isin(list(hot_keys))
+        self.salts = shuffle_partitions(hot.sparkSession)
+        self._hot = F.expr(f"{fingerprint} IN ({listed})") if listed else F.lit(False)
         self._keyless = F.col(key).isNull()
 
     def spread(self, facts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ratios import report_ratio, total_if
@@ -53,7 +53,7 @@ def flow_counts(moves: DataFrame, flow: Sequence[int], *by: str) -> DataFrame:
     """``visits`` and ``transitions`` for each visited ``step`` of a page flow, per ``by``."""
     return (
         moves.withColumnRenamed("to_page", "next_page")
-        .join(F.broadcast(_flow_steps(moves, flow)), "from_page")
+        .join(F.broadcast(_flow_steps(moves.sparkSession, flow)), "from_page")
         .groupBy(*by, "step", "from_page", "to_page")
         .agg(
             F.sum("moves").alias("visits"),
@@ -62,23 +62,18 @@ def flow_counts(moves: DataFrame, flow: Sequence[int], *by: str) -> DataFrame:
     )
 
 
-def _flow_steps(beside: DataFrame, flow: Sequence[int]) -> DataFrame:
-    pairs = [
-        F.struct(
-            F.lit(step).alias("step"),
-            F.lit(source).cast("bigint").alias("from_page"),
-            F.lit(target).cast("bigint").alias("to_page"),
-        )
-        for step, (source, target) in enumerate(itertools.pairwise(flow), 1)
-    ]
-    return beside.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*pairs)))
+def _flow_steps(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
+    """One row for each adjacent pair of pages in ``flow``."""
+    pairs = enumerate(itertools.pairwise(flow), 1)
+    rows = ", ".join(f"({step}, {source:d}L, {target:d}L)" for step, (source, target) in pairs)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS steps(step, from_page, to_page)")
 
 
 def page_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """For each adjacent pair of ``flow``, how often the first page leads straight to the second."""
     counts = flow_counts(page_moves(page_views(actions)), flow)
     return (
-        _flow_steps(actions, flow)
+        _flow_steps(actions.sparkSession, flow)
         .join(counts, ["step", "from_page", "to_page"], "left")
         .fillna(0, ["visits", "transitions"])
         .withColumn("rate", report_ratio("transitions", "visits"))

@@ -62,11 +62,11 @@ def bucket_counts(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sessions.groupBy(*by).agg(F.count("*").alias(SESSION_COUNT), *counts)
 
 
-def bucket_ratios(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def bucket_ratios(counts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn :func:`bucket_counts` into the report's ratios; no sessions give 0 throughout."""
     zero = F.lit(0)
     return counts.select(
-        *by,
+        *keep,
         F.coalesce(SESSION_COUNT, zero).alias(SESSION_COUNT),
         *[
             F.coalesce(report_ratio(bucket.name, SESSION_COUNT), zero).alias(f"{bucket.name}_ratio")
@@ -88,12 +88,11 @@ def session_aggr_stat_by(sessions: DataFrame, groups: DataFrame) -> DataFrame:
 
 def bucket_rows(sessions: DataFrame, buckets: Sequence[Bucket]) -> DataFrame:
     """One row per bucket, empty ones included: its label, its sessions and all sessions."""
-    rows = [
-        F.struct(F.lit(bucket.label).alias("bucket"), F.col(bucket.name).alias(SESSION_COUNT))
-        for bucket in buckets
-    ]
-    total = F.col(SESSION_COUNT).alias("all_sessions")
-    return bucket_counts(sessions).select(F.inline(F.array(*rows)), total)
+    rows = ", ".join(f"'{bucket.label}', {bucket.name}" for bucket in buckets)
+    return bucket_counts(sessions).selectExpr(
+        f"stack({len(buckets)}, {rows}) AS (bucket, {SESSION_COUNT})",
+        f"{SESSION_COUNT} AS all_sessions",
+    )
 
 
 def visit_length_histogram(sessions: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def top_categories(
     reports: ReportStore | None = None,
 ) -> DataFrame:
     """Rank the ten categories with the most clicks, orders and payments in a task's sessions."""
-    top = rankings.top_categories(read_task_actions(spark, location, task), TOP_CATEGORIES)
+    top = rankings.top_categories(_read_tallies(spark, location, task), TOP_CATEGORIES)
     return _store(spark, reports).save("top_categories", taskid, top)
 
 
@@ -92,7 +92,7 @@ def top_sessions_per_category(
     reports: ReportStore | None = None,
 ) -> DataFrame:
     """List, for each of a task's top categories, the ten sessions that clicked it most."""
-    leaders = _top_sessions(read_task_actions(spark, location, task))
+    leaders = _top_sessions(_read_tallies(spark, location, task))
     return _store(spark, reports).save("top_sessions_per_category", taskid, leaders)
 
 
@@ -112,7 +112,8 @@ def session_detail(
     """
     actions = read_actions(spark, location, task)
     if chosen is None:
-        chosen = _top_sessions(filters.task_actions(actions, read_users(spark, location), task))
+        kept = filters.task_sessions(actions, read_users(spark, location), task)
+        chosen = _top_sessions(rankings.session_tallies(actions, kept))
     return _store(spark, reports).save("session_detail", taskid, _detail(actions, chosen))
 
 
@@ -161,9 +162,9 @@ def session_analysis_run(
         save("session_random_extract", extract)
 
     def save_rankings() -> None:
-        kept_actions = sessions.actions_of(actions, kept)
-        top = save("top_categories", rankings.top_categories(kept_actions, TOP_CATEGORIES))
-        leaders = rankings.top_sessions_per_category(kept_actions, top, TOP_SESSIONS)
+        tallies = materialize(rankings.session_tallies(actions, kept))
+        top = save("top_categories", rankings.top_categories(tallies, TOP_CATEGORIES))
+        leaders = rankings.top_sessions_per_category(tallies, top, TOP_SESSIONS)
         save("session_detail", _detail(actions, save("top_sessions_per_category", leaders)))
 
     run_together(
@@ -250,9 +251,16 @@ def _set_invalid_rows_aside(
     FolderReports(folder).save("invalid_actions", taskid, invalid)
 
 
-def _top_sessions(actions: DataFrame) -> DataFrame:
-    top = rankings.top_categories(actions, TOP_CATEGORIES)
-    return rankings.top_sessions_per_category(actions, top, TOP_SESSIONS)
+def _read_tallies(spark: SparkSession, location: str, task: Task) -> DataFrame:
+    actions = read_actions(spark, location, task)
+    kept = filters.task_sessions(actions, read_users(spark, location), task)
+    return rankings.session_tallies(actions, kept)
+
+
+def _top_sessions(tallies: DataFrame) -> DataFrame:
+    tallies = materialize(tallies)
+    top = rankings.top_categories(tallies, TOP_CATEGORIES)
+    return rankings.top_sessions_per_category(tallies, top, TOP_SESSIONS)
 
 
 def _detail(actions: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -161,7 +161,7 @@ def stream_session_aggr_stat(
     """Keep a task's main report current, moving sessions between buckets as they grow."""
     run = _or_new(spark, run)
     raw = _follow(spark, location, ACTION_LOG, run)
-    return live_reports.session_report(raw, read_users(spark, location), task, run)
+    return live_reports.SessionReport(raw, read_users(spark, location), task, run).execute()
 
 
 def stream_hourly_top_categories(
@@ -181,7 +181,8 @@ def stream_page_conversion(
 ) -> DataFrame:
     """Watch a page flow's daily conversion rates while actions stream in out of order."""
     run = _or_new(spark, run)
-    return live_reports.daily_page_conversion(_follow(spark, location, ACTION_LOG, run), run, flow)
+    raw = _follow(spark, location, ACTION_LOG, run)
+    return live_reports.PageConversion(raw, run, flow).execute()
 
 
 def stream_user_profile_merge(

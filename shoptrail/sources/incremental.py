@@ -33,7 +33,7 @@ def sum_per(*keys: str) -> Transform:
 
     def merge(rows: DataFrame) -> DataFrame:
         counts = [name for name in rows.columns if name not in (*keys, BATCH)]
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+        return rows.groupBy(*keys).sum(*counts).toDF(*keys, *counts)
 
     return merge
 

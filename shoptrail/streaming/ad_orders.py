@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period_number, utc_day
 from shoptrail.operators.ad_clicks import is_timely
-from shoptrail.operators.cleaning import action_kinds
+from shoptrail.operators.cleaning import action_kinds, count_copies
+from shoptrail.operators.fanout import count_up
+from shoptrail.operators.joins import lookup_join
 from shoptrail.sources.incremental import IncrementalTable
 from shoptrail.streaming.lookups import touched_by
 from shoptrail.streaming.run import StreamRun, per_batch
+from shoptrail.workspace import materialize
 
 _CLICK_COLUMNS = ("message_id", "user_id", "ad_id", "click_time")
 _ORDER_COLUMNS = ("session_id", "order_time")
@@ -23,46 +26,58 @@ def match_orders(clicks: DataFrame, actions: DataFrame, run: StreamRun, seconds:
     so each pair is found once, by the batch that brings the second of the two.
     """
     stream = _events(clicks, actions, seconds)
-    events = IncrementalTable(run.path("clicks_and_orders"), stream, cluster_by="day")
-    matches = IncrementalTable(run.path("matches"), _pairs(stream, stream, seconds))
+    events = IncrementalTable(run.path("clicks_and_orders"), count_copies(stream), cluster_by="day")
+    matches = IncrementalTable(run.path("matches"), stream.select(*_CLICK_COLUMNS, *_ORDER_COLUMNS))
 
     def update(arrived: DataFrame, batch: int) -> None:
-        fresh = events.apply(batch, arrived)
-        earlier = events.read(before=batch, only=touched_by(fresh, "user_id", "cell", day="day"))
-        of_fresh_clicks = _pairs(fresh, fresh.union(earlier), seconds)
-        matches.apply(batch, of_fresh_clicks.union(_pairs(earlier, fresh, seconds)))
+        fresh = events.apply(batch, count_copies(arrived))
+        earlier = events.read(before=batch, only=touched_by(fresh, "slot", day="day"))
+        pairs = materialize(_new_pairs(earlier, fresh, seconds))
+        matches.apply(batch, count_up(pairs, "copies", "copy"))
 
     run.execute(matches=per_batch(stream, update))
     return matches.read()
 
 
 def _events(clicks: DataFrame, actions: DataFrame, seconds: int) -> DataFrame:
-    """Both streams as one, keyed by user and by a time ``cell`` of ``seconds``.
+    """Both streams as one, with a ``slot`` made of the user and a period of ``seconds``.
 
-    An order also stands in the cell before its own. The cell spreads a busy user over many tasks,
-    and an order is compared only with the clicks near it.
+    An order also stands in the period before its own. Slots spread a busy user over many tasks, and
+    an order is compared only with the clicks near it.
     """
     clicked = (
         clicks.where(is_timely())
         .withColumnRenamed("event_time", "click_time")
-        .select(*_CLICK_COLUMNS, period_number("click_time", seconds).alias("cell"))
+        .select(*_CLICK_COLUMNS, period_number("click_time", seconds).alias("period"))
     )
-    cell = period_number("order_time", seconds)
+    own = period_number("order_time", seconds)
     ordered = (
         actions.where(action_kinds()["order"] & F.col("user_id").isNotNull())
         .withColumnRenamed("action_time", "order_time")
-        .select("user_id", *_ORDER_COLUMNS, F.explode(F.array(cell - 1, cell)).alias("cell"))
+        .select("user_id", *_ORDER_COLUMNS, F.explode(F.array(own - 1, own)).alias("period"))
+        # No click is older than the epoch.
+        .where("period >= 0")
+    )
+    return clicked.unionByName(ordered, allowMissingColumns=True).select(
+        *_CLICK_COLUMNS,
+        *_ORDER_COLUMNS,
+        F.concat_ws("/", "user_id", "period").alias("slot"),
+        utc_day(F.timestamp_seconds(F.col("period") * seconds)).alias("day"),
     )
-    day = utc_day(F.timestamp_seconds(F.greatest("cell", F.lit(0)) * seconds))
-    return clicked.unionByName(ordered, allowMissingColumns=True).withColumn("day", day)
 
 
-def _pairs(with_clicks: DataFrame, with_orders: DataFrame, seconds: int) -> DataFrame:
-    clicked = with_clicks.where("click_time IS NOT NULL").select(*_CLICK_COLUMNS, "cell")
-    ordered = with_orders.where("order_time IS NOT NULL").select("user_id", *_ORDER_COLUMNS, "cell")
+def _new_pairs(earlier: DataFrame, fresh: DataFrame, seconds: int) -> DataFrame:
+    """The matches with a fresh click or a fresh order, and how many ``copies`` each has."""
+    events = earlier.withColumn("fresh", F.lit(False)).unionByName(
+        fresh.withColumn("fresh", F.lit(True))
+    )
+    clicked = events.where("click_time IS NOT NULL").drop(*_ORDER_COLUMNS)
+    ordered = events.where("order_time IS NOT NULL").selectExpr(
+        "slot", *_ORDER_COLUMNS, "fresh AS fresh_order", "copies AS orders"
+    )
     delay = F.unix_millis("order_time") - F.unix_millis("click_time")
     return (
-        clicked.join(ordered, ["user_id", "cell"])
-        .where(delay.between(0, seconds * 1000))
-        .select(*_CLICK_COLUMNS, *_ORDER_COLUMNS)
+        lookup_join(clicked, ordered, "slot")
+        .where(F.expr("fresh OR fresh_order") & delay.between(0, seconds * 1000))
+        .selectExpr(*_CLICK_COLUMNS, *_ORDER_COLUMNS, "copies * orders AS copies")
     )

@@ -32,36 +32,45 @@ def _before_and_after(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
     return both.unionByName(fresh.withColumn("sign", F.lit(1)))
 
 
-def session_report(raw: DataFrame, users: DataFrame, task: Task, run: StreamRun) -> DataFrame:
-    """Keep a task's main report in the table ``report``. Invalid rows go to ``quarantine``."""
+class SessionReport:
+    """A task's main report as the table ``report``, with invalid rows in ``quarantine``.
 
-    def summarize(actions: DataFrame) -> DataFrame:
-        return session_summary(actions, keywords=task.keywords, category_ids=task.category_ids)
+    ``users`` must stay the same for as long as the report is kept.
+    """
 
-    def count_changes(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    def __init__(self, raw: DataFrame, users: DataFrame, task: Task, run: StreamRun):
+        self._raw, self._users, self._task, self._run = raw, users, task, run
+        self._actions = normalize_actions(scan_actions(raw, task.start_date, task.end_date))
+        summaries = self._summarize(self._actions)
+        report = self._with_ratios(stats.bucket_counts(summaries))
+        self._sessions = IncrementalTable(run.path("sessions"), summaries, merge_sessions)
+        self._report = IncrementalTable(run.path("report"), report)
+
+    def execute(self) -> DataFrame:
+        """Follow the stream and return the stored report, which is all zero before any action."""
+        self._run.execute(
+            report=per_batch(self._actions, self._update),
+            quarantine=self._run.appender(rejected_actions(self._raw), "quarantine"),
+        )
+        return stats.bucket_ratios(sum_per()(self._report.read().select(*stats.COUNT_COLUMNS)))
+
+    def _update(self, actions: DataFrame, batch: int) -> None:
+        fresh = self._sessions.apply(batch, self._summarize(actions))
+        earlier = self._sessions.read(before=batch, only=touched_by(fresh, "session_id"))
         versions = merge_sessions(_before_and_after(earlier, fresh), by=["sign"])
-        kept = filter_sessions(join_user_profile(versions, users), task)
-        signed = [(F.col("sign") * F.col(name)).alias(name) for name in stats.COUNT_COLUMNS]
-        return stats.bucket_counts(kept, by=["sign"]).select(signed)
-
-    def total(counts: DataFrame) -> DataFrame:
-        return stats.bucket_ratios(sum_per()(counts), by=[bucket.name for bucket in stats.BUCKETS])
-
-    actions = normalize_actions(scan_actions(raw, task.start_date, task.end_date))
-    sessions = IncrementalTable(run.path("sessions"), summarize(actions), merge_sessions)
-    report = IncrementalTable(run.path("report"), total(stats.bucket_counts(sessions.read())))
-
-    def update(batch_actions: DataFrame, batch: int) -> None:
-        fresh = sessions.apply(batch, summarize(batch_actions))
-        earlier = sessions.read(before=batch, only=touched_by(fresh, "session_id"))
-        so_far = report.read(before=batch).select(*stats.COUNT_COLUMNS)
-        report.replace(batch, total(so_far.union(count_changes(earlier, fresh))))
-
-    run.execute(
-        report=per_batch(actions, update),
-        quarantine=run.appender(rejected_actions(raw), "quarantine"),
-    )
-    return stats.bucket_ratios(sum_per()(report.read().select(*stats.COUNT_COLUMNS)))
+        kept = filter_sessions(join_user_profile(versions, self._users), self._task)
+        signed = [f"sign * {count}" for count in stats.COUNT_COLUMNS]
+        changes = stats.bucket_counts(kept, by=["sign"]).selectExpr(*signed)
+        so_far = self._report.read(before=batch).select(*stats.COUNT_COLUMNS)
+        self._report.replace(batch, self._with_ratios(sum_per()(so_far.union(changes))))
+
+    def _summarize(self, actions: DataFrame) -> DataFrame:
+        task = self._task
+        return session_summary(actions, keywords=task.keywords, category_ids=task.category_ids)
+
+    @staticmethod
+    def _with_ratios(counts: DataFrame) -> DataFrame:
+        return stats.bucket_ratios(counts, keep=[bucket.name for bucket in stats.BUCKETS])
 
 
 def hourly_top_categories(raw: DataFrame, run: StreamRun, top: int) -> DataFrame:
@@ -91,36 +100,38 @@ def hourly_top_categories(raw: DataFrame, run: StreamRun, top: int) -> DataFrame
     return rankings.read()
 
 
-def daily_page_conversion(raw: DataFrame, run: StreamRun, flow: Sequence[int]) -> DataFrame:
-    """Keep the daily one-step conversion rates of a page flow in the table ``conversion``."""
-    keys = ("action_day", "step", "from_page", "to_page")
+class PageConversion:
+    """The daily one-step conversion rates of a page flow, as the table ``conversion``."""
+
+    _RATES = (
+        "action_day date, step int, from_page bigint, to_page bigint, "
+        "visits bigint, transitions bigint, rate double"
+    )
+
+    def __init__(self, raw: DataFrame, run: StreamRun, flow: Sequence[int]):
+        self._actions, self._run, self._flow = normalize_actions(raw), run, flow
+        self._views = IncrementalTable(
+            run.path("views"), page_views(self._actions), sum_per("session_id", *VIEW_ORDER)
+        )
+        no_rates = raw.sparkSession.createDataFrame([], self._RATES)
+        self._rates = IncrementalTable(run.path("conversion"), no_rates)
+
+    def execute(self) -> DataFrame:
+        """Follow the stream and return the stored rates."""
+        self._run.execute(conversion=per_batch(self._actions, self._update))
+        return self._rates.read().drop("step")
 
-    def count_changes(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    def _update(self, actions: DataFrame, batch: int) -> None:
+        fresh = self._views.apply(batch, page_views(actions))
+        earlier = self._views.read(before=batch, only=lambda stored: _surroundings(stored, fresh))
         versions = sum_per("session_id", "sign", *VIEW_ORDER)(_before_and_after(earlier, fresh))
         moves = page_moves(versions, ["session_id", "sign"]).withColumns(
             {"action_day": utc_day("action_time"), "moves": F.col("sign") * F.col("moves")}
         )
-        return flow_counts(moves, flow, "action_day")
-
-    def total(counts: DataFrame) -> DataFrame:
-        return sum_per(*keys)(counts).withColumn("rate", report_ratio("transitions", "visits"))
-
-    actions = normalize_actions(raw)
-    views = IncrementalTable(
-        run.path("views"), page_views(actions), sum_per("session_id", *VIEW_ORDER)
-    )
-    rates = IncrementalTable(
-        run.path("conversion"), total(count_changes(views.read(), views.read()))
-    )
-
-    def update(batch_actions: DataFrame, batch: int) -> None:
-        fresh = views.apply(batch, page_views(batch_actions))
-        earlier = views.read(before=batch, only=lambda stored: _surroundings(stored, fresh))
-        changes = count_changes(earlier, fresh)
-        rates.replace(batch, total(rates.read(before=batch).drop("rate").unionByName(changes)))
-
-    run.execute(conversion=per_batch(actions, update))
-    return rates.read().drop("step")
+        changes = flow_counts(moves, self._flow, "action_day")
+        so_far = self._rates.read(before=batch).drop("rate")
+        counts = sum_per("action_day", "step", "from_page", "to_page")(so_far.unionByName(changes))
+        self._rates.replace(batch, counts.withColumn("rate", report_ratio("transitions", "visits")))
 
 
 def _surroundings(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting, watching and resuming the queries of a streaming job."""
 
+import threading
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from shoptrail.sources.incremental import IncrementalTable, Transform
 
 _WATCH_SECONDS = 5
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = threading.Lock()
 
 
 class LateDelivery(RuntimeError):
@@ -67,12 +69,13 @@ class StreamRun:
 def _start(writer: DataStreamWriter, restart: str) -> StreamingQuery:
     """Start a query that runs no batches without data, as no output here waits for a watermark."""
     settings = SparkSession.active().conf
-    usual = settings.get(_EMPTY_BATCHES)
-    settings.set(_EMPTY_BATCHES, "false")
-    try:
-        return writer.start(checkpointLocation=restart)
-    finally:
-        settings.set(_EMPTY_BATCHES, usual)
+    with _STARTING:
+        usual = settings.get(_EMPTY_BATCHES)
+        settings.set(_EMPTY_BATCHES, "false")
+        try:
+            return writer.start(checkpointLocation=restart)
+        finally:
+            settings.set(_EMPTY_BATCHES, usual)
 
 
 def _has_ended(query: StreamingQuery) -> bool:

@@ -1,6 +1,7 @@
 """The Spark session and the input folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -56,3 +57,27 @@ def messy_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp("empty"), **{table: [] for table in messy_tables()})
+
+
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, name, finished_cases):
+    """Run ``check(name)`` for all selected cases of a test at once, and give this case's outcome.
+
+    Jobs on small tables mostly wait for Spark's scheduling, so several fit into the time of one.
+    """
+
+    def outcome(check):
+        test = request.function
+        if test not in finished_cases:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                finished_cases[test] = {case: pool.submit(check, case) for case in names}
+        finished_cases[test][name].result()
+
+    return outcome

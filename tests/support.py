@@ -1,6 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -52,7 +53,10 @@ def add_rows(folder, **tables):
     for table, rows in tables.items():
         parts = Path(folder) / f"{table}.parquet"
         parts.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), parts / f"{len(list(parts.iterdir()))}.parquet")
+        number = len(list(parts.iterdir()))
+        pq.write_table(arrow_table(table, rows), parts / f"{number}.parquet")
+        # A stream takes files in the order of their times, which must therefore differ.
+        os.utime(parts / f"{number}.parquet", (1e9 + number, 1e9 + number))
     return str(folder)
 
 

@@ -58,6 +58,12 @@ def test_a_stream_takes_its_destination_and_restart_folder(spark, command, tmp_p
     assert (tmp_path / "restart" / "clicks" / "offsets").is_dir()
 
 
+def test_a_restart_folder_without_a_destination_is_refused(command, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        command("ingest_ad_clicks", "--restart", tmp_path)
+    assert "--restart needs --run" in capsys.readouterr().err
+
+
 def test_times_without_a_zone_are_utc(spark, command, tmp_path):
     span = ["--after", "2019-09-24 09:59:59", "--before", "2019-09-24 10:00:01"]
     command("slice_by_time", *span, "--output", tmp_path / "slices")

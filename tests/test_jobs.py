@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
@@ -19,7 +20,7 @@ def checking_sql(job):
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-def check(spark, name, folder):
+def check(spark, folder, name):
     job = jobs()[name]
     result = job(spark, folder)
     if checking_sql(job):
@@ -29,16 +30,16 @@ def check(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", [name for name, job in jobs().items() if checking_sql(job)])
-def test_job_on_the_sample_shop(spark, sample_shop, name):
-    check(spark, name, sample_shop(0.01))
+def test_job_on_the_sample_shop(spark, sample_shop, side_by_side):
+    side_by_side(partial(check, spark, sample_shop(0.01)))
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_on_the_messy_shop_with_nothing_small_enough_to_broadcast(spark, messy_shop, name):
+def test_job_on_the_messy_shop_without_broadcasts(spark, messy_shop, side_by_side):
     with settings(spark, NO_BROADCAST):
-        check(spark, name, messy_shop)
+        side_by_side(partial(check, spark, messy_shop))
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, empty_shop, name):
-    check(spark, name, empty_shop)
+def test_job_on_empty_tables(spark, empty_shop, side_by_side):
+    side_by_side(partial(check, spark, empty_shop))

@@ -13,6 +13,17 @@ from tests.support import action, add_rows, assert_rows, rows_of, sql_result, ut
 
 CUTOFF = "TIMESTAMP '2019-09-23'"
 
+# For each job, what a prediction is for and then the prediction.
+PREDICTED_COLUMNS = {
+    "purchase_propensity": ["session_id", "score"],
+    "user_return_prediction": ["user_id", "score"],
+    "product_recommendations": ["user_id", "rank_no", "product_id"],
+    "related_products": ["product_id", "rank_no", "related_product_id"],
+    "next_page_prediction": ["page_id", "predicted_page"],
+    "keyword_category_prediction": ["keyword", "predicted_category_id"],
+    "hourly_traffic_forecast": ["city_id", "hour_start", "forecast"],
+}
+
 LABELED_SEARCHES = f"""
     SELECT search_keyword, category FROM (FROM actions WHERE search_keyword IS NOT NULL) s
     ASOF JOIN (
@@ -63,24 +74,17 @@ def other_future(tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp("future"), **tables)
 
 
-@pytest.mark.parametrize(
-    ("job", "keys", "prediction"),
-    [
-        (predictions.purchase_propensity, ["session_id"], "score"),
-        (predictions.user_return_prediction, ["user_id"], "score"),
-        (predictions.product_recommendations, ["user_id", "rank_no"], "product_id"),
-        (predictions.related_products, ["product_id", "rank_no"], "related_product_id"),
-        (predictions.next_page_prediction, ["page_id"], "predicted_page"),
-        (predictions.keyword_category_prediction, ["keyword"], "predicted_category_id"),
-        (predictions.hourly_traffic_forecast, ["city_id", "hour_start"], "forecast"),
-    ],
-)
-def test_later_actions_change_no_prediction(spark, messy_shop, other_future, job, keys, prediction):
-    before, after = (
-        {row[:-1]: row[-1] for row in rows_of(job(spark, folder).select(*keys, prediction))}
-        for folder in (messy_shop, other_future)
-    )
-    assert before and {key: after[key] for key in before} == pytest.approx(before, abs=1e-9)
+@pytest.mark.parametrize("name", PREDICTED_COLUMNS)
+def test_later_actions_change_no_prediction(spark, messy_shop, other_future, side_by_side):
+    def predicted(name, folder):
+        result = getattr(predictions, name)(spark, folder).select(PREDICTED_COLUMNS[name])
+        return {row[:-1]: row[-1] for row in rows_of(result)}
+
+    def check(name):
+        before, after = predicted(name, messy_shop), predicted(name, other_future)
+        assert before and {key: after[key] for key in before} == pytest.approx(before, abs=1e-9)
+
+    side_by_side(check)
 
 
 def test_purchase_propensity(spark, shop):

@@ -19,7 +19,9 @@ from tests.support import action, add_rows, assert_matches_sql, assert_rows, row
 
 STREAMED = ("ad_click_log", "ad_click_outbox", "user_visit_action", "user_changes")
 STREAM_JOBS = [name for name, job in jobs().items() if job.__module__ == streams.__name__]
-WINDOW_JOBS = [
+ORDER_FREE_JOBS = [
+    "stream_ad_click_orders",
+    "stream_province_top_ads",
     "ad_clicks_per_minute",
     "stream_ad_hour_trend",
     "stream_unique_ad_clicks",
@@ -60,29 +62,38 @@ def shop(tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_batches_a_restart_and_a_repeated_batch_change_nothing(spark, shop, run, name):
-    tables = messy_tables()
-    add_rows(shop, **{table: rows for table, rows in tables.items() if table not in STREAMED})
-    options = {"database": embedded_database(spark)} if name == "stream_ad_city_counts" else {}
-
-    for part in (0, 1):
-        add_rows(shop, **{table: thirds(tables[table])[part] for table in STREAMED})
-        time.sleep(0.01)
-    jobs()[name](spark, shop, run=run, **options)
-    forget_last_commit(run)
-    add_rows(shop, **{table: thirds(tables[table])[2] for table in STREAMED})
-    result = jobs()[name](spark, shop, run=run, **options)
-
-    assert_matches_sql(result, shop, getattr(streams_sql, name.upper()))
-
-
-@pytest.mark.parametrize("name", WINDOW_JOBS)
-def test_without_a_delivery_lag_windows_take_clicks_in_any_order(spark, shop, run, name):
-    messages = messy_tables()["ad_click_log"]
-    for part in thirds(random.Random(0).sample(messages, len(messages))):
-        add_rows(shop, ad_click_log=part)
-    result = jobs()[name](spark, shop, run=replace(run, delivery_lag_seconds=None))
-    assert_matches_sql(result, shop, getattr(streams_sql, name.upper()))
+def test_batches_a_restart_and_a_repeated_batch_change_nothing(spark, tmp_path, side_by_side):
+    def check(name):
+        tables = messy_tables()
+        shop = add_rows(tmp_path / name, **{t: tables[t] for t in tables if t not in STREAMED})
+        options = {"run": StreamRun(f"{shop}/out", files_per_batch=1)}
+        if name == "stream_ad_city_counts":
+            options["database"] = embedded_database(spark)
+
+        for part in (0, 1):
+            add_rows(shop, **{table: thirds(tables[table])[part] for table in STREAMED})
+        jobs()[name](spark, shop, **options)
+        forget_last_commit(options["run"])
+        add_rows(shop, **{table: thirds(tables[table])[2] for table in STREAMED})
+        result = jobs()[name](spark, shop, **options)
+
+        assert_matches_sql(result, shop, getattr(streams_sql, name.upper()))
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", ORDER_FREE_JOBS)
+def test_without_a_delivery_lag_clicks_may_come_in_any_order(spark, tmp_path, side_by_side):
+    def check(name):
+        tables = messy_tables()
+        random.Random(0).shuffle(tables["ad_click_log"])
+        for part in range(3):
+            shop = add_rows(tmp_path / name, **{t: thirds(tables[t])[part] for t in STREAMED})
+        run = StreamRun(f"{shop}/out", files_per_batch=1, delivery_lag_seconds=None)
+        result = jobs()[name](spark, shop, run=run)
+        assert_matches_sql(result, shop, getattr(streams_sql, name.upper()))
+
+    side_by_side(check)
 
 
 def test_a_clock_far_ahead_does_not_cost_other_clicks_their_place(spark, shop, run):
