@@ -1 +1,5 @@
-"""Analyses as functions from DataFrames to DataFrames, free of input and output locations."""
+"""Analyses as functions from DataFrames to DataFrames, free of input and output locations.
+
+Most only build a plan. One that must measure a frame or read it twice computes that frame at once,
+into a checkpoint in the shared folder.
+"""

@@ -22,7 +22,7 @@ def count_up(rows: DataFrame, limit: str, name: str) -> DataFrame:
     long = (
         rows.where(last > NUMBERS_PER_PIECE)
         .withColumn("_first", F.explode(F.sequence(one, last, F.lit(NUMBERS_PER_PIECE))))
-        .repartition(shuffle_partitions(rows.sparkSession), "_first", limit)
+        .repartition(shuffle_partitions(rows.sparkSession), "_first", *rows.columns)
     )
     numbers = F.sequence(first, F.least(last, first + NUMBERS_PER_PIECE - 1))
     return short.unionByName(long).withColumn(name, F.explode(numbers)).drop("_first")

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from shoptrail.operators.ordering import running_max
 from shoptrail.workspace import materialize, materialize_with, shuffle_partitions
@@ -58,7 +58,7 @@ def _row_bytes(rows: DataFrame) -> Column:
     """A row's size in memory, erring on the large side for nested values."""
     size = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
     for column in rows.schema:
-        if isinstance(column.dataType, StringType):
+        if isinstance(column.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(column.name), F.lit(0))
         elif not isinstance(column.dataType, AtomicType):
             printed = F.octet_length(F.col(column.name).cast("string")).cast("bigint")
@@ -107,7 +107,9 @@ class Salting:
     def join(self, spread_facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join facts from :meth:`spread` to a lookup, whose hot rows are repeated per salt."""
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self._hot, self.salts - 1).otherwise(0)))
-        return spread_facts.join(lookup.withColumn(_SALT, every_salt), self.keys, how).drop(_SALT)
+        # Without the hint, Spark might still broadcast the lookup by an estimate that is too low.
+        repeated = lookup.withColumn(_SALT, every_salt).hint("merge")
+        return spread_facts.join(repeated, self.keys, how).drop(_SALT)
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str, since: str) -> DataFrame:

@@ -13,6 +13,7 @@ from shoptrail.plans.inputs import (
     DEFAULT_SEED,
     DEFAULT_TASK,
     DEFAULT_TASKID,
+    TYPED_ACTIONS,
     read_actions,
     read_task_actions,
     read_task_sessions,
@@ -20,7 +21,7 @@ from shoptrail.plans.inputs import (
 )
 from shoptrail.sources.embedded import can_embed_database, embedded_database
 from shoptrail.sources.reports import DatabaseReports, FolderReports, ReportStore, check_taskid
-from shoptrail.sources.tables import read_table, replace_partitions
+from shoptrail.sources.tables import has_table, read_table, replace_partitions
 from shoptrail.workspace import materialize, new_folder, run_together
 
 TOP_CATEGORIES = 10
@@ -41,6 +42,7 @@ def session_aggr_stat(
 
     The row goes to the table ``session_aggr_stat`` of ``reports``; unless that is named, to an
     embedded database where Spark runs in one process, and to the shared folder elsewhere.
+    Invalid rows of the task's dates go to the table ``invalid_actions`` below ``quarantine``.
     """
     if not reports and can_embed_database(spark):
         reports = DatabaseReports(embedded_database(spark))
@@ -245,6 +247,9 @@ def _store(spark: SparkSession, reports: ReportStore | None) -> ReportStore:
 def _set_invalid_rows_aside(
     spark: SparkSession, location: str, task: Task, taskid: str, quarantine: str | None
 ) -> None:
+    if has_table(spark, location, TYPED_ACTIONS):
+        # The reports read the typed table, and the job that stored it has set those rows aside.
+        return
     raw = read_table(spark, location, ACTION_LOG)
     invalid = cleaning.rejected_between(raw, task.start_date, task.end_date)
     folder = quarantine or new_folder(spark, "quarantine")

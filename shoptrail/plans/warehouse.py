@@ -146,9 +146,11 @@ def erase_deleted_users(
     raw = read_table(spark, location, ACTION_LOG)
     accounts = profiles.closed_accounts(read_table(spark, location, "user_changes"))
     copy = IncrementalTable(destination or new_folder(spark, "action_log"), raw)
-    if copy.last_batch() is None:
+    is_new = copy.last_batch() is None
+    if is_new:
         copy.replace(0, raw)
-    copy.replace(copy.last_batch() + 1, profiles.without_users(copy.read(), accounts))
+    if is_new or not profiles.rows_of_users(copy.read(), accounts).isEmpty():
+        copy.replace(copy.last_batch() + 1, profiles.without_users(copy.read(), accounts))
     for folder in copy.purge():
         log.warning("%s is superseded and may still hold rows of closed accounts", folder)
     return copy.read()

@@ -2,7 +2,9 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,7 +43,22 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the running job wrote itself and no longer needs."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+class OwnFolders:
+    """The Parquet folders that a run has written, which are the only ones that it can remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: set[str] = set()
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows``, ending with the ``_SUCCESS`` marker whatever the cluster's default is."""
+        rows.write.option(_MARK_SUCCESS, "true").mode("overwrite").parquet(folder)
+        self._written.add(folder)
+
+    def discard(self, folder: str) -> bool:
+        """Remove ``folder`` if it was written here, and tell whether it was."""
+        if folder not in self._written:
+            return False
+        self._written.remove(folder)
+        file_system, location = _locate(self._spark, folder)
+        return file_system.delete(location, True)

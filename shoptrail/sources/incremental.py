@@ -15,7 +15,6 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _COMPLETE_FOLDER = re.compile(r"batches_(-?\d+)_to_(-?\d+)/_SUCCESS\Z")
 _LAST_BATCH_OF_FILE = r"_to_(-?\d+)/[^/]*\z"
-_WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def latest_per(*keys: str) -> Transform:
@@ -71,7 +70,7 @@ class IncrementalTable:
         self._merge = merge or (lambda rows: rows)
         self._cluster_by = cluster_by
         self._most_folders = most_folders
-        self._written: list[_Folder] = []
+        self._own = files.OwnFolders(self._spark)
 
     def last_batch(self) -> int | None:
         """The number of the last complete batch, or ``None`` for a new table."""
@@ -116,12 +115,8 @@ class IncrementalTable:
 
         Without this call, folders stay until others are superseded in turn, for readers under way.
         """
-        superseded = set(self._complete()) - set(self._current())
-        for folder in superseded.intersection(self._written):
-            files.remove(self._spark, self._location(folder))
-            self._written.remove(folder)
-            superseded.remove(folder)
-        return [self._location(folder) for folder in sorted(superseded)]
+        superseded = sorted(set(self._complete()) - set(self._current()))
+        return [path for path in map(self._location, superseded) if not self._own.discard(path)]
 
     def _compact(self, folders: list[_Folder]) -> None:
         """Merge the newer folders. An old one is left alone until they have outgrown it."""
@@ -158,6 +153,4 @@ class IncrementalTable:
         return rows.withColumn(BATCH, batch.cast("bigint"))
 
     def _write(self, folder: _Folder, rows: DataFrame) -> None:
-        writer = rows.select(self._schema.names).write.options(**_WRITE_SUCCESS_MARKER)
-        writer.mode("overwrite").parquet(self._location(folder))
-        self._written.append(folder)
+        self._own.write(rows.select(self._schema.names), self._location(folder))

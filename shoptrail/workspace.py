@@ -75,19 +75,18 @@ class LoopState:
     """
 
     def __init__(self, spark: SparkSession, purpose: str, generations: int = 2):
-        self._spark = spark
         self._folder = new_folder(spark, purpose)
+        self._own = files.OwnFolders(spark)
         self._generations = generations
-        self._written = 0
+        self._step = 0
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state and return it as stored."""
-        path = f"{self._folder}/{self._written}"
-        rows.write.parquet(path)
-        if self._written >= self._generations:
-            files.remove(self._spark, f"{self._folder}/{self._written - self._generations}")
-        self._written += 1
-        return self._spark.read.schema(rows.schema).parquet(path)
+        self._step += 1
+        path = f"{self._folder}/{self._step}"
+        self._own.write(rows, path)
+        self._own.discard(f"{self._folder}/{self._step - self._generations}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

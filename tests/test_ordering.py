@@ -115,6 +115,17 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
         assert_rows(found, rows_of(facts.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize(
+    ("limit", "is_broadcast"), [("10MB", True), ("900k", False), ("-1", False)]
+)
+def test_the_measured_size_decides_on_a_broadcast(spark, limit, is_broadcast):
+    megabyte = spark.range(100).selectExpr("id AS key", "repeat('x', 10000 + int(id)) AS text")
+    with settings(spark, {joins.BROADCAST_SETTING: limit}):
+        facts = spark.range(1_000_000).toDF("key")
+        plan = executed_plan(joins.lookup_join(facts, megabyte, "key"))
+    assert ("Exchange hashpartitioning" not in plan) == is_broadcast
+
+
 def test_salting_spreads_identical_hot_rows_and_null_keys_evenly(spark):
     with settings(spark, {joins.BROADCAST_SETTING: "-1", "spark.sql.adaptive.enabled": "false"}):
         joined = joins.lookup_join(skewed_facts(spark), spark.range(9).toDF("key"), "key", "left")

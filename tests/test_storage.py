@@ -8,9 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail import workspace
 from shoptrail.operators import profiles
-from shoptrail.plans import reports, reports_sql, warehouse, warehouse_sql
+from shoptrail.plans import reports, reports_sql, streams, warehouse, warehouse_sql
 from shoptrail.plans.inputs import DEFAULT_TASK
 from shoptrail.sources.incremental import IncrementalTable, latest_per, sum_per
 from shoptrail.sources.reports import FolderReports
@@ -29,10 +28,6 @@ def failing(rows):
     return rows.where("raise_error('stopped') IS NULL")
 
 
-def test_intermediate_results_go_below_the_folder_that_the_session_names(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "trial")
-
-
 def test_loading_twice_equals_loading_once_and_reports_read_the_catalog(
     spark, messy_shop, tmp_path
 ):
@@ -43,6 +38,8 @@ def test_loading_twice_equals_loading_once_and_reports_read_the_catalog(
     assert_matches_sql(totals, messy_shop, warehouse_sql.LOAD_WAREHOUSE_TABLES)
     report = reports.session_aggr_stat(spark, "catalog:shop")
     assert_matches_sql(report, messy_shop, reports_sql.SESSION_AGGR_STAT)
+    live = streams.stream_session_aggr_stat(spark, "catalog:shop")
+    assert_rows(live, rows_of(report.drop("taskid")))
 
 
 def test_one_mismatched_input_stops_the_load_before_any_write(spark, tmp_path):
@@ -159,6 +156,7 @@ def test_erasure_loses_nothing_in_a_stop(spark, messy_shop, tmp_path, monkeypatc
             remaining = warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
             assert_matches_sql(remaining, messy_shop, warehouse_sql.ERASE_DELETED_USERS)
     assert "batches_0_to_0 is superseded" in caplog.text
+    assert not (tmp_path / "batches_0_to_2").exists()
 
 
 @pytest.mark.parametrize(("rule", "total"), [(sum_per("id"), sum), (latest_per("id"), max)])

@@ -151,6 +151,12 @@ def test_a_late_action_moves_a_session_between_buckets_and_users(spark, shop, ru
     ]
 
 
+def test_a_stream_may_start_on_a_folder_that_has_no_files_yet(spark, shop, run):
+    Path(shop, "ad_click_log.parquet").mkdir(parents=True)
+    assert_rows(streams.stream_ad_blocklist(spark, shop, run=run), [])
+    assert_rows(streams.ingest_ad_clicks(spark, shop, run=run), [])
+
+
 def test_every_message_ends_up_in_exactly_one_output(spark, messy_shop, run):
     clicks = streams.ingest_ad_clicks(spark, messy_shop, run=run).select("message_id")
     malformed = spark.read.parquet(run.path("malformed")).select("message_id")
