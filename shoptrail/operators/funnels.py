@@ -29,12 +29,13 @@ def funnel_depth(events: DataFrame, stages: Sequence[int]) -> DataFrame:
         )
 
     # Equal events matter only where a stage follows itself, and counting them costs a shuffle.
-    run = F.array("stage")
+    identity = ["action_time", "stage"]
     if any(stage == following for stage, following in itertools.pairwise(stages)):
-        events = count_copies(events, "session_id", "action_time", "stage")
-        run = F.array_repeat("stage", F.least("copies", F.lit(len(stages))).cast("int"))
-    event = F.when(F.col("stage").isin(list(stages)), F.struct("action_time", run.alias("run")))
-    in_order = F.flatten(F.sort_array(F.collect_set(event))["run"])
+        usable = F.sequence(F.lit(1), F.least("copies", F.lit(len(stages))))
+        events = count_copies(events, "session_id", *identity).withColumn("copy", F.explode(usable))
+        identity.append("copy")
+    event = F.when(F.col("stage").isin(list(stages)), F.struct(*identity))
+    in_order = F.sort_array(F.collect_set(event))["stage"]
     every_depth = F.sequence(F.lit(0), F.lit(len(stages)))
     hours = (
         events.groupBy("session_id", period_number("action_time", SLICE_SECONDS).alias("hour"))
@@ -74,7 +75,11 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
     A stage may share its second, or even its row, with the stage before it.
     """
     kinds = [F.when(is_kind, stage) for stage, is_kind in enumerate(action_kinds().values())]
-    events = actions.withColumn("stage", F.explode_outer(F.array_compact(F.array(*kinds))))
+    events = (
+        actions.select("*", F.posexplode(F.array(*kinds)).alias("place", "stage"))
+        # Every action leaves a row, because one of no stage may be the session's first.
+        .where("place = 0 OR stage IS NOT NULL")
+    )
     return (
         funnel_depth(events, range(len(kinds)))
         .groupBy(utc_day("start_time").alias("start_day"))

@@ -9,7 +9,7 @@ An ``order`` always starts with the timestamp that the rows are sliced by.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, period_number, seconds_between
@@ -38,21 +38,27 @@ def with_neighbors(
     ``order`` must tell all rows of a key apart. Each new column is a struct, or null where the key
     has no such row.
     """
+
+    def has_row(offset: int, window: WindowSpec) -> Column:
+        return F.lead(F.lit(True), offset, False).over(window)
+
+    def row_at(offset: int, window: WindowSpec) -> Column:
+        values = [F.lead(column, offset).over(window).alias(column) for column in order]
+        return F.when(has_row(offset, window), F.struct(*values))
+
     reach = max(abs(offset) for offset in offsets.values())
-    position = F.struct(*order)
     in_slice = Window.partitionBy(*keys, _time_slice(order)).orderBy(*order)
-    near_start, near_end = (F.lead(F.lit(False), n, True).over(in_slice) for n in (-reach, reach))
-    found = {name: F.lead(position, offset).over(in_slice) for name, offset in offsets.items()}
-    marked = rows.withColumns({**found, "_edge": near_start | near_end})
-
-    # A neighbor that is missing in the slice is among the edge rows of the slices beside it.
-    among_edges = Window.partitionBy(*keys).orderBy(*order)
-    completed = {
-        name: F.coalesce(name, F.lead(position, offset).over(among_edges))
-        for name, offset in offsets.items()
-    }
-    edges = marked.where("_edge").withColumns(completed)
-    return marked.where("NOT _edge").unionByName(edges).drop("_edge")
+    is_inner = has_row(-reach, in_slice) & has_row(reach, in_slice)
+    found = {name: row_at(offset, in_slice) for name, offset in offsets.items()}
+
+    # A neighbor that is missing in the slice is near an edge of another slice. So the edge rows
+    # give up their slice and meet under the bare key, while the inner rows stay spread out.
+    regrouped = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    return (
+        rows.withColumns({**found, _SLICE: F.when(is_inner, _time_slice(order))})
+        .withColumns({n: F.coalesce(n, row_at(offset, regrouped)) for n, offset in offsets.items()})
+        .drop(_SLICE)
+    )
 
 
 def running_sum(

@@ -28,7 +28,9 @@ def with_adjacent_views(views: DataFrame, **offsets: int) -> DataFrame:
     return with_neighbors(views, ["session_id"], VIEW_ORDER, **offsets)
 
 
-def page_moves(views: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
+def page_moves(
+    views: DataFrame, keys: Sequence[str] = ("session_id",), order: Sequence[str] = VIEW_ORDER
+) -> DataFrame:
     """Where each action leads: ``moves`` actions go ``from_page`` ``to_page`` at ``action_time``.
 
     ``to_page`` is null for a session's last action, so ``moves`` adds up to all actions.
@@ -38,7 +40,7 @@ def page_moves(views: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataF
     )
     staying = F.struct(F.col("page_id").alias("to_page"), (F.col("copies") - 1).alias("moves"))
     return (
-        with_neighbors(views, keys, VIEW_ORDER, next=1)
+        with_neighbors(views, keys, order, next=1)
         .select(
             *keys,
             "action_time",

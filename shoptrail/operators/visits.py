@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.ratios import total_if
 from shoptrail.functions.times import HOUR, MINUTE, period_number
 from shoptrail.operators.ordering import sum_within
+from shoptrail.operators.sessions import actions_of, session_summary
 
 
 def activity_cells(rows: DataFrame, key: str, time: str, gap_seconds: int, *more) -> DataFrame:
@@ -51,9 +52,17 @@ def split_by_gap(actions: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def robot_sessions(actions: DataFrame, peak_actions: int, step_length: int) -> DataFrame:
-    """Sessions with at least ``peak_actions`` in any 60 seconds or ``step_length`` in all."""
-    views = actions.groupBy("session_id", "action_time", "page_id").agg(
-        F.count("*").alias("copies"), F.min("user_id").alias("user_id")
+    """Sessions with at least ``peak_actions`` in any 60 seconds or ``step_length`` in all.
+
+    Most sessions are too short for either, and are ruled out before anything is sorted.
+    """
+    suspects = session_summary(actions).where(
+        F.col("step_length") >= min(peak_actions, step_length)
+    )
+    views = (
+        actions_of(actions, suspects)
+        .groupBy("session_id", "action_time", "page_id")
+        .agg(F.count("*").alias("copies"), F.min("user_id").alias("user_id"))
     )
     return (
         sum_within(views, ["session_id"], "action_time", MINUTE, in_minute=F.col("copies"))

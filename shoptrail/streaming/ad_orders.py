@@ -9,7 +9,7 @@ from shoptrail.operators.cleaning import action_kinds, count_copies
 from shoptrail.operators.fanout import count_up
 from shoptrail.operators.joins import lookup_join
 from shoptrail.sources.incremental import IncrementalTable
-from shoptrail.streaming.lookups import touched_by
+from shoptrail.streaming.lookups import marked_fresh, touched_by
 from shoptrail.streaming.run import StreamRun, per_batch
 from shoptrail.workspace import materialize
 
@@ -68,9 +68,7 @@ def _events(clicks: DataFrame, actions: DataFrame, seconds: int) -> DataFrame:
 
 def _new_pairs(earlier: DataFrame, fresh: DataFrame, seconds: int) -> DataFrame:
     """The matches with a fresh click or a fresh order, and how many ``copies`` each has."""
-    events = earlier.withColumn("fresh", F.lit(False)).unionByName(
-        fresh.withColumn("fresh", F.lit(True))
-    )
+    events = marked_fresh(earlier, fresh)
     clicked = events.where("click_time IS NOT NULL").drop(*_ORDER_COLUMNS)
     ordered = events.where("order_time IS NOT NULL").selectExpr(
         "slot", *_ORDER_COLUMNS, "fresh AS fresh_order", "copies AS orders"

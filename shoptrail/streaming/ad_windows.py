@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.times import minute_key
+from shoptrail.functions.times import HOUR, MINUTE, minute_key, seconds_between
 from shoptrail.operators.ad_clicks import CLICK_FIELDS, CLOCK_TOLERANCE, is_timely
 from shoptrail.operators.visits import number_stretches
 from shoptrail.sources.incremental import IncrementalTable, Transform, latest_per
@@ -40,13 +40,13 @@ def _store_updates(
     return table.read()
 
 
-def _first_seen_now() -> Column:
-    """Whether all of a group's rows came in the current batch, whose time stamp they all share.
+def _first_seen_now(among: Column | bool = True) -> Column:
+    """Whether a group's first row, or its first ``among`` some, came in the current batch.
 
-    This stands in for ``dropDuplicates``, which would send every copy of a row to one task. As an
-    aggregate it is combined before the shuffle.
+    All rows of a batch share one time stamp. This stands in for ``dropDuplicates``, which would
+    send every copy of a row to one task, whereas an aggregate is combined before the shuffle.
     """
-    return F.min("batch_time") == F.max("batch_time")
+    return F.min(F.when(F.lit(among), F.col("batch_time"))) == F.max("batch_time")
 
 
 def count_per_minute(clicks: DataFrame, run: StreamRun, **others: DataStreamWriter) -> DataFrame:
@@ -81,21 +81,37 @@ def unique_clicks(clicks: DataFrame, run: StreamRun) -> DataFrame:
 def hour_trend(clicks: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each ad's clicks and exact distinct users for hours that start every ten minutes.
 
-    The state has a counter per window and ad and a mark per window, ad and user, so no entry grows
-    with an ad's audience. A batch stores the changed counters and its number of new marks.
+    The state has counters per ad and marks per ad and user, so no entry grows with an ad's
+    audience. The six windows that start in one clock hour share an entry, so a click touches two
+    and not six. A batch stores the changed counters and its number of new marks.
     """
-    counter = F.col("user_id").isNull()
+    offset = seconds_between("window.start", "event_time")
+
+    def totals_from(delay: int) -> Column:
+        inside = offset.between(delay, delay + HOUR - 1)
+        return F.struct(
+            F.lit(delay).alias("delay"),
+            F.count_if(inside).alias("clicks"),
+            _first_seen_now(inside).alias("is_new"),
+        )
+
+    is_counter = F.col("user_id").isNull()
     entries = (
         timely_clicks(clicks, run)
         .withColumn("batch_time", F.current_timestamp())
         .withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
-        .groupBy(F.window("event_time", "60 minutes", "10 minutes"), "ad_id", "user_id")
-        .agg(F.count("*").alias("clicks"), _first_seen_now().alias("is_new"))
+        .select("*", F.window("event_time", "2 hours", "1 hour"))
+        .groupBy("window", "ad_id", "user_id")
+        .agg(F.array(*map(totals_from, range(0, HOUR, 10 * MINUTE))).alias("totals"))
+        .select("window", "ad_id", "user_id", F.inline("totals"))
+        .where("clicks > 0")
         .select(
-            F.col("window.start").alias("window_start"),
+            F.timestamp_seconds(F.unix_seconds("window.start") + F.col("delay")).alias(
+                "window_start"
+            ),
             "ad_id",
-            F.when(counter, F.col("clicks")).alias("click_count"),
-            (~counter & F.col("is_new")).cast("bigint").alias("user_count"),
+            F.when(is_counter, F.col("clicks")).alias("click_count"),
+            (~is_counter & F.col("is_new")).cast("bigint").alias("user_count"),
         )
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.ratios import report_ratio
 from shoptrail.functions.times import HOUR, period_number, period_start, utc_day
 from shoptrail.operators import stats
-from shoptrail.operators.cleaning import normalize_actions, rejected_actions, scan_actions
+from shoptrail.operators.cleaning import ID_LISTS, normalize_actions, rejected_actions, scan_actions
 from shoptrail.operators.filters import filter_sessions
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordering import top_k
@@ -21,15 +21,15 @@ from shoptrail.operators.rankings import CATEGORY_COUNTS, category_counts, categ
 from shoptrail.operators.sessions import join_user_profile, merge_sessions, session_summary
 from shoptrail.operators.tasks import Task
 from shoptrail.sources.incremental import IncrementalTable, latest_per, sum_per
-from shoptrail.streaming.lookups import touched_by
+from shoptrail.streaming.lookups import marked_fresh, touched_by
 from shoptrail.streaming.run import StreamRun, into_table, per_batch
 from shoptrail.workspace import materialize
 
 
 def _before_and_after(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
     """The rows that counted before a batch, with ``sign`` -1, and those that count now, with 1."""
-    both = earlier.withColumn("sign", F.explode(F.lit([-1, 1])))
-    return both.unionByName(fresh.withColumn("sign", F.lit(1)))
+    signs = F.when(F.col("fresh"), F.lit([1])).otherwise(F.lit([-1, 1]))
+    return marked_fresh(earlier, fresh).withColumn("sign", F.explode(signs))
 
 
 class SessionReport:
@@ -40,7 +40,8 @@ class SessionReport:
 
     def __init__(self, raw: DataFrame, users: DataFrame, task: Task, run: StreamRun):
         self._raw, self._users, self._task, self._run = raw, users, task, run
-        self._actions = normalize_actions(scan_actions(raw, task.start_date, task.end_date))
+        in_range = scan_actions(raw, task.start_date, task.end_date)
+        self._actions = normalize_actions(in_range).drop(*ID_LISTS)
         summaries = self._summarize(self._actions)
         report = self._with_ratios(stats.bucket_counts(summaries))
         self._sessions = IncrementalTable(run.path("sessions"), summaries, merge_sessions)
@@ -109,7 +110,8 @@ class PageConversion:
     )
 
     def __init__(self, raw: DataFrame, run: StreamRun, flow: Sequence[int]):
-        self._actions, self._run, self._flow = normalize_actions(raw), run, flow
+        self._run, self._flow = run, flow
+        self._actions = normalize_actions(raw).select("session_id", *VIEW_ORDER)
         self._views = IncrementalTable(
             run.path("views"), page_views(self._actions), sum_per("session_id", *VIEW_ORDER)
         )
@@ -124,8 +126,8 @@ class PageConversion:
     def _update(self, actions: DataFrame, batch: int) -> None:
         fresh = self._views.apply(batch, page_views(actions))
         earlier = self._views.read(before=batch, only=lambda stored: _surroundings(stored, fresh))
-        versions = sum_per("session_id", "sign", *VIEW_ORDER)(_before_and_after(earlier, fresh))
-        moves = page_moves(versions, ["session_id", "sign"]).withColumns(
+        versions = _before_and_after(earlier, fresh)
+        moves = page_moves(versions, ["session_id", "sign"], [*VIEW_ORDER, "fresh"]).withColumns(
             {"action_day": utc_day("action_time"), "moves": F.col("sign") * F.col("moves")}
         )
         changes = flow_counts(moves, self._flow, "action_day")

@@ -25,3 +25,10 @@ def touched_by(changes: DataFrame, *keys: str, day: str | None = None) -> Transf
         return stored.join(touched, columns, "left_semi")
 
     return narrow
+
+
+def marked_fresh(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored rows and a batch's own in one frame, told apart by the column ``fresh``."""
+    return earlier.withColumn("fresh", F.lit(False)).unionByName(
+        fresh.withColumn("fresh", F.lit(True))
+    )

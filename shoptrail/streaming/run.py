@@ -92,7 +92,8 @@ def _has_ended(query: StreamingQuery) -> bool:
 def per_batch(rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """Pass each batch's new or changed rows, with the batch's number, to ``handle``.
 
-    After a restart the last batch may come again, so ``handle`` must be safe to repeat.
+    After a restart the last batch may come again, so ``handle`` must be safe to repeat. Spark
+    cannot see which columns it uses, so ``rows`` should have no costly others.
     """
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
