@@ -53,6 +53,8 @@ PASSWORD_VARIABLE = "SHOPTRAIL_DB_PASSWORD"
 
 Job = Callable[..., DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
@@ -157,6 +159,8 @@ def run_job(spark: SparkSession, options: dict) -> DataFrame:
         for name, kind in _argument_types(job).items()
         if name in options
     }
+    if "taskid" in arguments:
+        log.info("To retry this run, add --taskid %s", arguments["taskid"])
     return job(spark, options["location"], **arguments)
 
 

@@ -13,6 +13,8 @@ from shoptrail.workspace import materialize, materialize_with
 # Up to this size a basket has only a few pairs per product, so avoiding them would not pay.
 LARGEST_PLAIN_BASKET = 16
 
+_PAIR = ("product_a", "product_b")
+
 
 def products_ordered_together(actions: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs of products in at least ``min_baskets`` orders, with confidence and lift. Exact.
@@ -30,47 +32,21 @@ def products_ordered_together(actions: DataFrame, min_baskets: int) -> DataFrame
     )
     members = lookup_join(members, popularity, "product_id", weight="baskets")
     in_bulk = members.where(F.col("size") > LARGEST_PLAIN_BASKET)
-    entry = F.struct("basket", "orders")
 
-    largest = top_k(in_bulk, ["product_id"], [F.desc("size"), "basket"], min_baskets)
-    so_far = F.sum("orders").over(Window.partitionBy("product_id").orderBy("rank_no"))
-    withheld = (
-        largest.withColumn("so_far", so_far)
-        .where(F.col("so_far") < min_baskets)
-        .groupBy("product_id")
-        .agg(F.collect_list(entry).alias("withheld"))
-    )
-    active = (
-        lookup_join(members, withheld, "product_id", "left")
-        .withColumn("withheld", F.coalesce("withheld", F.array()))
-        .where(~F.array_contains("withheld", entry))
-    )
-    pair = ["product_a", "product_b"]
-    met = materialize(
-        block_join(active, active, ["basket"], F.col("size"))
-        .where("a.product_id < b.product_id")
-        .groupBy(
-            F.col("a.product_id").alias("product_a"),
-            F.col("b.product_id").alias("product_b"),
-            F.col("a.baskets").alias("baskets_a"),
-            F.col("b.baskets").alias("baskets_b"),
-            F.array_union("a.withheld", "b.withheld").alias("unseen"),
-        )
-        .agg(F.sum("a.orders").alias("orders"))
-    )
+    met = materialize(_meetings(_without_withheld(members, in_bulk, min_baskets)))
     found_later = met.drop("orders").select("*", F.inline("unseen"))
-    for product in pair:
+    for product in _PAIR:
         holders = in_bulk.select("basket", F.col("product_id").alias(product))
         found_later = found_later.join(holders, ["basket", product], "left_semi")
 
     together = F.col("basket_count")
     return (
         met.unionByName(found_later.drop("basket"))
-        .groupBy(*pair, "baskets_a", "baskets_b")
+        .groupBy(*_PAIR, "baskets_a", "baskets_b")
         .agg(F.sum("orders").alias("basket_count"))
         .where(together >= min_baskets)
         .select(
-            *pair,
+            *_PAIR,
             together,
             (together / F.col("baskets_a")).alias("confidence_a"),
             (together / F.col("baskets_b")).alias("confidence_b"),
@@ -91,3 +67,37 @@ def _basket_members(actions: DataFrame) -> tuple[DataFrame, int]:
     )
     members = baskets.select("basket", "size", "orders", F.explode("products").alias("product_id"))
     return members, totals["orders"] or 0
+
+
+def _without_withheld(members: DataFrame, in_bulk: DataFrame, min_baskets: int) -> DataFrame:
+    """The members that take part in pairing, each with its product's ``withheld`` baskets."""
+    entry = F.struct("basket", "orders")
+    so_far = F.sum("orders").over(Window.partitionBy("product_id").orderBy("rank_no"))
+    withheld = (
+        top_k(in_bulk, ["product_id"], [F.desc("size"), "basket"], min_baskets)
+        .withColumn("so_far", so_far)
+        .where(F.col("so_far") < min_baskets)
+        .groupBy("product_id")
+        .agg(F.collect_list(entry).alias("withheld"))
+    )
+    return (
+        lookup_join(members, withheld, "product_id", "left")
+        .withColumn("withheld", F.coalesce("withheld", F.array()))
+        .where(~F.array_contains("withheld", entry))
+    )
+
+
+def _meetings(active: DataFrame) -> DataFrame:
+    """Per pair, the ``orders`` in which it meets, and the baskets that either left ``unseen``."""
+    return (
+        block_join(active, active, ["basket"], F.col("size"))
+        .where("a.product_id < b.product_id")
+        .groupBy(
+            F.col("a.product_id").alias("product_a"),
+            F.col("b.product_id").alias("product_b"),
+            F.col("a.baskets").alias("baskets_a"),
+            F.col("b.baskets").alias("baskets_b"),
+            F.array_union("a.withheld", "b.withheld").alias("unseen"),
+        )
+        .agg(F.sum("a.orders").alias("orders"))
+    )

@@ -19,23 +19,7 @@ def predict_next_pages(actions: DataFrame, cutoff: datetime) -> DataFrame:
     page that nothing followed, it is the same page again.
     """
     views = materialize(with_adjacent_views(page_views(actions), next=1))
-    onward = (F.col("next.action_time") < cutoff).cast("bigint")
-    moves = (
-        views.where(F.col("action_time") < cutoff)
-        .select(
-            "page_id",
-            F.stack(F.lit(2), "next.page_id", onward, "page_id", F.col("copies") - 1).alias(
-                "likeliest", "moves"
-            ),
-        )
-        .where("moves > 0")
-        .groupBy("page_id", "likeliest")
-        .agg(F.sum("moves").alias("moves"))
-    )
-    model = top_k(moves, ["page_id"], [F.desc("moves"), "likeliest"], 1).select(
-        "page_id", "likeliest"
-    )
-
+    model = _likeliest_successors(views, cutoff)
     numbered = running_sum(views, ["session_id"], VIEW_ORDER, steps=F.col("copies"))
     later = materialize(numbered.where(F.col("action_time") >= cutoff))
     repeats = F.col("copy") < F.col("copies")
@@ -50,3 +34,18 @@ def predict_next_pages(actions: DataFrame, cutoff: datetime) -> DataFrame:
         )
         .where("next_page IS NOT NULL")
     )
+
+
+def _likeliest_successors(views: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per page, the page that most moves led to which were complete before ``cutoff``."""
+    onward, staying = (F.col("next.action_time") < cutoff).cast("bigint"), F.col("copies") - 1
+    successors = F.stack(F.lit(2), "next.page_id", onward, "page_id", staying)
+    moves = (
+        views.where(F.col("action_time") < cutoff)
+        .select("page_id", successors.alias("likeliest", "moves"))
+        .where("moves > 0")
+        .groupBy("page_id", "likeliest")
+        .agg(F.sum("moves").alias("moves"))
+    )
+    best = top_k(moves, ["page_id"], [F.desc("moves"), "likeliest"], 1)
+    return best.select("page_id", "likeliest")

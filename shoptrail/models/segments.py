@@ -22,9 +22,9 @@ def user_segments(actions: DataFrame, segments: int, seed: int) -> DataFrame:
         .agg(*[share.alias(name) for name, share in shares.items()])
         .repartition(shuffle_partitions(actions.sparkSession), "user_id")
         .sortWithinPartitions("user_id"),
-        count=F.count("*"),
+        differ=F.greatest(*[F.max(name) > F.min(name) for name in shares]),
     )
-    if not totals["count"]:
+    if not totals["differ"]:
         return users.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(users)
     model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points)

@@ -37,8 +37,8 @@ def block_join(
 ) -> DataFrame:
     """An inner join for keys that have many rows on both sides, as structs ``a`` and ``b``.
 
-    ``size`` must give, on either side, the key's number of right rows. Those rows are hashed into
-    blocks, and each block meets the left rows in a join group of its own.
+    ``size`` is a bound on the key's number of right rows, equal on both sides. Those rows are
+    hashed into blocks, and each block meets the left rows in a join group of its own.
     """
     blocks = F.ceil(size / rows_per_block)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block")

@@ -16,6 +16,7 @@ HOT_SHARE = 0.001
 
 _SALT = "_salt"
 _WORD_BYTES = 8
+_COUNTER_GROUPS = 64
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp])?i?b?")
 
 
@@ -45,7 +46,8 @@ def lookup_join(
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and mark them for broadcast if their measured size allows it."""
     rows, measured = materialize_with(rows, bytes=F.sum(_row_bytes(rows)))
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, measured["bytes"]) else rows
+    is_small = fits_broadcast(rows.sparkSession, measured["bytes"])
+    return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
 def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
@@ -69,14 +71,19 @@ def _row_bytes(rows: DataFrame) -> Column:
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values on at least ``share`` of the rows that have one, with ``approx_count``.
 
-    One pass with a fixed number of counters (Misra and Gries). A count is off by less than a
-    twentieth of the threshold.
+    One pass with a fixed number of counters (Misra and Gries). Values are hashed into groups with
+    counters of their own, so no task has to merge them all. Only a group's share of the long tail
+    causes error, which keeps a count within about a twentieth of the threshold.
     """
-    most = int(2 / share)
-    counters = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(32 * most))
+    counters = int(2 / share)
     return (
         rows.where(F.col(column).isNotNull())
-        .agg(counters.alias("top"), F.count("*").alias("total"))
+        .groupBy(F.pmod(F.xxhash64(column), F.lit(_COUNTER_GROUPS)))
+        .agg(
+            F.expr(f"approx_top_k(`{column}`, {counters}, {counters})").alias("top"),
+            F.count("*").alias("rows"),
+        )
+        .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top"), "total")
         .where(F.col("count") >= share * F.col("total"))
         .select(F.col("item").alias(column), F.col("count").alias("approx_count"))

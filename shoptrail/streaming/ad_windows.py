@@ -95,6 +95,7 @@ def hour_trend(clicks: DataFrame, run: StreamRun) -> DataFrame:
             _first_seen_now(inside).alias("is_new"),
         )
 
+    start = F.timestamp_seconds(F.unix_seconds("window.start") + F.col("delay"))
     is_counter = F.col("user_id").isNull()
     entries = (
         timely_clicks(clicks, run)
@@ -106,9 +107,7 @@ def hour_trend(clicks: DataFrame, run: StreamRun) -> DataFrame:
         .select("window", "ad_id", "user_id", F.inline("totals"))
         .where("clicks > 0")
         .select(
-            F.timestamp_seconds(F.unix_seconds("window.start") + F.col("delay")).alias(
-                "window_start"
-            ),
+            start.alias("window_start"),
             "ad_id",
             F.when(is_counter, F.col("clicks")).alias("click_count"),
             (~is_counter & F.col("is_new")).cast("bigint").alias("user_count"),

@@ -156,11 +156,10 @@ def _changes(rng):
     rows = []
     for change_id in rng.sample(range(1000), 160):
         kind = rng.choice(["insert", "update", "update", "delete", "DELETE", None])
+        instant, delay = utc(rng.choice(STARTS)), rng.choice([0, 0, 0.5, 3600])
         row = {
             "change_id": change_id,
-            "changed_at": utc(rng.choice(STARTS)) + timedelta(
-                seconds=rng.choice([0, 0, 0.5, 3600])
-            ),
+            "changed_at": instant + timedelta(seconds=delay),
             "change_type": kind,
             "user_id": rng.choice([*USERS[4:], 3, -1, 500, *[7] * 10]),
             **({} if kind == "delete" else _profile(rng)),

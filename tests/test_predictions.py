@@ -118,6 +118,12 @@ def test_segments_explain_most_of_the_variance(spark, shop):
     assert within < 0.25 * ((points - points.mean()) ** 2).sum().sum()
 
 
+def test_users_who_all_act_alike_are_one_segment(spark, tmp_path):
+    log = [action("s", "2019-09-01 10:00:00", user=user) for user in (1, 2, 3)]
+    found = predictions.user_segments(spark, add_rows(tmp_path, user_visit_action=log))
+    assert_rows(found.select("user_id", "segment"), [(1, 0), (2, 0), (3, 0)])
+
+
 def clicked_products(shop, when):
     seen = defaultdict(Counter)
     sql = (

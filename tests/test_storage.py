@@ -63,9 +63,7 @@ def test_stored_and_quarantined_rows_add_up_to_the_input(spark, messy_shop, tmp_
     for _ in range(2):
         stored = warehouse.normalize_actions(spark, messy_shop, destination=str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "invalid_actions.parquet"))
-    assert stored.count() + quarantined.count() == read_table(
-        spark, messy_shop, "user_visit_action"
-    ).count()
+    assert stored.count() + quarantined.count() == len(messy_tables()["user_visit_action"])
 
 
 def test_jobs_read_only_their_days_of_the_typed_table_where_there_is_one(spark, tmp_path):
@@ -142,9 +140,7 @@ def test_daily_merges_continue_where_they_stopped_without_the_earlier_days(spark
 def test_erasure_leaves_no_older_copy(spark, messy_shop, tmp_path):
     remaining = warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
     on_disk = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
-    assert on_disk.count() == remaining.count() < read_table(
-        spark, messy_shop, "user_visit_action"
-    ).count()
+    assert on_disk.count() == remaining.count() < len(messy_tables()["user_visit_action"])
 
 
 def test_erasure_loses_nothing_in_a_stop(spark, messy_shop, tmp_path, monkeypatch, caplog):
