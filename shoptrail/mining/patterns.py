@@ -1,24 +1,21 @@
-"""Category sets and page sequences that many sessions share, mined exactly with PrefixSpan."""
+"""Category sets and page sequences that many sessions share, mined exactly by prefix growth."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import comma_joined
-from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.pages import VIEW_ORDER, page_views
-from shoptrail.workspace import materialize, materialize_with, shuffle_partitions
+from shoptrail.operators.joins import broadcast_if_small, lookup_join
+from shoptrail.operators.pages import page_views
+from shoptrail.workspace import materialize, shuffle_partitions
 
 LONGEST_PATTERN = 4
 
 # A session with more views than this is condensed before it is gathered into one row.
 MOST_VIEWS_UNCONDENSED = 500
 
-# PrefixSpan keeps extending a prefix across the cluster until its data is below this many items.
-_MOST_ITEMS_PER_TASK = 1_000_000
-
 
 @dataclass(frozen=True)
 class Support:
@@ -35,8 +32,8 @@ class Support:
 def frequent_category_sets(actions: DataFrame, support: Support) -> DataFrame:
     """The frequent sets of one to four categories that are clicked within one session.
 
-    A set is mined as its ascending sequence, because PrefixSpan, unlike FP-growth, can stop at a
-    length. Rare categories are dropped before a session's are gathered, which bounds the row.
+    A set is mined as its ascending sequence. Rare categories are dropped before a session's are
+    gathered, which bounds the row.
     """
     clicked = materialize(
         actions.where("click_category_id IS NOT NULL")
@@ -78,30 +75,24 @@ def _condense(views: DataFrame, visited: DataFrame) -> DataFrame:
     """Shorten long sessions without losing any of their subsequences of up to four pages.
 
     Wherever such a subsequence occurs, it also occurs with its first two pages taken as early as
-    possible and its last two as late as possible. Call the first and last view of each page a
-    landmark. Then the outer two pages are landmarks, and each inner one is a landmark or the first
-    or last view of its page between two landmarks. Keeping just those leaves a number of views
-    that depends only on the number of frequent pages.
+    possible and its last two as late as possible. Call a second with the first or last view of
+    a page a landmark. Then the outer two pages are at landmarks, and each inner one is at a
+    landmark or is the first or last view of its page between two. Keeping just those leaves a
+    number of views that depends only on the number of frequent pages.
     """
-    ends = [F.struct(F.col(end).alias("action_time"), "page_id") for end in ("first", "last")]
+    marks = F.sort_array(F.flatten(F.collect_list(F.array("first", "last"))))
     landmarks = (
         visited.groupBy("session_id")
-        .agg(
-            F.flatten(F.collect_list(F.array(*ends))).alias("marks"), F.sum("views").alias("views")
-        )
+        .agg(marks.alias("marks"), F.sum("views").alias("views"))
         .where(F.col("views") > MOST_VIEWS_UNCONDENSED)
     )
     marked = lookup_join(views, landmarks, "session_id", "left", weight="views")
-    here = F.struct(*VIEW_ORDER)
-    stretch = F.aggregate(
-        "marks",
-        F.lit(0),
-        lambda n, mark: n + F.when(mark < here, 2).when(mark == here, 1).otherwise(0),
-    )
+    time = F.col("action_time")
+    stretch = F.array_position(F.sort_array(F.concat("marks", F.array(time))), time)
     view = F.struct("action_time", "copies")
     condensed = (
         marked.where("marks IS NOT NULL")
-        .groupBy("session_id", "page_id", stretch)
+        .groupBy("session_id", "page_id", stretch, F.array_contains("marks", time))
         .agg(F.array_distinct(F.array(F.min(view), F.max(view))).alias("kept"))
         .select("session_id", "page_id", F.inline("kept"))
     )
@@ -115,21 +106,27 @@ def _frequent_items(pairs: DataFrame, item: str, support: Support) -> tuple[int,
 
 
 def _mine(sequences: DataFrame, needed: int) -> DataFrame:
-    """The subsequences of ``items`` that ``needed`` rows contain, as (text, length, count)."""
-    sequences, totals = materialize_with(
-        sequences.repartition(shuffle_partitions(sequences.sparkSession), "session_id").select(
-            F.transform("items", lambda item: F.array(item)).alias("sequence")
-        ),
-        count=F.count("*"),
-    )
-    # PrefixSpan takes a share and computes the ceiling of its product with the number of rows.
-    miner = PrefixSpan(
-        minSupport=min(1.0, (needed - 0.5) / max(totals["count"], 1)),
-        maxPatternLength=LONGEST_PATTERN,
-        maxLocalProjDBSize=_MOST_ITEMS_PER_TASK,
-    )
-    return (
-        miner.findFrequentSequentialPatterns(sequences)
-        .where(F.col("freq") >= needed)
-        .select(comma_joined(F.flatten("sequence")), F.size("sequence"), "freq")
+    """The subsequences of ``items`` that ``needed`` rows contain, as (text, length, count).
+
+    As in PrefixSpan (Pei et al., 2001), a frequent pattern is extended only by the items that
+    follow its earliest occurrence. While the frequent patterns fit a broadcast, the sequences stay
+    where they are and only counts are shuffled.
+    """
+    rests = materialize(
+        sequences.groupBy("items")
+        .agg(F.count("*").alias("rows"))
+        .repartition(shuffle_partitions(sequences.sparkSession), "items")
     )
+    pattern, found = [], []
+    for length in range(1, LONGEST_PATTERN + 1):
+        pattern.append(f"item_{length}")
+        extended = rests.withColumn(pattern[-1], F.explode(F.array_distinct("items")))
+        counts = extended.groupBy(pattern).agg(F.sum("rows").alias("count"))
+        frequent = broadcast_if_small(counts.where(F.col("count") >= needed))
+        found.append(frequent.select(comma_joined(F.array(pattern)), F.lit(length), "count"))
+
+        following = F.array_position("items", F.col(pattern[-1])).cast("int") + 1
+        rests = extended.join(frequent, pattern, "left_semi").withColumn(
+            "items", F.slice("items", following, F.size("items"))
+        )
+    return reduce(lambda shorter, longer: shorter.union(longer), found)

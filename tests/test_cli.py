@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,13 @@ def test_every_job_has_a_command_with_help(capsys):
     assert set(cli.jobs()) <= set(listed)
 
 
+def test_every_job_is_documented():
+    repository = Path(__file__).parents[1]
+    for document in ("README.md", "docs/jobs.md"):
+        text = (repository / document).read_text(encoding="utf-8")
+        assert [name for name in cli.jobs() if f"`{name}`" not in text] == []
+
+
 def test_runs_add_rows_to_the_database_and_a_retry_does_not(spark, command):
     database = embedded_database(spark)
     options = ["--task", TASK, "--reports", database.url, "--user", database.user]
