@@ -36,6 +36,7 @@ _FURNITURE_NAMES = frozenset(
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
@@ -96,6 +97,10 @@ class _LineReader(HTMLParser):
             if self._open[-1].in_link:
                 self._linked += sum(map(str.isalnum, data))
 
+    def parse_marked_section(self, start, report=True):
+        # The base class raises on an unknown "<![...", which browsers skip like a comment.
+        return self.parse_bogus_comment(start, report)
+
     def _close(self, tag):
         if self._depths[tag]:
             while (closed := self._open.pop().tag) != tag:
@@ -158,6 +163,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     """The text and zone of each block, in page order, decoded and with single spaces."""
     reader = _LineReader()
     reader.feed(html)
-    reader.close()
+    if not _UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_line()
     return reader.lines

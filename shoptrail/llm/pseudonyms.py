@@ -170,22 +170,33 @@ _KINDS = (
     ("date", rf"\d\d?\.\d\d?\.{_YEAR}|\d\d? (?:{_MONTH}) {_YEAR}", _date("dmy")),
     ("date", rf"(?:{_MONTH}) \d\d?,? {_YEAR}", _date("mdy")),
     ("date", rf"\d\d?/\d\d?/{_YEAR}", _slashed_date),
-    ("phone", r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,12}(?:[ .-]\d{2,8}){0,4}", _phone),
+    ("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _phone),
+    ("phone", r"\+(?:\d{1,4}[ .()-]{1,2}){0,3}\d{6,15}|\+\d(?:[ .()-]{0,2}\d){7,14}", _phone),
     ("card", r"(?<!\d\.)\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone),
 )
 
 # A value is no part of a longer word or number, but a time may follow a date after a "T".
 _START, _END = r"(?<![A-Za-z\d])", r"(?:(?![A-Za-z\d])|(?=T\d\d:))"
-_NORTH_AMERICAN = ("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _phone)
 _RULES = [
     (kind, re.compile(f"(?:{pattern}){_END}", re.ASCII), rule)
-    for kind, pattern, rule in (_NORTH_AMERICAN, *_KINDS)
+    for kind, pattern, rule in _KINDS
 ]
 _CANDIDATE = re.compile(f"{_START}(?:{'|'.join(rule[1].pattern for rule in _RULES)})", re.ASCII)
 _HAS_TELLTALE = re.compile(_TELLTALE)
 
 
+def _valid_value(text: str, start: int, end: int, cipher: Cipher) -> tuple[str, int, str] | None:
+    """The kind, end and pseudonym of the value at ``start``, without groups that only follow it."""
+    for kind, pattern, rule in _RULES:
+        limit = end
+        while found := pattern.match(text, start, limit):
+            if pseudonym := rule(found[0], cipher):
+                return kind, found.end(), pseudonym
+            limit = max(text.rfind(" ", start, found.end()), start)
+    return None
+
+
 def rewrite(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]:
     """``text`` with its pseudonyms, and the kind, start and length of each in the new text."""
     parts, spans, done, written, searched = [], [], 0, 0, 0
@@ -194,14 +205,12 @@ def rewrite(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]
         searched = text.find("\n", telltale.start()) % (len(text) + 1)
         while candidate := _CANDIDATE.search(text, at, searched):
             at = candidate.start() + 1
-            for kind, pattern, rule in _RULES:
-                found = pattern.match(text, candidate.start(), searched)
-                if found and (pseudonym := rule(found[0], cipher)):
-                    parts += text[done : found.start()], pseudonym
-                    spans.append((kind, written + found.start() - done, len(pseudonym)))
-                    written += found.start() - done + len(pseudonym)
-                    at = done = found.end()
-                    break
+            if found := _valid_value(text, candidate.start(), searched, cipher):
+                kind, at, pseudonym = found
+                parts += text[done : candidate.start()], pseudonym
+                spans.append((kind, written + candidate.start() - done, len(pseudonym)))
+                written += candidate.start() - done + len(pseudonym)
+                done = at
     return "".join(parts) + text[done:], spans
 
 

@@ -17,7 +17,6 @@ _SYMBOL = r"[#*$%&|<>]"
 # The statistics that are modelled, transformed towards symmetry, each with the least difference
 # that matters. Without that, one stray symbol would be an outlier where most texts have none.
 FEATURES = {
-    "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.05,
     "ln(n_distinct_words) / ln(n_words)": 0.03,
     "sqrt(n_symbols / word_chars)": 0.03,
