@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.frames import constants, running_totals, stored
 from shoptrail.llm.round_robin import DeficitRoundRobin
-from shoptrail.llm.tokens import TextEncoder, binaries, id_type, offsets_and_bytes
+from shoptrail.llm.tokens import TextEncoder, Vocabulary, binaries, offsets_and_bytes
 from shoptrail.workspace import shuffle_partitions
 
 PIECE_SCHEMA = (
@@ -58,9 +57,8 @@ def pack(
     """
     if weights is not None and min(weights.values(), default=0) <= 0:
         raise ValueError("Weights must be positive, as every document is packed")
-    tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
-    kind = id_type(tokenizer_json, settings.end_id)
-    encoded = stored(_encode(docs, order, tokenizer_json, settings.end_id, kind), "token_ids")
+    vocabulary = Vocabulary.load(tokenizer_file, settings.end_id)
+    encoded, kind = stored(_encode(docs, order, vocabulary), "token_ids"), vocabulary.id_type
 
     sizes = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     largest = dict(sizes.orderBy(F.desc("tokens"), "source").limit(settings.max_queues).collect())
@@ -111,16 +109,13 @@ def sequences(pieces: DataFrame, length: int = PackSettings.length, pad_id: int
     )
 
 
-def _encode(
-    docs: DataFrame, order: Column | None, tokenizer_json: str, end_id: int, kind: np.dtype
-) -> DataFrame:
+def _encode(docs: DataFrame, order: Column | None, vocabulary: Vocabulary) -> DataFrame:
     """Each document's ids, with a number for its ``row`` and its ``turn`` in its queue."""
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = TextEncoder(shipped.value)
         for batch in batches:
-            encoder = encoder or TextEncoder(shipped.value, end_id, kind)
             for part, ids in encoder.encode(batch["text"]):
                 yield batch[part].drop_columns("text").append_column("ids", ids)
 
@@ -134,7 +129,7 @@ def _encode(
     )
     schema = texts.drop("text").withColumn("ids", F.lit(None).cast("binary")).schema
     return texts.mapInArrow(encode, schema).withColumn(
-        "doc_tokens", F.expr(f"length(ids) div {kind.itemsize}")
+        "doc_tokens", F.expr(f"length(ids) div {vocabulary.id_type.itemsize}")
     )
 
 

@@ -2,19 +2,27 @@
 
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-_BYTES_AT_ONCE = 1 << 22
-_REMEMBERED_WORDS = 1 << 19
-_LONGEST_REMEMBERED = 48
-_WORDS_AT_ONCE = 1 << 13
+_BYTES_AT_ONCE = 1 << 23
+_LONGEST_PLAIN_PIECE = 256
 
-# The first UTF-8 bytes of all characters that may count as white space.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# How a byte-level tokenizer splits a text before it merges bytes.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Byte classes: what may begin a white-space character, ASCII letters, and what Latin text lacks.
+_BYTES = np.arange(256)
+_MAY_START_SPACE = np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_NOT_LATIN = (_BYTES == 0) | (_BYTES > 0xC8)
 
 
 def offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,35 +39,81 @@ def binaries(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def id_type(tokenizer_json: str, end_id: int) -> np.dtype:
-    """The narrowest little-endian type that holds every id."""
-    highest = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
-    return np.dtype("<u2" if highest < 1 << 16 else "<u4")
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's definition as tasks receive it, with the narrowest ``id_type`` for its ids.
+
+    ``ranks`` gives each token's id by its bytes, if the tokenizer is a plain byte-level BPE.
+    """
+
+    definition: str
+    end_id: int
+    id_type: np.dtype
+    ranks: dict[bytes, int] | None
+    added: list[str]
+
+    @classmethod
+    def load(cls, path: str, end_id: int) -> "Vocabulary":
+        """Read a ``tokenizers`` file."""
+        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        parts = json.loads(definition := tokenizer.to_str())
+        id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        added = [token["content"] for token in parts["added_tokens"]]
+        return cls(definition, end_id, id_type, _ranks(parts), added)
+
+
+def _ranks(parts: dict) -> dict[bytes, int] | None:
+    """The tokens of a byte-level BPE that has no further options and numbers its merges in order."""
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True)
+        or splitter["add_prefix_space"]
+        or parts["normalizer"]
+        or any(map(model.get, options))
+        or any(
+            token["lstrip"] or token["rstrip"] or token["single_word"] or {*" \n.,"} & {*token["content"]}
+            for token in parts["added_tokens"]
+        )
+    ):
+        return None
+    # A byte is written as its own character if that is visible, and else as one from U+0100 on.
+    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+    hidden = [byte for byte in range(0x100) if byte not in visible]
+    byte_of = {chr(byte): byte for byte in visible} | {chr(n): byte for n, byte in enumerate(hidden, 0x100)}
+    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if byte_of.keys() - ids.keys() or any(ids[one] >= ids[other] for one, other in pairwise(merged)):
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, then an end id.
 
-    A plain byte-level tokenizer never lets a token reach across the space before a word. For those,
-    texts are cut there and the words' ids are remembered. Any other tokenizer gets whole texts.
+    No token of a byte-level BPE reaches across the white space before a word, or from a letter into
+    a comma or full stop. Texts are cut there, and each distinct piece is encoded once. Short Latin
+    pieces are merged by tiktoken, which follows the same rule several times faster; all others go
+    through the tokenizer itself, as do whole texts if the tokenizer is of another kind.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, kind: np.dtype):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._kind = kind
-        self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
-        splitter = self._tokenizer.pre_tokenizer
-        splitting = json.loads(splitter.__getstate__()) if splitter else {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            splitting.get("type") == "ByteLevel"
-            and splitting.get("use_regex")
-            and self._tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        )
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._width = vocabulary.id_type.itemsize
+        may_start_added = np.isin(_BYTES, [token.encode()[0] for token in vocabulary.added])
+        self._is_unusual = _NOT_LATIN | may_start_added
+        self._starts_word = ~(_MAY_START_SPACE | may_start_added)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._vocabulary.definition)
+
+    @cached_property
+    def _merger(self) -> Encoding:
+        ranks = self._vocabulary.ranks
+        separator = {"\0": max(ranks.values()) + 1}
+        return Encoding("pieces", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
         """Stretches of ``texts`` of a few megabytes, each with its texts' ids as binaries."""
@@ -72,27 +126,40 @@ class TextEncoder:
     def _encode(self, offsets: np.ndarray, content: np.ndarray) -> pa.Array:
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[offsets] = True
-        if self._by_word:
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
-            is_cut[spaces[~_MAY_START_SPACE[content[spaces + 1]]]] = True
+        if self._vocabulary.ranks:
+            gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
+            is_cut[gaps[self._starts_word[content[gaps + 1]] & ~is_cut[gaps + 1]]] = True
+            marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+            is_cut[marks[_IS_LETTER[content[marks - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
 
         pieces = binaries(cuts, content).dictionary_encode()
-        distinct = pa.array(self._ids(pieces.dictionary.to_pylist()), pa.large_binary())
-        starts, ids = offsets_and_bytes(distinct.take(pieces.indices))
-        starts = starts[np.searchsorted(cuts, offsets)] // self._kind.itemsize
-        ids = np.insert(ids.view(self._kind), starts[1:], self._end_id)
-        return binaries((starts + np.arange(len(starts))) * self._kind.itemsize, ids)
-
-    def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_AT_ONCE):
-            some = missing[start : start + _WORDS_AT_ONCE]
-            texts = [pieces[at].decode(errors="replace") for at in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(some, encodings):
-                found[at] = np.array(encoding.ids, self._kind).tobytes()
-                if len(pieces[at]) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_WORDS:
-                    self._known[pieces[at]] = found[at]
-        return found
+        starts, ids = offsets_and_bytes(self._ids(pieces.dictionary).take(pieces.indices))
+        starts = starts[np.searchsorted(cuts, offsets)] // self._width
+        ids = np.insert(ids.view(self._vocabulary.id_type), starts[1:], self._vocabulary.end_id)
+        return binaries((starts + np.arange(len(starts))) * self._width, ids)
+
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of the non-empty ``pieces``, as binaries."""
+        is_plain = np.zeros(len(pieces), bool)
+        if self._vocabulary.ranks and len(pieces):
+            offsets, content = offsets_and_bytes(pieces)
+            is_plain = ~np.logical_or.reduceat(self._is_unusual[content], offsets[:-1])
+            is_plain &= np.diff(offsets) <= _LONGEST_PLAIN_PIECE
+        both = [self._tokenized(pieces.filter(~is_plain)), self._merged(pieces.filter(is_plain))]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _tokenized(self, pieces: pa.Array) -> pa.Array:
+        texts = (piece.as_py().decode(errors="replace") for piece in pieces)
+        found = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return pa.array((np.array(ids, self._vocabulary.id_type).tobytes() for ids in found), pa.binary())
+
+    def _merged(self, pieces: pa.Array) -> pa.Array:
+        if not len(pieces):
+            return pieces
+        offsets, content = offsets_and_bytes(pieces)
+        separated = np.insert(content, offsets[1:], 0).tobytes().decode(errors="replace")
+        ids = self._merger.encode_to_numpy(separated, allowed_special="all")
+        ends = np.flatnonzero(ids == self._merger.max_token_value)
+        ids = np.delete(ids, ends).astype(self._vocabulary.id_type)
+        return binaries(np.append(0, ends - np.arange(len(ends))) * self._width, ids)
