@@ -108,10 +108,10 @@ def overlapping_ranges(rows: DataFrame, key: str, reach: int) -> DataFrame:
     firsts = [at for at in range(1, len(ends)) if ends[at]["range"] != ends[at - 1]["range"]]
     kind = dict(rows.dtypes)[key]
 
-    def range_from(shift: int) -> Column:
-        edges = [keys[max(at + shift, 0)] for at in firsts if at + shift < len(keys)]
-        return count_below(edges, F.col(key), kind, inclusive=True)
+    def edges(shift: int) -> list:
+        return [keys[min(max(at + shift, 0), len(keys) - 1)] for at in firsts]
 
-    return rows.withColumn(
-        "range", F.explode(F.sequence(range_from(reach), range_from(-reach)))
-    ).withColumn("is_guest", F.col("range") != range_from(0))
+    lowest = count_below(edges(reach - 1), F.col(key), kind)
+    home, highest = (count_below(edges(n), F.col(key), kind, inclusive=True) for n in (0, -reach))
+    copies = rows.withColumn("range", F.explode(F.sequence(lowest, highest)))
+    return copies.withColumn("is_guest", F.col("range") != home)
