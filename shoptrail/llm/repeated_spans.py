@@ -1,9 +1,10 @@
 """Removing passages that occur earlier in the corpus, by hashes of sliding runs of sentences."""
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from shoptrail.operators.joins import lookup_join
 # A sentence ends with its line, or with a full stop, question or exclamation mark before a space.
 _SENTENCE = re.compile(rb"(?:[^.!?\n]++|[.!?](?![\"')\]]*+\s))*+(?:[.!?][\"')\]]*+)?\s*+")
 
+# Enough that even a trillion different spans are all but certain to hash apart.
+_HASH_BYTES = 12
+
 
 @dataclass(frozen=True)
 class SpanSettings:
@@ -33,22 +37,27 @@ class SpanSettings:
 
 
 def spans(text: bytes, settings: SpanSettings) -> Iterator[tuple[bytes, int, int]]:
-    """The hash, start and end of the span from each sentence. White space makes no difference."""
-    sentences = _SENTENCE.findall(text)
+    """The hash, start and end of the shortest span from each sentence and up to each sentence.
+
+    Together they cover every sentence of a repeated passage. White space makes no difference.
+    """
+    sentences = _SENTENCE.findall(text)[:-1]
     offsets = list(accumulate(map(len, sentences), initial=0))
     words = list(map(bytes.split, sentences))
     counts = list(accumulate(map(len, words), initial=0))
     plain = list(map(b" ".join, words))
-    end = 0
-    for first, before in enumerate(counts[:-1]):
-        while counts[end] - before < (
-            settings.min_words if end - first >= settings.sentences else settings.enough_words
-        ):
-            end += 1
-            if end == len(counts):
-                return
-        if plain[first]:
-            yield xxh3_128_digest(b" ".join(plain[first:end]).rstrip()), offsets[first], offsets[end]
+    ends = [
+        min(
+            max(first + settings.sentences, bisect_left(counts, before + settings.min_words, first)),
+            bisect_left(counts, before + settings.enough_words, first),
+        )
+        for first, before in enumerate(counts)
+    ]
+    for first, (shortest, following) in enumerate(pairwise(ends)):
+        if plain[first] and shortest < len(counts):
+            for end in range(shortest, max(shortest + 1, following)):
+                digest = xxh3_128_digest(b" ".join(plain[first:end]))
+                yield digest[:_HASH_BYTES], offsets[first], offsets[end]
 
 
 def cut(text: bytes, seen: set[bytes], settings: SpanSettings) -> tuple[bytes, list[tuple[int, int]]]:

@@ -10,7 +10,7 @@ from tests.llm.corpus import CLASHING, ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_rows, settings
 
 PASSAGE = prose(0, 56)
-ONE_SENTENCE = PASSAGE.replace(".", "")
+ONE_SENTENCE = PASSAGE.replace(".", "") + ". Yes. No. So. Oh."
 
 
 @pytest.mark.parametrize("broadcast", ["10m", "-1"])
