@@ -88,7 +88,8 @@ def learn(state: np.ndarray, vector: np.ndarray, label: float, settings: Trainin
     weights = _weights(touched, settings)
     gradient = (_probability(weights @ values) - label) * values
     grown = squares + gradient**2
-    state[0][indices] = sums + gradient - weights * (np.sqrt(grown) - np.sqrt(squares)) / settings.alpha
+    slowdown = (np.sqrt(grown) - np.sqrt(squares)) / settings.alpha
+    state[0][indices] = sums + gradient - slowdown * weights
     state[1][indices] = grown
 
 
@@ -100,7 +101,7 @@ class QualityModel:
     ngram: int
 
     def score(self, spark: SparkSession, text: Column) -> Column:
-        """The chance of label 1, from the whole text alone. A null text scores like an empty one."""
+        """The chance of label 1, from the whole text alone. Null scores like an empty text."""
         shipped = spark.sparkContext.broadcast(self.weights)
         ngram, bits = self.ngram, len(self.weights).bit_length() - 1
 
@@ -113,7 +114,7 @@ class QualityModel:
         return quality_score(text)
 
     def keep(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows, repeats and all columns included, whose ``text`` scores at least ``threshold``."""
+        """The whole rows, repeats included, whose ``text`` scores at least ``threshold``."""
         return docs.where(self.score(docs.sparkSession, F.col("text")) >= threshold)
 
 

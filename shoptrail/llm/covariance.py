@@ -20,7 +20,7 @@ _BINS_PER_E = 16
 
 _CONVERGED = 0.02
 _REWEIGHT_CONFIDENCE = 0.975
-_NORMAL_QUARTILE_RANGE = 1.349
+_NORMAL_IQR = 1.349
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -94,10 +94,12 @@ class RobustCovariance:
         return self._inverted(sums.selectExpr("group", "size", *self._shape(scale))).drop("log_det")
 
     def _starts(self, points: DataFrame) -> DataFrame:
-        quartiles = (F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in self._axes)
+        quartiles = (
+            F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in self._axes
+        )
         medians = ", ".join(f"q{i}[1]" for i in self._axes)
         spreads = self._matrix(
-            lambda i, j: f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, 2)" if i == j else "0D"
+            lambda i, j: f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_IQR}, 2)" if i == j else "0D"
         )
         plain = ", ".join(self._shape())
         return self._inverted(
@@ -151,11 +153,12 @@ class RobustCovariance:
         return [f"array({center}) AS center", f"{matrix} AS matrix"]
 
     def _inverted(self, models: DataFrame) -> DataFrame:
-        """Replace ``matrix`` by its inverse and its log determinant, by Gauss-Jordan elimination."""
+        """Replace ``matrix`` by its inverse and log determinant, by Gauss-Jordan elimination."""
         size = self._size
         row, column = f"int(at div {size})", f"at % {size}"
         pivot = f"done.precision[k * {size + 1}]"
-        beside, above = f"done.precision[{row} * {size} + k]", f"done.precision[k * {size} + {column}]"
+        beside = f"done.precision[{row} * {size} + k]"
+        above = f"done.precision[k * {size} + {column}]"
         inverse = f"""
             aggregate(
                 sequence(0, {size - 1}),

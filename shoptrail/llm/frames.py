@@ -73,7 +73,9 @@ def running_totals(
             *[F.sum(amount).over(so_far).alias(name) for name, amount in amounts.items()],
         )
     )
-    ends = {row["_range"]: row for row in summed.where("_last").select("_range", *amounts).collect()}
+    ends = {
+        row["_range"]: row for row in summed.where("_last").select("_range", *amounts).collect()
+    }
 
     before, totals = [], {}
     for name, amount in amounts.items():
@@ -92,7 +94,7 @@ def overlapping_ranges(rows: DataFrame, key: str, reach: int) -> DataFrame:
     """
     ranges = shuffle_partitions(rows.sparkSession)
     in_order = Window.partitionBy("range").orderBy(key)
-    near_end = F.lag(key, reach).over(in_order).isNull() | F.lead(key, reach).over(in_order).isNull()
+    behind, ahead = (F.lead(key, offset).over(in_order) for offset in (-reach, reach))
     ends = sorted(
         rows.select(key)
         .dropna()
@@ -100,7 +102,7 @@ def overlapping_ranges(rows: DataFrame, key: str, reach: int) -> DataFrame:
         .repartitionByRange(ranges, key)
         .withColumn("range", F.spark_partition_id())
         .repartitionById(ranges, "range")
-        .withColumn("near_end", near_end)
+        .withColumn("near_end", behind.isNull() | ahead.isNull())
         .where("near_end")
         .collect()
     )

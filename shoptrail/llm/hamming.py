@@ -45,7 +45,9 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 def cut_bits(mask: int, parts: int) -> list[list[int]]:
     """The single bits of ``mask``, in ``parts`` runs of nearly equal length."""
     bits = [1 << place for place in range(BITS) if mask >> place & 1]
-    return [bits[len(bits) * part // parts : len(bits) * (part + 1) // parts] for part in range(parts)]
+    return [
+        bits[len(bits) * part // parts : len(bits) * (part + 1) // parts] for part in range(parts)
+    ]
 
 
 def join_within(

@@ -1,4 +1,4 @@
-"""The visible text of a page as lines, each with the part of the page that its markup puts it in."""
+"""The visible text of a page as lines, each with the zone that its markup puts it in."""
 
 import re
 from collections import Counter
@@ -25,11 +25,11 @@ _FURNITURE_ROLES = frozenset(
     " search".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb breadcrumbs"
-    " comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr header"
-    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing side sidebar signup social sponsor sponsored subscribe"
-    " toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment"
+    " commentlist comments consent cookie cookies copyright foot footer gdpr header login masthead"
+    " menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
+    " replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
+    " topbar widget".split()
 )
 
 # A class such as "has-sidebar" describes the page's layout, not its element.
@@ -40,7 +40,8 @@ _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
-    r"(\d+ (comments?|replies|responses)|(reader |user )?comments|leave a (comment|reply))[ (\d):]*",
+    r"(\d+ (comments?|replies|responses)|(reader |user )?comments|leave a (comment|reply))"
+    r"[ (\d):]*",
     re.IGNORECASE,
 )
 
@@ -110,7 +111,7 @@ class _LineReader(HTMLParser):
     def end_line(self):
         if self._parts and (text := " ".join("".join(self._parts).split())):
             element = self._open[-1]
-            if element.tag in _HEADINGS and element.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+            if element.tag in _HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
                 for box in self._open[-2:]:
                     box.zone = box.heading_zone = FURNITURE
             is_menu = (

@@ -96,17 +96,17 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 16 shards of nearly equal bytes."""
-    return sharding.assign_shards(read(spark, folder)).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return (
+        sharding.assign_shards(read(spark, folder))
+        .selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot")
+        .withColumn("grown_shard", F.lit(None).cast("int"))
     )
 
 
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     """Packed pieces with a checksum of their ids, followed by ``more`` of their columns."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", *more
-    )
+    content = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*content, "sequence_id", "offset", "source", *more)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.frames import constants, running_totals, spare_name
 from shoptrail.llm.text import whole_text, words
 from shoptrail.operators.joins import lookup_join
-from shoptrail.workspace import materialize, materialize_with
+from shoptrail.workspace import materialize_with
 
 _BRANCHES = 4
 _BLOCKS_PER_SHARD = 256
@@ -102,7 +102,9 @@ class Mix:
         """
         doc, draws, copy = (spare_name(self._docs, name) for name in ("doc", "draws", "copy"))
         turn = F.struct("shard", F.xxhash64(self._seed, "place", "offset").alias("turn"))
-        drawn = self._draws.where("shard IS NOT NULL").select(F.col("doc").alias(doc), turn.alias(draws))
+        drawn = self._draws.where("shard IS NOT NULL").select(
+            F.col("doc").alias(doc), turn.alias(draws)
+        )
         mixed = (
             self._docs.withColumn(doc, _identity())
             .withColumn(copy, F.row_number().over(Window.partitionBy(doc).orderBy(F.lit(0))))

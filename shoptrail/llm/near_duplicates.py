@@ -108,12 +108,13 @@ def drop_near_duplicates(
     Groups are those of :func:`near_duplicate_groups`. Of rows with the same id and text, one stays.
     """
     identity, copy = spare_name(docs, "identity"), spare_name(docs, "copy")
-    leaders = _grouped(docs, shingle_words, max_distance).where("member = leader")
+    groups = _grouped(docs, shingle_words, max_distance)
+    leaders = groups.select(F.col("leader").alias(identity)).distinct()
     repeats = Window.partitionBy(identity).orderBy(F.lit(0))
     return (
         docs.withColumn(identity, _identity())
         .withColumn(copy, F.row_number().over(repeats))
         .where(F.col(copy) == 1)
-        .join(leaders.select(F.col("leader").alias(identity)).distinct().hint("merge"), identity, "semi")
+        .join(leaders.hint("merge"), identity, "semi")
         .drop(identity, copy)
     )

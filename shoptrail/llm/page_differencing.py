@@ -145,7 +145,9 @@ def extract_main_text(pages: DataFrame, partners: int = 4, separator: str = " ")
         .repartitionById(shuffle_partitions(pages.sparkSession), "range")
         .withColumn("rank", F.row_number().over(in_order))
         .withColumn("hashes", F.transform("lines.text", lambda text: F.xxhash64(text)))
-        .withColumn("nearby", F.collect_list(outline).over(in_order.rowsBetween(-partners, partners)))
+        .withColumn(
+            "nearby", F.collect_list(outline).over(in_order.rowsBetween(-partners, partners))
+        )
         .where("NOT is_guest")
         .withColumn("verdict", differenced(page))
         .select(

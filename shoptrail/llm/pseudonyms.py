@@ -48,7 +48,9 @@ def _caseless(value: str, cipher: Cipher, tweak: str, alphabets: tuple[str, ...]
     """Like :func:`_characters` for a value that means the same in either case."""
     lowered = "".join(char.lower() if char.isascii() else char for char in value)
     mapped = _characters(lowered, cipher, tweak, alphabets)
-    return "".join(new.upper() if old in ascii_uppercase else new for old, new in zip(value, mapped))
+    return "".join(
+        new.upper() if old in ascii_uppercase else new for old, new in zip(value, mapped)
+    )
 
 
 def luhn_remainder(number: str) -> int:
@@ -164,7 +166,11 @@ _KINDS = (
     ),
     ("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
     ("ip", r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ipv4),
-    ("ip", r"(?i:(?:[\da-f]{1,4}:){7}[\da-f]{1,4}|(?:[\da-f]{1,4}:){2,6}(?::[\da-f]{1,4}){1,5})", _ipv6),
+    (
+        "ip",
+        r"(?i:(?:[\da-f]{1,4}:){7}[\da-f]{1,4}|(?:[\da-f]{1,4}:){2,6}(?::[\da-f]{1,4}){1,5})",
+        _ipv6,
+    ),
     ("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     ("date", rf"{_YEAR}(?:-\d\d-\d\d|/\d\d/\d\d)", _date("ymd")),
     ("date", rf"\d\d?\.\d\d?\.{_YEAR}|\d\d? (?:{_MONTH}) {_YEAR}", _date("dmy")),
@@ -215,7 +221,7 @@ def rewrite(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]
 
 
 def _rewritten(text: Column, cipher: Cipher) -> Column:
-    """A struct of the new ``text``, null if nothing changes, and the ``spans`` of the pseudonyms."""
+    """A struct of the new ``text``, null if nothing changes, and the pseudonyms' ``spans``."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())])
     result = pa.struct([("text", pa.string()), ("spans", pa.list_(span))])
 

@@ -41,7 +41,9 @@ def _repeat_words(tokens: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+            return window["hash"].isin(
+                F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"]
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -52,7 +54,9 @@ def _repeat_words(tokens: Column) -> Column:
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+        windows = F.transform(
+            hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))
+        )
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(
             let(let(F.sort_array(windows), repeated_starts), covered)
         )
@@ -79,12 +83,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", "lang", "source", whole_text().alias("text"))
         .withColumns({"words": words(text), "lines": worded})
-        .select("doc_id", "lang", "source", *[n.cast("long").alias(name) for name, n in counts.items()])
+        .select(
+            "doc_id", "lang", "source", *[n.cast("long").alias(name) for name, n in counts.items()]
+        )
     )
 
 
 def judge_documents(docs: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """Each row's statistics, ``base_failed``, its Mahalanobis ``distance`` and whether it is ``kept``.
+    """Each row's statistics, ``base_failed``, Mahalanobis ``distance`` and if it is ``kept``.
 
     Texts that are too short or too repetitive fail the base rules, as null and empty ones do, and
     get no distance. All others are measured against the robust covariance of their language and
@@ -121,13 +127,17 @@ def judge_documents(docs: DataFrame, settings: RuleSettings = RuleSettings()) ->
 
 def _group(*columns: str) -> Column:
     """A number for the documents that agree in ``columns``, nulls included."""
-    return F.xxhash64(F.to_json(F.array(F.lit(""), *[F.col(name).cast("string") for name in columns])))
+    return F.xxhash64(
+        F.to_json(F.array(F.lit(""), *[F.col(name).cast("string") for name in columns]))
+    )
 
 
 def _peer_groups(passed: DataFrame, min_group: int) -> DataFrame:
     """For each ``own`` group, the narrowest ``group`` around it that is large enough to model."""
     groups, totals = materialize_with(
-        passed.groupBy(_group("lang", "source").alias("own"), _group("lang").alias("language")).count(),
+        passed.groupBy(
+            _group("lang", "source").alias("own"), _group("lang").alias("language")
+        ).count(),
         docs=F.sum("count"),
     )
     languages = groups.groupBy("language").agg(F.sum("count").alias("language_docs"))

@@ -48,7 +48,9 @@ def spans(text: bytes, settings: SpanSettings) -> Iterator[tuple[bytes, int, int
     plain = list(map(b" ".join, words))
     ends = [
         min(
-            max(first + settings.sentences, bisect_left(counts, before + settings.min_words, first)),
+            max(
+                first + settings.sentences, bisect_left(counts, before + settings.min_words, first)
+            ),
             bisect_left(counts, before + settings.enough_words, first),
         )
         for first, before in enumerate(counts)
@@ -60,7 +62,9 @@ def spans(text: bytes, settings: SpanSettings) -> Iterator[tuple[bytes, int, int
                 yield digest[:_HASH_BYTES], offsets[first], offsets[end]
 
 
-def cut(text: bytes, seen: set[bytes], settings: SpanSettings) -> tuple[bytes, list[tuple[int, int]]]:
+def cut(text: bytes, seen: set[bytes], settings: SpanSettings) -> tuple[
+    bytes, list[tuple[int, int]]
+]:
     """``text`` without the spans that are in ``seen`` or occur earlier in it, and what was removed.
 
     A line break at the end of a removed passage stays, unless a line ends right before the passage.
@@ -89,8 +93,9 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Remove from ``text`` every sentence in a span that is not the first of its kind.
 
-    The first is the one in the least ``doc_id``, and there the earliest. ``removed_column`` is added
-    or replaced, and lists the start and end of each removed passage in UTF-8 bytes of the old text.
+    The first is the one in the least ``doc_id``, and there the earliest. ``removed_column`` is
+    added or replaced, and lists the start and end of each removed passage in UTF-8 bytes of the old
+    text.
 
     Every row and column stays, even if its text becomes empty. Null texts and those shorter than a
     span are unchanged. Rows with the same id count as one document and take nothing from each
@@ -112,7 +117,9 @@ def remove_repeated_spans(
         return pa.array(results, pa.struct([("text", pa.binary()), ("removed", pa.list_(passage))]))
 
     found = stored(
-        docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(span_hashes("text")).alias("span")),
+        docs.where("doc_id IS NOT NULL").select(
+            "doc_id", F.explode(span_hashes("text")).alias("span")
+        ),
         "sentence_spans",
     )
     repeated = (

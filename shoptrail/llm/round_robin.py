@@ -1,4 +1,4 @@
-"""Deficit round-robin (Shreedhar and Varghese, 1995) over queues of tokens, for any run of windows."""
+"""Deficit round-robin (Shreedhar and Varghese, 1995) over queues of tokens."""
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence

@@ -26,7 +26,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, carry: Sequence[str] = ())
     The size is the text's UTF-8 bytes plus a separator, and slots count from 0 in each shard. A
     null text counts as empty. Repeated rows get a slot each, and equal texts are ordered by id. A
     group too large to share a shard gets its own, and the others are balanced over the rest. With
-    fewer groups than shards, the last shards stay empty. Carried columns give way to the five above.
+    fewer groups than shards, the last shards stay empty. Carried columns give way to the five
+    above.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -92,7 +93,8 @@ class _Line:
     def fetch(self, cuts: Sequence[int]) -> None:
         """Learn the groups near the sorted ``cuts``, in one scan."""
         passed = count_below(cuts, F.col("start") - self._reach)
-        for group in self._groups.where(count_below(cuts, F.col("end") + self._reach) > passed).collect():
+        reached = count_below(cuts, F.col("end") + self._reach)
+        for group in self._groups.where(reached > passed).collect():
             self._ends[group.start] = group.end
             self.rows_before |= {group.start: group.first, group.end: group.first + group.rows}
         self._starts = sorted(self._ends)

@@ -1,4 +1,4 @@
-"""SimHash fingerprints (Charikar, 2002) and their search by permuted tables (Manku et al., 2007)."""
+"""SimHash fingerprints (Charikar, 2002) and search by permuted tables (Manku et al., 2007)."""
 
 from collections.abc import Iterator
 from itertools import combinations
@@ -38,7 +38,9 @@ def simhash(text: Column, term_words: int = 2) -> Column:
     """
 
     def fingerprint(text: bytes) -> int:
-        terms, counts = np.unique(shingle_hashes(text.lower().split(), term_words), return_counts=True)
+        terms, counts = np.unique(
+            shingle_hashes(text.lower().split(), term_words), return_counts=True
+        )
         return vote(terms, weights=np.frexp(counts)[1])
 
     @F.arrow_udf("long")
@@ -101,7 +103,9 @@ def with_neighbors(rows: DataFrame, radius: int = 3, bucket_limit: int = BUCKET_
 
     def counted(pairs: Pairs) -> Iterator[pa.RecordBatch]:
         for ends in in_chunks(pairs, _PAIRS_AT_ONCE):
-            yield pa.record_batch(list(np.unique(ends, return_counts=True)), ["fingerprint", "n_close"])
+            yield pa.record_batch(
+                list(np.unique(ends, return_counts=True)), ["fingerprint", "n_close"]
+            )
 
     rows = stored(rows.drop("n_equal", "n_close"), "fingerprints")
     distinct = materialize(

@@ -59,38 +59,40 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         parts = json.loads(definition := tokenizer.to_str())
-        id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        id_type = np.dtype(
+            "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+        )
         added = [token["content"] for token in parts["added_tokens"]]
         return cls(definition, end_id, id_type, _ranks(parts), added)
 
 
 def _ranks(parts: dict) -> dict[bytes, int] | None:
-    """The tokens of a byte-level BPE that has no further options and numbers its merges in order."""
-    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    """The tokens of a byte-level BPE without further options whose ids follow its merges."""
+    model, splitter, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
-        (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True)
+        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter["use_regex"]
         or splitter["add_prefix_space"]
         or parts["normalizer"]
         or any(map(model.get, options))
-        or any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or {*" \n.,"} & {*token["content"]}
-            for token in parts["added_tokens"]
-        )
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(mark in token["content"] for token in added for mark in " \n.,")
     ):
         return None
     # A byte is written as its own character if that is visible, and else as one from U+0100 on.
     visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
     hidden = [byte for byte in range(0x100) if byte not in visible]
-    byte_of = {chr(byte): byte for byte in visible} | {chr(n): byte for n, byte in enumerate(hidden, 0x100)}
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(code): byte for code, byte in enumerate(hidden, 0x100)}
     ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
-    if byte_of.keys() - ids.keys() or any(ids[one] >= ids[other] for one, other in pairwise(merged)):
+    if byte_of.keys() - ids.keys() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
         return None
     return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}
 
 
 class TextEncoder:
-    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, then an end id.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, then an end id.
 
     No token of a byte-level BPE reaches across the white space before a word, or from a letter into
     a comma or full stop. Texts are cut there, and each distinct piece is encoded once. Short Latin
@@ -113,7 +115,9 @@ class TextEncoder:
     def _merger(self) -> Encoding:
         ranks = self._vocabulary.ranks
         separator = {"\0": max(ranks.values()) + 1}
-        return Encoding("pieces", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
+        return Encoding(
+            "pieces", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator
+        )
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
         """Stretches of ``texts`` of a few megabytes, each with its texts' ids as binaries."""
@@ -152,7 +156,9 @@ class TextEncoder:
     def _tokenized(self, pieces: pa.Array) -> pa.Array:
         texts = (piece.as_py().decode(errors="replace") for piece in pieces)
         found = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-        return pa.array((np.array(ids, self._vocabulary.id_type).tobytes() for ids in found), pa.binary())
+        return pa.array(
+            (np.array(ids, self._vocabulary.id_type).tobytes() for ids in found), pa.binary()
+        )
 
     def _merged(self, pieces: pa.Array) -> pa.Array:
         if not len(pieces):

@@ -5,12 +5,14 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+DOCUMENT = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+)
 
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING = [
-    *"size shard slot fingerprint group doc copy identity draws owner lost score row range key".split(),
-    *"start place words lines Member _row _range".split(),
+    *"size shard slot fingerprint group doc copy identity draws owner lost score".split(),
+    *"row range key start place words lines Member _row _range".split(),
     "odd.name",
 ]
 

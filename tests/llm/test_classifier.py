@@ -38,11 +38,15 @@ def test_updates_equal_the_published_algorithm_coordinate_by_coordinate():
     assert state[0][list(sums)] == pytest.approx(list(sums.values()))
 
 
-def test_held_out_documents_are_classified_and_their_labels_play_no_part(spark, sample_shop, tmp_path):
+def test_held_out_documents_are_classified_and_their_labels_play_no_part(
+    spark, sample_shop, tmp_path
+):
     folder = sample_shop(0.01)
     labels, docs = jobs.read(spark, folder, "labels"), jobs.read(spark, folder)
     scores = jobs.quality_scores(spark, folder)
-    outcomes = rows_of(scores.where("held_out").join(labels, "doc_id").select("quality", "predicted"))
+    outcomes = rows_of(
+        scores.where("held_out").join(labels, "doc_id").select("quality", "predicted")
+    )
     assert outcomes.count((0, 0)) >= 5 and sum(a == b for a, b in outcomes) >= 0.97 * len(outcomes)
 
     flipped = F.when(jobs.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
@@ -54,7 +58,9 @@ def test_held_out_documents_are_classified_and_their_labels_play_no_part(spark,
 def test_no_more_examples_than_the_bound_are_learned_from(spark):
     docs = documents(spark, [(n, f"word{chr(97 + n)}") for n in range(20)])
     bounded = classifier.TrainingSettings(max_examples=5, passes=1, shards=1, l1=0)
-    model = classifier.train(docs, spark.createDataFrame([(n, 1) for n in range(-50, 20)], LABELS), bounded)
+    model = classifier.train(
+        docs, spark.createDataFrame([(n, 1) for n in range(-50, 20)], LABELS), bounded
+    )
     assert np.count_nonzero(model.weights) == 5 + len(["bias", "shape"])
 
 
@@ -64,7 +70,9 @@ def test_odd_documents_and_labels(spark):
     model = classifier.train(docs, spark.createDataFrame(labels, LABELS), QUICK)
     scores = dict(rows_of(docs.select("doc_id", model.score(spark, F.col("text")))))
     assert 0 < scores[1] == scores[2] == scores[3] < 0.5 < scores[7] == scores[8] < 1
-    assert_rows(model.keep(docs, 0.5), [(*row, *CLASHING) for row in ODD_ROWS if scores[row[0]] >= 0.5])
+    assert_rows(
+        model.keep(docs, 0.5), [(*row, *CLASHING) for row in ODD_ROWS if scores[row[0]] >= 0.5]
+    )
 
 
 def test_without_examples_every_score_is_a_half(spark):

@@ -33,7 +33,10 @@ def plain_simhash(text, length, weight):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - length + 1, bool(words)))
     counts = Counter(xxh64_intdigest(b" ".join(words[at : at + length]), 42) for at in starts)
-    votes = [sum(weight(n) * (value >> bit & 1 or -1) for value, n in counts.items()) for bit in range(64)]
+    votes = [
+        sum(weight(n) * (value >> bit & 1 or -1) for value, n in counts.items())
+        for bit in range(64)
+    ]
     return sum((vote > 0) << bit for bit, vote in enumerate(votes))
 
 
@@ -54,7 +57,9 @@ def clustered_fingerprints():
     rng, values = random.Random(0), [(1 << bits) - 1 for bits in range(0, 65, 2)]
     for _ in range(30):
         center = rng.getrandbits(64)
-        values += [center ^ sum(1 << n for n in rng.sample(range(64), k)) for k in (0, 1, 2, 2, 3, 4)]
+        values += [
+            center ^ sum(1 << n for n in rng.sample(range(64), k)) for k in (0, 1, 2, 2, 3, 4)
+        ]
     unstable = rng.sample(range(64), 10)
     values += [center ^ sum(rng.getrandbits(1) << n for n in unstable) for _ in range(150)]
     return [value - (value >> 63 << 64) for value in values]
@@ -63,7 +68,9 @@ def clustered_fingerprints():
 @pytest.mark.parametrize("radius", range(4))
 def test_every_difference_within_the_radius_has_its_table(radius):
     def reporting(tables, unequal):
-        return sum(not t.key & unequal and all(mask & unequal for mask in t.differing) for t in tables)
+        return sum(
+            not t.key & unequal and all(mask & unequal for mask in t.differing) for t in tables
+        )
 
     rng = random.Random(0)
     blocks = permuted_block_tables(Table(), radius)
@@ -84,8 +91,12 @@ def test_block_tables_find_each_close_pair_once(spark, bucket_limit):
 
 def test_neighbor_counts(spark):
     values = clustered_fingerprints()
-    rows = spark.createDataFrame([(value, 1) for value in [*values, None]], "fingerprint long, row int")
-    expected = [(a, 1, values.count(a) - 1, sum(0 < distance(a, b) <= 3 for b in {*values})) for a in values]
+    rows = spark.createDataFrame(
+        [(value, 1) for value in [*values, None]], "fingerprint long, row int"
+    )
+    expected = [
+        (a, 1, values.count(a) - 1, sum(0 < distance(a, b) <= 3 for b in {*values})) for a in values
+    ]
     assert_rows(with_neighbors(rows), [*expected, (None, 1, 0, 0)])
     assert_rows(with_neighbors(rows.limit(0)), [])
 
@@ -110,14 +121,19 @@ def test_components_that_no_task_sees_whole(spark):
 
 def test_weighted_fingerprints_of_odd_documents(spark):
     found = odd_documents(spark).select("doc_id", as_hex(simhash(F.col("text"))))
-    assert_rows(found, [(n, f"{plain_simhash(text, 2, int.bit_length):016x}") for n, text, *_ in ODD_ROWS])
+    assert_rows(
+        found, [(n, f"{plain_simhash(text, 2, int.bit_length):016x}") for n, text, *_ in ODD_ROWS]
+    )
 
 
 def test_groups_of_odd_documents(spark):
     found = near_duplicate_groups(odd_documents(spark))
     assert_rows(
         found.withColumn("fingerprint", as_hex(F.col("fingerprint"))),
-        [(n, f"{plain_simhash(text, 3, int):016x}", {2: 1, 3: 1, 8: 7}.get(n, n)) for n, text, *_ in ODD_ROWS],
+        [
+            (n, f"{plain_simhash(text, 3, int):016x}", {2: 1, 3: 1, 8: 7}.get(n, n))
+            for n, text, *_ in ODD_ROWS
+        ],
     )
 
 
@@ -130,6 +146,8 @@ def test_the_sample_corpus_equals_a_comparison_of_all_pairs(spark, sample_shop):
     texts = rows_of(jobs.read(spark, sample_shop(0.001)).select("doc_id", "text"))
     values = {n: plain_simhash(text, 3, int) for n, text in texts}
     links = [(a, b) for a, b in combinations(values, 2) if distance(values[a], values[b]) <= 2]
-    expected = [(n, f"{values[n]:016x}", least) for n, least in least_reachable(values, links).items()]
+    expected = [
+        (n, f"{values[n]:016x}", least) for n, least in least_reachable(values, links).items()
+    ]
     assert links
     assert_rows(jobs.near_duplicates(spark, sample_shop(0.001)), expected)

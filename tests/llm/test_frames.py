@@ -30,4 +30,6 @@ def test_every_row_sees_its_true_neighbors_even_in_ranges_shorter_than_the_reach
         ranges = overlapping_ranges(spark.range(count), "id", 3)
         found = ranges.withColumn("nearby", nearby).where("NOT is_guest").select("id", "nearby")
         assert ranges.where("is_guest").count() <= 7 * 2 * 3
-        assert_rows(found, [(n, tuple(range(max(n - 3, 0), min(n + 4, count)))) for n in range(count)])
+        assert_rows(
+            found, [(n, tuple(range(max(n - 3, 0), min(n + 4, count)))) for n in range(count)]
+        )

@@ -32,10 +32,14 @@ def plain_targets(rows):
 
 def check_tally(tally, rows):
     sizes, targets = plain_targets(rows)
-    assert Counter((r.doc_id, r.size) for r in tally) == Counter((r[0], len(split_words(r[1]))) for r in rows)
+    assert Counter((r.doc_id, r.size) for r in tally) == Counter(
+        (r[0], len(split_words(r[1]))) for r in rows
+    )
     for source, target in targets.items():
         own = [row for row in tally if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         passes = [len(row.shards) for row in own]
         assert max(passes) <= min(3, min(passes) + 1)
@@ -48,18 +52,24 @@ def test_sources_meet_their_targets_in_every_shard_and_reruns_agree(spark):
     assert "Python" not in executed_plan(mix.tally())
 
     mixed = Mix(documents(spark, ROWS[::-1]).repartition(5), (1, 2, 3)).documents().collect()
-    assert Counter((r.doc_id, r.shard) for r in mixed) == Counter((r.doc_id, s) for r in tally for s in r.shards)
+    assert Counter((r.doc_id, r.shard) for r in mixed) == Counter(
+        (r.doc_id, s) for r in tally for s in r.shards
+    )
     sizes, targets = plain_targets(ROWS)
     for shard in range(16):
         own = [row for row in mixed if row.shard == shard]
         hot = sum(len(row.text.split()) for row in own if row.source == "hot")
-        assert sum(len(row.text.split()) for row in own) == pytest.approx(sizes.total() / 16, rel=0.25)
+        assert sum(len(row.text.split()) for row in own) == pytest.approx(
+            sizes.total() / 16, rel=0.25
+        )
         assert hot == pytest.approx(targets["hot"] / 16, rel=0.45)
         assert sum(a.source != b.source for a, b in zip(own, own[1:])) > len(own) / 2
 
 
 def test_given_weights_and_a_smaller_share(spark):
-    weights = spark.createDataFrame([("hot", 1), ("a", 3), ("Z", 0), ("absent", 9)], ["source", "weight"])
+    weights = spark.createDataFrame(
+        [("hot", 1), ("a", 3), ("Z", 0), ("absent", 9)], ["source", "weight"]
+    )
     tally = Mix(documents(spark, ROWS), weights, MixSettings(share=0.2)).tally()
     unit = plain_targets(ROWS)[0].total() * 0.2 / 4
     expected = {"hot": unit, "a": 3 * unit, "Z": 0, "tiny": 0, None: 0}
@@ -68,7 +78,9 @@ def test_given_weights_and_a_smaller_share(spark):
 
 def test_the_tree_deals_exact_disjoint_quotas_with_hypergeometric_spread(spark):
     quotas, shards = {origin: 420 for origin in range(20)} | {20: 1, 21: 0}, 21
-    leaves = split_quotas(spark.createDataFrame(list(quotas.items()), "origin int, quota long"), shards, 0)
+    leaves = split_quotas(
+        spark.createDataFrame(list(quotas.items()), "origin int, quota long"), shards, 0
+    )
     drawn = rows_of(draw_blocks(leaves, 0))
     blocks = defaultdict(list)
     for origin, block, _ in sorted(drawn):

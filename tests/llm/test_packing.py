@@ -52,7 +52,9 @@ def test_deficits_stay_small_across_windows_and_runs(min_run, windows_per_run):
     lengths = [30_001, 9000, 8000, 700, 35, 1]
     scheduler = DeficitRoundRobin(lengths, lengths, 256, min_run)
     firsts = range(0, scheduler.windows, windows_per_run)
-    given = np.array([window for at in firsts for window in scheduler.run(at, at + windows_per_run)])
+    given = np.array(
+        [window for at in firsts for window in scheduler.run(at, at + windows_per_run)]
+    )
     assert given.sum(axis=0).tolist() == lengths and set(given.sum(axis=1)[:-1]) == {256}
     due = np.outer(given.sum(axis=1).cumsum(), lengths) / sum(lengths)
     assert np.abs(given.cumsum(axis=0) - due).max() <= min_run + 1
@@ -61,7 +63,9 @@ def test_deficits_stay_small_across_windows_and_runs(min_run, windows_per_run):
 def test_windows_follow_the_weights_until_a_source_runs_dry(spark):
     rows = [(n, prose(n), "en", ["a", "b", None][n % 3]) for n in range(60)]
     settings = PackSettings(length=128, min_run=1, windows_per_task=5)
-    pieces = pack(documents(spark, rows), jobs.tokenizer_file(), {"a": 1, None: 2}, settings=settings)
+    pieces = pack(
+        documents(spark, rows), jobs.tokenizer_file(), {"a": 1, None: 2}, settings=settings
+    )
     windows = rows_of(pieces.groupBy("sequence_id").pivot("source", ["a", "b", None]).sum("length"))
     shares = [window[1:] for window in sorted(windows)]
     assert set(shares[:40]) == {(32, 32, 64)} and set(shares[-20:-10]) == {(64, 64, None)}
@@ -73,7 +77,9 @@ def test_odd_documents_come_back_whole_from_their_pieces_and_sequences(spark):
     pieces = packed.collect()
     expected = plain_ids(row[1] for row in ODD_ROWS)
     assert Counter(map(tuple, reassembled(pieces, "place", "start").values())) == Counter(expected)
-    assert {(p.doc_id, p.doc_tokens) for p in pieces} == {(r[0], len(i)) for r, i in zip(ODD_ROWS, expected)}
+    assert {(p.doc_id, p.doc_tokens) for p in pieces} == {
+        (r[0], len(i)) for r, i in zip(ODD_ROWS, expected)
+    }
 
     windows = reassembled(pieces, "sequence_id", "offset")
     assert all(len(windows[number]) == 100 for number in range(len(windows) - 1))

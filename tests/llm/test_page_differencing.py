@@ -18,7 +18,7 @@ SCHEMA = "page_id long, url string, html string"
 
 def unmarked_page(section, article):
     """A page whose markup says nothing about its parts."""
-    return f"<div>Welcome to {section}</div><div><p>{article}</p></div><div>All of {section} is ours</div>"
+    return f"<div>Welcome to {section}</div><p>{article}</p><div>All of {section} is ours</div>"
 
 
 def test_the_alignment_is_a_longest_common_subsequence():
@@ -26,7 +26,9 @@ def test_the_alignment_is_a_longest_common_subsequence():
     def longest(a, b):
         if not a or not b:
             return 0
-        return longest(a[1:], b[1:]) + 1 if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+        return longest(a[1:], b[1:]) + 1 if a[0] == b[0] else max(
+            longest(a[1:], b), longest(a, b[1:])
+        )
 
     rng = random.Random(0)
     for _ in range(300):
@@ -38,10 +40,19 @@ def test_the_alignment_is_a_longest_common_subsequence():
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<p>a&amp;b &#x1F600; &lt;i&gt;\n\t c<p>un<b>bro</b>ken<br>d", ["a&b 😀 <i> c", "unbroken", "d"]),
+        (
+            "<p>a&amp;b &#x1F600; &lt;i&gt;\n\t c<p>un<b>bro</b>ken<br>d",
+            ["a&b 😀 <i> c", "unbroken", "d"],
+        ),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c -->kept", ["kept"]),
-        ("<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By me</header>", ["Title"]),
-        ("<div class='has-sidebar'><p>kept</p><div id='userComments'><p>gone</div></div>", ["kept"]),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By me</header>",
+            ["Title"],
+        ),
+        (
+            "<div class='has-sidebar'><p>kept</p><div id='userComments'><p>gone</div></div>",
+            ["kept"],
+        ),
         ("<p class=ad>gone<p>kept<ul><li class=share>gone<li>item</ul>", ["kept", "item"]),
         ("<div><p>kept<h3>3 Comments</h3><p>gone</div><p>after", ["kept", "after"]),
         ("<p hidden>a</p><form>b</form><a href=x>Home</a> | <a href=y>Shop</a><p>kept", ["kept"]),
@@ -56,19 +67,27 @@ def test_markup(page, expected):
 def test_templates_without_markup_hints_go_by_differencing_alone(spark):
     sections = ["blog", "news", "shop"]
     rows = [
-        (n, f"https://Hot.example:80/{sections[n % 3]}/{n}#top", unmarked_page(sections[n % 3], prose(n)))
+        (
+            n,
+            f"https://Hot.example:80/{sections[n % 3]}/{n}#top",
+            unmarked_page(sections[n % 3], prose(n)),
+        )
         for n in range(120)
     ]
     rows += [(n, f"pair.example/?id={n}", unmarked_page("pair", prose(n))) for n in (200, 201)]
     found = extract_main_text(spark.createDataFrame(rows, SCHEMA))
-    assert_rows(found.select("page_id", "text", "n_shared_lines"), [(n, prose(n), 2) for n, *_ in rows])
+    assert_rows(
+        found.select("page_id", "text", "n_shared_lines"), [(n, prose(n), 2) for n, *_ in rows]
+    )
 
 
 def test_a_copy_or_another_host_takes_nothing_from_an_article(spark):
     addresses = ["a.example/1", "a.example/1?utm=x", "a.example/2", "b.example/1"]
     articles = [prose(0), prose(0), prose(1), prose(1)]
     rows = [(n, addresses[n], unmarked_page("a", articles[n])) for n in range(4)]
-    found = dict(rows_of(extract_main_text(spark.createDataFrame(rows, SCHEMA)).select("page_id", "text")))
+    found = dict(
+        rows_of(extract_main_text(spark.createDataFrame(rows, SCHEMA)).select("page_id", "text"))
+    )
     assert found == dict(enumerate([*articles[:3], f"Welcome to a {prose(1)} All of a is ours"]))
 
 
@@ -76,8 +95,12 @@ def test_inside_a_marked_article_only_what_all_partners_share_goes(spark):
     def page(n):
         return f"<article><p>{prose(n)}<p>{'A quote' * (n < 2)}<p>Tell your friends</article>"
 
-    found = extract_main_text(spark.createDataFrame([(n, f"//a/{n}", page(n)) for n in range(6)], SCHEMA))
-    assert_rows(found.select("page_id", "text"), [(n, prose(n) + " A quote" * (n < 2)) for n in range(6)])
+    found = extract_main_text(
+        spark.createDataFrame([(n, f"//a/{n}", page(n)) for n in range(6)], SCHEMA)
+    )
+    assert_rows(
+        found.select("page_id", "text"), [(n, prose(n) + " A quote" * (n < 2)) for n in range(6)]
+    )
 
 
 def test_odd_pages(spark):

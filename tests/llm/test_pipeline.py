@@ -19,9 +19,13 @@ def test_every_stage_takes_effect_on_the_sample_corpus(spark, sample_shop, tmp_p
     good, distinct, private, mixed = (rows_of(table.select("doc_id", "text")) for table in tables)
 
     labels = rows_of(jobs.read(spark, folder, "labels").select("doc_id", "quality"))
-    assert sum((doc_id in dict(good)) == quality for doc_id, quality in labels) >= 0.99 * len(labels)
+    assert sum(
+        (doc_id in dict(good)) == quality for doc_id, quality in labels
+    ) >= 0.99 * len(labels)
     assert set(distinct) < set(good)
-    assert len({text for _, text in distinct}) == len(distinct) >= 0.99 * len({text for _, text in good})
+    assert len({text for _, text in distinct}) == len(distinct) >= 0.99 * len(
+        {text for _, text in good}
+    )
     assert dict(private).keys() == dict(distinct).keys()
     assert not any("@" in text for _, text in set(private) & set(distinct))
     assert set(mixed) < set(private) and 1 < max(Counter(mixed).values()) <= 3
@@ -31,7 +35,9 @@ def test_every_stage_takes_effect_on_the_sample_corpus(spark, sample_shop, tmp_p
 def test_odd_documents_pass_through_with_their_columns(spark, tmp_path):
     docs = odd_documents(spark)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
     tables = [spark.read.parquet(str(tmp_path / name)) for name in NAMES[:-1]]
     assert all(table.columns == docs.columns for table in tables)

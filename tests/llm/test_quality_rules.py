@@ -36,7 +36,9 @@ def test_statistics_equal_plain_loops(spark):
 
 def test_a_tight_fifth_of_outliers_does_not_move_the_fit(spark):
     rng, shape = np.random.default_rng(0), np.array([[1, 0.9], [0.9, 1]])
-    points = np.vstack([rng.multivariate_normal([0, 0], shape, 4000), rng.normal([3, -3], 0.3, (1000, 2))])
+    points = np.vstack(
+        [rng.multivariate_normal([0, 0], shape, 4000), rng.normal([3, -3], 0.3, (1000, 2))]
+    )
     both = np.vstack([points, 10 + 2 * points])
     table = pa.table({"group": np.repeat([1, 2], 5000), "x0": both[:, 0], "x1": both[:, 1]})
     models = RobustCovariance([0.001, 0.001]).fit(spark.createDataFrame(table)).collect()
@@ -53,7 +55,10 @@ def test_a_document_is_judged_among_its_peers_and_odd_ones_get_a_verdict(spark):
     rows = [(100 + n, prose(n, 60 + n), "en", "web") for n in range(160)]
     rows += [(300 + n, prose(n).upper(), None, None) for n in range(50)]
     rows += [(400 + n, prose(0), "en", "mirror") for n in range(50)]
-    shouting = [(n, prose(n).upper(), *own) for n, own in enumerate([("en", "web"), ("en", "rare"), ("xx", "")], 500)]
+    shouting = [
+        (n, prose(n).upper(), *own)
+        for n, own in enumerate([("en", "web"), ("en", "rare"), ("xx", "")], 500)
+    ]
     docs = with_clashing_columns(documents(spark, rows + shouting + ODD_ROWS[:-1]))
     assert_rows(
         judge_documents(docs).select("doc_id", "base_failed", "kept"),
@@ -64,7 +69,9 @@ def test_a_document_is_judged_among_its_peers_and_odd_ones_get_a_verdict(spark):
 
 
 def test_a_corpus_too_small_to_model_is_left_to_the_base_rules(spark):
-    judged = judge_documents(documents(spark, [(1, prose(1).upper()), (2, "again " * 50), ODD_ROWS[-1]]))
+    judged = judge_documents(
+        documents(spark, [(1, prose(1).upper()), (2, "again " * 50), ODD_ROWS[-1]])
+    )
     assert_rows(judged.select("distance", "kept"), [(None, True), (None, False), (None, True)])
     assert_rows(judge_documents(documents(spark, [])), [])
 

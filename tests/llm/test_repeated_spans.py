@@ -24,7 +24,9 @@ def test_the_result_equals_a_sequential_pass(spark, broadcast):
         for at, run in enumerate(zip(sentences, sentences[1:], sentences[2:])):
             covered |= {at, at + 1, at + 2} if run in seen else set()
             seen.add(run)
-        expected.append((doc_id, " ".join(s for at, s in enumerate(sentences) if at not in covered)))
+        expected.append(
+            (doc_id, " ".join(s for at, s in enumerate(sentences) if at not in covered))
+        )
 
     docs = documents(spark, [(n, " ".join(sentences)) for n, sentences in enumerate(corpus)][::-1])
     with settings(spark, {BROADCAST_SETTING: broadcast}):
@@ -52,7 +54,9 @@ def test_cuts(text, expected):
 def test_odd_documents(spark):
     whole = ((0, len(prose(7).encode())),)
     expected = [
-        (8, "", *row[2:], *CLASHING, whole) if row[0] == 8 else (*row, *CLASHING, ()) for row in ODD_ROWS
+        (8, "", *row[2:], *CLASHING, whole) if row[0] == 8 else (
+            *row, *CLASHING, ()
+        ) for row in ODD_ROWS
     ]
     assert_rows(remove_repeated_spans(odd_documents(spark)), expected)
     assert_rows(remove_repeated_spans(documents(spark, [])), [])

@@ -17,7 +17,10 @@ def least_largest_shard(sizes, shards):
     ends = list(accumulate(sizes, initial=0))
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[cut], end - ends[cut]) for cut in range(at + 1)) for at, end in enumerate(ends)]
+        best = [
+            min(max(best[cut], end - ends[cut]) for cut in range(at + 1))
+            for at, end in enumerate(ends)
+        ]
     return best[-1]
 
 
@@ -33,7 +36,9 @@ def check(spark, texts, shards):
     assert len(groups) == len(set(texts))
     assert sorted(loads) == list(range(min(shards, len(groups))))
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
-    assert max(loads.values()) == least_largest_shard([groups[key] for key in sorted(groups)], shards)
+    assert max(loads.values()) == least_largest_shard(
+        [groups[key] for key in sorted(groups)], shards
+    )
     return sorted(loads.values())
 
 
@@ -61,7 +66,10 @@ def test_odd_documents_are_written_whole(spark, tmp_path):
     encoded = [(row[1] or "").encode() for row in ODD_ROWS]
     assert_rows(
         stored.select("doc_id", "text", "size", "text_crc32", "group"),
-        [(*row[:2], len(text) + 1, zlib.crc32(text), "group") for row, text in zip(ODD_ROWS, encoded)],
+        [
+            (*row[:2], len(text) + 1, zlib.crc32(text), "group")
+            for row, text in zip(ODD_ROWS, encoded)
+        ],
     )
     assert stored.select("shard", "slot").distinct().count() == len(ODD_ROWS)
     assert_rows(sharding.assign_shards(documents(spark, [])), [])
