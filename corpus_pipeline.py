@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Run it as ``python corpus_pipeline.py TABLES OUTPUT`` or with ``spark-submit``. Each stage is written
-as Parquet and read back by the next, so a lost executor repeats no finished stage.
+Run it as ``python corpus_pipeline.py TABLES OUTPUT`` or with ``spark-submit``. Each stage is
+written as Parquet and read back by the next, so a lost executor repeats no finished stage.
 """
 
 import argparse
