@@ -7,7 +7,6 @@ import os
 import sys
 import types
 import typing
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -53,8 +52,6 @@ PASSWORD_VARIABLE = "SHOPTRAIL_DB_PASSWORD"
 
 Job = Callable[..., DataFrame]
 
-log = logging.getLogger(__name__)
-
 
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
@@ -69,10 +66,6 @@ def _integers(text: str) -> tuple[int, ...]:
     return tuple(map(int, _texts(text)))
 
 
-def _seconds_or_none(text: str) -> int | None:
-    return None if text == "none" else int(text)
-
-
 def _topic(text: str) -> Topic:
     brokers, name = text.split("/")
     return Topic(brokers, name)
@@ -113,9 +106,6 @@ _DETAILS = {
         "restart": _Option("FOLDER", help="where offsets and state go, if not below --run"),
         "interval_seconds": _Option("N", int, "keep running, with a batch this often"),
         "files_per_batch": _Option("N", int, "the most input files in one batch"),
-        "delivery_lag_seconds": _Option(
-            "N|none", _seconds_or_none, "how far out of order timely ad clicks may be delivered"
-        ),
     },
 }
 
@@ -144,23 +134,20 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             argument_default=argparse.SUPPRESS,
         )
-        command.add_argument("location", help="the folder of the input tables, or catalog:DATABASE")
+        command.add_argument("location", help="[typed:]FOLDER or catalog:DATABASE[@WAREHOUSE]")
         command.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
         _add_job_options(command, job)
     return parser
 
 
 def run_job(spark: SparkSession, options: dict) -> DataFrame:
-    """Run the job that the parsed ``options`` name. A run without a taskid gets a new one."""
+    """Run the job that the parsed ``options`` name."""
     job = jobs()[options["job"]]
-    options = {"taskid": str(uuid.uuid4()), **options}
     arguments = {
         name: _build(spark, kind, options[name], options)
         for name, kind in _argument_types(job).items()
         if name in options
     }
-    if "taskid" in arguments:
-        log.info("To retry this run, add --taskid %s", arguments["taskid"])
     return job(spark, options["location"], **arguments)
 
 

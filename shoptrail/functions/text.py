@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _LISTED_ID = r"(?:\A|,) *+(\d{1,18}) *+(?=,|\z)"
 _SMALL_INTEGER = r"\A-?\d{1,9}\z"
+_UP_TO_A_JSON_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -34,6 +35,11 @@ def small_integer(text: Column) -> Column:
     return F.when(text.rlike(_SMALL_INTEGER), text.try_cast("int"))
 
 
+def quote_numbers(json: Column) -> Column:
+    """Turn the numbers in JSON text into strings, so that ``1.50`` or ``-0`` is read as written."""
+    return F.regexp_replace(json, _UP_TO_A_JSON_NUMBER, '$1"$2"')
+
+
 def json_object(text: Column, members: str) -> Column:
     """Parse ``members`` (DDL) out of ``text``; null unless it is exactly one standard JSON object.
 

@@ -98,14 +98,21 @@ def _drawn_by_lot(sweep: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(100)) < MOVING_PERCENT
 
 
+def with_volumes(nodes: DataFrame) -> DataFrame:
+    """Add the summed degrees of each node's community, with a large community split over tasks."""
+    volumes = nodes.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("size")
+    )
+    return lookup_join(nodes, volumes, "community", weight="size").drop("size")
+
+
 def _sweep(edges: Edges, state: DataFrame, total_weight: int, may_move: Column) -> DataFrame:
     """Give each node the best community that it may move to, or let it stay.
 
     ``inside`` and ``volume`` are the node's weight within, and the summed degrees of, the community
     that it was in before.
     """
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = state.select("node", "degree", "inner", "community").join(volumes, "community")
+    placed = with_volumes(state.select("node", "degree", "inner", "community"))
     offers = edges.carrying(placed.select("node", "community", "volume")).select(
         F.col("target").alias("node"), "degree", "community", "volume", "weight"
     )

@@ -1,7 +1,5 @@
 """The chance that a visitor on a page goes on to pay, from a Markov chain over the pages."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +10,7 @@ from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.pages import VIEW_ORDER, page_moves
 from shoptrail.workspace import materialize, materialize_with
 
-# A chain with at most this many distinct moves is a few megabytes of model parameters, and
-# stepping it as arrays is far cheaper than one Spark job per step.
-MOST_MOVES_AS_ARRAYS = 100_000
+_STEPS_PER_CHECKPOINT = 3
 
 
 def payment_probability(actions: DataFrame, steps: int) -> DataFrame:
@@ -47,32 +43,21 @@ def payment_probability(actions: DataFrame, steps: int) -> DataFrame:
     links = chain.where("to_page IS NOT NULL").select(
         F.col("to_page").alias("source"), F.col("from_page").alias("target"), "count"
     )
-    if totals["size"] <= MOST_MOVES_AS_ARRAYS:
-        values = _step_arrays(pages, links, steps)
-    else:
-        values = _step_frames(materialize(pages), Edges(links, totals["size"]), steps)
+    values = _iterate(materialize(pages), Edges(links, totals["size"]), steps)
     return values.select("node", "moves", "value").toDF("page_id", "moves", "pay_probability")
 
 
-def _step_arrays(pages: DataFrame, links: DataFrame, steps: int) -> DataFrame:
-    table, moves = pages.toArrow().sort_by("node"), links.toArrow()
-    ids, leaving, paying = (column.to_numpy() for column in table)
-    source, target = (np.searchsorted(ids, moves[end].to_numpy()) for end in ("source", "target"))
-    counts, value = moves["count"].to_numpy(), np.zeros(len(ids))
-    for _ in range(steps):
-        value = (paying + np.bincount(target, counts * value[source], len(ids))) / leaving
-    return pages.sparkSession.createDataFrame(table.append_column("value", pa.array(value)))
-
-
-def _step_frames(pages: DataFrame, edges: Edges, steps: int) -> DataFrame:
+def _iterate(pages: DataFrame, edges: Edges, steps: int) -> DataFrame:
     values = pages.withColumn("value", F.lit(0.0))
     with edges:
-        for _ in range(steps):
-            values = materialize(
+        for remaining in reversed(range(steps)):
+            values = (
                 edges.carrying(values)
                 .select(F.col("target").alias("node"), F.expr("count * value AS paying"))
                 .unionByName(pages, allowMissingColumns=True)
                 .groupBy("node")
                 .agg(F.max("moves").alias("moves"), F.expr("sum(paying) / max(moves) AS value"))
             )
+            if remaining % _STEPS_PER_CHECKPOINT == 0:
+                values = materialize(values)
     return values

@@ -15,20 +15,26 @@ HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 # A city's own record for an hour of the week outweighs the shop's rhythm from this many sessions.
 OWN_RHYTHM_SESSIONS = 100
 
+# The weight of the latest week. Weights are whole numbers from 1 up, which keeps their sums exact.
+_FULL_WEIGHT = 10_000
+
 
 def forecast_hourly_traffic(
-    actions: DataFrame, cities: DataFrame, first_day: date, history_weeks: int
+    actions: DataFrame, cities: DataFrame, first_day: date, half_life_weeks: float
 ) -> DataFrame:
     """The actual and forecast sessions per city for the 168 hours from ``first_day``.
 
     The forecast is the shop's mean for that hour of the week times the city's share of traffic,
     then moved towards the city's own record as far as that record can be trusted (the posterior
-    mean of a gamma-Poisson model).
+    mean of a gamma-Poisson model). All earlier weeks count, half as much with every
+    ``half_life_weeks`` of age.
     """
     origin = int(midnight(first_day).timestamp()) // HOUR
-    is_past, sessions = F.col("week") < 0, F.col("sessions")
+    is_past, sessions = F.col("week") < 0, F.col("sessions") * F.col("weight")
+    faded = F.ceil(_FULL_WEIGHT * F.pow(2.0, (F.col("week") + 1) / half_life_weeks))
+    weight = F.when(is_past, F.greatest(faded, F.lit(1))).otherwise(1)
     traffic, totals = materialize_with(
-        _weekly_traffic(actions, origin).where(F.col("week").between(-history_weeks, 0)),
+        _weekly_traffic(actions, origin).where("week <= 0").withColumn("weight", weight),
         past=total_if(is_past, sessions),
     )
     past = traffic.where(is_past)
@@ -39,7 +45,8 @@ def forecast_hourly_traffic(
     )
 
     expected = F.col("shop_sessions") * F.col("share")
-    correction = (F.col("own_sessions") + OWN_RHYTHM_SESSIONS) / (expected + OWN_RHYTHM_SESSIONS)
+    prior = OWN_RHYTHM_SESSIONS * _FULL_WEIGHT
+    correction = (F.col("own_sessions") + prior) / (expected + prior)
     every_hour = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HOURS_PER_WEEK - 1)))
     return (
         cities.select("city_id", every_hour.alias("hour"))
@@ -69,11 +76,12 @@ def _weekly_traffic(actions: DataFrame, origin: int) -> DataFrame:
 
 
 def _shop_rhythm(past: DataFrame) -> DataFrame:
-    """Per hour of the week, the shop's sessions and the ``weeks`` in which that weekday was logged.
+    """Per hour of the week, the weighted sessions and ``weeks`` in which that weekday was logged.
 
     A day on which the log is empty is missing, not quiet, and so doesn't lower the mean.
     """
     past = past.withColumn("weekday", F.floor(F.col("hour") / HOURS_PER_DAY))
-    logged = past.groupBy("weekday").agg(F.count_distinct("week").alias("weeks"))
-    totals = past.groupBy("weekday", "hour").agg(F.sum("sessions").alias("shop_sessions"))
+    days = past.select("weekday", "week", "weight").distinct()
+    logged = days.groupBy("weekday").agg(F.sum("weight").alias("weeks"))
+    totals = past.groupBy("weekday", "hour").agg(F.expr("sum(sessions * weight) AS shop_sessions"))
     return totals.join(logged, "weekday")

@@ -50,8 +50,7 @@ def recommend_products(actions: DataFrame, k: int) -> DataFrame:
     )
     score = F.col("interest") * F.col("category_share") + SHOP_CLICKS * F.col("shop_share")
     candidates = (
-        count_up(interests, "depth", "place")
-        .join(_shelves(catalog), ["shelf", "place"])
+        browse_shelves(interests, _shelves(catalog))
         .join(seen, ["user_id", "product_id"], "left_anti")
         .groupBy("user_id", "product_id")
         .agg(F.max(score).alias("score"))
@@ -60,6 +59,21 @@ def recommend_products(actions: DataFrame, k: int) -> DataFrame:
     return best.select("user_id", "rank_no", "product_id")
 
 
+def browse_shelves(interests: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Join each interest in a ``shelf`` to the products of its first ``depth`` places.
+
+    Every user wants the top of the shop's shelf, so those places are broadcast or salted.
+    """
+    spot = F.concat_ws("/", "shelf", "place")
+    deepest = interests.groupBy("shelf").agg(F.max("depth").alias("deepest"))
+    wanted = lookup_join(shelves, deepest, "shelf").where("place <= deepest")
+    return lookup_join(
+        count_up(interests, "depth", "place").withColumn("spot", spot),
+        wanted.withColumn("spot", spot).drop("shelf", "place", "deepest"),
+        "spot",
+    )
+
+
 def related_products(actions: DataFrame, k: int) -> DataFrame:
     """For each clicked product, the ``k`` others that its viewers most likely go on to.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.ratios import total_if
 from shoptrail.functions.times import utc_day
 from shoptrail.operators.cleaning import action_kinds
+from shoptrail.workspace import materialize_with
 
 
 def user_activity_profile(actions: DataFrame, users: DataFrame) -> DataFrame:
@@ -91,3 +92,33 @@ def rolling_active_users(actions: DataFrame, spans: Sequence[int]) -> DataFrame:
         .where("has_actions")
         .drop("has_actions")
     )
+
+
+def time_to_first_payment(actions: DataFrame) -> DataFrame:
+    """The share of users who have paid ``wait_days`` after first acting, by Kaplan and Meier.
+
+    A user who has not paid is counted as waiting until the log's last day, and then drops out.
+    """
+    day = utc_day("action_time")
+    users, log = materialize_with(
+        actions.groupBy("user_id").agg(
+            F.min(day).alias("first_seen"),
+            F.min(F.when(action_kinds()["pay"], day)).alias("first_paid"),
+            F.max(day).alias("last_seen"),
+        ),
+        last_day=F.max("last_seen").cast("string"),
+    )
+    until = F.coalesce("first_paid", F.lit(log["last_day"]).cast("date"))
+    # These windows see one row per number of days.
+    waiting = F.sum(F.expr("first_payers + still_unpaid")).over(Window.orderBy(F.desc("wait_days")))
+    unpaid = F.product(F.expr("1 - first_payers / users_waiting")).over(Window.orderBy("wait_days"))
+    return (
+        users.where("user_id IS NOT NULL")
+        .groupBy(F.datediff(until, "first_seen").alias("wait_days"))
+        .agg(
+            F.count("first_paid").alias("first_payers"),
+            F.count_if(F.col("first_paid").isNull()).alias("still_unpaid"),
+        )
+        .select("wait_days", waiting.alias("users_waiting"), "first_payers", "still_unpaid")
+        .withColumn("paid_share", 1 - unpaid)
+    )

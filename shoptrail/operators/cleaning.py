@@ -1,7 +1,9 @@
 """From raw input tables to the typed frames that all analyses work on."""
 
-from datetime import date
-from functools import lru_cache
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
+from functools import lru_cache, reduce
+from operator import or_
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -40,6 +42,24 @@ def scan_actions(log: DataFrame, start: date, end: date) -> DataFrame:
     return log.where(F.col("date").between(day_literal(start), day_literal(end)))
 
 
+def scan_times(log: DataFrame, spans: Sequence[tuple[datetime, datetime]]) -> DataFrame:
+    """Narrow a raw or typed log, in its file scan, to the times from a start up to an end.
+
+    Raw times have hours of one or two digits, so only their days can be compared as text, and all
+    rows of a day that a span touches are kept.
+    """
+    time = F.col("action_time")
+    if dict(log.dtypes)["action_time"] == "string":
+        tick = timedelta(microseconds=1)
+        # A space follows the day, and "!" sorts right after it.
+        spans = [(_day_text(start), _day_text(end - tick) + "!") for start, end in spans]
+    return log.where(reduce(or_, [(time >= start) & (time < end) for start, end in spans]))
+
+
+def _day_text(instant: datetime) -> str:
+    return instant.astimezone(timezone.utc).date().isoformat()
+
+
 def normalize_actions(raw: DataFrame) -> DataFrame:
     """Type the valid rows of the raw log, as a batch or a stream.
 
@@ -68,14 +88,6 @@ def rejected_actions(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
 
 
-def rejected_between(raw: DataFrame, start: date, end: date) -> DataFrame:
-    """The invalid rows that may belong to a date range: filed in it, or under no readable day."""
-    day = F.col("date")
-    return rejected_actions(
-        raw.where(day.between(start.isoformat(), end.isoformat()) | ~is_day(day))
-    )
-
-
 def action_kinds() -> dict[str, Column]:
     """Whether a typed action is a search, a click, an order, a payment. It may be several."""
     return {
@@ -102,7 +114,22 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
 def quality_report(
     raw: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame
 ) -> DataFrame:
-    """Count the log's invalid, valid, repeated, late and dangling rows in one scan.
+    """Count the log's invalid, valid, repeated, late and dangling rows in one scan."""
+    whole_log = raw.sparkSession.range(1).drop("id")
+    return quality_counts(
+        count_copies(raw), F.col("copies") - 1, whole_log, users, products, cities
+    )
+
+
+def quality_counts(
+    distinct: DataFrame,
+    repeats: Column,
+    groups: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    cities: DataFrame,
+) -> DataFrame:
+    """Every check for each row of ``groups``, from raw rows with their ``copies`` and ``repeats``.
 
     Rows are counted per referenced id before they meet the dimension tables, so a crawler's
     account or a best seller is a single row in that join.
@@ -124,7 +151,7 @@ def quality_report(
 
     findings = [
         finding(F.coalesce("reason", F.lit("valid")), copies),
-        finding("repeated", F.when(valid, copies - 1)),
+        finding("repeated", F.when(valid, repeats)),
         finding("filed_late", F.when(valid & late, copies)),
         *[
             finding(check, F.when(valid & (F.col(column) != ABSENT_ID), copies), F.col(column))
@@ -133,11 +160,10 @@ def quality_report(
     ]
     total = F.sum("row_count").alias("row_count")
     found = (
-        count_copies(raw)
-        .withColumn("reason", rejection_reason())
-        .select(F.inline(F.array(*findings)))
+        distinct.withColumn("reason", rejection_reason())
+        .select(*groups.columns, F.inline(F.array(*findings)))
         .where("row_count > 0")
-        .groupBy("check_name", "id")
+        .groupBy(*groups.columns, "check_name", "id")
         .agg(total)
     )
     for check, (_, ids) in dimensions.items():
@@ -145,10 +171,10 @@ def quality_report(
         found = found.join(known, ["check_name", "id"], "left_anti")
 
     checks = [*_requirements(), "valid", "repeated", "filed_late", *dimensions]
-    zeros = raw.sparkSession.range(1).select(
-        F.explode(F.lit(checks)).alias("check_name"), F.lit(0).alias("row_count")
+    zeros = groups.select(
+        *groups.columns, F.explode(F.lit(checks)).alias("check_name"), F.lit(0).alias("row_count")
     )
-    return found.drop("id").unionByName(zeros).groupBy("check_name").agg(total)
+    return found.drop("id").unionByName(zeros).groupBy(*groups.columns, "check_name").agg(total)
 
 
 def column_totals(table: DataFrame) -> DataFrame:

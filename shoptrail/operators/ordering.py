@@ -52,13 +52,13 @@ def with_neighbors(
     found = {name: row_at(offset, in_slice) for name, offset in offsets.items()}
 
     # A neighbor that is missing in the slice is near an edge of another slice. So the edge rows
-    # give up their slice and meet under the bare key, while the inner rows stay spread out.
-    regrouped = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    return (
-        rows.withColumns({**found, _SLICE: F.when(is_inner, _time_slice(order))})
-        .withColumns({n: F.coalesce(n, row_at(offset, regrouped)) for n, offset in offsets.items()})
-        .drop(_SLICE)
+    # alone meet again under the bare key. Both branches read the same shuffle.
+    sliced = rows.withColumns({**found, "_inner": is_inner})
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    edges = sliced.where("NOT _inner").withColumns(
+        {name: F.coalesce(name, row_at(offset, in_key)) for name, offset in offsets.items()}
     )
+    return sliced.where("_inner").union(edges).drop("_inner")
 
 
 def running_sum(

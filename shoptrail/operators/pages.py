@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ratios import report_ratio, total_if
-from shoptrail.functions.times import MINUTE, seconds_between
+from shoptrail.functions.times import MINUTE, period_number, seconds_between
 from shoptrail.operators.cleaning import count_copies
-from shoptrail.operators.ordering import with_neighbors
+from shoptrail.operators.ordering import SLICE_SECONDS, with_neighbors
 
 VIEW_ORDER = ("action_time", "page_id")
 LONGEST_DWELL = 30 * MINUTE
@@ -71,13 +71,48 @@ def _flow_steps(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS steps(step, from_page, to_page)")
 
 
-def page_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
-    """For each adjacent pair of ``flow``, how often the first page leads straight to the second."""
-    counts = flow_counts(page_moves(page_views(actions)), flow)
+def page_conversion(actions: DataFrame, sessions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """For each adjacent pair of ``flow``, how often ``sessions`` go straight from one to the other.
+
+    Each hour of a session is reduced to one row: its counts and its first and last page. Only those
+    rows are chained and joined to ``sessions``.
+    """
+    steps = list(enumerate(itertools.pairwise(flow), 1))
+    hour = Window.partitionBy("session_id", "hour").orderBy(*VIEW_ORDER)
+    within_hour = [
+        F.expr(count)
+        for step, (source, target) in steps
+        for count in (
+            f"sum(if(page_id = {source:d}, copies, 0)) AS visits_{step}",
+            f"sum(if(page_id = {source:d}, int(next_page <=> {target:d})"
+            f" + if(page_id = {target:d}, copies - 1, 0), 0)) AS moves_{step}",
+        )
+    ]
+    hours = (
+        page_views(actions)
+        .withColumn("hour", period_number("action_time", SLICE_SECONDS))
+        .withColumns(
+            {"next_page": F.lead("page_id").over(hour), "place": F.row_number().over(hour)}
+        )
+        .groupBy("session_id", "hour")
+        .agg(
+            F.expr("max(if(place = 1, page_id, NULL)) AS first_page"),
+            F.expr("max_by(page_id, place) AS last_page"),
+            *within_hour,
+        )
+    )
+    totals = ", ".join(
+        f"struct({step} AS step, {source:d}L AS from_page, {target:d}L AS to_page,"
+        f" coalesce(sum(visits_{step}), 0) AS visits, coalesce(sum(moves_{step}), 0)"
+        f" + count_if(last_page = {source:d} AND next_page = {target:d}) AS transitions)"
+        for step, (source, target) in steps
+    )
+    session = Window.partitionBy("session_id").orderBy("hour")
     return (
-        _flow_steps(actions.sparkSession, flow)
-        .join(counts, ["step", "from_page", "to_page"], "left")
-        .fillna(0, ["visits", "transitions"])
+        hours.withColumn("next_page", F.lead("first_page").over(session))
+        .join(sessions.select("session_id").hint("merge"), "session_id", "left_semi")
+        .selectExpr(f"array({totals}) AS steps")
+        .select(F.inline("steps"))
         .withColumn("rate", report_ratio("transitions", "visits"))
     )
 

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +90,8 @@ def slice_by_time(actions: DataFrame, slices: Sequence[TimeSlice]) -> DataFrame:
         for piece in slices
     ]
     return (
-        actions.select("*", F.inline(F.array(*memberships)))
+        actions.where(reduce(or_, [piece.holds(time) for piece in slices]))
+        .select("*", F.inline(F.array(*memberships)))
         .where("slice_name IS NOT NULL")
         .select("slice_name", "session_id", "user_id", "page_id", "action_time", "elapsed_seconds")
     )

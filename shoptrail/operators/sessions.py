@@ -39,9 +39,18 @@ def session_summary(
         seconds_between(F.min("action_time"), F.max("action_time")).alias("visit_length"),
         F.count("*").alias("step_length"),
         F.max("date").alias("last_date"),
+        *session_lists(keywords, category_ids),
+    )
+
+
+def session_lists(
+    keywords: Sequence[str] | None, category_ids: Sequence[int] | None
+) -> list[Column]:
+    """The aggregates for the searched keywords and clicked categories: all, or the given ones."""
+    return [
         _distinct_values("search_keyword", "string", keywords).alias("search_keywords"),
         _distinct_values("click_category_id", "bigint", category_ids).alias("click_category_ids"),
-    )
+    ]
 
 
 def _distinct_values(column: str, kind: str, among: Sequence | None) -> Column:
@@ -79,7 +88,7 @@ def _first_uses(actions: DataFrame, column: str, count: str) -> DataFrame:
 def merge_sessions(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine summaries of disjoint batches into what one pass over all actions would give.
 
-    ``parts`` may have any of the columns of :func:`session_summary` beside the two times.
+    ``parts`` may have any of the columns of :func:`session_summary`; a length needs both times.
     """
 
     def united(values: str) -> Column:

@@ -76,6 +76,14 @@ def daily_ad_audiences(clicks: DataFrame) -> DataFrame:
     )
 
 
+def merge_ad_audiences(audiences: DataFrame) -> DataFrame:
+    """Combine the :func:`daily_ad_audiences` of different clicks into one row per ad and day."""
+    return audiences.groupBy("ad_id", "click_day").agg(
+        F.sum("click_count").alias("click_count"),
+        F.theta_union_agg("audience", LOG2_HASHES).alias("audience"),
+    )
+
+
 def ad_reach(audiences: DataFrame) -> DataFrame:
     """Each ad's daily and cumulative distinct users, from :func:`daily_ad_audiences` alone."""
     so_far = Window.partitionBy("ad_id").orderBy("click_day")

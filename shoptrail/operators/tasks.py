@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.text import json_object, none_if, text_list
+from shoptrail.functions.text import json_object, none_if, quote_numbers, text_list
 from shoptrail.functions.times import parse_day
+from shoptrail.operators.ordering import top_k
 
 # The members of a task's JSON object.
 MEMBERS = (
@@ -66,11 +67,14 @@ def parse_tasks(requests: DataFrame) -> DataFrame:
     because only the page reports need it.
     """
     members = ", ".join(f"{member} string" for member in MEMBERS)
+    params = F.col("task_params")
     texts = requests.select(
-        "task_id", json_object(F.col("task_params"), members).alias("body")
+        "task_id",
+        json_object(params, members).isNotNull().alias("is_object"),
+        F.from_json(quote_numbers(params), members).alias("body"),
     ).select(
         "task_id",
-        F.col("body").isNotNull().alias("is_object"),
+        "is_object",
         *[none_if(F.col("body")[member], "").alias(member) for member in MEMBERS],
     )
 
@@ -117,12 +121,14 @@ def parse_task(spark: SparkSession, params: str) -> Task:
     return Task(**{n: tuple(v) if isinstance(v, list) else v for n, v in given.items()})
 
 
-def log_task_findings(tasks: DataFrame) -> None:
-    """Warn about the parsed tasks that cannot run or that set only one age bound."""
+def task_findings(tasks: DataFrame) -> DataFrame:
+    """The ``finding`` about each parsed task that cannot run or that sets only one age bound."""
     finding = F.coalesce("problem", F.when(F.col("lone_age"), LONE_AGE_WARNING)).alias("finding")
-    findings = tasks.select("task_id", finding).dropna(subset="finding")
-    first = findings.orderBy("task_id").take(_TASKS_NAMED_IN_LOG)
-    for task in first:
-        log.warning("Task %s: %s", task.task_id, task.finding)
-    if len(first) == _TASKS_NAMED_IN_LOG:
-        log.warning("%d tasks have findings in all", findings.count())
+    return tasks.select("task_id", finding).dropna(subset="finding")
+
+
+def log_task_findings(findings: DataFrame) -> None:
+    """Warn about each kind of finding, with its number of tasks and the first of them."""
+    counts = dict(findings.groupBy("finding").count().collect())
+    for task in sorted(top_k(findings, ["finding"], ["task_id"], _TASKS_NAMED_IN_LOG).collect()):
+        log.warning("Task %s: %s (one of %d)", task.task_id, task.finding, counts[task.finding])

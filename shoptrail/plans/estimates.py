@@ -1,11 +1,17 @@
 """Jobs that trade a small, known error for bounded memory."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.operators import sketches
-from shoptrail.plans.inputs import read_actions, read_ad_clicks, read_sessions
-from shoptrail.sources.tables import replace_partitions
-from shoptrail.workspace import new_folder
+from shoptrail.operators.ad_clicks import parse_clicks
+from shoptrail.operators.joins import lookup_join
+from shoptrail.plans.inputs import read_actions, read_sessions
+from shoptrail.sources.incremental import IncrementalTable
+from shoptrail.sources.tables import read_table
+from shoptrail.workspace import materialize, new_folder
 
 
 def approx_daily_visitors(spark: SparkSession, location: str) -> DataFrame:
@@ -33,12 +39,32 @@ def approx_ad_reach(
 ) -> DataFrame:
     """Estimate each ad's daily and cumulative reach from small stored daily summaries.
 
-    The days in the click log replace their summaries. Summaries of other days stay and count, so
-    the reach outlives the clicks.
+    Each run adds the log's new files to the table ``audiences`` below ``destination``, so the reach
+    outlives the clicks, and a late click adds to its day. The table ``loads`` knows the files that
+    were taken in by a checksum of their messages, so a repeated or moved file adds nothing. A file
+    that is rewritten with further messages counts as new.
     """
-    audiences = sketches.daily_ad_audiences(read_ad_clicks(spark, location))
-    path = destination or new_folder(spark, "ad_audiences")
-    return sketches.ad_reach(replace_partitions(audiences, path, ["click_day"]))
+    messages = read_table(spark, location, "ad_click_log")
+    checksum = F.bit_xor(F.xxhash64(*messages.columns)).alias("checksum")
+    messages = messages.withColumn("file", F.col("_metadata.file_path"))
+    present = materialize(messages.groupBy("file").agg(checksum, F.count("*").alias("messages")))
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        return sketches.daily_ad_audiences(parse_clicks(rows))
+
+    destination = destination or new_folder(spark, "ad_audiences")
+    loads = IncrementalTable(f"{destination}/loads", present.select("checksum"))
+    audiences = IncrementalTable(
+        f"{destination}/audiences", summarize(messages), sketches.merge_ad_audiences
+    )
+    # A load that a stopped run listed but did not store is finished first, in a pass of its own.
+    for load in itertools.count(audiences.next_batch()):
+        unseen = present.join(loads.read(before=load), "checksum", "left_anti")
+        if unseen.isEmpty():
+            return sketches.ad_reach(audiences.read())
+        listed = present.join(loads.apply(load, unseen), "checksum", "left_semi")
+        taken = lookup_join(messages, listed, "file", "left_semi", weight="messages")
+        audiences.apply(load, summarize(taken))
 
 
 def approx_category_overlap(spark: SparkSession, location: str) -> DataFrame:

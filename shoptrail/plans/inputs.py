@@ -1,35 +1,42 @@
 """The inputs and default parameters that many jobs share."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.ad_clicks import parse_clicks
-from shoptrail.operators.cleaning import normalize_actions, scan_actions
-from shoptrail.operators.filters import task_actions, task_sessions
+from shoptrail.operators.cleaning import normalize_actions, scan_actions, scan_times
+from shoptrail.operators.filters import task_sessions
 from shoptrail.operators.sessions import session_summary
 from shoptrail.operators.tasks import Task
-from shoptrail.sources.tables import has_table, read_table
+from shoptrail.sources.tables import TYPED_PREFIX, read_table
 
 ACTION_LOG = "user_visit_action"
 TYPED_ACTIONS = "actions"
 
 SEPTEMBER = (date(2019, 9, 1), date(2019, 9, 30))
 DEFAULT_TASK = Task(*SEPTEMBER, start_age=20, end_age=50, page_flow=(1, 2, 3, 4, 5, 6, 7))
-DEFAULT_TASKID = "adhoc"
 DEFAULT_SEED = 0
 
 
-def read_actions(spark: SparkSession, location: str, task: Task | None = None) -> DataFrame:
-    """The valid, typed actions: all of them, or those filed in a task's date range.
+def read_actions(
+    spark: SparkSession,
+    location: str,
+    task: Task | None = None,
+    spans: Sequence[tuple[datetime, datetime]] = (),
+) -> DataFrame:
+    """The valid, typed actions: all, those filed in a task's dates, or those around some times.
 
-    Where the location holds the typed table, it is read in place of the raw log. That spares the
+    A ``typed:`` location is read from the typed table in place of the raw log. That spares the
     parsing, and a date range then opens only its own days.
     """
-    is_typed = has_table(spark, location, TYPED_ACTIONS)
+    is_typed = location.startswith(TYPED_PREFIX)
     log = read_table(spark, location, TYPED_ACTIONS if is_typed else ACTION_LOG)
     if task:
         log = scan_actions(log, task.start_date, task.end_date)
+    if spans:
+        log = scan_times(log, spans)
     return log if is_typed else normalize_actions(log)
 
 
@@ -48,11 +55,6 @@ def read_task_sessions(spark: SparkSession, location: str, task: Task) -> DataFr
     return task_sessions(read_actions(spark, location, task), read_users(spark, location), task)
 
 
-def read_task_actions(spark: SparkSession, location: str, task: Task) -> DataFrame:
-    """The actions, within the task's dates, of the sessions that it selects."""
-    return task_actions(read_actions(spark, location, task), read_users(spark, location), task)
-
-
 def read_ad_clicks(spark: SparkSession, location: str) -> DataFrame:
     """The well-formed clicks of the ad-click log."""
     return parse_clicks(read_table(spark, location, "ad_click_log"))

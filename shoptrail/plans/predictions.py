@@ -76,11 +76,11 @@ def hourly_traffic_forecast(
     location: str,
     *,
     first_day: date = date(2019, 9, 30),
-    history_weeks: int = 5,
+    half_life_weeks: float = 8.0,
 ) -> DataFrame:
     """Forecast each city's hourly number of active sessions for a week."""
     actions, cities = read_actions(spark, location), read_table(spark, location, "city_info")
-    return forecast.forecast_hourly_traffic(actions, cities, first_day, history_weeks)
+    return forecast.forecast_hourly_traffic(actions, cities, first_day, half_life_weeks)
 
 
 def session_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -38,9 +38,10 @@ def pack_sessions(
 
     They replace an earlier export in the text folder ``records`` below ``destination``.
     """
-    summaries = sessions.session_summary(read_actions(spark, location, task))
-    profiled = sessions.join_user_profile(summaries, read_users(spark, location))
-    records = materialize(packed.pack_sessions(filters.filter_sessions(profiled, task)))
+    actions, users = read_actions(spark, location, task), read_users(spark, location)
+    kept = sessions.actions_of(actions, filters.task_sessions(actions, users, task))
+    profiled = sessions.join_user_profile(sessions.session_summary(kept), users)
+    records = materialize(packed.pack_sessions(profiled))
     destination = destination or new_folder(spark, "packed_sessions")
     records.select("packed").write.mode("overwrite").text(f"{destination}/records")
     return records

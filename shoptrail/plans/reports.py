@@ -1,5 +1,12 @@
-"""The session reports of one task. Each is stored in a report table under the run's ``taskid``."""
+"""The session reports of one task. Each is stored in a report table under the run's ``taskid``.
 
+A run that is given no ``taskid`` makes a new one. Naming an earlier one retries that run.
+"""
+
+import logging
+import uuid
+from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +19,22 @@ from shoptrail.plans.inputs import (
     ACTION_LOG,
     DEFAULT_SEED,
     DEFAULT_TASK,
-    DEFAULT_TASKID,
-    TYPED_ACTIONS,
     read_actions,
-    read_task_actions,
     read_task_sessions,
     read_users,
 )
+from shoptrail.plans.warehouse import load_warehouse_tables
 from shoptrail.sources.embedded import can_embed_database, embedded_database
 from shoptrail.sources.reports import DatabaseReports, FolderReports, ReportStore, check_taskid
-from shoptrail.sources.tables import has_table, read_table, replace_partitions
+from shoptrail.sources.tables import CATALOG_PREFIX, TYPED_PREFIX, read_table, replace_partitions
 from shoptrail.workspace import materialize, new_folder, run_together
 
 TOP_CATEGORIES = 10
 TOP_SESSIONS = 10
 SESSIONS_DRAWN_PER_DAY = 20
+OCTOBER_TASK = replace(DEFAULT_TASK, start_date=date(2019, 10, 1), end_date=date(2019, 10, 31))
+
+log = logging.getLogger(__name__)
 
 
 def session_aggr_stat(
@@ -34,7 +42,7 @@ def session_aggr_stat(
     location: str,
     *,
     task: Task = DEFAULT_TASK,
-    taskid: str = DEFAULT_TASKID,
+    taskid: str | None = None,
     reports: ReportStore | None = None,
     quarantine: str | None = None,
 ) -> DataFrame:
@@ -42,9 +50,12 @@ def session_aggr_stat(
 
     The row goes to the table ``session_aggr_stat`` of ``reports``; unless that is named, to an
     embedded database where Spark runs in one process, and to the shared folder elsewhere.
-    Invalid rows of the task's dates go to the table ``invalid_actions`` below ``quarantine``.
+    Invalid rows of the task's dates go to the table ``invalid_actions`` below ``quarantine``. Rows
+    whose date places them in no range are left to ``normalize_actions``.
     """
+    taskid = _run_id(taskid)
     if not reports and can_embed_database(spark):
+        log.warning("No report store is named, so the report is gone when this process ends")
         reports = DatabaseReports(embedded_database(spark))
     report = stats.session_aggr_stat(read_task_sessions(spark, location, task))
     stored, _ = run_together(
@@ -55,12 +66,40 @@ def session_aggr_stat(
     return stored
 
 
+def report_from_catalog(
+    spark: SparkSession,
+    location: str,
+    *,
+    task: Task = DEFAULT_TASK,
+    next_task: Task = OCTOBER_TASK,
+    warehouse: str | None = None,
+    schema: str = "shop",
+    reports: ReportStore | None = None,
+) -> DataFrame:
+    """Load the catalog, then report from it on a task, on the same task again and on the next.
+
+    It chains ``load_warehouse_tables`` and ``session_aggr_stat``, which also run as commands of
+    their own. A report is told only its task, the catalog and the store, and makes its own id. The
+    three rows are read back from the store, where those of earlier runs stay.
+    """
+    warehouse, store = warehouse or new_folder(spark, "warehouse"), _store(spark, reports)
+    load_warehouse_tables(spark, location, warehouse=warehouse, schema=schema)
+    catalog = f"{CATALOG_PREFIX}{schema}@{warehouse}"
+    runs = [
+        session_aggr_stat(spark, catalog, task=asked, reports=store).selectExpr(
+            f"{n} AS run_no", "*"
+        )
+        for n, asked in enumerate([task, task, next_task], 1)
+    ]
+    return reduce(lambda a, b: a.union(b), runs)
+
+
 def session_random_extract(
     spark: SparkSession,
     location: str,
     *,
     task: Task = DEFAULT_TASK,
-    taskid: str = DEFAULT_TASKID,
+    taskid: str | None = None,
     reports: ReportStore | None = None,
     per_day: int = SESSIONS_DRAWN_PER_DAY,
     seed: int = DEFAULT_SEED,
@@ -69,7 +108,7 @@ def session_random_extract(
     actions = read_actions(spark, location, task)
     kept = filters.task_sessions(actions, read_users(spark, location), task)
     extract = sampling.session_random_extract(actions, kept, per_day, seed)
-    return _store(spark, reports).save("session_random_extract", taskid, extract)
+    return _store(spark, reports).save("session_random_extract", _run_id(taskid), extract)
 
 
 def top_categories(
@@ -77,12 +116,12 @@ def top_categories(
     location: str,
     *,
     task: Task = DEFAULT_TASK,
-    taskid: str = DEFAULT_TASKID,
+    taskid: str | None = None,
     reports: ReportStore | None = None,
 ) -> DataFrame:
     """Rank the ten categories with the most clicks, orders and payments in a task's sessions."""
     top = rankings.top_categories(_read_tallies(spark, location, task), TOP_CATEGORIES)
-    return _store(spark, reports).save("top_categories", taskid, top)
+    return _store(spark, reports).save("top_categories", _run_id(taskid), top)
 
 
 def top_sessions_per_category(
@@ -90,12 +129,12 @@ def top_sessions_per_category(
     location: str,
     *,
     task: Task = DEFAULT_TASK,
-    taskid: str = DEFAULT_TASKID,
+    taskid: str | None = None,
     reports: ReportStore | None = None,
 ) -> DataFrame:
     """List, for each of a task's top categories, the ten sessions that clicked it most."""
     leaders = _top_sessions(_read_tallies(spark, location, task))
-    return _store(spark, reports).save("top_sessions_per_category", taskid, leaders)
+    return _store(spark, reports).save("top_sessions_per_category", _run_id(taskid), leaders)
 
 
 def session_detail(
@@ -103,7 +142,7 @@ def session_detail(
     location: str,
     *,
     task: Task = DEFAULT_TASK,
-    taskid: str = DEFAULT_TASKID,
+    taskid: str | None = None,
     reports: ReportStore | None = None,
     chosen: DataFrame | None = None,
 ) -> DataFrame:
@@ -112,11 +151,10 @@ def session_detail(
     ``chosen`` is any table with a ``sessionid`` column, such as a random extract. By default it is
     the most active sessions of the task's top categories.
     """
-    actions = read_actions(spark, location, task)
     if chosen is None:
-        kept = filters.task_sessions(actions, read_users(spark, location), task)
-        chosen = _top_sessions(rankings.session_tallies(actions, kept))
-    return _store(spark, reports).save("session_detail", taskid, _detail(actions, chosen))
+        chosen = _top_sessions(_read_tallies(spark, location, task))
+    detail = _detail(read_actions(spark, location, task), chosen)
+    return _store(spark, reports).save("session_detail", _run_id(taskid), detail)
 
 
 def page_conversion(
@@ -124,13 +162,13 @@ def page_conversion(
     location: str,
     *,
     task: Task = DEFAULT_TASK,
-    taskid: str = DEFAULT_TASKID,
+    taskid: str | None = None,
     reports: ReportStore | None = None,
 ) -> DataFrame:
     """Give the one-step conversion rate for each adjacent pair of a task's target page flow."""
-    flow = task.required_page_flow()
-    rates = pages.page_conversion(read_task_actions(spark, location, task), flow)
-    return _store(spark, reports).save("page_conversion", taskid, rates)
+    flow, kept = task.required_page_flow(), read_task_sessions(spark, location, task)
+    rates = pages.page_conversion(read_actions(spark, location, task), kept, flow)
+    return _store(spark, reports).save("page_conversion", _run_id(taskid), rates)
 
 
 def session_analysis_run(
@@ -138,7 +176,7 @@ def session_analysis_run(
     location: str,
     *,
     task: Task = DEFAULT_TASK,
-    taskid: str = DEFAULT_TASKID,
+    taskid: str | None = None,
     reports: ReportStore | None = None,
     quarantine: str | None = None,
     seed: int = DEFAULT_SEED,
@@ -148,8 +186,7 @@ def session_analysis_run(
     The task's sessions and the two rankings are computed once and shared. After a stop, running
     again with the same ``taskid`` completes every table and doubles no row.
     """
-    check_taskid(taskid)
-    store = _store(spark, reports)
+    taskid, store = _run_id(taskid), _store(spark, reports)
     actions = read_actions(spark, location, task)
     kept = filters.task_sessions(actions, read_users(spark, location), task)
     kept = materialize(kept.select("session_id", "start_time", "visit_length", "step_length"))
@@ -164,7 +201,7 @@ def session_analysis_run(
         save("session_random_extract", extract)
 
     def save_rankings() -> None:
-        tallies = materialize(rankings.session_tallies(actions, kept))
+        tallies = _read_tallies(spark, location, task)
         top = save("top_categories", rankings.top_categories(tallies, TOP_CATEGORIES))
         leaders = rankings.top_sessions_per_category(tallies, top, TOP_SESSIONS)
         save("session_detail", _detail(actions, save("top_sessions_per_category", leaders)))
@@ -240,6 +277,14 @@ def sampled_session_stat(
     return sampling.sample_shares(filters.task_sessions(actions, read_users(spark, location), task))
 
 
+def _run_id(taskid: str | None) -> str:
+    if taskid is None:
+        taskid = str(uuid.uuid4())
+        log.info("To retry this run, give it the taskid %s", taskid)
+    check_taskid(taskid)
+    return taskid
+
+
 def _store(spark: SparkSession, reports: ReportStore | None) -> ReportStore:
     return reports or FolderReports(new_folder(spark, "reports"))
 
@@ -247,23 +292,21 @@ def _store(spark: SparkSession, reports: ReportStore | None) -> ReportStore:
 def _set_invalid_rows_aside(
     spark: SparkSession, location: str, task: Task, taskid: str, quarantine: str | None
 ) -> None:
-    if has_table(spark, location, TYPED_ACTIONS):
+    if location.startswith(TYPED_PREFIX):
         # The reports read the typed table, and the job that stored it has set those rows aside.
         return
     raw = read_table(spark, location, ACTION_LOG)
-    invalid = cleaning.rejected_between(raw, task.start_date, task.end_date)
+    invalid = cleaning.rejected_actions(cleaning.scan_actions(raw, task.start_date, task.end_date))
     folder = quarantine or new_folder(spark, "quarantine")
     FolderReports(folder).save("invalid_actions", taskid, invalid)
 
 
 def _read_tallies(spark: SparkSession, location: str, task: Task) -> DataFrame:
     actions = read_actions(spark, location, task)
-    kept = filters.task_sessions(actions, read_users(spark, location), task)
-    return rankings.session_tallies(actions, kept)
+    return rankings.session_tallies(actions, read_users(spark, location), task)
 
 
 def _top_sessions(tallies: DataFrame) -> DataFrame:
-    tallies = materialize(tallies)
     top = rankings.top_categories(tallies, TOP_CATEGORIES)
     return rankings.top_sessions_per_category(tallies, top, TOP_SESSIONS)
 

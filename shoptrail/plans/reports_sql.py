@@ -1,6 +1,5 @@
 """The session reports of the default task in DuckDB SQL."""
 
-from shoptrail.plans.inputs import DEFAULT_TASKID
 from shoptrail.plans.inputs_sql import (
     DEFAULT_TASK_SESSIONS,
     IN_SESSION_ORDER,
@@ -11,7 +10,10 @@ from shoptrail.plans.inputs_sql import (
     sessions_sql,
 )
 
-_TASKID = f"'{DEFAULT_TASKID}' AS taskid"
+# The run id that a report must be given to equal its SQL.
+STATED_TASKID = "adhoc"
+
+_TASKID = f"'{STATED_TASKID}' AS taskid"
 
 _RANKINGS = f"""{DEFAULT_TASK_SESSIONS},
     top AS (

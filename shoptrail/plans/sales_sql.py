@@ -94,3 +94,16 @@ AD_CLICK_ATTRIBUTION = f"""
         count(payment) AS payment_count, count(DISTINCT user_id) AS paying_users
     FROM (SELECT ad_id, count(*) AS click_count FROM clicks GROUP BY ad_id)
     LEFT JOIN credited USING (ad_id) GROUP BY ad_id, click_count"""
+
+WRITE_BACK_PRODUCT_COUNTS = f"""
+    WITH {ACTIONS},
+    counts AS (
+        SELECT product_id, count(*) FILTER (kind = 'click') AS click_count,
+            count(*) FILTER (kind = 'order') AS order_count,
+            count(*) FILTER (kind = 'pay') AS pay_count
+        FROM (
+            SELECT 'click' AS kind, click_product_id AS product_id FROM actions
+            UNION ALL SELECT 'order', unnest(order_product_ids) FROM actions
+            UNION ALL SELECT 'pay', unnest(pay_product_ids) FROM actions)
+        GROUP BY product_id)
+    FROM product_info LEFT JOIN counts USING (product_id)"""

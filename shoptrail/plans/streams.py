@@ -15,6 +15,7 @@ from shoptrail.sources.embedded import embedded_database
 from shoptrail.sources.tables import read_table, stream_table
 from shoptrail.sources.topics import Topic, stream_topic
 from shoptrail.streaming import (
+    action_quality,
     ad_orders,
     ad_totals,
     ad_windows,
@@ -185,6 +186,17 @@ def stream_page_conversion(
     return live_reports.PageConversion(raw, run, flow).execute()
 
 
+def stream_action_quality(
+    spark: SparkSession, location: str, *, run: StreamRun | None = None
+) -> DataFrame:
+    """Keep the log's quality counts current per filed day, so that a broken feed shows early."""
+    run = _or_new(spark, run)
+    known = [
+        read_table(spark, location, name) for name in ("user_info", "product_info", "city_info")
+    ]
+    return action_quality.daily_quality(_follow(spark, location, ACTION_LOG, run), *known, run)
+
+
 def stream_user_profile_merge(
     spark: SparkSession, location: str, *, run: StreamRun | None = None
 ) -> DataFrame:

@@ -8,7 +8,9 @@ from shoptrail.plans.inputs_sql import (
     IN_SESSION_ORDER,
     REPORT_COLUMNS,
     category_counts_sql,
+    day_sql,
     ratio_sql,
+    time_sql,
 )
 
 _TIMELY = f"""{AD_CLICKS},
@@ -116,3 +118,28 @@ STREAM_USER_PROFILE_MERGE = f"""
     UNION ALL
     SELECT user_id, username, name, age, professional, city, sex, change_id
     FROM last_changes WHERE change_type <> 'delete'"""
+
+STREAM_ACTION_QUALITY = f"""
+    WITH checked AS (
+        SELECT *, if({day_sql("date")} IS NULL, 'unknown', date) AS filed_day,
+            CASE WHEN coalesce(session_id, '') = '' THEN 'no_session'
+                WHEN filed_day = 'unknown' THEN 'bad_date'
+                WHEN {time_sql("action_time")} IS NULL THEN 'bad_time' END AS reason
+        FROM user_visit_action),
+    days AS (
+        SELECT filed_day,
+            count(*) FILTER (reason = 'no_session') AS no_session,
+            count(*) FILTER (reason = 'bad_date') AS bad_date,
+            count(*) FILTER (reason = 'bad_time') AS bad_time,
+            count(*) FILTER (reason IS NULL) AS valid,
+            valid - count(DISTINCT checked) FILTER (reason IS NULL) AS repeated,
+            count(*) FILTER (reason IS NULL AND date > action_time[:10]) AS filed_late,
+            count(*) FILTER (reason IS NULL AND user_id <> -1
+                AND user_id NOT IN (SELECT user_id FROM user_info)) AS unknown_user,
+            count(*) FILTER (reason IS NULL AND click_product_id <> -1
+                AND click_product_id NOT IN (SELECT product_id FROM product_info))
+                AS unknown_product,
+            count(*) FILTER (reason IS NULL AND city_id <> -1
+                AND city_id NOT IN (SELECT city_id FROM city_info)) AS unknown_city
+        FROM checked GROUP BY filed_day)
+    UNPIVOT days ON COLUMNS(* EXCLUDE filed_day) INTO NAME check_name VALUE row_count"""

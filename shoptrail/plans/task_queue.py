@@ -11,9 +11,16 @@ from shoptrail.sources.tables import read_table, replace_folder
 from shoptrail.workspace import materialize_with, new_folder, run_together
 
 
-def validate_tasks(spark: SparkSession, location: str) -> DataFrame:
-    """Parse the stored tasks into typed filter values and tell which of them cannot run."""
+def validate_tasks(
+    spark: SparkSession, location: str, *, destination: str | None = None
+) -> DataFrame:
+    """Parse the stored tasks into typed filter values and tell which of them cannot run.
+
+    Every problem and every lone age bound goes to the table ``findings`` below ``destination``.
+    """
     parsed, _ = _read_tasks(spark, location)
+    destination = destination or new_folder(spark, "task_queue")
+    replace_folder(tasks.task_findings(parsed), f"{destination}/findings")
     return parsed.drop("page_flow", "lone_age")
 
 
@@ -50,7 +57,7 @@ def _read_tasks(spark: SparkSession, location: str) -> tuple[DataFrame, tasks.Ta
         first=F.min("start_date").cast("string"),
         last=F.max("end_date").cast("string"),
     )
-    tasks.log_task_findings(parsed)
+    tasks.log_task_findings(tasks.task_findings(parsed))
     if span["first"] is None:
         return parsed, tasks.Task(date.max, date.min)
     return parsed, tasks.Task(date.fromisoformat(span["first"]), date.fromisoformat(span["last"]))

@@ -3,11 +3,13 @@
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.operators import funnels, pages, periods
 from shoptrail.operators.periods import TimeSlice
+from shoptrail.operators.sessions import actions_of
 from shoptrail.operators.tasks import Task
-from shoptrail.plans.inputs import DEFAULT_TASK, read_actions, read_task_actions
+from shoptrail.plans.inputs import DEFAULT_TASK, read_actions, read_task_sessions
 
 
 def activity_by_period(
@@ -36,7 +38,8 @@ def slice_by_time(
         TimeSlice.of_day("today", as_of),
         TimeSlice.of_day("yesterday", as_of - timedelta(days=1)),
     ]
-    return periods.slice_by_time(read_actions(spark, location), slices)
+    spans = [(piece.start, piece.end) for piece in slices]
+    return periods.slice_by_time(read_actions(spark, location, spans=spans), slices)
 
 
 def page_transitions(spark: SparkSession, location: str) -> DataFrame:
@@ -47,7 +50,9 @@ def page_transitions(spark: SparkSession, location: str) -> DataFrame:
 def page_flow_funnel(spark: SparkSession, location: str, *, task: Task = DEFAULT_TASK) -> DataFrame:
     """Count how many of a task's sessions get to each step of its page flow, detours allowed."""
     flow = task.required_page_flow()
-    return funnels.page_flow_funnel(read_task_actions(spark, location, task), flow)
+    on_flow = read_actions(spark, location, task).where(F.col("page_id").isin(list(flow)))
+    kept = actions_of(on_flow, read_task_sessions(spark, location, task))
+    return funnels.page_flow_funnel(kept, flow)
 
 
 def top_page_paths(

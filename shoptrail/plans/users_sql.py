@@ -67,3 +67,18 @@ ROLLING_ACTIVE_USERS = f"""
         count(DISTINCT user_id) AS users_28_days
     FROM (SELECT DISTINCT date FROM actions) JOIN active ON day BETWEEN date - 27 AND date
     GROUP BY date"""
+
+TIME_TO_FIRST_PAYMENT = f"""
+    WITH {ACTIONS},
+    waits AS (
+        SELECT min(action_time) FILTER (len(pay_product_ids) > 0) AS paid_at,
+            coalesce(paid_at, (SELECT max(action_time) FROM actions))::DATE
+                - min(action_time)::DATE AS wait
+        FROM actions WHERE user_id IS NOT NULL GROUP BY user_id),
+    days AS (
+        SELECT wait::INTEGER AS wait_days,
+            (SELECT count(*) FROM waits longer WHERE longer.wait >= w.wait) AS users_waiting,
+            count(paid_at) AS first_payers, count(*) - count(paid_at) AS still_unpaid
+        FROM waits w GROUP BY wait)
+    SELECT *, 1 - product(1 - first_payers / users_waiting) OVER (ORDER BY wait_days) AS paid_share
+    FROM days"""

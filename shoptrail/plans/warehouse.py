@@ -1,6 +1,6 @@
 """Jobs that load, check, clean and maintain the stored tables."""
 
-import logging
+import json
 from datetime import date
 from functools import partial, reduce
 
@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from shoptrail.operators import cleaning, profiles, sessions
 from shoptrail.operators.tasks import Task
 from shoptrail.plans.inputs import ACTION_LOG, SEPTEMBER, TYPED_ACTIONS, read_actions, read_users
+from shoptrail.sources import files
 from shoptrail.sources.incremental import IncrementalTable
-from shoptrail.sources.tables import read_table, replace_folder, replace_table
-from shoptrail.workspace import materialize, new_folder, run_together
+from shoptrail.sources.tables import (
+    default_warehouse,
+    ensure_database,
+    read_like,
+    read_table,
+    replace_folder,
+    replace_table,
+)
+from shoptrail.workspace import new_folder, run_together
 
 WAREHOUSE_TABLES = (ACTION_LOG, "user_info", "product_info")
 
-log = logging.getLogger(__name__)
-
 
 def load_warehouse_tables(
     spark: SparkSession, location: str, *, warehouse: str | None = None, schema: str | None = None
@@ -25,15 +31,15 @@ def load_warehouse_tables(
     """Replace the catalog's action, user and product tables with the raw inputs.
 
     All three inputs are checked before any table is touched. The files go below ``warehouse``, and
-    the tables into the catalog database ``schema``. The result gives the rows, nulls and text
-    length of every stored column, to reconcile the load with its source.
+    the tables into the catalog database ``schema``. Later commands find them at the location
+    ``catalog:SCHEMA@WAREHOUSE``, or just ``catalog:SCHEMA`` if only a schema was named. The result
+    gives the rows, nulls and text length of every stored column, to reconcile the load.
     """
     inputs = {table: read_table(spark, location, table, exact=True) for table in WAREHOUSE_TABLES}
-    warehouse = warehouse or new_folder(spark, "warehouse")
-    schema = schema or spark.catalog.currentDatabase()
-    if not spark.catalog.databaseExists(schema):
-        arguments = {"name": schema, "path": warehouse}
-        spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", args=arguments)
+    if not warehouse:
+        warehouse = default_warehouse(spark, schema) if schema else new_folder(spark, "warehouse")
+    warehouse, schema = files.qualified(spark, warehouse), schema or spark.catalog.currentDatabase()
+    ensure_database(spark, schema, warehouse)
 
     def load(table: str) -> DataFrame:
         stored = replace_table(inputs[table], f"{schema}.{table}", f"{warehouse}/{table}.parquet")
@@ -60,8 +66,9 @@ def normalize_actions(
 ) -> DataFrame:
     """Store the action log typed and partitioned by day, with the invalid rows in quarantine.
 
-    The tables ``actions`` and ``invalid_actions`` in the folder ``destination`` are replaced. Name
-    the input folder as the destination to have all other batch jobs read the typed table.
+    The tables ``actions`` and ``invalid_actions`` in the folder ``destination`` are replaced. If
+    that is the input folder, other batch jobs can read the typed table from the location
+    ``typed:FOLDER``.
     """
     raw = read_table(spark, location, ACTION_LOG)
     valid, invalid = cleaning.normalize_actions(raw), cleaning.rejected_actions(raw)
@@ -107,50 +114,62 @@ def merge_daily_sessions(
 ) -> DataFrame:
     """Bring a stored session table up to date, one filed day at a time.
 
-    A new table starts with everything up to ``initial_until``. Each later day is a batch, stored
-    under its number ``yyyyMMdd``. A run reads only the days after the last stored one, so a day
-    must be complete in the log before the job sees it.
+    A new table starts with everything up to ``initial_until``, and every other day is a batch of
+    its own. The table ``merged_dates`` beside ``sessions`` in ``destination`` tells which batch
+    holds which day. A run reads only the days that are not merged yet, whatever their order, so a
+    day must be complete in the log before the job sees it.
     """
     raw = read_table(spark, location, ACTION_LOG)
+    destination = destination or new_folder(spark, "sessions")
 
     def summarize(rows: DataFrame, *by: str) -> DataFrame:
         summaries = sessions.session_summary(cleaning.normalize_actions(rows), by)
         return summaries.drop(*sessions.SESSION_LISTS)
 
-    initial = summarize(cleaning.scan_actions(raw, date.min, initial_until))
-    path = destination or new_folder(spark, "sessions")
-    table = IncrementalTable(path, initial, sessions.merge_sessions)
-    if table.last_batch() is None:
-        table.replace(_day_number(initial_until), initial)
-
-    merged_until = date.fromisoformat(f"{table.last_batch():08d}")
-    later = materialize(summarize(raw.where(F.col("date") > merged_until.isoformat()), "date"))
-    for (day,) in sorted(later.select("date").distinct().collect()):
-        table.apply(_day_number(day), later.where(F.col("date") == day))
+    def schedule(batches: dict[str, int]) -> DataFrame:
+        listed = F.from_json(F.lit(json.dumps(batches)), "map<string, bigint>")
+        return spark.range(1).select(F.explode(listed).alias("date", "batch"))
+
+    table = IncrementalTable(f"{destination}/sessions", summarize(raw), sessions.merge_sessions)
+    dates = IncrementalTable(f"{destination}/merged_dates", schedule({}))
+    # Days are listed before they are merged, so one counts only if the table has its batch.
+    first = table.next_batch()
+    merged = dict(dates.read().where(F.col("batch") < first).collect())
+
+    unmerged = summarize(raw.where(~F.col("date").isin(list(merged))), "date")
+    staged = replace_folder(unmerged, new_folder(spark, "daily_sessions"), ["date"])
+    days = sorted(day for (day,) in staged.selectExpr("string(date)").distinct().collect())
+    initial = [day for day in days if not first and day <= initial_until.isoformat()]
+    batches = [initial] * bool(initial) + [[day] for day in days[len(initial) :]]
+    if batches:
+        planned = {day: batch for batch, own in enumerate(batches, first) for day in own}
+        dates.replace(dates.next_batch(), schedule(merged | planned))
+    for batch, own in enumerate(batches, first):
+        parts = staged.where(F.col("date").between(own[0], own[-1]))
+        table.apply(batch, sessions.merge_sessions(parts))
     return table.read()
 
 
-def _day_number(day: date) -> int:
-    return day.year * 10_000 + day.month * 100 + day.day
-
-
 def erase_deleted_users(
     spark: SparkSession, location: str, *, destination: str | None = None
 ) -> DataFrame:
     """Delete closed accounts, and what they did as guests, from a stored copy of the action log.
 
-    The copy is made on the first run. The rows that stay are written in full before they replace
-    it, so a stop loses nothing. A run removes only versions that it wrote itself, and names any
-    older ones in a warning so that they can be removed too.
+    The copy is the table ``log`` below ``destination``, and is made on the first run. It has no
+    older versions: the rows that stay are first saved to ``remaining`` and then written over it.
+    After a stop, the next run completes the copy from there.
     """
     raw = read_table(spark, location, ACTION_LOG)
     accounts = profiles.closed_accounts(read_table(spark, location, "user_changes"))
-    copy = IncrementalTable(destination or new_folder(spark, "action_log"), raw)
-    is_new = copy.last_batch() is None
-    if is_new:
-        copy.replace(0, raw)
-    if is_new or not profiles.rows_of_users(copy.read(), accounts).isEmpty():
-        copy.replace(copy.last_batch() + 1, profiles.without_users(copy.read(), accounts))
-    for folder in copy.purge():
-        log.warning("%s is superseded and may still hold rows of closed accounts", folder)
-    return copy.read()
+    destination = destination or new_folder(spark, "action_log")
+    copy, saved = f"{destination}/log", f"{destination}/remaining"
+    if not files.is_complete(spark, copy):
+        replace_folder(read_like(raw, saved) if files.is_complete(spark, saved) else raw, copy)
+
+    stored = read_like(raw, copy)
+    if files.exists(spark, saved) or not profiles.rows_of_users(stored, accounts).isEmpty():
+        own = files.OwnFolders(spark)
+        own.write(profiles.without_users(stored, accounts), saved)
+        replace_folder(read_like(raw, saved), copy)
+        own.discard(saved)
+    return read_like(raw, copy)

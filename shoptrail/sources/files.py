@@ -1,10 +1,11 @@
 """Path operations on any file system that Spark can read."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Tell whether Spark has finished writing a table to ``folder``."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files below ``folder``."""
     file_system, location = _locate(spark, folder)
@@ -50,9 +56,9 @@ class OwnFolders:
         self._spark = spark
         self._written: set[str] = set()
 
-    def write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows``, ending with the ``_SUCCESS`` marker whatever the cluster's default is."""
-        rows.write.option(_MARK_SUCCESS, "true").mode("overwrite").parquet(folder)
+        rows.write.option(MARK_SUCCESS, "true").parquet(folder, "overwrite", list(partition_by))
         self._written.add(folder)
 
     def discard(self, folder: str) -> bool:

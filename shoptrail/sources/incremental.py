@@ -14,7 +14,8 @@ BATCH = "_batch"
 Transform = Callable[[DataFrame], DataFrame]
 
 _COMPLETE_FOLDER = re.compile(r"batches_(-?\d+)_to_(-?\d+)/_SUCCESS\Z")
-_LAST_BATCH_OF_FILE = r"_to_(-?\d+)/[^/]*\z"
+_CLUSTER = "cluster"
+_LAST_BATCH_OF_FILE = rf"_to_(-?\d+)/(?:{_CLUSTER}=[^/]*/)?[^/]*\z"
 
 
 def latest_per(*keys: str) -> Transform:
@@ -52,8 +53,9 @@ class IncrementalTable:
 
     Each batch writes only its own rows, to a folder that counts once Spark has marked it complete.
     A batch is thus applied wholly or not at all, and applying it again does nothing. Beyond
-    ``most_folders``, the newer folders are merged into one, with the rows of a ``cluster_by`` value
-    kept together so that a filter on it can skip files. There must be one writer at a time.
+    ``most_folders``, the newer folders are merged into one. Each value of the date or integer
+    column ``cluster_by`` has a subfolder, so that it can be read alone. There must be one writer at
+    a time.
     """
 
     def __init__(
@@ -76,15 +78,30 @@ class IncrementalTable:
         """The number of the last complete batch, or ``None`` for a new table."""
         return max((folder.last for folder in self._complete()), default=None)
 
-    def read(self, *, before: int | None = None, only: Transform | None = None) -> DataFrame:
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch, or 0 for a new table."""
+        return max((folder.last + 1 for folder in self._complete()), default=0)
+
+    def read(
+        self,
+        *,
+        before: int | None = None,
+        within: DataFrame | None = None,
+        only: Transform | None = None,
+    ) -> DataFrame:
         """The table as it is, or as it was ``before`` the batch that is being applied.
 
-        ``only`` narrows the stored rows to some keys ahead of the merge, so that the others are
-        neither shuffled nor, where Parquet statistics allow, read.
+        With ``within``, only the ``cluster_by`` values that occur in that frame are opened.
+        ``only`` narrows the stored rows to some keys ahead of the merge, so that the others are not
+        shuffled.
         """
-        folders = self._current(before)
-        rows = self._scan(folders)
-        if only and folders:
+        paths = folders = list(map(self._location, self._current(before)))
+        if within is not None and folders:
+            values = within.select(F.col(self._cluster_by).cast("string")).distinct().collect()
+            wanted = f"{_CLUSTER}={{{','.join(value for (value,) in values)}}}"
+            paths = [path for top in folders for path in files.matching(self._spark, top, wanted)]
+        rows = self._scan(paths)
+        if only and paths:
             rows = only(rows)
         if len(folders) > 1:
             rows = self._merge(rows)
@@ -101,7 +118,7 @@ class IncrementalTable:
             if len(earlier) >= self._most_folders:
                 # This batch stays apart, because a restart may still have to replay it.
                 self._compact(earlier)
-        return self._spark.read.schema(self._schema).parquet(self._location(folder))
+        return self._scan([self._location(folder)]).drop(BATCH)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless ``batch`` is already applied."""
@@ -123,11 +140,9 @@ class IncrementalTable:
         sizes = [files.size(self._spark, self._location(folder)) for folder in folders]
         while len(folders) > 2 and sizes[0] > sum(sizes[1:]):
             folders, sizes = folders[1:], sizes[1:]
-        rows = self._merge(self._scan(folders))
-        if self._cluster_by:
-            rows = rows.hint("rebalance", self._cluster_by).sortWithinPartitions(self._cluster_by)
         self.purge()
-        self._write(_Folder(folders[0].first, folders[-1].last), rows)
+        merged = self._merge(self._scan(list(map(self._location, folders))))
+        self._write(_Folder(folders[0].first, folders[-1].last), merged)
 
     def _location(self, folder: _Folder) -> str:
         return f"{self.path}/batches_{folder.first}_to_{folder.last}"
@@ -145,12 +160,16 @@ class IncrementalTable:
             raise ValueError(f"{self.path} is at batch {earlier[-1].last}, ahead of batch {batch}")
         return not earlier or batch > earlier[-1].last
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            rows = self._spark.createDataFrame([], self._schema).limit(0)
+            return rows.withColumn(BATCH, F.lit(0))
         batch = F.regexp_extract("_metadata.file_path", _LAST_BATCH_OF_FILE, 1)
-        rows = self._spark.read.schema(self._schema).parquet(*map(self._location, folders))
+        rows = self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
         return rows.withColumn(BATCH, batch.cast("bigint"))
 
     def _write(self, folder: _Folder, rows: DataFrame) -> None:
-        self._own.write(rows.select(self._schema.names), self._location(folder))
+        rows, clusters = rows.select(self._schema.names), [_CLUSTER] if self._cluster_by else []
+        if clusters:
+            rows = rows.withColumn(_CLUSTER, F.col(self._cluster_by)).hint("rebalance", _CLUSTER)
+        self._own.write(rows, self._location(folder), clusters)

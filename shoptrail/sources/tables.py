@@ -1,7 +1,10 @@
 """Input tables as batches and streams, and plain Parquet and catalog outputs.
 
 A *location* is either a folder that holds ``<table>.parquet`` for each table, or
-``catalog:<database>`` for the tables of that catalog database.
+``catalog:<database>`` for the tables of that catalog database. Spark's default catalog ends with
+its process, so a table that the catalog lacks is registered again from the database's warehouse
+folder. ``catalog:<database>@<folder>`` names that folder, if it is not the default one. A leading
+``typed:`` asks the batch jobs to read the typed table ``actions`` in place of the raw log.
 """
 
 from collections.abc import Sequence
@@ -12,21 +15,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from shoptrail.sources import files, schemas
 
 CATALOG_PREFIX = "catalog:"
+TYPED_PREFIX = "typed:"
 
 _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
-def has_table(spark: SparkSession, location: str, table: str) -> bool:
-    """Tell whether ``location`` holds ``table``."""
-    if location.startswith(CATALOG_PREFIX):
-        return spark.catalog.tableExists(_catalog_name(location, table))
-    return files.exists(spark, f"{location}/{table}.parquet")
-
-
 def read_table(spark: SparkSession, location: str, table: str, exact: bool = False) -> DataFrame:
     """Read an input table against its declared schema; a mismatch raises before any work."""
+    location = location.removeprefix(TYPED_PREFIX)
     if location.startswith(CATALOG_PREFIX):
-        stored = spark.table(_catalog_name(location, table))
+        stored = spark.table(_registered(spark, location, table))
         schemas.check_schema(table, dict(stored.dtypes), exact)
         return _as_declared(stored, table)
     path = f"{location}/{table}.parquet"
@@ -42,11 +40,12 @@ def stream_table(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow an input table as a stream of the files that it holds and that are added to it."""
+    location = location.removeprefix(TYPED_PREFIX)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if location.startswith(CATALOG_PREFIX):
-        stored = reader.table(_catalog_name(location, table))
+        stored = reader.table(_registered(spark, location, table))
         schemas.check_schema(table, dict(stored.dtypes))
         return _as_declared(stored, table)
     path = f"{location}/{table}.parquet"
@@ -61,8 +60,30 @@ def stream_table(
     return reader.schema(schemas.ddl(table)).parquet(path).selectExpr(*schemas.TABLES[table])
 
 
-def _catalog_name(location: str, table: str) -> str:
-    return f"{location.removeprefix(CATALOG_PREFIX)}.{table}"
+def default_warehouse(spark: SparkSession, database: str) -> str:
+    """The folder of a catalog database for which none is named."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
+
+
+def ensure_database(spark: SparkSession, database: str, warehouse: str) -> None:
+    """Add a database to the catalog, with its files below ``warehouse``, if it is missing."""
+    arguments = {"name": database, "path": warehouse}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", args=arguments)
+
+
+def _registered(spark: SparkSession, location: str, table: str) -> str:
+    """The catalog name of ``table``, which is registered first if another process loaded it."""
+    database, _, warehouse = location.removeprefix(CATALOG_PREFIX).partition("@")
+    name = f"{database}.{table}"
+    if not spark.catalog.tableExists(name):
+        warehouse = files.qualified(spark, warehouse or default_warehouse(spark, database))
+        if files.is_complete(spark, f"{warehouse}/{table}.parquet"):
+            ensure_database(spark, database, warehouse)
+            spark.sql(
+                "CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) USING parquet LOCATION :path",
+                args={"name": name, "path": f"{warehouse}/{table}.parquet"},
+            )
+    return name
 
 
 def _as_declared(stored: DataFrame, table: str) -> DataFrame:
@@ -101,4 +122,5 @@ def _overwriter(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter
     if partition_by:
         # Rebalancing gives each partition few files, yet still splits a very large one.
         rows = rows.hint("rebalance", *partition_by)
-    return rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
+    writer = rows.write.format("parquet").option(files.MARK_SUCCESS, "true")
+    return writer.mode("overwrite").partitionBy(*partition_by)

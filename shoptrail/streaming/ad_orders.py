@@ -31,7 +31,7 @@ def match_orders(clicks: DataFrame, actions: DataFrame, run: StreamRun, seconds:
 
     def update(arrived: DataFrame, batch: int) -> None:
         fresh = events.apply(batch, count_copies(arrived))
-        earlier = events.read(before=batch, only=touched_by(fresh, "slot", day="day"))
+        earlier = events.read(before=batch, within=fresh, only=touched_by(fresh, "slot"))
         pairs = materialize(_new_pairs(earlier, fresh, seconds))
         matches.apply(batch, count_up(pairs, "copies", "copy"))
 

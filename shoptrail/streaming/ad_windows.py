@@ -1,127 +1,116 @@
-"""Event-time windows over ad clicks.
+"""Event-time windows over ad clicks, which may be delivered in any order and however late.
 
-These jobs count timely clicks only, and test that before the watermark sees a click, so a clock
-that runs a year ahead cannot move it. They store totals whenever they change rather than when a
-window closes, so the newest windows are always included. The watermark only releases state.
+Whether a click is timely depends on its row alone, so no window ever closes. These jobs therefore
+use no watermark and no stream state. Each batch adds its own counts or keys to a table, and reads
+back at most the days that it touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.times import HOUR, MINUTE, minute_key, seconds_between
-from shoptrail.operators.ad_clicks import CLICK_FIELDS, CLOCK_TOLERANCE, is_timely
+from shoptrail.functions.ratios import total_if
+from shoptrail.functions.times import HOUR, MINUTE, minute_key, period_number, period_start, utc_day
+from shoptrail.operators.ad_clicks import CLICK_FIELDS, is_timely
 from shoptrail.operators.visits import number_stretches
-from shoptrail.sources.incremental import IncrementalTable, Transform, latest_per
-from shoptrail.streaming.run import StreamRun, into_table
+from shoptrail.sources.incremental import IncrementalTable, sum_per
+from shoptrail.streaming.lookups import marked_fresh, touched_by
+from shoptrail.streaming.run import StreamRun, into_table, per_batch
+from shoptrail.workspace import materialize
 
-
-def timely_clicks(clicks: DataFrame, run: StreamRun) -> DataFrame:
-    """The timely clicks, under a watermark that none can miss within the run's delivery lag.
-
-    One click may be a full tolerance early and the next a full tolerance late, hence twice that.
-    """
-    timely = clicks.where(is_timely())
-    if run.delivery_lag_seconds is None:
-        return timely
-    delay = 2 * CLOCK_TOLERANCE + run.delivery_lag_seconds + 1
-    return timely.withWatermark("event_time", f"{delay} seconds")
-
-
-def _store_updates(
-    updates: DataFrame,
-    run: StreamRun,
-    name: str,
-    merge: Transform | None,
-    **others: DataStreamWriter,
-) -> DataFrame:
-    table = IncrementalTable(run.path(name), updates, merge)
-    run.execute(**{name: into_table(updates, table)}, **others)
-    return table.read()
-
-
-def _first_seen_now(among: Column | bool = True) -> Column:
-    """Whether a group's first row, or its first ``among`` some, came in the current batch.
-
-    All rows of a batch share one time stamp. This stands in for ``dropDuplicates``, which would
-    send every copy of a row to one task, whereas an aggregate is combined before the shuffle.
-    """
-    return F.min(F.when(F.lit(among), F.col("batch_time"))) == F.max("batch_time")
+_TREND_STEP = 10 * MINUTE
+_STEPS_PER_WINDOW = HOUR // _TREND_STEP
 
 
 def count_per_minute(clicks: DataFrame, run: StreamRun, **others: DataStreamWriter) -> DataFrame:
     """Keep the table ``per_minute`` of clicks per minute and ad, running ``others`` alongside."""
-    counts = (
-        clicks.groupBy(F.window("event_time", "1 minute"), "ad_id")
-        .agg(F.count("*").alias("click_count"))
-        .select(minute_key("window.start").alias("minute_key"), "ad_id", "click_count")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("minute", "ad_id")
+            .agg(F.count("*").alias("click_count"))
+            .select(minute_key("minute").alias("minute_key"), "ad_id", "click_count")
+        )
+
+    minutes = clicks.select(period_start("event_time", MINUTE).alias("minute"), "ad_id")
+    table = IncrementalTable(
+        run.path("per_minute"), counts(minutes), sum_per("minute_key", "ad_id")
     )
-    return _store_updates(counts, run, "per_minute", latest_per("minute_key", "ad_id"), **others)
+    run.execute(per_minute=into_table(minutes, table, counts), **others)
+    return table.read()
 
 
 def count_timely_per_minute(clicks: DataFrame, run: StreamRun) -> DataFrame:
     """Count the timely clicks per minute and ad, and keep the others in the table ``untimely``."""
     untimely = run.appender(clicks.where(~is_timely()), "untimely")
-    return count_per_minute(timely_clicks(clicks, run), run, untimely=untimely)
+    return count_per_minute(clicks.where(is_timely()), run, untimely=untimely)
 
 
 def unique_clicks(clicks: DataFrame, run: StreamRun) -> DataFrame:
     """Append each distinct timely click once to the table ``unique_clicks``."""
-    unseen = (
-        timely_clicks(clicks, run)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*CLICK_FIELDS)
-        .agg(_first_seen_now().alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    return _store_updates(unseen, run, "unique_clicks", None)
+    timely = clicks.where(is_timely()).select(*CLICK_FIELDS, utc_day("event_time").alias("day"))
+    table = IncrementalTable(run.path("unique_clicks"), timely, cluster_by="day")
+
+    def unseen(arrived: DataFrame) -> DataFrame:
+        distinct = materialize(arrived.distinct())
+        known = table.read(within=distinct, only=touched_by(distinct, *CLICK_FIELDS))
+        return distinct.join(known, list(CLICK_FIELDS), "left_anti")
+
+    run.execute(unique_clicks=into_table(timely, table, unseen))
+    return table.read().drop("day")
 
 
 def hour_trend(clicks: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each ad's clicks and exact distinct users for hours that start every ten minutes.
 
-    The state has counters per ad and marks per ad and user, so no entry grows with an ad's
-    audience. The six windows that start in one clock hour share an entry, so a click touches two
-    and not six. A batch stores the changed counters and its number of new marks.
+    The table ``user_steps`` has each user's clicks per ad and ten minutes. A batch adds its clicks
+    to their six windows, and a user wherever no earlier batch had that user in the window.
     """
-    offset = seconds_between("window.start", "event_time")
-
-    def totals_from(delay: int) -> Column:
-        inside = offset.between(delay, delay + HOUR - 1)
-        return F.struct(
-            F.lit(delay).alias("delay"),
-            F.count_if(inside).alias("clicks"),
-            _first_seen_now(inside).alias("is_new"),
-        )
 
-    start = F.timestamp_seconds(F.unix_seconds("window.start") + F.col("delay"))
-    is_counter = F.col("user_id").isNull()
-    entries = (
-        timely_clicks(clicks, run)
-        .withColumn("batch_time", F.current_timestamp())
-        .withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
-        .select("*", F.window("event_time", "2 hours", "1 hour"))
-        .groupBy("window", "ad_id", "user_id")
-        .agg(F.array(*map(totals_from, range(0, HOUR, 10 * MINUTE))).alias("totals"))
-        .select("window", "ad_id", "user_id", F.inline("totals"))
-        .where("clicks > 0")
-        .select(
-            start.alias("window_start"),
-            "ad_id",
-            F.when(is_counter, F.col("clicks")).alias("click_count"),
-            (~is_counter & F.col("is_new")).cast("bigint").alias("user_count"),
+    def steps(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "step", "ad_id", "user_id").agg(F.count("*").alias("clicks"))
+
+    def windows(marked: DataFrame) -> DataFrame:
+        starts = F.sequence(F.col("step") - _STEPS_PER_WINDOW + 1, "step")
+        return (
+            marked.withColumn("start", F.explode(starts))
+            .groupBy("start", "ad_id", "user_id")
+            .agg(
+                total_if(F.col("fresh"), F.col("clicks")).alias("clicks"),
+                F.bool_and("fresh").alias("is_new"),
+            )
+            .where("clicks > 0")
+            .groupBy(
+                F.timestamp_seconds(F.col("start") * _TREND_STEP).alias("window_start"), "ad_id"
+            )
+            .agg(F.sum("clicks").alias("click_count"), F.count_if("is_new").alias("user_count"))
         )
-    )
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "ad_id").agg(
-            F.max("click_count").alias("click_count"), F.sum("user_count").alias("user_count")
+    timely = clicks.where(is_timely()).select(
+        utc_day("event_time").alias("day"),
+        period_number("event_time", _TREND_STEP).alias("step"),
+        "ad_id",
+        "user_id",
+    )
+    by_user = IncrementalTable(
+        run.path("user_steps"), steps(timely), sum_per(*timely.columns), cluster_by="day"
+    )
+    like = windows(steps(timely).withColumn("fresh", F.lit(True)))
+    trend = IncrementalTable(run.path("hour_trend"), like, sum_per("window_start", "ad_id"))
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        fresh = by_user.apply(batch, steps(arrived))
+        near = [
+            utc_day(F.timestamp_seconds(F.col("step") * _TREND_STEP + n)) for n in (-HOUR, HOUR)
+        ]
+        days = fresh.select(F.explode(F.array(*near)).alias("day"))
+        earlier = by_user.read(
+            before=batch, within=days, only=touched_by(fresh, "ad_id", "user_id")
         )
+        trend.apply(batch, windows(marked_fresh(earlier, fresh)))
 
-    table = IncrementalTable(run.path("hour_trend"), entries, merge)
-    run.execute(hour_trend=into_table(entries, table, merge))
-    return table.read()
+    run.execute(hour_trend=per_batch(timely, update))
+    return trend.read()
 
 
 def click_bursts(clicks: DataFrame, run: StreamRun, gap_seconds: int) -> DataFrame:
@@ -131,24 +120,26 @@ def click_bursts(clicks: DataFrame, run: StreamRun, gap_seconds: int) -> DataFra
     chains them. A late click therefore joins two bursts without any stored row being withdrawn,
     and a user who never pauses is still spread over many tasks, which a session window can't do.
     """
-    stored = _store_updates(
-        timely_clicks(clicks, run)
-        .groupBy("user_id", F.window("event_time", f"{gap_seconds} seconds"), "ad_id")
-        .agg(
-            F.min("event_time").alias("start_time"),
-            F.max("event_time").alias("end_time"),
-            F.count("*").alias("clicks"),
-        ),
-        run,
-        "burst_cells",
-        latest_per("user_id", "window", "ad_id"),
-    )
-    cells = stored.groupBy("user_id", "window").agg(
-        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+    span = F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "cell", "ad_id").agg(*span, F.sum("clicks").alias("clicks"))
+
+    timely = clicks.where(is_timely()).select(
+        "user_id",
+        period_number("event_time", gap_seconds).alias("cell"),
+        "ad_id",
+        *[F.col("event_time").alias(name) for name in ("start_time", "end_time")],
+        F.lit(1).alias("clicks"),
     )
+    table = IncrementalTable(run.path("burst_cells"), merge(timely), merge)
+    run.execute(burst_cells=into_table(timely, table, merge))
+
+    stored = table.read()
+    cells = stored.groupBy("user_id", "cell").agg(*span)
     bursts = number_stretches(cells, "user_id", gap_seconds, "burst").drop("start_time", "end_time")
     return (
-        stored.join(bursts, ["user_id", "window"])
+        stored.join(bursts, ["user_id", "cell"])
         .groupBy("user_id", "burst")
         .agg(
             F.min("start_time").alias("first_click"),

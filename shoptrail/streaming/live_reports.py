@@ -1,7 +1,8 @@
 """Reports that stay current while raw actions stream in, in any order and however late.
 
 A late action can change what was already counted. So each batch works out the touched sessions'
-contribution before and after, and adds the difference to the stored report.
+contribution before and after, and adds the difference to the stored report. What is remembered of
+the sessions is stored by day, and a batch opens only the few days that can matter to it.
 """
 
 from collections.abc import Sequence
@@ -12,17 +13,23 @@ from pyspark.sql import functions as F
 from shoptrail.functions.ratios import report_ratio
 from shoptrail.functions.times import HOUR, period_number, period_start, utc_day
 from shoptrail.operators import stats
-from shoptrail.operators.cleaning import ID_LISTS, normalize_actions, rejected_actions, scan_actions
+from shoptrail.operators.cleaning import (
+    ID_LISTS,
+    count_copies,
+    normalize_actions,
+    rejected_actions,
+    scan_actions,
+)
 from shoptrail.operators.filters import filter_sessions
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ordering import top_k
-from shoptrail.operators.pages import VIEW_ORDER, flow_counts, page_moves, page_views
+from shoptrail.operators.pages import VIEW_ORDER, flow_counts, page_moves
 from shoptrail.operators.rankings import CATEGORY_COUNTS, category_counts, category_order
 from shoptrail.operators.sessions import join_user_profile, merge_sessions, session_summary
 from shoptrail.operators.tasks import Task
 from shoptrail.sources.incremental import IncrementalTable, latest_per, sum_per
-from shoptrail.streaming.lookups import marked_fresh, touched_by
-from shoptrail.streaming.run import StreamRun, into_table, per_batch
+from shoptrail.streaming.lookups import marked_fresh, per_indexed_batch, touched_by
+from shoptrail.streaming.run import StreamRun, into_table
 from shoptrail.workspace import materialize
 
 
@@ -32,33 +39,54 @@ def _before_and_after(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
     return marked_fresh(earlier, fresh).withColumn("sign", F.explode(signs))
 
 
+def _with_arrivals(index: DataFrame, rows: DataFrame, day: str) -> DataFrame:
+    """Each session's ``days``, beside those that have ``arrived`` in the batch's own rows."""
+    arrivals = rows.groupBy("session_id").agg(F.collect_set(day).alias("arrived"))
+    return index.join(arrivals, "session_id")
+
+
 class SessionReport:
     """A task's main report as the table ``report``, with invalid rows in ``quarantine``.
 
+    Each session's latest summary is stored under the first day that the session is filed under.
     ``users`` must stay the same for as long as the report is kept.
     """
 
     def __init__(self, raw: DataFrame, users: DataFrame, task: Task, run: StreamRun):
         self._raw, self._users, self._task, self._run = raw, users, task, run
         in_range = scan_actions(raw, task.start_date, task.end_date)
-        self._actions = normalize_actions(in_range).drop(*ID_LISTS)
+        unused = (*ID_LISTS, "page_id", "click_product_id", "city_id")
+        self._actions = normalize_actions(in_range).drop(*unused)
         summaries = self._summarize(self._actions)
         report = self._with_ratios(stats.bucket_counts(summaries))
-        self._sessions = IncrementalTable(run.path("sessions"), summaries, merge_sessions)
+        filed = summaries.withColumn("first_date", F.col("last_date"))
+        self._sessions = IncrementalTable(
+            run.path("sessions"), filed, latest_per("session_id"), cluster_by="first_date"
+        )
         self._report = IncrementalTable(run.path("report"), report)
 
     def execute(self) -> DataFrame:
         """Follow the stream and return the stored report, which is all zero before any action."""
         self._run.execute(
-            report=per_batch(self._actions, self._update),
+            report=per_indexed_batch(self._actions, "session_id", "date", self._update),
             quarantine=self._run.appender(rejected_actions(self._raw), "quarantine"),
         )
         return stats.bucket_ratios(sum_per()(self._report.read().select(*stats.COUNT_COLUMNS)))
 
-    def _update(self, actions: DataFrame, batch: int) -> None:
-        fresh = self._sessions.apply(batch, self._summarize(actions))
-        earlier = self._sessions.read(before=batch, only=touched_by(fresh, "session_id"))
-        versions = merge_sessions(_before_and_after(earlier, fresh), by=["sign"])
+    def _update(self, actions: DataFrame, index: DataFrame, batch: int) -> None:
+        # Before this batch, the first day was one of the batch's or the earliest of the others.
+        possible = F.concat("arrived", F.slice(F.array_except("days", "arrived"), 1, 1))
+        days = _with_arrivals(index, actions, "date").select(
+            F.explode(possible).alias("first_date")
+        )
+        earlier = self._sessions.read(
+            before=batch, within=days, only=touched_by(index, "session_id")
+        )
+        both = _before_and_after(earlier.drop("first_date"), self._summarize(actions))
+        versions = materialize(merge_sessions(both, by=["sign"]))
+        first_dates = index.select("session_id", F.array_min("days").alias("first_date"))
+        self._sessions.apply(batch, versions.where("sign = 1").join(first_dates, "session_id"))
+
         kept = filter_sessions(join_user_profile(versions, self._users), self._task)
         signed = [f"sign * {count}" for count in stats.COUNT_COLUMNS]
         changes = stats.bucket_counts(kept, by=["sign"]).selectExpr(*signed)
@@ -111,21 +139,34 @@ class PageConversion:
 
     def __init__(self, raw: DataFrame, run: StreamRun, flow: Sequence[int]):
         self._run, self._flow = run, flow
-        self._actions = normalize_actions(raw).select("session_id", *VIEW_ORDER)
+        day = utc_day("action_time").alias("day")
+        self._actions = actions = normalize_actions(raw).select("session_id", *VIEW_ORDER, day)
         self._views = IncrementalTable(
-            run.path("views"), page_views(self._actions), sum_per("session_id", *VIEW_ORDER)
+            run.path("views"), count_copies(actions), sum_per(*actions.columns), cluster_by="day"
         )
         no_rates = raw.sparkSession.createDataFrame([], self._RATES)
         self._rates = IncrementalTable(run.path("conversion"), no_rates)
 
     def execute(self) -> DataFrame:
         """Follow the stream and return the stored rates."""
-        self._run.execute(conversion=per_batch(self._actions, self._update))
+        updates = per_indexed_batch(self._actions, "session_id", "day", self._update)
+        self._run.execute(conversion=updates)
         return self._rates.read().drop("step")
 
-    def _update(self, actions: DataFrame, batch: int) -> None:
-        fresh = self._views.apply(batch, page_views(actions))
-        earlier = self._views.read(before=batch, only=lambda stored: _surroundings(stored, fresh))
+    def _update(self, actions: DataFrame, index: DataFrame, batch: int) -> None:
+        fresh = self._views.apply(batch, count_copies(actions))
+        # A view's neighbors are on its own day, or on the session's previous or next one.
+        adjacent = F.filter(
+            "days",
+            lambda day, at: F.arrays_overlap(
+                "arrived", F.array(F.get("days", at - 1), day, F.get("days", at + 1))
+            ),
+        )
+        earlier = self._views.read(
+            before=batch,
+            within=_with_arrivals(index, fresh, "day").select(F.explode(adjacent).alias("day")),
+            only=lambda stored: _surroundings(stored, fresh),
+        )
         versions = _before_and_after(earlier, fresh)
         moves = page_moves(versions, ["session_id", "sign"], [*VIEW_ORDER, "fresh"]).withColumns(
             {"action_day": utc_day("action_time"), "moves": F.col("sign") * F.col("moves")}
@@ -148,10 +189,10 @@ def _surroundings(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     view = F.struct(*VIEW_ORDER)
     return (
         lookup_join(stored, touched, "session_id")
-        .groupBy("session_id", hour, F.when(F.array_contains("hours", hour), view))
+        .groupBy("session_id", "day", hour, F.when(F.array_contains("hours", hour), view))
         .agg(
             F.array_distinct(F.array(F.min(view), F.max(view))).alias("ends"),
             F.sum("copies").alias("copies"),
         )
-        .select("session_id", F.inline("ends"), "copies")
+        .select("session_id", F.inline("ends"), "day", "copies")
     )

@@ -1,32 +1,48 @@
 """Reading back just the part of a stored table that a batch concerns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.sources.incremental import Transform
+from shoptrail.streaming.run import per_batch
+from shoptrail.workspace import materialize
 
 
-def touched_by(changes: DataFrame, *keys: str, day: str | None = None) -> Transform:
-    """Narrow a table to the values of ``keys``, and of the date column ``day``, in ``changes``.
-
-    The days become a filter on the scan, so files of other days are skipped. With no changes the
-    table is not read at all.
-    """
+def touched_by(changes: DataFrame, *keys: str) -> Transform:
+    """Narrow a table to the values of ``keys`` in ``changes``; with none, it is not read at all."""
 
     def narrow(stored: DataFrame) -> DataFrame:
-        columns = [day, *keys] if day else list(keys)
-        touched = broadcast_if_small(changes.select(columns).distinct())
+        touched = broadcast_if_small(changes.select(*keys).distinct())
         if touched.isEmpty():
             return stored.limit(0)
-        if day:
-            days = [row[day] for row in touched.select(day).distinct().collect()]
-            stored = stored.where(F.col(day).isin(days))
-        return stored.join(touched, columns, "left_semi")
+        return stored.join(touched, list(keys), "left_semi")
 
     return narrow
 
 
+def per_indexed_batch(
+    rows: DataFrame, key: str, day: str, handle: Callable[[DataFrame, DataFrame, int], object]
+) -> DataStreamWriter:
+    """Pass ``handle`` each batch's rows, an index of their keys, and the batch's number.
+
+    The index gives each ``key`` of the batch all the ``days`` on which it has occurred so far. It
+    is keyed stream state, so it costs what the batch touches, and it tells which days of a table
+    can hold a key's earlier rows.
+    """
+    index = rows.groupBy(key).agg(F.sort_array(F.collect_set(day)).alias("days"))
+
+    def split(both: DataFrame, batch: int) -> None:
+        both = materialize(both)
+        indexed = both.where("days IS NOT NULL").select(key, "days")
+        handle(both.where("days IS NULL").drop("days"), indexed, batch)
+
+    return per_batch(rows.unionByName(index, allowMissingColumns=True), split)
+
+
 def marked_fresh(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows and a batch's own in one frame, told apart by the column ``fresh``."""
     return earlier.withColumn("fresh", F.lit(False)).unionByName(

@@ -1,23 +1,15 @@
 """Starting, watching and resuming the queries of a streaming job."""
 
-import threading
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.times import HOUR
 from shoptrail.sources.incremental import IncrementalTable, Transform
 
 _WATCH_SECONDS = 5
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_STARTING = threading.Lock()
-
-
-class LateDelivery(RuntimeError):
-    """The source delivered rows after the state that they belong to had been released."""
 
 
 @dataclass(frozen=True)
@@ -30,16 +22,12 @@ class StreamRun:
         interval_seconds: Keep running, with a batch this often. By default the job works off what
             is there and returns.
         files_per_batch: The most input files that go into one batch.
-        delivery_lag_seconds: How far out of ``received_at`` order ad clicks may be delivered from
-            one batch to the next. Jobs on timely clicks release their state after this long.
-            ``None`` keeps it for good, as replaying an unordered archive requires.
     """
 
     destination: str
     restart: str | None = None
     interval_seconds: int | None = None
     files_per_batch: int | None = None
-    delivery_lag_seconds: int | None = HOUR
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
@@ -59,34 +47,11 @@ class StreamRun:
         with ExitStack() as cleanup:
             running = []
             for name, writer in writers.items():
-                query = _start(writer.trigger(**trigger), f"{restart}/{name}")
+                query = writer.trigger(**trigger).start(checkpointLocation=f"{restart}/{name}")
                 cleanup.callback(query.stop)
                 running.append(query)
             while running:
-                running = [query for query in running if not _has_ended(query)]
-
-
-def _start(writer: DataStreamWriter, restart: str) -> StreamingQuery:
-    """Start a query that runs no batches without data, as no output here waits for a watermark."""
-    settings = SparkSession.active().conf
-    with _STARTING:
-        usual = settings.get(_EMPTY_BATCHES)
-        settings.set(_EMPTY_BATCHES, "false")
-        try:
-            return writer.start(checkpointLocation=restart)
-        finally:
-            settings.set(_EMPTY_BATCHES, usual)
-
-
-def _has_ended(query: StreamingQuery) -> bool:
-    ended = query.awaitTermination(_WATCH_SECONDS)
-    for progress in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            raise LateDelivery(
-                f"Batch {progress.batchId} held clicks from before the watermark, which were not "
-                "counted. Rebuild the result with a longer delivery lag."
-            )
-    return ended
+                running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
 
 
 def per_batch(rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
@@ -105,7 +70,7 @@ def into_table(
 
     def store(changed: DataFrame, batch: int) -> None:
         if table.last_batch() == batch:
-            # The table has this batch already, but computing it is what advances the state.
+            # The table has this batch already, but computing it is what advances any state.
             changed.write.format("noop").mode("append").save()
         else:
             table.apply(batch, prepare(changed) if prepare else changed)

@@ -1,14 +1,18 @@
 """The command line."""
 
 import json
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 
 from shoptrail import cli
+from shoptrail.plans.reports_sql import SESSION_AGGR_STAT, STATED_TASKID
 from shoptrail.sources.database import jdbc_query
 from shoptrail.sources.embedded import embedded_database
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 TASK = json.dumps({"startDate": "2019-09-01", "endDate": "2019-09-30", "targetPageFlow": "0,1,2"})
 
@@ -40,6 +44,17 @@ def test_runs_add_rows_to_the_database_and_a_retry_does_not(spark, command):
     assert jdbc_query(spark, database, "session_aggr_stat").count() == 3
 
 
+def test_one_process_loads_the_catalog_and_another_reports_from_it(spark, messy_shop, tmp_path):
+    load = ["load_warehouse_tables", messy_shop, "--schema", "lasting", "--warehouse", "tables"]
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    program = [sys.executable, "-m", "shoptrail"]
+    subprocess.run(program + load, cwd=tmp_path, env=environment, check=True, timeout=600)
+    options = ["--taskid", STATED_TASKID, "--output", str(tmp_path / "report")]
+    assert cli.main(["session_aggr_stat", f"catalog:lasting@{tmp_path}/tables", *options]) == 0
+    assert_matches_sql(spark.read.parquet(options[-1]), messy_shop, SESSION_AGGR_STAT)
+    assert spark.catalog.tableExists("lasting.user_info")
+
+
 def test_the_page_flow_comes_from_the_task(spark, command, tmp_path):
     command("page_conversion", "--task", TASK, "--reports", tmp_path)
     stored = spark.read.parquet(str(tmp_path / "page_conversion"))

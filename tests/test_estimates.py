@@ -63,6 +63,23 @@ def test_reach_outlives_the_clicks(spark, tmp_path):
     assert_rows(reach.select("daily_reach", "total_reach"), [(2, 2), (2, 3)])
 
 
+def test_a_late_click_adds_to_its_day_and_a_repeated_file_adds_nothing(spark, tmp_path):
+    def load(folder, *clicks):
+        time = utc("2019-09-01")
+        log = [
+            dict(message_id=n, received_at=time, line=f"{time.timestamp():.0f}000 1 1 {user} {ad}")
+            for n, user, ad in clicks
+        ]
+        shop = add_rows(tmp_path / folder, ad_click_log=log)
+        reach = estimates.approx_ad_reach(spark, shop, destination=str(tmp_path / "audiences"))
+        return reach.select("ad_id", "click_count", "daily_reach")
+
+    load("first", *[(user, user, 9) for user in range(100)], (100, 1, 8))
+    assert_rows(load("late", (101, 1, 9)), [(9, 101, 100), (8, 1, 1)])
+    assert_rows(load("moved", (101, 1, 9)), [(9, 101, 100), (8, 1, 1)])
+    assert_rows(load("first", (102, 500, 9)), [(9, 102, 101), (8, 1, 1)])
+
+
 def test_percentiles_are_real_values_of_nearly_the_right_rank(spark, sample_shop, messy_shop):
     for shop in (sample_shop(0.1), messy_shop):
         values = defaultdict(list)

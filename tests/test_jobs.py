@@ -8,6 +8,7 @@ import pytest
 
 from shoptrail.cli import jobs
 from shoptrail.operators.joins import BROADCAST_SETTING
+from shoptrail.plans.reports_sql import STATED_TASKID
 from tests.support import assert_matches_sql, settings
 
 NO_BROADCAST = {BROADCAST_SETTING: "-1"}
@@ -22,7 +23,8 @@ def checking_sql(job):
 
 def check(spark, folder, name):
     job = jobs()[name]
-    result = job(spark, folder)
+    options = {"taskid": STATED_TASKID} if "taskid" in (job.__kwdefaults__ or ()) else {}
+    result = job(spark, folder, **options)
     if checking_sql(job):
         assert_matches_sql(result, folder, checking_sql(job))
     else:

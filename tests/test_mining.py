@@ -7,12 +7,11 @@ from datetime import timedelta
 
 import pytest
 
-from shoptrail.mining import baskets, communities, components, page_value, patterns, similarity
-from shoptrail.plans import discovery, discovery_sql
+from shoptrail.mining import baskets, communities, components, patterns, similarity
+from shoptrail.plans import discovery
 from shoptrail.plans.inputs_sql import ACTIONS
 from tests.support import (
     action,
-    assert_matches_sql,
     assert_rows,
     rows_of,
     sql_result,
@@ -72,12 +71,6 @@ def test_the_sample_shops_communities_are_strong(spark, sample_shop):
     assert inside - sum((degree / (2 * len(hops))) ** 2 for degree in degrees.values()) > 0.55
 
 
-def test_a_chain_too_large_for_arrays_gives_the_same_page_values(spark, messy_shop, monkeypatch):
-    monkeypatch.setattr(page_value, "MOST_MOVES_AS_ARRAYS", 0)
-    found = discovery.page_payment_probability(spark, messy_shop)
-    assert_matches_sql(found, messy_shop, discovery_sql.PAGE_PAYMENT_PROBABILITY)
-
-
 @pytest.mark.parametrize("seed", range(3))
 def test_condensing_long_sessions_loses_no_sequence(spark, monkeypatch, seed):
     monkeypatch.setattr(patterns, "MOST_VIEWS_UNCONDENSED", 0)

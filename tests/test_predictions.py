@@ -234,6 +234,18 @@ def test_the_forecast_beats_repeating_last_week(spark, shop):
     assert error < 0.75 * math.dist(truth, [last_week[row[:2]] for row in found])
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    rows = [
+        action(f"s{n}", f"2018-06-{day:02} 9:00:00", city_id=1)
+        for day in range(1, 26)
+        for n in "ab"
+    ]
+    cities = [dict(city_id=1, city_name="a", province_id=1, province_name="b")]
+    shop = add_rows(tmp_path, user_visit_action=rows, city_info=cities)
+    found = predictions.hourly_traffic_forecast(spark, shop).where("forecast > 0")
+    assert_rows(found.select("forecast"), [(2.0,)] * 7)
+
+
 def test_robots_get_the_highest_anomaly_scores(spark, shop):
     scores = (
         predictions.session_anomaly_scores(spark, shop)

@@ -3,13 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoptrail.operators import sessions, stats
+from shoptrail.mining.communities import with_volumes
+from shoptrail.models.recommendations import browse_shelves
+from shoptrail.operators import pages, sessions, stats
 from shoptrail.plans import sales, task_queue, traffic, users
 from shoptrail.plans import sessions as session_jobs
-from shoptrail.plans.inputs import DEFAULT_TASK, read_task_sessions
+from shoptrail.plans.inputs import DEFAULT_TASK, read_actions, read_task_sessions
 from shoptrail.plans.warehouse import action_quality_report
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, rows_of, settings
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -70,6 +75,33 @@ def test_the_log_is_scanned_once_and_combined_before_its_first_shuffle(
     assert not re.search("Python|Cartesian|NestedLoop", text)
 
 
+def test_time_slices_reach_the_file_scan(spark, sample_shop, plan):
+    (scan,) = log_scans(plan(traffic.slice_by_time(spark, sample_shop(0.001))))
+    assert "GreaterThanOrEqual(action_time,2019-09-15),LessThan(action_time,2019-09-15!)" in scan
+
+
+def test_page_conversion_shuffles_the_log_twice_without_broadcasts(spark, sample_shop, plan):
+    asked = spark, sample_shop(0.001), DEFAULT_TASK
+    with settings(spark, NO_BROADCAST):
+        text = plan(pages.page_conversion(read_actions(*asked), read_task_sessions(*asked), (1, 2)))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", text)
+    per_session_hour = re.compile(r"Aggregate\(keys=\[session_id#\d+, hour#\w+\]")
+    assert len(
+        [rows for rows in shuffled if "page_id" in rows and not per_session_hour.search(rows)]
+    ) == 2
+
+
+def test_a_dominant_community_or_shelf_is_spread_over_the_join(spark):
+    many = spark.range(20_000, numPartitions=8)
+    nodes = many.selectExpr("id AS node", "1 AS degree", "if(id % 10 = 0, id, 1) AS community")
+    interests = many.selectExpr("id AS user_id", "-1L AS shelf", "1L AS depth")
+    shelves = spark.range(1, 50).selectExpr("-1L AS shelf", "id AS place", "id AS product_id")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        for joined in (with_volumes(nodes), browse_shelves(interests, shelves)):
+            sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+            assert sum(sizes) == 20_000 and max(sizes) < 10_000
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_shop, plan):
     text = plan(sales.top_keywords_per_day(spark, sample_shop(0.001)))
     assert re.search(r"WindowGroupLimit.*Partial", text)

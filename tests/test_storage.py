@@ -1,6 +1,5 @@
 """Stored tables: loading, replacing, incremental changes, and what a stop leaves behind."""
 
-import logging
 from dataclasses import replace
 from datetime import date
 
@@ -8,15 +7,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.operators import profiles
-from shoptrail.plans import reports, reports_sql, streams, warehouse, warehouse_sql
+from shoptrail.plans import reports, reports_sql, sessions, streams, warehouse, warehouse_sql
 from shoptrail.plans.inputs import DEFAULT_TASK
+from shoptrail.sources.files import OwnFolders
 from shoptrail.sources.incremental import IncrementalTable, latest_per, sum_per
 from shoptrail.sources.reports import FolderReports
 from shoptrail.sources.schemas import SchemaMismatch
 from shoptrail.sources.tables import read_table
 from tests.messy_shop import messy_tables
-from tests.support import action, add_rows, assert_matches_sql, assert_rows, executed_plan, rows_of
+from tests.support import (
+    action,
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    rows_of,
+    sql_result,
+    utc,
+)
 
 
 def amounts(spark, keys, amount):
@@ -36,7 +44,7 @@ def test_loading_twice_equals_loading_once_and_reports_read_the_catalog(
             spark, messy_shop, warehouse=str(tmp_path), schema="shop"
         )
     assert_matches_sql(totals, messy_shop, warehouse_sql.LOAD_WAREHOUSE_TABLES)
-    report = reports.session_aggr_stat(spark, "catalog:shop")
+    report = reports.session_aggr_stat(spark, "catalog:shop", taskid="adhoc")
     assert_matches_sql(report, messy_shop, reports_sql.SESSION_AGGR_STAT)
     live = streams.stream_session_aggr_stat(spark, "catalog:shop")
     assert_rows(live, rows_of(report.drop("taskid")))
@@ -66,13 +74,43 @@ def test_stored_and_quarantined_rows_add_up_to_the_input(spark, messy_shop, tmp_
     assert stored.count() + quarantined.count() == len(messy_tables()["user_visit_action"])
 
 
-def test_jobs_read_only_their_days_of_the_typed_table_where_there_is_one(spark, tmp_path):
+def test_jobs_read_only_their_days_of_the_typed_table_when_asked(spark, tmp_path):
     shop = add_rows(tmp_path, **messy_tables())
     warehouse.normalize_actions(spark, shop, destination=shop)
-    september = warehouse.scan_actions(spark, shop)
+    september = warehouse.scan_actions(spark, f"typed:{shop}")
     assert "PartitionFilters: [isnotnull(date" in executed_plan(september.select("page_id"))
     assert_matches_sql(september, shop, warehouse_sql.SCAN_ACTIONS)
-    assert_matches_sql(reports.top_categories(spark, shop), shop, reports_sql.TOP_CATEGORIES)
+    top = reports.top_categories(spark, f"typed:{shop}", taskid="adhoc")
+    assert_matches_sql(top, shop, reports_sql.TOP_CATEGORIES)
+
+
+def test_a_typed_table_does_not_hide_newer_rows_of_the_log(spark, tmp_path):
+    shop = add_rows(tmp_path, user_visit_action=[action("old", "2019-09-01 7:00:00")])
+    warehouse.normalize_actions(spark, shop, destination=shop)
+    add_rows(shop, user_visit_action=[action("new", "2019-09-02 7:00:00")])
+    assert_rows(sessions.session_summary(spark, shop).select("session_id"), [("old",), ("new",)])
+
+
+def test_each_run_without_an_id_stores_a_report_and_a_repeated_id_one(spark, messy_shop, tmp_path):
+    for taskid in (None, None, "again", "again"):
+        reports.top_categories(
+            spark, messy_shop, taskid=taskid, reports=FolderReports(str(tmp_path))
+        )
+    assert spark.read.parquet(str(tmp_path / "top_categories")).count() == 30
+
+
+def test_reports_from_the_catalog_get_fresh_ids_and_keep_older_ones(spark, messy_shop, tmp_path):
+    store = FolderReports(str(tmp_path))
+    older = reports.session_aggr_stat(spark, messy_shop, task=reports.OCTOBER_TASK, reports=store)
+    first, second, third = sorted(
+        rows_of(reports.report_from_catalog(spark, messy_shop, reports=store))
+    )
+    (september,) = rows_of(sql_result(messy_shop, reports_sql.SESSION_AGGR_STAT))
+    assert first[2:] == second[2:] == september[1:] and third[2:] == rows_of(older)[0][1:]
+    stored = {row.taskid for row in spark.read.parquet(f"{store.path}/session_aggr_stat").collect()}
+    assert [len(taskid) for taskid in stored] == [36] * 4 and {
+        first[1], second[1], third[1]
+    } < stored
 
 
 def test_deduplication_never_overwrites(spark, tmp_path):
@@ -106,9 +144,10 @@ def test_an_analysis_run_finishes_after_a_stop_and_leaves_other_runs_alone(
     store = FolderReports(str(tmp_path / "reports"))
     reports.top_categories(spark, messy_shop, taskid="other", reports=store)
     with pytest.raises(Exception, match="stopped"):
-        reports.session_analysis_run(spark, messy_shop, reports=StopsAtTheDetail(store.path))
+        stopping = StopsAtTheDetail(store.path)
+        reports.session_analysis_run(spark, messy_shop, taskid="adhoc", reports=stopping)
     counts = reports.session_analysis_run(
-        spark, messy_shop, reports=store, quarantine=str(tmp_path)
+        spark, messy_shop, taskid="adhoc", reports=store, quarantine=str(tmp_path)
     )
 
     assert_matches_sql(counts, messy_shop, reports_sql.SESSION_ANALYSIS_RUN)
@@ -137,22 +176,56 @@ def test_daily_merges_continue_where_they_stopped_without_the_earlier_days(spark
         assert_rows(merge(name, october, late), [("s", 2, 70, 3, date(2019, 10, 3))])
 
 
-def test_erasure_leaves_no_older_copy(spark, messy_shop, tmp_path):
-    remaining = warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
-    on_disk = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
-    assert on_disk.count() == remaining.count() < len(messy_tables()["user_visit_action"])
+def test_a_day_far_ahead_or_a_stop_keeps_no_other_day_from_being_merged(
+    spark, tmp_path, monkeypatch
+):
+    def merge(*days):
+        rows = [action("s", "2019-10-01 0:00:00", date=day) for day in days]
+        shop = add_rows(tmp_path / "shop", user_visit_action=rows)
+        merged = warehouse.merge_daily_sessions(spark, shop, destination=str(tmp_path / "sessions"))
+        return merged.first().step_length
+
+    assert merge("2019-09-02", "2091-10-01") == 2
+    apply = IncrementalTable.apply
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(
+            IncrementalTable, "apply", lambda t, n, rows: apply(
+                t, n, failing(rows) if n == 3 else rows
+            )
+        )
+        merge("2019-10-02", "2019-10-03")
+    assert merge("2019-09-01") == merge() == 5
+
+
+def test_every_erasure_leaves_no_older_copy(spark, tmp_path):
+    rows = [action(f"s{user}", "2019-09-01 7:00:00", user=user) for user in (1, 2, 3)]
+    shop, destination = add_rows(tmp_path / "shop", user_visit_action=rows), str(tmp_path / "copy")
+    for user, left in [(1, [(2,), (3,)]), (2, [(3,)])]:
+        closing = dict(change_id=user, changed_at=utc("2019-09-02"), change_type="delete")
+        add_rows(shop, user_changes=[{**closing, "user_id": user}])
+        warehouse.erase_deleted_users(spark, shop, destination=destination)
+        assert_rows(
+            spark.read.parquet(destination, recursiveFileLookup=True).select("user_id"), left
+        )
+
+
+@pytest.mark.parametrize("stop", range(3))
+def test_erasure_loses_nothing_in_a_stop(spark, messy_shop, tmp_path, monkeypatch, stop):
+    writes, replace_folder, write = iter(range(3)), warehouse.replace_folder, OwnFolders.write
 
+    def in_turn(rows):
+        return failing(rows) if next(writes) == stop else rows
 
-def test_erasure_loses_nothing_in_a_stop(spark, messy_shop, tmp_path, monkeypatch, caplog):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(profiles, "without_users", lambda raw, accounts: failing(raw))
+        patch.setattr(
+            warehouse, "replace_folder", lambda rows, to: replace_folder(in_turn(rows), to)
+        )
+        patch.setattr(OwnFolders, "write", lambda own, rows, to: write(own, in_turn(rows), to))
         warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
-    with caplog.at_level(logging.WARNING):
-        for _ in range(2):
-            remaining = warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
-            assert_matches_sql(remaining, messy_shop, warehouse_sql.ERASE_DELETED_USERS)
-    assert "batches_0_to_0 is superseded" in caplog.text
-    assert not (tmp_path / "batches_0_to_2").exists()
+    for _ in range(2):
+        remaining = warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
+        assert_matches_sql(remaining, messy_shop, warehouse_sql.ERASE_DELETED_USERS)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["log"]
 
 
 @pytest.mark.parametrize(("rule", "total"), [(sum_per("id"), sum), (latest_per("id"), max)])

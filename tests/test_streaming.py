@@ -8,20 +8,22 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from shoptrail.cli import jobs
 from shoptrail.plans import streams, streams_sql
 from shoptrail.sources.embedded import embedded_database
 from shoptrail.sources.topics import as_messages
-from shoptrail.streaming.run import LateDelivery, StreamRun
+from shoptrail.streaming.run import StreamRun
 from tests.messy_shop import messy_tables
 from tests.support import action, add_rows, assert_matches_sql, assert_rows, rows_of, utc
 
 STREAMED = ("ad_click_log", "ad_click_outbox", "user_visit_action", "user_changes")
 STREAM_JOBS = [name for name, job in jobs().items() if job.__module__ == streams.__name__]
-ORDER_FREE_JOBS = [
+INDEXED_JOBS = ["stream_province_top_ads", "stream_session_aggr_stat", "stream_page_conversion"]
+STATELESS_JOBS = [
+    "stream_action_quality",
     "stream_ad_click_orders",
-    "stream_province_top_ads",
     "ad_clicks_per_minute",
     "stream_ad_hour_trend",
     "stream_unique_ad_clicks",
@@ -82,22 +84,52 @@ def test_batches_a_restart_and_a_repeated_batch_change_nothing(spark, tmp_path,
     side_by_side(check)
 
 
-@pytest.mark.parametrize("name", ORDER_FREE_JOBS)
-def test_without_a_delivery_lag_clicks_may_come_in_any_order(spark, tmp_path, side_by_side):
+@pytest.mark.parametrize("name", STATELESS_JOBS + INDEXED_JOBS)
+def test_rows_may_come_in_any_order_with_a_restart_after_each_batch(spark, tmp_path, side_by_side):
     def check(name):
         tables = messy_tables()
-        random.Random(0).shuffle(tables["ad_click_log"])
-        for part in range(3):
-            shop = add_rows(tmp_path / name, **{t: thirds(tables[t])[part] for t in STREAMED})
-        run = StreamRun(f"{shop}/out", files_per_batch=1, delivery_lag_seconds=None)
-        result = jobs()[name](spark, shop, run=run)
+        shop = add_rows(tmp_path / name, **{t: tables[t] for t in tables if t not in STREAMED})
+        for table in STREAMED:
+            random.Random(0).shuffle(tables[table])
+        for part in range(4):
+            add_rows(shop, **{table: tables[table][part::4] for table in STREAMED})
+            result = jobs()[name](spark, shop, run=StreamRun(f"{shop}/out"))
         assert_matches_sql(result, shop, getattr(streams_sql, name.upper()))
+        assert any(Path(shop).glob("out/_restart/*/state")) == (name in INDEXED_JOBS)
 
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", [*INDEXED_JOBS, "stream_unique_ad_clicks", "stream_ad_hour_trend"])
+def test_a_batch_of_one_visitor_reads_no_history_of_other_days(spark, shop, run, monkeypatch, name):
+    def visit(day, user, copies=1):
+        step = action(f"s{day}-{user}", TEN + timedelta(days=day), user=user)
+        return [(step, click(day * 1440, user=user))] * copies
+
+    def deliver(visits):
+        steps, clicks = map(list, zip(*visits))
+        add_rows(shop, user_visit_action=steps, ad_click_log=clicks)
+        return jobs()[name](spark, shop, run=run)
+
+    add_rows(shop, user_info=[dict(user_id=1, age=30)])
+    others = [row for day in range(-20, -1) for user in range(2, 102) for row in visit(day, user)]
+    deliver(others + visit(0, 1))
+
+    read, parquet, caller = [], DataFrameReader.parquet, threading.current_thread()
+
+    def counting(*args, **options):
+        rows = parquet(*args, **options)
+        if threading.current_thread() is not caller:
+            read.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    result = deliver(visit(0, 1, copies=streams.BLOCKLIST_CLICKS))
+    assert 0 < sum(read) < 30
+    assert_matches_sql(result, shop, getattr(streams_sql, name.upper()))
+
+
 def test_a_clock_far_ahead_does_not_cost_other_clicks_their_place(spark, shop, run):
-    run = replace(run, delivery_lag_seconds=0)
     for batch in (
         [click(525_600, received=0), click(10, received=0)], [click(0)], [click(-10, received=0)]
     ):
@@ -106,11 +138,11 @@ def test_a_clock_far_ahead_does_not_cost_other_clicks_their_place(spark, shop, r
     assert spark.read.parquet(run.path("untimely")).count() == 1
 
 
-def test_a_click_behind_the_watermark_is_never_lost_silently(spark, shop, run):
-    for minute in (600, 601):
-        streams.ad_clicks_per_minute(spark, add_rows(shop, ad_click_log=[click(minute)]), run=run)
-    with pytest.raises(LateDelivery):
-        streams.ad_clicks_per_minute(spark, add_rows(shop, ad_click_log=[click(0)]), run=run)
+def test_a_timely_click_counts_however_late_it_is_delivered(spark, shop, run):
+    for minute in (600, 601, 0):
+        add_rows(shop, ad_click_log=[click(minute)])
+        counts = streams.ad_clicks_per_minute(spark, shop, run=run)
+    assert_rows(counts, [("201909241000", 1, 1), ("201909242000", 1, 1), ("201909242001", 1, 1)])
 
 
 def test_a_late_click_joins_two_bursts(spark, shop, run):

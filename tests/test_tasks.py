@@ -9,7 +9,7 @@ import pytest
 from shoptrail.operators.tasks import InvalidTask, Task, parse_task
 from shoptrail.plans import task_queue
 from shoptrail.plans.inputs import read_task_sessions
-from tests.support import assert_rows, rows_of
+from tests.support import add_rows, assert_rows, rows_of
 
 DATES = {"startDate": "2019-09-01", "endDate": "2019-09-30"}
 SPAN = date(2019, 9, 1), date(2019, 9, 30)
@@ -34,6 +34,22 @@ def test_all_members(spark):
     assert task == Task(*SPAN, 20, 50, ("a", "b "), ("苔舟",), "m,f", ("it's",), (5, 5), (3, 1))
 
 
+def test_a_number_counts_as_it_is_written(spark):
+    members = r'"sex": 1.50, "cities": 1e2, "keywords": "a\\\"1", "professionals": -0}'
+    task = parse_task(spark, json.dumps(DATES).replace("}", f", {members}"))
+    assert task == Task(*SPAN, None, None, ("-0",), ("1e2",), "1.50", ('a\\"1',))
+
+
+def test_a_lone_age_bound_behind_many_invalid_tasks_still_warns(spark, tmp_path, caplog):
+    requests = ["junk"] * 30 + [json.dumps({**DATES, "endAge": 50})]
+    rows = [dict(task_id=n, task_params=text) for n, text in enumerate(requests)]
+    shop = add_rows(tmp_path, analysis_tasks=rows)
+    with caplog.at_level(logging.WARNING):
+        task_queue.validate_tasks(spark, shop, destination=shop)
+    assert "Task 30: only one age bound" in caplog.text and "(one of 30)" in caplog.text
+    assert spark.read.parquet(f"{shop}/findings").count() == 31
+
+
 def test_missing_null_and_empty_all_mean_unset(spark):
     assert parse(spark, sex=None, cities="", startAge="", endAge=None) == Task(*SPAN)
 
