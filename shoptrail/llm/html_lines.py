@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
+from zlib import crc32
 
 UNMARKED, MAIN, ARTICLE, FURNITURE = range(4)
 
@@ -47,6 +49,7 @@ _COMMENTS_HEADING = re.compile(
 
 # The open elements that a start tag closes when their end tags were left out.
 _CLOSES = {
+    "p": {"p"},
     "li": {"li"},
     "dt": {"dt", "dd"},
     "dd": {"dt", "dd"},
@@ -58,89 +61,145 @@ _CLOSES = {
 _MENU_LINK_SHARE = 0.7
 
 
+class Line(NamedTuple):
+    """A block of text and where it stands.
+
+    ``slot`` is a hash of the tags and classes around it, and ``joint`` the depth of the innermost
+    element that also holds the line before. ``headline`` is 1 or 2 in such a heading, and else 0.
+    """
+
+    text: str
+    zone: int
+    slot: int
+    joint: int
+    headline: int
+
+
+@dataclass
+class _Box:
+    """An element that is marked as furniture, and the lines that it spans."""
+
+    first: int
+    end: int | None = None
+    holds_parts: bool = False
+
+
 @dataclass
 class _Element:
     tag: str
     zone: int = UNMARKED
-    heading_zone: int = UNMARKED
+    slot: int = 0
+    box: _Box | None = None
+    heading_box: _Box | None = None
     unseen: bool = False
     in_link: bool = False
+    heading: int = 0
 
 
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.lines: list[tuple[str, int]] = []
+        self._lines: list[tuple[Line, _Box | None]] = []
         self._open = [_Element("")]
         self._depths = Counter()
         self._parts: list[str] = []
-        self._linked = 0
+        self._linked = self._joint = 0
+        self._block = self._open[0]
+
+    def read(self, html: str) -> list[Line]:
+        self.feed(html)
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
+        self._end_line()
+
+        def is_wrapper(box: _Box) -> bool:
+            return box.holds_parts and box.first == 0 and box.end in (None, len(self._lines))
+
+        return [
+            line._replace(zone=FURNITURE) if box and not is_wrapper(box) else line
+            for line, box in self._lines
+        ]
 
     def handle_starttag(self, tag, attrs):
-        if tag not in _INLINE and tag not in _UNSEEN:
-            self.end_line()
-            if tag not in _VOID and not self._open[-1].unseen:
+        if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen:
+            self._end_line()
+            if tag not in _VOID:
                 self._close("p")
-            while self._open[-1].tag in _CLOSES.get(tag, ()):
-                self._close(self._open[-1].tag)
+        while self._open[-1].tag in _CLOSES.get(tag, ()):
+            self._close(self._open[-1].tag)
         if tag not in _VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(self._child(self._open[-1], tag, dict(attrs)))
             self._depths[tag] += 1
 
     def handle_endtag(self, tag):
         if tag not in _INLINE and tag not in _UNSEEN:
-            self.end_line()
+            self._end_line()
         self._close(tag)
 
     def handle_data(self, data):
-        if not self._open[-1].unseen:
+        if not (element := self._open[-1]).unseen:
             self._parts.append(data)
-            if self._open[-1].in_link:
+            self._block = element
+            if element.in_link:
                 self._linked += sum(map(str.isalnum, data))
 
     def parse_marked_section(self, start, report=True):
         # The base class raises on an unknown "<![...", which browsers skip like a comment.
         return self.parse_bogus_comment(start, report)
 
-    def _close(self, tag):
-        if self._depths[tag]:
-            while (closed := self._open.pop().tag) != tag:
-                self._depths[closed] -= 1
-            self._depths[tag] -= 1
+    def _child(self, parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+        child = _Element(**vars(parent) | {"tag": tag})
+        cues = _furniture_cues(tag, attributes)
+        child.in_link |= "href" in attributes
+        child.unseen |= tag in _UNSEEN or _is_hidden(attributes) or (tag in _INLINE and bool(cues))
+        if tag in _INLINE:
+            return child
+
+        child.slot = crc32(f"{tag} {attributes.get('class')}".encode(), parent.slot)
+        if tag in _HEADINGS:
+            child.box, child.heading = parent.heading_box, int(tag[1])
+        elif tag == "article" or attributes.get("itemprop") == "articleBody":
+            child.zone = ARTICLE
+        elif tag == "main" or attributes.get("role") == "main":
+            child.zone = max(child.zone, MAIN)
+        if cues:
+            if parent.box:
+                parent.box.holds_parts = True
+            child.box = _Box(len(self._lines))
+            # An article's own header holds its headline.
+            if cues != {"header"} or child.zone == UNMARKED:
+                child.heading_box = child.box
+        return child
 
-    def end_line(self):
+    def _close(self, tag):
+        while self._depths[tag]:
+            closed = self._open.pop()
+            self._depths[closed.tag] -= 1
+            self._joint = min(self._joint, len(self._open))
+            if closed.box and closed.box is not self._open[-1].box:
+                closed.box.end = len(self._lines)
+            if closed.tag == tag:
+                return
+
+    def _end_line(self):
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            element = self._open[-1]
-            if element.tag in _HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
-                for box in self._open[-2:]:
-                    box.zone = box.heading_zone = FURNITURE
+            block = self._block
+            if block.heading > 1 and _COMMENTS_HEADING.fullmatch(text):
+                # The rest of the element around such a heading is comments.
+                around = next(element for element in reversed(self._open) if not element.heading)
+                block.box = around.box = around.heading_box = _Box(len(self._lines))
             is_menu = (
                 self._linked
-                and element.zone != ARTICLE
+                and block.zone != ARTICLE
                 and self._linked > _MENU_LINK_SHARE * sum(map(str.isalnum, text))
             )
-            self.lines.append((text, FURNITURE if is_menu else element.zone))
+            zone = FURNITURE if is_menu else block.zone
+            headline = block.heading if block.heading <= 2 else 0
+            self._lines.append((Line(text, zone, block.slot, self._joint, headline), block.box))
+            self._joint = len(self._open)
         self._parts, self._linked = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    zone = parent.heading_zone if tag in _HEADINGS else parent.zone
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
-        zone = max(zone, ARTICLE)
-    elif tag == "main" or attributes.get("role") == "main":
-        zone = max(zone, MAIN)
-    heading_zone = parent.heading_zone if zone == FURNITURE else zone
-    unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
-    if cues := _furniture_cues(tag, attributes):
-        if tag in _INLINE:
-            unseen = True
-        else:
-            # An article's own header holds its headline.
-            keeps_headings = cues == {"header"} and heading_zone != UNMARKED
-            zone, heading_zone = FURNITURE, heading_zone if keeps_headings else FURNITURE
-    return _Element(tag, zone, heading_zone, unseen, parent.in_link or "href" in attributes)
-
-
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
@@ -160,11 +219,9 @@ def _furniture_cues(tag: str, attributes: dict[str, str | None]) -> set[str]:
     return cues
 
 
-def text_lines(html: str) -> list[tuple[str, int]]:
-    """The text and zone of each block, in page order, decoded and with single spaces."""
-    reader = _LineReader()
-    reader.feed(html)
-    if not _UNFINISHED_MARKUP.match(reader.rawdata):
-        reader.close()
-    reader.end_line()
-    return reader.lines
+def text_lines(html: str) -> list[Line]:
+    """The blocks of a page in order, decoded and with single spaces.
+
+    A form or the like that wraps the whole page, other furniture included, is not furniture itself.
+    """
+    return _LineReader().read(html)

@@ -2,7 +2,7 @@
 
 Pages with similar addresses come from the same template, so the lines that they have in common,
 in the same order, are not their articles. What changes from page to page and still is no article,
-such as adverts and comments, is known by its markup.
+such as adverts and comments, is known by its markup, or by lying outside the headline's element.
 """
 
 from collections import Counter
@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shoptrail.llm.frames import overlapping_ranges
-from shoptrail.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, text_lines
+from shoptrail.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, Line, text_lines
 from shoptrail.llm.text import each_text, whole_text
 from shoptrail.workspace import shuffle_partitions
 
@@ -28,6 +29,8 @@ _WITNESSES = 3
 # A marked region is taken for the whole article if it has this share of the remaining text.
 _REGION_SHARE = 0.25
 
+_LAYOUT = Line._fields[1:]
+
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     """The places in ``own`` of a longest common subsequence, in linear space (Hirschberg, 1975)."""
@@ -60,7 +63,7 @@ def _prefix_lengths(own: list[int], other: list[int]) -> np.ndarray:
 
 def difference(page: dict, partners: int) -> tuple[list[int], int, list[int]]:
     """The places of a page's article lines, how many lines were shared, and with which pages."""
-    zones, sizes = page["zones"], page["sizes"]
+    zones, sizes = page["zone"], page["sizes"]
 
     def nearness(other: dict) -> tuple[int, int]:
         return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
@@ -86,13 +89,37 @@ def difference(page: dict, partners: int) -> tuple[list[int], int, list[int]]:
         region = [place for place in kept if zones[place] >= zone]
         if content(region) >= _REGION_SHARE * content(kept):
             kept = region
+    if all(zones[place] == UNMARKED for place in kept):
+        kept = _around_headline(page, kept)
     return kept, len(shared), [others[at]["page_id"] for at in chosen]
 
 
+def _around_headline(page: dict, kept: list[int]) -> list[int]:
+    """The lines in the innermost element that holds the headline and all of the fullest slot."""
+    headlines = [place for place in kept if page["headline"][place]]
+    filled = Counter()
+    for place in kept:
+        filled[page["slot"][place]] += page["sizes"][place] * (not page["headline"][place])
+    if not headlines or not filled.total():
+        return kept
+    fullest = max(filled, key=filled.get)
+    core = [place for place in kept if page["slot"][place] == fullest]
+    core.append(min(headlines, key=page["headline"].__getitem__))
+
+    joints, first, last = [*page["joint"], 0], min(core), max(core)
+    depth = min(joints[first + 1 : last + 1])
+    while joints[first] >= depth:
+        first -= 1
+    while joints[last + 1] >= depth:
+        last += 1
+    return [place for place in kept if first <= place <= last]
+
+
 def _lines(html: Column) -> Column:
-    @F.arrow_udf("array<struct<text: string, zone: tinyint>>")
+    line = pa.struct({"text": pa.string(), **dict.fromkeys(_LAYOUT, pa.int64())})
+
+    @F.arrow_udf(from_arrow_type(pa.list_(line)))
     def page_lines(pages: pa.Array) -> pa.Array:
-        line = pa.struct([("text", pa.string()), ("zone", pa.int8())])
         found = (text_lines(page.decode("utf-8-sig", "replace")) for page in each_text(pages))
         return pa.array(found, pa.list_(line))
 
@@ -135,7 +162,7 @@ def extract_main_text(pages: DataFrame, partners: int = 4, separator: str = " ")
         "path",
         "rank",
         "hashes",
-        F.col("lines.zone").alias("zones"),
+        *[F.col("lines")[name].alias(name) for name in _LAYOUT],
         F.transform("lines.text", lambda text: F.length(text)).alias("sizes"),
         others.alias("others"),
     )

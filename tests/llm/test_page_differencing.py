@@ -61,7 +61,7 @@ def test_the_alignment_is_a_longest_common_subsequence():
     ids=["text", "unseen", "headers", "names", "open tags", "comments", "menus", "broken"],
 )
 def test_markup(page, expected):
-    assert [text for text, zone in text_lines(page) if zone != FURNITURE] == expected
+    assert [line.text for line in text_lines(page) if line.zone != FURNITURE] == expected
 
 
 def test_templates_without_markup_hints_go_by_differencing_alone(spark):
@@ -81,6 +81,17 @@ def test_templates_without_markup_hints_go_by_differencing_alone(spark):
     )
 
 
+def test_boxes_that_vary_and_have_no_hints_go_if_they_lie_outside_the_article(spark):
+    def page(n):
+        story = f"<h1>Title {n}</h1><div><p>{prose(n)}<p>Shared notice</div><p>End {n}"
+        boxes = f"<div class=a>Offer {n}</div><div>{story}</div><div class=b><p>Reply {n}</div>"
+        return f"<form><nav>Menu</nav><h1>Site</h1>{boxes}</form>"
+
+    pages = spark.createDataFrame([(n, f"a/{n}", page(n)) for n in range(3)], SCHEMA)
+    expected = [(f"Title {n} {prose(n)} End {n}",) for n in range(3)]
+    assert_rows(extract_main_text(pages).select("text"), expected)
+
+
 def test_a_copy_or_another_host_takes_nothing_from_an_article(spark):
     addresses = ["a.example/1", "a.example/1?utm=x", "a.example/2", "b.example/1"]
     articles = [prose(0), prose(0), prose(1), prose(1)]
