@@ -18,6 +18,7 @@ from shoptrail.workspace import materialize_with
 # Points are ranked by distance to within a bin, and this many bins span a factor of e.
 _BINS_PER_E = 16
 
+_START_ACCURACY = 100
 _CONVERGED = 0.02
 _REWEIGHT_CONFIDENCE = 0.975
 _NORMAL_IQR = 1.349
@@ -95,7 +96,8 @@ class RobustCovariance:
 
     def _starts(self, points: DataFrame) -> DataFrame:
         quartiles = (
-            F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in self._axes
+            F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], _START_ACCURACY).alias(f"q{i}")
+            for i in self._axes
         )
         medians = ", ".join(f"q{i}[1]" for i in self._axes)
         spreads = self._matrix(

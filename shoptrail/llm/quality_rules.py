@@ -36,6 +36,22 @@ class RuleSettings:
     confidence: float = 0.9999
 
 
+def _window_hashes(tokens: Column, width: int) -> Column:
+    """A hash of every ``width`` words in a row, a power of two, from the hashes of its halves."""
+    if width == 1:
+        return F.transform(tokens, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def joined(halves: Column) -> Column:
+        def both(second: Column, at: Column) -> Column:
+            high, low = F.shiftleft(halves[at], half), F.shiftrightunsigned(halves[at], 64 - half)
+            return second.bitwiseXOR(high).bitwiseXOR(low)
+
+        return F.transform(F.slice(halves, half + 1, F.size(halves)), both)
+
+    return let(_window_hashes(tokens, half), joined)
+
+
 def _repeat_words(tokens: Column) -> Column:
     """How many of the words lie in a window that occurs more than once, in O(n log n)."""
 
@@ -61,9 +77,7 @@ def _repeat_words(tokens: Column) -> Column:
             let(let(F.sort_array(windows), repeated_starts), covered)
         )
 
-    firsts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
-    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice(tokens, first, REPEAT_WINDOW)))
-    return F.when(F.size(tokens) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
+    return let(_window_hashes(tokens, REPEAT_WINDOW), count)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -74,7 +88,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", tokens)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(tokens, _repeat_words),
+        "n_repeat_words": _repeat_words(tokens),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(tokens)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
