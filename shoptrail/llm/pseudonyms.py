@@ -26,6 +26,9 @@ _YEAR = r"(?:19|20)\d\d"
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 
+# How the access tokens of widely used services begin.
+_TOKEN_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|[sr]k_(?:live|test)_|sk-|xox[abpr]-"
+
 # Every kind of value has one of these in its line, and most lines have none.
 _TELLTALE = "[0-9@:=]"
 
@@ -148,7 +151,7 @@ def _email(value: str, cipher: Cipher) -> str:
 
 
 def _secret(value: str, cipher: Cipher) -> str:
-    label, secret = re.fullmatch(r"([^:=]+[:=][ \"']*)(.*)", value).groups()
+    label, secret = re.fullmatch(rf"([^:=]+[:=][ \"']*|{_TOKEN_PREFIX})(.*)", value).groups()
     return label + _characters(secret, cipher, "secret", _SECRET_ALPHABETS)
 
 
@@ -164,6 +167,7 @@ _KINDS = (
         r"(?:= ?[\"']?|: ?[\"']|: ?(?=[\w+/-]*\d))[\w+/-]{8,512}",
         _secret,
     ),
+    ("secret", rf"(?:{_TOKEN_PREFIX})[\w-]{{16,512}}", _secret),
     ("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
     ("ip", r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ipv4),
     (
@@ -237,7 +241,7 @@ def pseudonymize(docs: DataFrame, key: bytes, spans_column: str | None = None) -
     """Replace the personal data in ``text`` by pseudonyms of the same format, without a shuffle.
 
     Covers card numbers, IBANs, social security and phone numbers, IP addresses, dates, e-mail
-    addresses and labelled secrets. The same ``key`` always gives a value the same pseudonym,
+    addresses and secrets. The same ``key`` always gives a value the same pseudonym,
     whatever its separators, and different values never share one. ``spans_column`` may name a
     column to add or replace with each pseudonym's kind, start and length in code points.
 
