@@ -111,10 +111,11 @@ def sequences(pieces: DataFrame, length: int = PackSettings.length, pad_id: int
 
 def _encode(docs: DataFrame, order: Column | None, vocabulary: Vocabulary) -> DataFrame:
     """Each document's ids, with a number for its ``row`` and its ``turn`` in its queue."""
-    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # A broadcast carries no code, so it must hold plain values only.
+    shipped = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shipped.value)
+        encoder = TextEncoder(Vocabulary(**shipped.value))
         for batch in batches:
             for part, ids in encoder.encode(batch["text"]):
                 yield batch[part].drop_columns("text").append_column("ids", ids)
