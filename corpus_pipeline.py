@@ -14,6 +14,7 @@ from shoptrail.llm.mixing import Mix
 from shoptrail.llm.near_duplicates import drop_near_duplicates
 from shoptrail.llm.packing import pack
 from shoptrail.llm.pseudonyms import pseudonymize
+from shoptrail.llm.text import whole_text
 from shoptrail.spark import build_session
 from shoptrail.workspace import new_folder
 
@@ -37,10 +38,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data. Every row stays, and null texts stay null."""
-    docs = pseudonymize(docs, jobs.pseudonym_key())
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+        return pseudonymize(docs, jobs.pseudonym_key())
+    # A date may change its length, and n_chars follows.
+    n_chars, length = F.col("n_chars"), F.length(whole_text())
+    hidden = pseudonymize(docs.withColumn("n_chars", n_chars - length), jobs.pseudonym_key())
+    return hidden.withColumn("n_chars", n_chars + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
