@@ -98,11 +98,13 @@ def _drawn_by_lot(sweep: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(100)) < MOVING_PERCENT
 
 
-def with_volumes(nodes: DataFrame) -> DataFrame:
+def with_volumes(nodes: DataFrame, are_few: bool = False) -> DataFrame:
     """Add the summed degrees of each node's community, with a large community split over tasks."""
     volumes = nodes.groupBy("community").agg(
         F.sum("degree").alias("volume"), F.count("*").alias("size")
     )
+    if are_few:
+        return nodes.join(F.broadcast(volumes.drop("size")), "community")
     return lookup_join(nodes, volumes, "community", weight="size").drop("size")
 
 
@@ -112,7 +114,7 @@ def _sweep(edges: Edges, state: DataFrame, total_weight: int, may_move: Column)
     ``inside`` and ``volume`` are the node's weight within, and the summed degrees of, the community
     that it was in before.
     """
-    placed = with_volumes(state.select("node", "degree", "inner", "community"))
+    placed = with_volumes(state.select("node", "degree", "inner", "community"), edges.has_few_nodes)
     offers = edges.carrying(placed.select("node", "community", "volume")).select(
         F.col("target").alias("node"), "degree", "community", "volume", "weight"
     )

@@ -59,7 +59,8 @@ class Edges:
     def __init__(self, edges: DataFrame, node_count: int):
         self._edges = edges
         self._salting = None
-        if not fits_broadcast(edges.sparkSession, node_count * _NODE_BYTES):
+        self.has_few_nodes = fits_broadcast(edges.sparkSession, node_count * _NODE_BYTES)
+        if not self.has_few_nodes:
             self._salting = Salting(frequent_values(edges, "source", HOT_SHARE), "source")
             self._edges = (
                 self._salting.spread(edges)
