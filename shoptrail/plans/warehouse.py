@@ -163,13 +163,16 @@ def erase_deleted_users(
     accounts = profiles.closed_accounts(read_table(spark, location, "user_changes"))
     destination = destination or new_folder(spark, "action_log")
     copy, saved = f"{destination}/log", f"{destination}/remaining"
-    if not files.is_complete(spark, copy):
-        replace_folder(read_like(raw, saved) if files.is_complete(spark, saved) else raw, copy)
+    if files.is_sealed(spark, saved):
+        replace_folder(read_like(raw, saved), copy)
+    elif not files.is_complete(spark, copy):
+        replace_folder(raw, copy)
 
     stored = read_like(raw, copy)
     if files.exists(spark, saved) or not profiles.rows_of_users(stored, accounts).isEmpty():
         own = files.OwnFolders(spark)
         own.write(profiles.without_users(stored, accounts), saved)
+        files.seal(spark, saved)
         replace_folder(read_like(raw, saved), copy)
         own.discard(saved)
     return read_like(raw, copy)

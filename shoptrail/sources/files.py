@@ -42,6 +42,17 @@ def size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def seal(spark: SparkSession, folder: str) -> None:
+    """Note a finished folder's size in it, which shows if any of its files is lost later."""
+    file_system, location = _locate(spark, f"{folder}/_bytes_{size(spark, folder)}")
+    file_system.createNewFile(location)
+
+
+def is_sealed(spark: SparkSession, folder: str) -> bool:
+    """Tell whether ``folder`` still holds all that it held when it was sealed."""
+    return exists(spark, folder) and exists(spark, f"{folder}/_bytes_{size(spark, folder)}")
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths below ``folder`` that match a glob pattern."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

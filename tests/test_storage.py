@@ -228,6 +228,18 @@ def test_erasure_loses_nothing_in_a_stop(spark, messy_shop, tmp_path, monkeypatc
     assert [folder.name for folder in tmp_path.iterdir()] == ["log"]
 
 
+@pytest.mark.parametrize("folder", ["log", "remaining"])
+def test_erasure_recovers_from_a_half_removed_table(
+    spark, messy_shop, tmp_path, monkeypatch, folder
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(OwnFolders, "discard", lambda own, path: False)
+        warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
+    max((tmp_path / folder).glob("part-*"), key=lambda part: part.stat().st_size).unlink()
+    remaining = warehouse.erase_deleted_users(spark, messy_shop, destination=str(tmp_path))
+    assert_matches_sql(remaining, messy_shop, warehouse_sql.ERASE_DELETED_USERS)
+
+
 @pytest.mark.parametrize(("rule", "total"), [(sum_per("id"), sum), (latest_per("id"), max)])
 def test_batches_apply_once_across_compactions(spark, tmp_path, rule, total):
     table = IncrementalTable(str(tmp_path), amounts(spark, 0, 0), rule, "id", most_folders=3)
