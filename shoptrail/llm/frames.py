@@ -7,7 +7,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialize, new_folder, shuffle_partitions
+from shoptrail.workspace import materialize, materialize_with, new_folder, shuffle_partitions
+
+# So few rows, such as the totals of a few sources, are not worth cutting into ranges.
+ROWS_OF_ONE_RANGE = 8192
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -57,16 +60,23 @@ def running_totals(
     Each task sums one range of the order, and only one total per range is collected. Rows that tie
     are put in some fixed order, so even identical rows spread over the ranges.
     """
-    ranges = shuffle_partitions(rows.sparkSession)
+    marked, measured = materialize_with(
+        rows.withColumn("_row", F.monotonically_increasing_id()), count=F.count("*")
+    )
     order = [*order, "_row"]
+    if measured["count"] <= ROWS_OF_ONE_RANGE:
+        ranges, ranged = 1, marked.coalesce(1).withColumn("_range", F.spark_partition_id())
+    else:
+        ranges = shuffle_partitions(rows.sparkSession)
+        ranged = (
+            marked.repartitionByRange(ranges, *order)
+            .withColumn("_range", F.spark_partition_id())
+            .repartitionById(ranges, "_range")
+        )
     in_order = Window.partitionBy("_range").orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = materialize(
-        materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        .repartitionByRange(ranges, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .repartitionById(ranges, "_range")
-        .select(
+        ranged.select(
             *rows.columns,
             "_range",
             F.lead("_row").over(in_order).isNull().alias("_last"),

@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,12 +11,13 @@ from shoptrail.llm.frames import count_below, overlapping_ranges, running_totals
 from tests.support import assert_rows
 
 
-def test_running_totals_equal_a_sequential_sum_even_with_a_third_of_the_rows_tied(spark):
-    rows = spark.range(300).selectExpr("if(id % 3 = 0, 100, id) AS value")
+@pytest.mark.parametrize("count", [0, 9, 300])
+def test_running_totals_equal_a_sequential_sum_even_with_a_third_of_the_rows_tied(spark, count):
+    rows = spark.range(count).selectExpr("if(id % 3 = 0, 100, id) AS value")
     found, totals = running_totals(rows, ["value"], before=F.col("value"), place=F.lit(1))
-    values = sorted(100 if n % 3 == 0 else n for n in range(300))
-    assert_rows(found, list(zip(values, accumulate(values, initial=0), range(300))))
-    assert totals == {"before": sum(values), "place": 300}
+    values = sorted(100 if n % 3 == 0 else n for n in range(count))
+    assert_rows(found, list(zip(values, accumulate(values, initial=0), range(count))))
+    assert totals == {"before": sum(values), "place": count}
 
 
 def test_bisection(spark):
