@@ -30,7 +30,7 @@ _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 _TOKEN_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|[sr]k_(?:live|test)_|sk-|xox[abpr]-"
 
 # Every kind of value has one of these in its line, and most lines have none.
-_TELLTALE = "[0-9@:=]"
+_TELLTALE = "[0-9@:=_-]|A(?:KIA|SIA|Iza)"
 
 _SPANS = "array<struct<kind: string, start: int, length: int>>"
 
