@@ -7,6 +7,7 @@ such as adverts and comments, is known by its markup, or by lying outside the he
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import repeat
 from os.path import commonprefix
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from shoptrail.llm.frames import overlapping_ranges
 from shoptrail.llm.html_lines import ARTICLE, FURNITURE, MAIN, UNMARKED, Line, text_lines
@@ -29,7 +32,7 @@ _WITNESSES = 3
 # A marked region is taken for the whole article if it has this share of the remaining text.
 _REGION_SHARE = 0.25
 
-_LAYOUT = Line._fields[1:]
+_PROPERTIES = ("hashes", "sizes", *Line._fields[1:])
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
@@ -115,13 +118,24 @@ def _around_headline(page: dict, kept: list[int]) -> list[int]:
     return [place for place in kept if first <= place <= last]
 
 
-def _lines(html: Column) -> Column:
-    line = pa.struct({"text": pa.string(), **dict.fromkeys(_LAYOUT, pa.int64())})
+def _parse(html: Column) -> Column:
+    """A page as an array per property of its lines, and their compressed ``text``."""
+    arrays = dict.fromkeys(_PROPERTIES, pa.list_(pa.int64()))
+    result = pa.struct({**arrays, "text": pa.binary()})
 
-    @F.arrow_udf(from_arrow_type(pa.list_(line)))
+    def parsed(page: bytes, compressor: ZstdCompressor) -> dict:
+        lines = text_lines(page.decode("utf-8-sig", "replace"))
+        texts = [line.text.encode() for line in lines]
+        return {
+            **dict(zip(Line._fields, zip(*lines) if lines else repeat(()))),
+            "hashes": [xxh64_intdigest(text) >> 1 for text in texts],
+            "sizes": list(map(len, texts)),
+            "text": compressor.compress(b"\n".join(texts)),
+        }
+
+    @F.arrow_udf(from_arrow_type(result))
     def page_lines(pages: pa.Array) -> pa.Array:
-        found = (text_lines(page.decode("utf-8-sig", "replace")) for page in each_text(pages))
-        return pa.array(found, pa.list_(line))
+        return pa.array(map(parsed, each_text(pages), repeat(ZstdCompressor(1))), result)
 
     return page_lines(html)
 
@@ -138,11 +152,19 @@ def extract_main_text(pages: DataFrame, partners: int = 4, separator: str = " ")
     are ordered by id, repeated rows each get their row, and other columns are ignored.
     """
 
-    @F.arrow_udf("kept array<int>, n_shared_lines int, partner_ids array<long>")
+    result = pa.struct(
+        {"text": pa.string(), "n_shared_lines": pa.int32(), "partner_ids": pa.list_(pa.int64())}
+    )
+
+    def article(page: dict, decompressor: ZstdDecompressor) -> tuple[str, int, list[int]]:
+        kept, shared, partner_ids = difference(page, partners)
+        lines = decompressor.decompress(page["text"]).decode().split("\n")
+        return separator.join(lines[place] for place in kept), shared, partner_ids
+
+    @F.arrow_udf(from_arrow_type(result))
     def differenced(found: pa.Array) -> pa.Array:
-        fields = {"kept": pa.list_(pa.int32()), "n_shared_lines": pa.int32()}
-        result = pa.struct({**fields, "partner_ids": pa.list_(pa.int64())})
-        return pa.array((difference(page.as_py(), partners) for page in found), result)
+        decompressor = ZstdDecompressor()
+        return pa.array((article(page.as_py(), decompressor) for page in found), result)
 
     host, path = (F.regexp_extract(whole_text("url"), _URL, group) for group in (1, 2))
     parsed = pages.select(
@@ -151,37 +173,21 @@ def extract_main_text(pages: DataFrame, partners: int = 4, separator: str = " ")
         F.nullif(F.lower(host), F.lit("")).alias("host"),
         path.alias("path"),
         F.concat_ws("\t", F.lower(host), path, F.format_string("%020d", "page_id")).alias("key"),
-        _lines(F.col("html")).alias("lines"),
+        _parse(F.col("html")).alias("lines"),
     )
     in_order = Window.partitionBy("range").orderBy("key")
-    outline = F.struct("page_id", "host", "path", "rank", "hashes")
+    outline = F.struct("page_id", "host", "path", "rank", "lines.hashes")
+    nearby = F.collect_list(outline).over(in_order.rowsBetween(-partners, partners))
     others = F.filter(
         "nearby", lambda other: (other["host"] == F.col("host")) & (other["rank"] != F.col("rank"))
     )
-    page = F.struct(
-        "path",
-        "rank",
-        "hashes",
-        *[F.col("lines")[name].alias(name) for name in _LAYOUT],
-        F.transform("lines.text", lambda text: F.length(text)).alias("sizes"),
-        others.alias("others"),
-    )
-    article = F.transform("verdict.kept", lambda place: F.col("lines")[place]["text"])
+    page = F.struct("path", "rank", "lines.*", others.alias("others"))
     return (
         overlapping_ranges(parsed, "key", partners)
         .repartitionById(shuffle_partitions(pages.sparkSession), "range")
         .withColumn("rank", F.row_number().over(in_order))
-        .withColumn("hashes", F.transform("lines.text", lambda text: F.xxhash64(text)))
-        .withColumn(
-            "nearby", F.collect_list(outline).over(in_order.rowsBetween(-partners, partners))
-        )
+        .withColumn("nearby", nearby)
         .where("NOT is_guest")
-        .withColumn("verdict", differenced(page))
-        .select(
-            "page_id",
-            "url",
-            F.array_join(article, separator).alias("text"),
-            "verdict.n_shared_lines",
-            "verdict.partner_ids",
-        )
+        .withColumn("article", differenced(page))
+        .select("page_id", "url", "article.*")
     )
