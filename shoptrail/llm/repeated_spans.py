@@ -6,77 +6,118 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shoptrail.llm.frames import spare_name, stored
-from shoptrail.llm.text import each_text
+from shoptrail.llm.text import each_text, shingle_hashes
 from shoptrail.operators.joins import lookup_join
 
 # A sentence ends with its line, or with a full stop, question or exclamation mark before a space.
 _SENTENCE = re.compile(rb"(?:[^.!?\n]++|[.!?](?![\"')\]]*+\s))*+(?:[.!?][\"')\]]*+)?\s*+")
+_SPACED_WORD = re.compile(rb"\s*+\S++\s*+")
 
 # Enough that even a trillion different spans are all but certain to hash apart.
 _HASH_BYTES = 12
 
+_WINDOWS_AT_ONCE = 1 << 14
+
+Stretch = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class SpanSettings:
-    """How far a span runs from its first sentence.
+    """How far a span runs from its first sentence, and which repeats are sure to be found.
 
-    It takes ``sentences`` sentences, and more until it has ``min_words`` words, because short runs
-    repeat by chance. It ends sooner once it has ``enough_words``, so that a passage of one or two
-    long sentences is found as well.
+    A span takes ``sentences`` sentences, and more until it has ``min_words`` words, because short
+    runs repeat by chance. It ends sooner once it has ``enough_words``, so that a passage of one or
+    two long sentences is found as well. Every repeat of ``passage_words`` words loses a span, even
+    if it begins and ends inside sentences or has no punctuation at all.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int = 50
 
+    def __post_init__(self):
+        if self.sentences < 1 or not 0 < self.enough_words <= self.passage_words:
+            raise ValueError("A span needs a sentence, and from 1 to passage_words words")
 
-def spans(text: bytes, settings: SpanSettings) -> Iterator[tuple[bytes, int, int]]:
-    """The hash, start and end of the shortest span from each sentence and up to each sentence.
 
-    Together they cover every sentence of a repeated passage. White space makes no difference.
+def _sentence_runs(text: bytes, settings: SpanSettings) -> list[Stretch]:
+    """The words of the shortest span from each sentence and up to each sentence, in order.
+
+    Together they cover every whole sentence of a repeated passage.
     """
-    sentences = _SENTENCE.findall(text)[:-1]
-    offsets = list(accumulate(map(len, sentences), initial=0))
-    words = list(map(bytes.split, sentences))
-    counts = list(accumulate(map(len, words), initial=0))
-    plain = list(map(b" ".join, words))
-    ends = [
-        min(
-            max(
-                first + settings.sentences, bisect_left(counts, before + settings.min_words, first)
-            ),
-            bisect_left(counts, before + settings.enough_words, first),
-        )
-        for first, before in enumerate(counts)
+    lengths = map(len, map(bytes.split, _SENTENCE.findall(text)))
+    counts = list(accumulate(filter(None, lengths), initial=0))
+
+    def shortest_end(first: int) -> int:
+        least = bisect_left(counts, counts[first] + settings.min_words, first)
+        enough = bisect_left(counts, counts[first] + settings.enough_words, first)
+        return min(max(first + settings.sentences, least), enough)
+
+    ends = map(shortest_end, range(len(counts)))
+    return [
+        (counts[first], counts[end])
+        for first, (shortest, following) in enumerate(pairwise(ends))
+        if shortest < len(counts)
+        for end in range(shortest, max(shortest + 1, following))
     ]
-    for first, (shortest, following) in enumerate(pairwise(ends)):
-        if plain[first] and shortest < len(counts):
-            for end in range(shortest, max(shortest + 1, following)):
-                digest = xxh3_128_digest(b" ".join(plain[first:end]))
-                yield digest[:_HASH_BYTES], offsets[first], offsets[end]
 
 
-def cut(text: bytes, seen: set[bytes], settings: SpanSettings) -> tuple[
-    bytes, list[tuple[int, int]]
-]:
-    """``text`` without the spans that are in ``seen`` or occur earlier in it, and what was removed.
+def _filling_runs(words: list[bytes], runs: list[Stretch], settings: SpanSettings) -> set[Stretch]:
+    """A run for every window of ``passage_words`` that has none of ``runs`` strictly inside it.
+
+    It is the window's run of ``enough_words`` with the least rolling hash (Schleimer et al., 2003).
+    The choice depends on nothing outside the window, so all copies of a passage make the same one.
+    """
+    window, length = settings.passage_words, settings.enough_words
+    if len(words) < window:
+        return set()
+    starts, ends = np.array([*runs, (len(words), len(words))]).T
+    windows = np.arange(len(words) - window + 1)
+    uncovered = windows[ends[starts.searchsorted(windows, "right")] >= windows + window]
+
+    sums = np.append(np.uint64(0), shingle_hashes(words, 1).cumsum())
+    lots = sliding_window_view(sums[length:] - sums[:-length], window - length + 1)
+    chosen = set()
+    for done in range(0, len(uncovered), _WINDOWS_AT_ONCE):
+        part = uncovered[done : done + _WINDOWS_AT_ONCE]
+        chosen.update((part + lots[part].argmin(axis=1)).tolist())
+    return {(first, first + length) for first in chosen}
+
+
+def spans(text: bytes, settings: SpanSettings) -> Iterator[tuple[bytes, int, int]]:
+    """The hash, first word and end of each span, in order. Spacing does not change a hash."""
+    words, runs = text.split(), _sentence_runs(text, settings)
+    for start, end in sorted(_filling_runs(words, runs, settings).union(runs)):
+        yield xxh3_128_digest(b" ".join(words[start:end]))[:_HASH_BYTES], start, end
+
+
+def cut(text: bytes, seen: set[bytes], settings: SpanSettings) -> tuple[bytes, list[Stretch]]:
+    """``text`` without the spans that are in ``seen`` or occur earlier in it, and the bytes cut.
 
     A line break at the end of a removed passage stays, unless a line ends right before the passage.
     """
-    removed = []
+    covered = []
     for digest, start, end in spans(text, settings):
         if digest in seen:
-            if removed and start <= removed[-1][1]:
-                start = removed.pop()[0]
-            removed.append((start, end))
+            if covered and start <= covered[-1][1]:
+                start, reached = covered.pop()
+                end = max(end, reached)
+            covered.append((start, end))
         seen.add(digest)
+    if not covered:
+        return text, []
 
+    offsets = list(accumulate(map(len, _SPACED_WORD.findall(text)), initial=0))
+    removed = [(offsets[start], offsets[end]) for start, end in covered]
     parts, done = [], 0
     for start, end in removed:
         part, passage = text[done:start], text[start:end]
@@ -93,9 +134,10 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Remove from ``text`` every sentence in a span that is not the first of its kind.
 
-    The first is the one in the least ``doc_id``, and there the earliest. ``removed_column`` is
-    added or replaced, and lists the start and end of each removed passage in UTF-8 bytes of the old
-    text.
+    The first is the one in the least ``doc_id``, and there the earliest. Part of a sentence goes
+    only where sentences are too long for a span of whole ones to lie within a passage.
+    ``removed_column`` is added or replaced, and lists the start and end of each removed passage in
+    UTF-8 bytes of the old text.
 
     Every row and column stays, even if its text becomes empty. Null texts and those shorter than a
     span are unchanged. Rows with the same id count as one document and take nothing from each

@@ -51,12 +51,41 @@ def test_cuts(text, expected):
     assert cut(text.encode(), seen, SpanSettings())[0].decode() == expected
 
 
+def numbered_words(rng, letter, count, stop_share):
+    """Words that all differ, of which about ``stop_share`` end a sentence."""
+    return [f"{letter}{n}{'.' * (rng.random() < stop_share)}".encode() for n in range(count)]
+
+
+@pytest.mark.parametrize("stop_share", [0, 0.02, 0.08, 0.3])
+def test_a_long_passage_is_found_wherever_it_is_pasted(stop_share):
+    rng = random.Random(stop_share)
+    for _ in range(300):
+        passage = numbered_words(rng, "p", rng.choice([50, 51, 60, 200]), stop_share)
+        a, b, c, d = (numbered_words(rng, name, rng.randrange(70), stop_share) for name in "abcd")
+        first, second, seen = b" ".join(a + passage + b), b" ".join(c + passage + d), set()
+        assert cut(first, seen, SpanSettings()) == (first, [])
+
+        left = cut(second, seen, SpanSettings())[0].split()
+        assert [word for word in left if word not in passage] == c + d
+        stays = "".join("+" if word in left else " " for word in passage)
+        assert max(map(len, stays.split()), default=0) <= 30
+
+
+def test_a_passage_without_punctuation_is_found_across_documents(spark):
+    passage = prose(1, 64).replace(".", "")
+    texts = [(n, f"{prose(10 + n)[:-1]} {passage} {prose(20 + n)}") for n in range(3)]
+    found = remove_repeated_spans(documents(spark, [*texts, (3, prose(30).replace(".", ""))]))
+    outcome = {row.doc_id: (passage in row.text, bool(row.removed)) for row in found.collect()}
+    assert outcome == {0: (True, False), 1: (False, True), 2: (False, True), 3: (False, False)}
+
+
+def test_a_span_must_fit_into_a_passage():
+    with pytest.raises(ValueError):
+        SpanSettings(enough_words=60)
+
+
 def test_odd_documents(spark):
-    whole = ((0, len(prose(7).encode())),)
-    expected = [
-        (8, "", *row[2:], *CLASHING, whole) if row[0] == 8 else (
-            *row, *CLASHING, ()
-        ) for row in ODD_ROWS
-    ]
+    emptied = (8, "", "en", None, *CLASHING, ((0, len(prose(7).encode())),))
+    expected = [emptied if row[0] == 8 else (*row, *CLASHING, ()) for row in ODD_ROWS]
     assert_rows(remove_repeated_spans(odd_documents(spark)), expected)
     assert_rows(remove_repeated_spans(documents(spark, [])), [])
