@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.frames import constants, running_totals, spare_name
 from shoptrail.llm.text import whole_text, words
 from shoptrail.operators.joins import lookup_join
-from shoptrail.workspace import materialize_with
+from shoptrail.workspace import materialize_with, shuffle_partitions
 
 _BRANCHES = 4
 _BLOCKS_PER_SHARD = 256
@@ -98,20 +98,22 @@ class Mix:
     def documents(self, shard_column: str | None = "shard") -> DataFrame:
         """The mix itself: every drawn row as often as it is drawn, shuffled within its shard.
 
-        The shard's number is added as ``shard_column``, in place of any column of that name.
+        The shard's number is added as ``shard_column``, in place of any column of that name. Where
+        shards outnumber the session's shuffle partitions, a partition holds a run of whole ones.
         """
         doc, draws, copy = (spare_name(self._docs, name) for name in ("doc", "draws", "copy"))
         turn = F.struct("shard", F.xxhash64(self._seed, "place", "offset").alias("turn"))
         drawn = self._draws.where("shard IS NOT NULL").select(
             F.col("doc").alias(doc), turn.alias(draws)
         )
+        tasks = min(self.shards, max(_LEAST_SHARDS, shuffle_partitions(self._docs.sparkSession)))
         mixed = (
             self._docs.withColumn(doc, _identity())
             .withColumn(copy, F.row_number().over(Window.partitionBy(doc).orderBy(F.lit(0))))
             .where(F.col(copy) == 1)
             .join(drawn.hint("merge"), doc)
-            .repartitionById(self.shards, F.col(draws)["shard"])
-            .sortWithinPartitions(F.col(draws)["turn"])
+            .repartitionById(tasks, F.expr(f"int({draws}.shard * {tasks}L div {self.shards})"))
+            .sortWithinPartitions(F.col(draws)["shard"], F.col(draws)["turn"])
         )
         if shard_column:
             mixed = mixed.withColumn(shard_column, F.col(draws)["shard"])
@@ -205,11 +207,12 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 def draw_blocks(quotas: DataFrame, seed: int) -> DataFrame:
     """Give each shard its quota as a stretch of its own in a permutation of the origin's blocks."""
-    origin = Window.partitionBy("origin")
-    stretches = quotas.withColumns(
-        {"end": F.sum("quota").over(origin.orderBy("shard")), "blocks": F.sum("quota").over(origin)}
+    lined_up, _ = running_totals(quotas, ["origin", "shard"], start=F.col("quota"))
+    origins = lined_up.groupBy("origin").agg(
+        F.min("start").alias("first"), F.sum("quota").alias("blocks"), F.count("*").alias("shards")
     )
-    place = F.col("end") - 1 - F.col("step")
+    stretches = lookup_join(lined_up, origins, "origin", weight="shards")
+    place = F.col("start") - F.col("first") + F.col("step")
     shift = F.pmod(F.xxhash64(F.lit(seed), "origin"), "blocks")
     return _numbered(stretches, "quota", "step").select(
         "origin", ((place * _STRIDE + shift) % F.col("blocks")).alias("block"), "shard"

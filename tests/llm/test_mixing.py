@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from statistics import pvariance
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.llm.mixing import Mix, MixSettings, draw_blocks, split_quotas
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, odd_documents, split_words
@@ -66,6 +67,13 @@ def test_sources_meet_their_targets_in_every_shard_and_reruns_agree(spark):
         assert sum(a.source != b.source for a, b in zip(own, own[1:])) > len(own) / 2
 
 
+def test_many_shards_share_few_tasks_and_stay_whole_and_in_order(spark):
+    mix = Mix(documents(spark, ROWS), (1, 2, 3), MixSettings(shard_words=700))
+    placed = mix.documents().select("shard", F.spark_partition_id().alias("task")).collect()
+    assert placed == sorted(placed)
+    assert len(set(placed)) == mix.shards > 50 and len({row.task for row in placed}) == 16
+
+
 def test_given_weights_and_a_smaller_share(spark):
     weights = spark.createDataFrame(
         [("hot", 1), ("a", 3), ("Z", 0), ("absent", 9)], ["source", "weight"]
