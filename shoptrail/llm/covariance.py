@@ -18,7 +18,10 @@ from shoptrail.workspace import materialize_with
 # Points are ranked by distance to within a bin, and this many bins span a factor of e.
 _BINS_PER_E = 16
 
-_START_ACCURACY = 100
+# Quartiles are counted exactly on a grid with this many steps per resolution. Unlike a sketch's,
+# they do not depend on the partitioning, and the counts are still as few as the grid's steps.
+_GRID_STEPS = 4
+
 _CONVERGED = 0.02
 _REWEIGHT_CONFIDENCE = 0.975
 _NORMAL_IQR = 1.349
@@ -49,6 +52,7 @@ class RobustCovariance:
 
     def __init__(self, resolutions: Sequence[float], support: float = 0.75, max_steps: int = 20):
         self._ridge = [resolution**2 for resolution in resolutions]
+        self._grid = [resolution / _GRID_STEPS for resolution in resolutions]
         self._support, self._max_steps = support, max_steps
         self._size = len(resolutions)
         self._axes = range(self._size)
@@ -96,8 +100,8 @@ class RobustCovariance:
 
     def _starts(self, points: DataFrame) -> DataFrame:
         quartiles = (
-            F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], _START_ACCURACY).alias(f"q{i}")
-            for i in self._axes
+            F.percentile(F.rint(F.col(f"x{i}") / step) * step, [0.25, 0.5, 0.75]).alias(f"q{i}")
+            for i, step in enumerate(self._grid)
         )
         medians = ", ".join(f"q{i}[1]" for i in self._axes)
         spreads = self._matrix(

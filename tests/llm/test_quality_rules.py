@@ -51,6 +51,16 @@ def test_a_tight_fifth_of_outliers_does_not_move_the_fit(spark):
         assert 1 <= ratios.min() and ratios.max() <= 1.11
 
 
+def test_the_fit_does_not_depend_on_the_partitioning(spark):
+    x0, x1 = np.random.default_rng(1).lognormal(size=(2, 6000))
+    points = spark.createDataFrame(pa.table({"group": [1] * 6000, "x0": x0, "x1": x1}))
+    one, other = (
+        RobustCovariance([0.05, 0.05]).fit(dealt).first()
+        for dealt in (points.coalesce(1), points.repartition(7))
+    )
+    assert one.center + one.precision == pytest.approx(other.center + other.precision, rel=1e-9)
+
+
 def test_a_document_is_judged_among_its_peers_and_odd_ones_get_a_verdict(spark):
     rows = [(100 + n, prose(n, 60 + n), "en", "web") for n in range(160)]
     rows += [(300 + n, prose(n).upper(), None, None) for n in range(50)]
