@@ -1,10 +1,11 @@
 """Removing passages that occur earlier in the corpus, by hashes of sliding runs of sentences."""
 
 import re
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shoptrail.llm.frames import spare_name, stored
-from shoptrail.llm.text import each_text, shingle_hashes
+from shoptrail.llm.text import each_text, scramble
 from shoptrail.operators.joins import lookup_join
 
 # A sentence ends with its line, or with a full stop, question or exclamation mark before a space.
@@ -28,6 +29,9 @@ _WINDOWS_AT_ONCE = 1 << 14
 
 Stretch = tuple[int, int]
 
+# The first words of some runs of words, and the words that follow their last.
+Runs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SpanSettings:
@@ -49,55 +53,69 @@ class SpanSettings:
             raise ValueError("A span needs a sentence, and from 1 to passage_words words")
 
 
-def _sentence_runs(text: bytes, settings: SpanSettings) -> list[Stretch]:
-    """The words of the shortest span from each sentence and up to each sentence, in order.
+def _sentence_runs(text: bytes, settings: SpanSettings) -> Runs:
+    """The shortest span from each sentence and up to each sentence, in order.
 
     Together they cover every whole sentence of a repeated passage.
     """
     lengths = map(len, map(bytes.split, _SENTENCE.findall(text)))
-    counts = list(accumulate(filter(None, lengths), initial=0))
-
-    def shortest_end(first: int) -> int:
-        least = bisect_left(counts, counts[first] + settings.min_words, first)
-        enough = bisect_left(counts, counts[first] + settings.enough_words, first)
-        return min(max(first + settings.sentences, least), enough)
-
-    ends = map(shortest_end, range(len(counts)))
-    return [
-        (counts[first], counts[end])
-        for first, (shortest, following) in enumerate(pairwise(ends))
-        if shortest < len(counts)
-        for end in range(shortest, max(shortest + 1, following))
-    ]
+    counts = np.fromiter(accumulate(filter(None, lengths), initial=0), np.int64)
+    several = np.arange(len(counts)) + settings.sentences
+    shortest = np.minimum(
+        np.maximum(several, counts.searchsorted(counts + settings.min_words)),
+        counts.searchsorted(counts + settings.enough_words),
+    )
+    ends = np.arange(shortest[0], len(counts))
+    latest = shortest.searchsorted(ends, "right") - 1
+    firsts = np.flatnonzero(shortest < len(counts))
+    return _united((counts[firsts], counts[shortest[firsts]]), (counts[latest], counts[ends]))
 
 
-def _filling_runs(words: list[bytes], runs: list[Stretch], settings: SpanSettings) -> set[Stretch]:
+def _filling_runs(word_hashes: np.ndarray, runs: Runs, settings: SpanSettings) -> Runs:
     """A run for every window of ``passage_words`` that has none of ``runs`` strictly inside it.
 
     It is the window's run of ``enough_words`` with the least rolling hash (Schleimer et al., 2003).
     The choice depends on nothing outside the window, so all copies of a passage make the same one.
     """
-    window, length = settings.passage_words, settings.enough_words
-    if len(words) < window:
-        return set()
-    starts, ends = np.array([*runs, (len(words), len(words))]).T
-    windows = np.arange(len(words) - window + 1)
-    uncovered = windows[ends[starts.searchsorted(windows, "right")] >= windows + window]
-
-    sums = np.append(np.uint64(0), shingle_hashes(words, 1).cumsum())
+    window, length, count = settings.passage_words, settings.enough_words, len(word_hashes)
+    windows = np.arange(count - window + 1)
+    next_ends = np.append(runs[1], count)[runs[0].searchsorted(windows, "right")]
+    starts = windows[next_ends >= windows + window]
+
+    sums = np.append(np.uint64(0), word_hashes.cumsum())
     lots = sliding_window_view(sums[length:] - sums[:-length], window - length + 1)
-    chosen = set()
-    for done in range(0, len(uncovered), _WINDOWS_AT_ONCE):
-        part = uncovered[done : done + _WINDOWS_AT_ONCE]
-        chosen.update((part + lots[part].argmin(axis=1)).tolist())
-    return {(first, first + length) for first in chosen}
+    for done in range(0, len(starts), _WINDOWS_AT_ONCE):
+        part = slice(done, done + _WINDOWS_AT_ONCE)
+        starts[part] += lots[starts[part]].argmin(axis=1)
+    return starts, starts + length
+
+
+def _united(one: Runs, other: Runs) -> Runs:
+    """The runs of both in order, each once."""
+    keys = np.sort(np.concatenate([starts << 32 | ends for starts, ends in (one, other)]))
+    keys = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
+    return np.divmod(keys, 1 << 32)
 
 
 def spans(text: bytes, settings: SpanSettings) -> Iterator[tuple[bytes, int, int]]:
     """The hash, first word and end of each span, in order. Spacing does not change a hash."""
     words, runs = text.split(), _sentence_runs(text, settings)
-    for start, end in sorted(_filling_runs(words, runs, settings).union(runs)):
-        yield xxh3_128_digest(b" ".join(words[start:end]))[:_HASH_BYTES], start, end
+    plain = b" ".join(words) + b" "
+    content = np.frombuffer(plain, np.uint8)
+    offsets = np.append(0, np.flatnonzero(content == ord(" ")) + 1)
+    if len(words) >= settings.passage_words:
+        word_hashes = scramble(np.add.reduceat(content, offsets[:-1], dtype=np.uint64))
+        runs = _united(runs, _filling_runs(word_hashes, runs, settings))
+    starts, ends = runs
+    stretches = zip(offsets[starts].tolist(), offsets[ends].tolist())
+    digests = [xxh3_128_digest(plain[start:end])[:_HASH_BYTES] for start, end in stretches]
+    return zip(digests, starts.tolist(), ends.tolist())
+
+
+def _reported(text: bytes, settings: SpanSettings) -> list[bytes]:
+    """The hashes of a text's spans. Twice is enough to show that one repeats."""
+    counts = Counter(map(itemgetter(0), spans(text, settings)))
+    return [*counts, *(digest for digest, times in counts.items() if times > 1)]
 
 
 def cut(text: bytes, seen: set[bytes], settings: SpanSettings) -> tuple[bytes, list[Stretch]]:
@@ -146,7 +164,7 @@ def remove_repeated_spans(
 
     @F.arrow_udf("array<binary>")
     def span_hashes(texts: pa.Array) -> pa.Array:
-        hashes = ([span[0] for span in spans(text, settings)] for text in each_text(texts))
+        hashes = (_reported(text, settings) for text in each_text(texts))
         return pa.array(hashes, pa.list_(pa.binary()))
 
     @F.arrow_udf("text binary, removed array<struct<start: int, end: int>>")
