@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.mining.graphs import both_directions
-from shoptrail.operators.joins import broadcast_if_small, lookup_join
+from shoptrail.operators.joins import lookup_join
 from shoptrail.workspace import LoopState, materialize
 
 
@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of
     itself and its neighbors hashes lowest, with a new hash every time. The graph shrinks by a
-    constant factor per step, so even a long chain takes only logarithmically many.
+    constant factor per step, so even a long chain takes only logarithmically many. The edges of a
+    hub are spread over the tasks of each join.
     """
     remaining = LoopState(edges.sparkSession, "contracted_edges")
     merges = []
@@ -27,15 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node"))
             for end in edges.columns
         ]
-        merge = broadcast_if_small(
+        merge = materialize(
             both_directions(edges)
             .groupBy(F.col("source").alias("node"))
-            .agg(F.min(F.least(*lots))["node"].alias("component"))
+            .agg(F.min(F.least(*lots))["node"].alias("component"), F.count("*").alias("degree"))
         )
-        merges.append(merge)
+        merges.append(merge.drop("degree"))
         edges = (
-            edges.join(merge.toDF("source", "a"), "source")
-            .join(merge.toDF("target", "b"), "target")
+            with_merged_ends(edges, merge)
             .where("a <> b")
             .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
             .distinct()
@@ -43,12 +43,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
+        labels = lookup_join(merge, labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return materialize(labels)
 
 
+def with_merged_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """Add the components ``a`` and ``b`` of each edge's ends, from (node, component, degree)."""
+    for end, label in (("source", "a"), ("target", "b")):
+        lookup = merge.toDF(end, label, "degree")
+        edges = lookup_join(edges, lookup, end, weight="degree").drop("degree")
+    return edges
+
+
 def linked_accounts(actions: DataFrame) -> DataFrame:
     """Each active user with the smallest id and the size of the user's group.
 

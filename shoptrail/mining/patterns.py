@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import comma_joined
-from shoptrail.operators.joins import broadcast_if_small, lookup_join
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.pages import page_views
 from shoptrail.workspace import materialize, shuffle_partitions
 
@@ -110,7 +110,7 @@ def _mine(sequences: DataFrame, needed: int) -> DataFrame:
 
     As in PrefixSpan (Pei et al., 2001), a frequent pattern is extended only by the items that
     follow its earliest occurrence. While the frequent patterns fit a broadcast, the sequences stay
-    where they are and only counts are shuffled.
+    where they are and only counts are shuffled; beyond that, the commonest patterns are salted.
     """
     rests = materialize(
         sequences.groupBy("items")
@@ -122,11 +122,17 @@ def _mine(sequences: DataFrame, needed: int) -> DataFrame:
         pattern.append(f"item_{length}")
         extended = rests.withColumn(pattern[-1], F.explode(F.array_distinct("items")))
         counts = extended.groupBy(pattern).agg(F.sum("rows").alias("count"))
-        frequent = broadcast_if_small(counts.where(F.col("count") >= needed))
+        frequent = materialize(counts.where(F.col("count") >= needed))
         found.append(frequent.select(comma_joined(F.array(pattern)), F.lit(length), "count"))
-
-        following = F.array_position("items", F.col(pattern[-1])).cast("int") + 1
-        rests = extended.join(frequent, pattern, "left_semi").withColumn(
-            "items", F.slice("items", following, F.size("items"))
-        )
+        if length < LONGEST_PATTERN:
+            rests = rests_after(extended, frequent, pattern)
     return reduce(lambda shorter, longer: shorter.union(longer), found)
+
+
+def rests_after(extended: DataFrame, frequent: DataFrame, pattern: list[str]) -> DataFrame:
+    """The rows whose ``pattern`` columns are frequent, with the ``items`` after its last one."""
+    key = F.array(pattern).alias("pattern")
+    wanted = frequent.select(key, "count")
+    kept = lookup_join(extended.select("*", key), wanted, "pattern", "left_semi", weight="count")
+    following = F.array_position("items", F.col(pattern[-1])).cast("int") + 1
+    return kept.drop("pattern").withColumn("items", F.slice("items", following, F.size("items")))

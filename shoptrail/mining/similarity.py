@@ -81,7 +81,7 @@ def _with_count(rows: DataFrame, name: str) -> DataFrame:
 def _similarities(candidates: DataFrame, members: DataFrame) -> DataFrame:
     products = members.select("set_id", "product_id")
     return (
-        candidates.join(products.toDF("set_a", "product_id"), "set_a")
+        lookup_join(materialize(candidates), products.toDF("set_a", "product_id"), "set_a")
         .join(products.toDF("set_b", "product_id"), ["set_b", "product_id"])
         .groupBy("set_a", "set_b", "sizes")
         .count()

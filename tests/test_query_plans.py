@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.mining.communities import with_volumes
+from shoptrail.mining.components import with_merged_ends
+from shoptrail.mining.patterns import rests_after
 from shoptrail.models.recommendations import browse_shelves
 from shoptrail.operators import pages, sessions, stats
 from shoptrail.plans import sales, task_queue, traffic, users
@@ -102,6 +104,18 @@ def test_a_dominant_community_or_shelf_is_spread_over_the_join(spark):
             assert sum(sizes) == 20_000 and max(sizes) < 10_000
 
 
+def test_a_hub_account_or_common_pattern_is_spread_over_the_join(spark):
+    many = spark.range(1, 20_001, numPartitions=8)
+    edges = many.selectExpr("id AS source", "0L AS target")
+    merge = spark.range(20_001).selectExpr("id", "0L AS component", "if(id = 0, 20000, 1) AS n")
+    extended = many.selectExpr("array(0L, id) AS items", "0L AS item")
+    frequent = spark.range(1).selectExpr("id AS item", "20000 AS count")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        for joined in (with_merged_ends(edges, merge), rests_after(extended, frequent, ["item"])):
+            sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+            assert sum(sizes) == 20_000 and max(sizes) < 12_000
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_shop, plan):
     text = plan(sales.top_keywords_per_day(spark, sample_shop(0.001)))
     assert re.search(r"WindowGroupLimit.*Partial", text)
