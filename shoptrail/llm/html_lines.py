@@ -47,6 +47,9 @@ _COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# Python refuses to read thousands of digits as a number, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
+
 # The open elements that a start tag closes when their end tags were left out.
 _CLOSES = {
     "p": {"p"},
@@ -107,7 +110,7 @@ class _LineReader(HTMLParser):
         self._block = self._open[0]
 
     def read(self, html: str) -> list[Line]:
-        self.feed(html)
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             self.close()
         self._end_line()

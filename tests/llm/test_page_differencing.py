@@ -64,6 +64,12 @@ def test_markup(page, expected):
     assert [line.text for line in text_lines(page) if line.zone != FURNITURE] == expected
 
 
+def test_character_references_of_any_length_are_decoded():
+    zeros, nines = "0" * 5000, "9" * 5000
+    page = f"<p title='&#{nines};'>&#{zeros}65; &#{nines}; &#{zeros}; &#{zeros}128512;"
+    assert [line.text for line in text_lines(page)] == ["A \ufffd \ufffd 😀"]
+
+
 def test_templates_without_markup_hints_go_by_differencing_alone(spark):
     sections = ["blog", "news", "shop"]
     rows = [
