@@ -97,6 +97,7 @@ class _Element:
     unseen: bool = False
     in_link: bool = False
     heading: int = 0
+    around_heading: "_Element | None" = None
 
 
 class _LineReader(HTMLParser):
@@ -161,6 +162,7 @@ class _LineReader(HTMLParser):
         child.slot = crc32(f"{tag} {attributes.get('class')}".encode(), parent.slot)
         if tag in _HEADINGS:
             child.box, child.heading = parent.heading_box, int(tag[1])
+            child.around_heading = parent.around_heading or parent
         elif tag == "article" or attributes.get("itemprop") == "articleBody":
             child.zone = ARTICLE
         elif tag == "main" or attributes.get("role") == "main":
@@ -189,7 +191,7 @@ class _LineReader(HTMLParser):
             block = self._block
             if block.heading > 1 and _COMMENTS_HEADING.fullmatch(text):
                 # The rest of the element around such a heading is comments.
-                around = next(element for element in reversed(self._open) if not element.heading)
+                around = block.around_heading
                 block.box = around.box = around.heading_box = _Box(len(self._lines))
             is_menu = (
                 self._linked

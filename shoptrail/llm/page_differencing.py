@@ -5,7 +5,7 @@ in the same order, are not their articles. What changes from page to page and st
 such as adverts and comments, is known by its markup, or by lying outside the headline's element.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import repeat
 from os.path import commonprefix
@@ -57,11 +57,19 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
 
 
 def _prefix_lengths(own: list[int], other: list[int]) -> np.ndarray:
-    """The length of the longest common subsequence of ``own`` and each prefix of ``other``."""
-    items, lengths = np.array(other), np.zeros(len(other) + 1, np.int32)
-    for item in own:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (items == item)))
-    return lengths
+    """The length of the longest common subsequence of ``own`` and each prefix of ``other``.
+
+    Only equal items cost time (Hunt and Szymanski, 1977). ``ends`` holds, for each length, the
+    earliest place in ``other`` at which a common subsequence of that length ends.
+    """
+    listed = defaultdict(list)
+    for place, item in enumerate(other):
+        listed[item].append(place)
+    matches = {item: np.array(listed[item]) for item in listed.keys() & own}
+    ends = np.full(len(other), len(other))
+    for places in (matches[item] for item in own if item in matches):
+        np.minimum.at(ends, ends.searchsorted(places), places)
+    return ends.searchsorted(np.arange(len(other) + 1))
 
 
 def difference(page: dict, partners: int) -> tuple[list[int], int, list[int]]:

@@ -37,6 +37,12 @@ def test_the_alignment_is_a_longest_common_subsequence():
         assert len(picked) == longest(picked, other) == longest(own, other)
 
 
+def test_very_long_pages_are_aligned_whole():
+    lines = list(range(200_000))
+    moved = [lines[-1], *lines[1:-1], lines[0]]
+    assert common_subsequence(lines, moved) == lines[1:-1]
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
@@ -57,8 +63,9 @@ def test_the_alignment_is_a_longest_common_subsequence():
         ("<div><p>kept<h3>3 Comments</h3><p>gone</div><p>after", ["kept", "after"]),
         ("<p hidden>a</p><form>b</form><a href=x>Home</a> | <a href=y>Shop</a><p>kept", ["kept"]),
         ("</div></p><div>" * 5000 + "<![junk]>deep <a href='cut", ["deep"]),
+        ("<p>kept<div>" + "<h2>" * 20_000 + "Comments<br>" * 20_000 + "</div>end", ["kept", "end"]),
     ],
-    ids=["text", "unseen", "headers", "names", "open tags", "comments", "menus", "broken"],
+    ids=["text", "unseen", "headers", "names", "open tags", "comments", "menus", "broken", "nest"],
 )
 def test_markup(page, expected):
     assert [line.text for line in text_lines(page) if line.zone != FURNITURE] == expected
