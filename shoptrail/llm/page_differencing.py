@@ -5,16 +5,20 @@ in the same order, are not their articles. What changes from page to page and st
 such as adverts and comments, is known by its markup, or by lying outside the headline's element.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import repeat
+import pickle
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice, repeat
+from operator import itemgetter
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
@@ -32,8 +36,20 @@ _WITNESSES = 3
 # A marked region is taken for the whole article if it has this share of the remaining text.
 _REGION_SHARE = 0.25
 
+# Near copies differ in at most this share of their text.
+_COPY_DIFFERENCE = 0.2
+# Fewer differing bytes than this in a slot are a counter or a date rather than an article.
+_ARTICLE_BYTES = 100
+
 _PROPERTIES = ("hashes", "sizes", *Line._fields[1:])
 
+# What other ranges need to know of the page that stands for a run.
+_HEAD = {"page_id": "long", "host": "string", "path": "string", "table": "binary"}
+
+# A run that waits for the runs after it goes to a temporary file beyond this many bytes.
+_RUN_MEMORY = 8 << 20
+_BATCH_ROWS = 256
+
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     """The places in ``own`` of a longest common subsequence, in linear space (Hirschberg, 1975)."""
@@ -72,17 +88,48 @@ def _prefix_lengths(own: list[int], other: list[int]) -> np.ndarray:
     return ends.searchsorted(np.arange(len(other) + 1))
 
 
+def _is_repeated(page: dict, other: dict) -> bool:
+    """Whether ``other`` has nearly all of the page's text, and the rest is no article itself."""
+    zones, sizes, known = page["zone"], page["sizes"], set(other["hashes"])
+    missing = [size * (line not in known) for line, size in zip(page["hashes"], sizes)]
+
+    def total(amounts: list[int], places: list[int]) -> int:
+        return sum(amounts[place] for place in places)
+
+    body = marked = [place for place, zone in enumerate(zones) if zone != FURNITURE]
+    for zone in (MAIN, ARTICLE):
+        marked = [place for place in marked if zones[place] >= zone] or marked
+        if total(sizes, marked) >= _REGION_SHARE * total(sizes, body):
+            body = marked
+    if any(total(missing, part) > _COPY_DIFFERENCE * total(sizes, part) for part in (body, marked)):
+        return False
+
+    # A short article in a large template is a small difference too, but stands out in its slot.
+    own, longest_shared = Counter(), Counter()
+    for place in body:
+        if zones[place] != ARTICLE:
+            slot = page["slot"][place]
+            own[slot] += missing[place]
+            longest_shared[slot] = max(longest_shared[slot], sizes[place] - missing[place])
+    return all(size < max(_ARTICLE_BYTES, 2 * longest_shared[slot]) for slot, size in own.items())
+
+
+def _are_copies(page: dict, other: dict) -> bool:
+    return _is_repeated(page, other) and _is_repeated(other, page)
+
+
 def difference(page: dict, partners: int) -> tuple[list[int], int, list[int]]:
     """The places of a page's article lines, how many lines were shared, and with which pages."""
     zones, sizes = page["zone"], page["sizes"]
 
     def nearness(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
+        return -len(commonprefix([page["path"], other["path"]])), other["distance"]
 
     def content(places: Sequence[int]) -> int:
         return sum(sizes[place] for place in places if zones[place] != FURNITURE)
 
-    others = sorted(page["others"], key=nearness)
+    same_article = _is_repeated if ARTICLE in zones else _are_copies
+    others = sorted((o for o in page["others"] if not same_article(page, o)), key=nearness)
     alignments = [common_subsequence(page["hashes"], other["hashes"]) for other in others]
     # A page that leaves far less than the others do carries the same article, and is no partner.
     remains = [content(range(len(zones))) - content(aligned) for aligned in alignments]
@@ -127,19 +174,16 @@ def _around_headline(page: dict, kept: list[int]) -> list[int]:
 
 
 def _parse(html: Column) -> Column:
-    """A page as an array per property of its lines, and their compressed ``text``."""
-    arrays = dict.fromkeys(_PROPERTIES, pa.list_(pa.int64()))
-    result = pa.struct({**arrays, "text": pa.binary()})
+    """A page as a ``table`` of numbers with each line's properties, and its compressed ``text``."""
+    result = pa.struct({"table": pa.binary(), "text": pa.binary()})
 
-    def parsed(page: bytes, compressor: ZstdCompressor) -> dict:
+    def parsed(page: bytes, compressor: ZstdCompressor) -> tuple[bytes, bytes]:
         lines = text_lines(page.decode("utf-8-sig", "replace"))
         texts = [line.text.encode() for line in lines]
-        return {
-            **dict(zip(Line._fields, zip(*lines) if lines else repeat(()))),
-            "hashes": [xxh64_intdigest(text) >> 1 for text in texts],
-            "sizes": list(map(len, texts)),
-            "text": compressor.compress(b"\n".join(texts)),
-        }
+        table = [
+            (xxh64_intdigest(text) >> 1, len(text), *line[1:]) for text, line in zip(texts, lines)
+        ]
+        return np.array(table, "<i8").T.tobytes(), compressor.compress(b"\n".join(texts))
 
     @F.arrow_udf(from_arrow_type(result))
     def page_lines(pages: pa.Array) -> pa.Array:
@@ -148,54 +192,159 @@ def _parse(html: Column) -> Column:
     return page_lines(html)
 
 
+def _unpacked(table: bytes) -> dict:
+    """A list per property of the lines in a page's ``table``."""
+    columns = np.frombuffer(table, "<i8").reshape(len(_PROPERTIES), -1)
+    return dict(zip(_PROPERTIES, columns.tolist()))
+
+
+def _in_runs(pages: Iterable[dict]) -> Iterator[tuple[dict, bool]]:
+    """A range's own pages, each with whether it is the head of a run, which is its first page.
+
+    A run is a host's consecutive copies and near copies, or a page without any. It may be of any
+    length and cross any number of ranges.
+    """
+    previous = {"host": None}
+    for page in pages:
+        page |= _unpacked(page["table"])
+        if not page["is_guest"]:
+            same_host = page["host"] and page["host"] == previous["host"]
+            yield page, not (same_host and _are_copies(page, previous))
+        previous = page
+
+
+def _with_others(pages: Iterator[dict], reach: int) -> Iterator[dict]:
+    """A range's own pages, with the heads of the ``reach`` runs on either side as ``others``.
+
+    The first row brings the heads that lie ``before`` and ``after`` the range.
+    """
+    first = next(pages)
+    heads, after = (
+        [head | _unpacked(head["table"]) for head in first.pop(side)] for side in ("before", "after")
+    )
+    waiting = deque()
+
+    def oldest_run() -> Iterator[dict]:
+        own = len(heads) - len(waiting)
+        others = [
+            head | {"distance": distance}
+            for side in (heads[:own][::-1], heads[own + 1 :] + after)
+            for distance, head in enumerate(side[:reach])
+            if head["host"] and head["host"] == heads[own]["host"]
+        ]
+        del heads[: max(own - reach, 0)]
+        with waiting.popleft() as run:
+            end = run.tell()
+            run.seek(0)
+            while run.tell() < end:
+                yield pickle.load(run) | {"others": others}
+
+    for page, is_head in _in_runs(chain([first], pages)):
+        if is_head:
+            heads.append(page)
+        if is_head or not waiting:
+            waiting.append(SpooledTemporaryFile(_RUN_MEMORY))
+        pickle.dump(page, waiting[-1])
+        if len(waiting) > reach:
+            yield from oldest_run()
+    while waiting:
+        yield from oldest_run()
+
+
+def _heads_around(ranged: DataFrame, reach: int) -> DataFrame:
+    """The heads of the nearest runs ``before`` and ``after`` each ``range``, however far away."""
+
+    def ends(rows: Iterator[dict]) -> Iterator[dict]:
+        for number, pages in groupby(rows, itemgetter("range")):
+            # One more is kept at the end, as the last run may go on in the next range.
+            first, last = [], deque(maxlen=reach + 1)
+            for page in (page for page, is_head in _in_runs(pages) if is_head):
+                last.append({name: page[name] for name in _HEAD})
+                if len(first) < reach:
+                    first.append(last[-1])
+            yield {"range": number, "first": first, "last": list(last)}
+
+    def carried(rows: Iterator[dict]) -> list[dict]:
+        ranges, before, after = sorted(rows, key=itemgetter("range")), [], []
+        for row in ranges:
+            row["before"], before = before, (before + row["last"])[-reach - 1 :]
+        for row in reversed(ranges):
+            row["after"], after = after, (row["first"] + after)[:reach]
+        return ranges
+
+    heads = f"array<struct<{', '.join(map(': '.join, _HEAD.items()))}>>"
+    one_per_range = _map_rows(ranged, ends, f"range int, first {heads}, last {heads}")
+    return _map_rows(
+        one_per_range.repartition(1), carried, f"range int, before {heads}, after {heads}"
+    )
+
+
+def _map_rows(
+    rows: DataFrame, step: Callable[[Iterator[dict]], Iterable[dict]], columns: str
+) -> DataFrame:
+    """Pass each partition's rows through ``step``, in order."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = iter(step(row for batch in batches for row in batch.to_pylist()))
+        while part := list(islice(found, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(part, arrow_schema)
+
+    return rows.mapInArrow(mapped, schema)
+
+
 def extract_main_text(pages: DataFrame, partners: int = 4, separator: str = " ") -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text``, ``n_shared_lines`` and ``partner_ids``.
 
     A host's pages are sorted by path, in ranges that split a large host over many tasks. Each page
     is aligned with the ``partners`` nearest ones that are not copies of it, and loses the lines
-    that it shares with them. The text is its other blocks, joined by ``separator``.
+    that it shares with them. A run of copies or near copies counts as one page, however long it is.
+    The text is the page's other blocks, joined by ``separator``.
 
     Null or empty html gives an empty text, and broken or very long html is read as far as it goes.
     A page without a host, or alone on it, is judged by its markup only. Pages with the same address
     are ordered by id, repeated rows each get their row, and other columns are ignored.
     """
 
-    result = pa.struct(
-        {"text": pa.string(), "n_shared_lines": pa.int32(), "partner_ids": pa.list_(pa.int64())}
-    )
-
-    def article(page: dict, decompressor: ZstdDecompressor) -> tuple[str, int, list[int]]:
-        kept, shared, partner_ids = difference(page, partners)
-        lines = decompressor.decompress(page["text"]).decode().split("\n")
-        return separator.join(lines[place] for place in kept), shared, partner_ids
-
-    @F.arrow_udf(from_arrow_type(result))
-    def differenced(found: pa.Array) -> pa.Array:
+    def articles(rows: Iterator[dict]) -> Iterator[dict]:
         decompressor = ZstdDecompressor()
-        return pa.array((article(page.as_py(), decompressor) for page in found), result)
+        for _, in_range in groupby(rows, itemgetter("range")):
+            for page in _with_others(in_range, partners):
+                kept, shared, partner_ids = difference(page, partners)
+                lines = decompressor.decompress(page["text"]).decode().split("\n")
+                yield {
+                    "page_id": page["page_id"],
+                    "url": page["url"],
+                    "text": separator.join(lines[place] for place in kept),
+                    "n_shared_lines": shared,
+                    "partner_ids": partner_ids,
+                }
 
     host, path = (F.regexp_extract(whole_text("url"), _URL, group) for group in (1, 2))
     parsed = pages.select(
         "page_id",
-        "url",
+        F.col("url").cast("binary"),
         F.nullif(F.lower(host), F.lit("")).alias("host"),
         path.alias("path"),
         F.concat_ws("\t", F.lower(host), path, F.format_string("%020d", "page_id")).alias("key"),
         _parse(F.col("html")).alias("lines"),
     )
-    in_order = Window.partitionBy("range").orderBy("key")
-    outline = F.struct("page_id", "host", "path", "rank", "lines.hashes")
-    nearby = F.collect_list(outline).over(in_order.rowsBetween(-partners, partners))
-    others = F.filter(
-        "nearby", lambda other: (other["host"] == F.col("host")) & (other["rank"] != F.col("rank"))
-    )
-    page = F.struct("path", "rank", "lines.*", others.alias("others"))
-    return (
-        overlapping_ranges(parsed, "key", partners)
+    # Breaking ties by the whole row makes both readings below see one order and share one shuffle.
+    order = ["range", "key", "tie"]
+    ranged = (
+        overlapping_ranges(parsed, "key", 1)
         .repartitionById(shuffle_partitions(pages.sparkSession), "range")
-        .withColumn("rank", F.row_number().over(in_order))
-        .withColumn("nearby", nearby)
-        .where("NOT is_guest")
-        .withColumn("article", differenced(page))
-        .select("page_id", "url", "article.*")
+        .withColumn("tie", F.xxhash64("url", "lines"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("range").orderBy("key", "tie")))
+        .select("*", "lines.*")
+        .drop("lines")
+    )
+    around = _heads_around(ranged.sortWithinPartitions(order), partners).withColumn("rank", F.lit(1))
+    joined = ranged.join(F.broadcast(around), ["range", "rank"], "left")
+    columns = (
+        f"page_id {dict(parsed.dtypes)['page_id']}, url binary,"
+        " text string, n_shared_lines int, partner_ids array<long>"
     )
+    found = _map_rows(joined.sortWithinPartitions(order), articles, columns)
+    return found.withColumn("url", F.col("url").cast("string"))

@@ -115,6 +115,42 @@ def test_a_copy_or_another_host_takes_nothing_from_an_article(spark):
     assert found == dict(enumerate([*articles[:3], f"Welcome to a {prose(1)} All of a is ours"]))
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_every_page_in_a_run_of_copies_meets_the_different_pages_beyond_it(spark, tag):
+    stories = [0] * 20 + [1, 2] + [3] * 150 + [4] + [5] * 20
+    rows, expected, story_of = [], [], {}
+    for host in ("exact", "near"):
+        for story in stories:
+            n = len(rows)
+            lines = [prose(story), *[f"{n} views"] * (host == "near")]
+            article = f"<{tag}><p>{'<p>'.join(lines)}</{tag}>"
+            rows.append((n, f"{host}/{story}?utm={n}", unmarked_page(host, article)))
+            expected.append((n, " ".join(lines), 2))
+            story_of[n] = story
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((row.page_id, row.text, row.n_shared_lines) for row in found) == expected
+    for row in found:
+        own = story_of[row.page_id]
+        nearest = sorted(range(6), key=lambda story: abs(story - own))[1:5]
+        assert [story_of[partner] for partner in row.partner_ids] == nearest
+
+
+def test_near_copies_that_are_alone_on_their_host_keep_their_article(spark):
+    rows = [
+        (n, f"{tag}/story?utm={n}", f"<{tag}><p>{prose(0)}<p>{n} views</{tag}>")
+        for n, tag in enumerate(["div", "article"] * 20)
+    ]
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA))
+    assert_rows(found.select("page_id", "text"), [(n, f"{prose(0)} {n} views") for n in range(40)])
+
+
+def test_short_articles_in_a_large_template_are_no_copies(spark):
+    template = "".join(f"<div>{prose(100 + n)}</div>" for n in range(30))
+    rows = [(n, f"a/{n}", f"{template}<p>{prose(n, 24)}") for n in range(20)]
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA))
+    assert_rows(found.select("page_id", "text"), [(n, prose(n, 24)) for n in range(20)])
+
+
 def test_inside_a_marked_article_only_what_all_partners_share_goes(spark):
     def page(n):
         return f"<article><p>{prose(n)}<p>{'A quote' * (n < 2)}<p>Tell your friends</article>"
