@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shoptrail.llm.frames import constants, running_totals, stored
 from shoptrail.llm.round_robin import DeficitRoundRobin
 from shoptrail.llm.tokens import TextEncoder, Vocabulary, binaries, offsets_and_bytes
-from shoptrail.workspace import shuffle_partitions
+from shoptrail.operators.joins import lookup_join
+from shoptrail.workspace import materialize_with, shuffle_partitions
 
 PIECE_SCHEMA = (
     "doc_id long, source string, doc_tokens long, place long,"
@@ -25,8 +26,9 @@ class PackSettings:
     """The sequence ``length``, the id that ends a document, and how sequences are scheduled.
 
     ``min_run`` is the fewest tokens for which a source enters a sequence. The ``max_queues``
-    largest sources get a queue each, and all others share one. A task schedules
-    ``windows_per_task`` sequences at a time.
+    largest sources get a queue each. All others share one that has the sum of their weights, and
+    take turns in it by their weights, a document at a time. A task schedules ``windows_per_task``
+    sequences at a time.
     """
 
     length: int = 2048
@@ -64,9 +66,15 @@ def pack(
     largest = dict(sizes.orderBy(F.desc("tokens"), "source").limit(settings.max_queues).collect())
     listed = constants([{"source": source} for source in largest], "struct<source: string>")
     queue = F.nullif(F.array_position(listed, F.struct("source")), F.lit(0))
+    rows = encoded.select("row", "doc_id", "source", "doc_tokens", "turn", queue.alias("queue"))
+    in_order, shared_weight = ["turn", "doc_id"], None
+    if len(largest) == settings.max_queues:
+        sharing, shared_weight = _take_turns(rows.where("queue IS NULL"), weights)
+        rows = rows.where("queue IS NOT NULL").unionByName(sharing, allowMissingColumns=True)
+        in_order = ["due", *in_order]
     queued, totals = running_totals(
-        encoded.select("row", "doc_id", "doc_tokens", "turn", queue.alias("queue")),
-        [F.asc_nulls_last("queue"), "turn", "doc_id"],
+        rows.drop("source"),
+        [F.asc_nulls_last("queue"), *in_order],
         doc_start=F.col("doc_tokens"),
         place=F.lit(1),
     )
@@ -77,7 +85,8 @@ def pack(
     shares = lengths
     if weights:
         least = min(weights.values())
-        shares = [*(weights.get(source, least) for source in largest), least][: len(lengths)]
+        own = [weights.get(source, least) for source in largest]
+        shares = [*own, shared_weight][: len(lengths)]
     runs = _schedule(docs.sparkSession, lengths, shares, settings)
     return (
         encoded.join(_cuts(queued, runs, settings.length).hint("merge"), "row")
@@ -134,6 +143,33 @@ def _encode(docs: DataFrame, order: Column | None, vocabulary: Vocabulary) -> Da
     )
 
 
+def _take_turns(
+    rows: DataFrame, weights: Mapping[str | None, float] | None
+) -> tuple[DataFrame, float | None]:
+    """The documents of one queue with the time each is ``due``, and their sources' total weight.
+
+    A document is due when its source, served at the rate of its weight, reaches its middle.
+    """
+    keyed = rows.withColumn("key", F.to_json(F.struct("source")))
+    summed, _ = running_totals(keyed, ["key", "turn", "doc_id"], before=F.col("doc_tokens"))
+    sources = summed.groupBy("key").agg(
+        F.min("before").alias("origin"),
+        F.count("*").alias("docs"),
+        F.sum("doc_tokens").alias("rate"),
+    )
+    if weights:
+        given = rows.sparkSession.createDataFrame(
+            [(source, float(weight)) for source, weight in weights.items()],
+            "source string, rate double",
+        ).select(F.to_json(F.struct("source")).alias("key"), "rate")
+        least = float(min(weights.values()))
+        sources = sources.drop("rate").join(given, "key", "left").fillna({"rate": least})
+    sources, totals = materialize_with(sources, rate=F.sum("rate"))
+    due = F.expr("(before - origin + doc_tokens / 2) / rate").alias("due")
+    timed = lookup_join(summed, sources, "key", weight="docs").select(*rows.columns, due)
+    return timed, totals["rate"]
+
+
 def _schedule(
     spark: SparkSession, lengths: list[int], weights: list[float], settings: PackSettings
 ) -> DataFrame:

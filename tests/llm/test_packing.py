@@ -71,6 +71,23 @@ def test_windows_follow_the_weights_until_a_source_runs_dry(spark):
     assert set(shares[:40]) == {(32, 32, 64)} and set(shares[-20:-10]) == {(64, 64, None)}
 
 
+@pytest.mark.parametrize("weights", [None, {"a": 1, "e": 2, "f": 3, None: 2}])
+def test_sources_that_share_a_queue_keep_their_proportions(spark, weights):
+    sources = ["a", "b", "c", "d", "e", "f", None]
+    listed = [source for source in sources for _ in range(130 if source in ("a", "b") else 100)]
+    docs = documents(spark, [(n, prose(0, 8), "en", source) for n, source in enumerate(listed)])
+    settings = PackSettings(length=128, min_run=1, max_queues=2)
+    pieces = pack(docs, jobs.tokenizer_file(), weights, settings=settings).collect()
+    size = pieces[0].doc_tokens
+    assert sum(piece.length for piece in pieces) == size * len(listed)
+
+    rates = {source: weights.get(source, 1) for source in sources} if weights else Counter(listed)
+    for windows in (10, 20, 30):
+        for source, rate in rates.items():
+            served = sum(p.length for p in pieces if p.source == source and p.sequence_id < windows)
+            assert served == pytest.approx(128 * windows * rate / sum(rates.values()), abs=size)
+
+
 def test_odd_documents_come_back_whole_from_their_pieces_and_sequences(spark):
     settings = PackSettings(length=100, max_queues=3, windows_per_task=64)
     packed = pack(odd_documents(spark), jobs.tokenizer_file(), settings=settings)
