@@ -29,6 +29,9 @@ _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 # How the access tokens of widely used services begin.
 _TOKEN_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|[sr]k_(?:live|test)_|sk-|xox[abpr]-"
 
+# The time to permute a value grows with the square of its length, so a longer secret goes in parts.
+_SECRET_PART = 512
+
 # Every kind of value has one of these in its line, and most lines have none.
 _TELLTALE = "[0-9@:=_-]|A(?:KIA|SIA|Iza)"
 
@@ -151,8 +154,17 @@ def _email(value: str, cipher: Cipher) -> str:
 
 
 def _secret(value: str, cipher: Cipher) -> str:
+    """A long secret is cut into even parts, of which each has a permutation of its own."""
     label, secret = re.fullmatch(rf"([^:=]+[:=][ \"']*|{_TOKEN_PREFIX})(.*)", value).groups()
-    return label + _characters(secret, cipher, "secret", _SECRET_ALPHABETS)
+    size = len(secret)
+    if size <= _SECRET_PART:
+        return label + _characters(secret, cipher, "secret", _SECRET_ALPHABETS)
+    count = -(-size // _SECRET_PART)
+    parts = (secret[size * n // count : size * (n + 1) // count] for n in range(count))
+    return label + "".join(
+        _characters(part, cipher, f"part {n} of secret {size}", _SECRET_ALPHABETS)
+        for n, part in enumerate(parts)
+    )
 
 
 # Hex letters map to hex letters, so that a hex token stays one.
@@ -164,10 +176,10 @@ _KINDS = (
     (
         "secret",
         r"(?i:\w{0,24}?(?:token|secret|password|passwd|api[_-]?key|access[_-]?key))[\"']? ?"
-        r"(?:= ?[\"']?|: ?[\"']|: ?(?=[\w+/-]*\d))[\w+/-]{8,512}",
+        r"(?:= ?[\"']?|: ?[\"']|: ?(?=[\w+/-]*\d))[\w+/-]{8,}",
         _secret,
     ),
-    ("secret", rf"(?:{_TOKEN_PREFIX})[\w-]{{16,512}}", _secret),
+    ("secret", rf"(?:{_TOKEN_PREFIX})[\w-]{{16,}}", _secret),
     ("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
     ("ip", r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ipv4),
     (
