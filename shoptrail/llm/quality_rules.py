@@ -22,7 +22,8 @@ FEATURES = {
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.05,
     "sqrt(n_repeat_words / n_words)": 0.2,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
+    # Among texts without duplicate lines, half of the lines exceed the limit and a third do not.
+    "sqrt(n_dup_lines / n_lines)": 0.125,
 }
 
 

@@ -78,6 +78,21 @@ def test_a_document_is_judged_among_its_peers_and_odd_ones_get_a_verdict(spark):
     )
 
 
+def test_mostly_duplicate_lines_reject_a_text_by_themselves(spark):
+    def with_refrain(seed, times):
+        # Junk made up for the test: one short line again and again, in no repeated window.
+        words = prose(seed, 160).split()
+        lines = [" ".join(words[at : at + 40]) for at in range(0, 160, 40)]
+        return "\n".join(line + "\nbelsha" * count for line, count in zip(lines, times))
+
+    rows = [(n, with_refrain(n, [0, 0, 0, 0])) for n in range(100)]
+    rows += [(100, with_refrain(100, [1, 0, 0, 1])), (101, with_refrain(101, [2, 2, 2, 1]))]
+    assert_rows(
+        judge_documents(documents(spark, rows)).select("doc_id", "n_repeat_words", "kept"),
+        [(n, 0, n != 101) for n in range(102)],
+    )
+
+
 def test_a_corpus_too_small_to_model_is_left_to_the_base_rules(spark):
     judged = judge_documents(
         documents(spark, [(1, prose(1).upper()), (2, "again " * 50), ODD_ROWS[-1]])
