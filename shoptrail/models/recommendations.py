@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shoptrail.mining.graphs import both_directions, click_successors
 from shoptrail.operators.cleaning import ABSENT_ID, count_copies
 from shoptrail.operators.fanout import count_up
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import HOT_SHARE, lookup_join
 from shoptrail.operators.ordering import number_by, top_k
-from shoptrail.workspace import materialize, materialize_with
+from shoptrail.workspace import materialize, materialize_with, tasks_for
 
 # The taste of the whole shop counts as this many clicks of each user.
 SHOP_CLICKS = 15
@@ -33,44 +33,77 @@ def recommend_products(actions: DataFrame, k: int) -> DataFrame:
     the shop times a constant. On any one shelf that rises with popularity. So going ``k`` places
     deeper into each of the user's shelves than the user has seen finds exactly the best ``k``.
     """
-    clicked = materialize(count_copies(_clicks(actions.where("user_id IS NOT NULL"), "user_id")))
+    spark = actions.sparkSession
+    clicks = _clicks(actions.where("user_id IS NOT NULL"), "user_id")
+    clicked, measured = materialize_with(count_copies(clicks), size=F.count("*"))
     catalog = _catalog(clicked)
+    tasks = tasks_for(spark, measured["size"])
     seen = materialize(
         lookup_join(
-            clicked.groupBy("user_id", "product_id").agg(F.sum("copies").alias("clicks")),
+            clicked.repartition(tasks, "user_id", "product_id")
+            .groupBy("user_id", "product_id")
+            .agg(F.sum("copies").alias("clicks")),
             catalog.select("product_id", "category", "popularity"),
             "product_id",
             weight="popularity",
+            tasks=tasks,
         )
     )
-    interests = materialize(
+    interests, totals = materialize_with(
         _on_shelves(seen)
         .groupBy("user_id", "shelf")
-        .agg(F.sum("clicks").alias("interest"), (F.count("*") + k).alias("depth"))
+        .agg(F.sum("clicks").alias("interest"), (F.count("*") + k).alias("depth")),
+        places=F.sum("depth"),
     )
+    places = totals["places"] or 0
     score = F.col("interest") * F.col("category_share") + SHOP_CLICKS * F.col("shop_share")
-    candidates = (
-        browse_shelves(interests, _shelves(catalog))
-        .join(seen, ["user_id", "product_id"], "left_anti")
-        .groupBy("user_id", "product_id")
-        .agg(F.max(score).alias("score"))
+    offers = browse_shelves(interests, _shelves(catalog), tasks_for(spark, places))
+    heavy = interests.where((F.col("shelf") == _WHOLE_SHOP) & (F.col("depth") > HOT_SHARE * places))
+    candidates = _unseen(
+        offers.select("user_id", "product_id", score.alias("score")),
+        seen.select("user_id", "product_id"),
+        [user for (user,) in heavy.select("user_id").collect()],
+        tasks_for(spark, places + measured["size"]),
     )
     best = top_k(candidates, ["user_id"], [F.desc("score"), "product_id"], k)
     return best.select("user_id", "rank_no", "product_id")
 
 
-def browse_shelves(interests: DataFrame, shelves: DataFrame) -> DataFrame:
+def _unseen(offers: DataFrame, seen: DataFrame, heavy_users: list[int], tasks: int) -> DataFrame:
+    """The best ``score`` of each product that a user is offered and has not seen.
+
+    A user's rows meet in one task, so that a ranking can cut them before the next shuffle. Only
+    those of the ``heavy_users`` are spread by product.
+    """
+    piece = F.when(F.col("user_id").isin(heavy_users), F.col("product_id")).otherwise(0)
+    return (
+        offers.withColumn("is_seen", F.lit(False))
+        .unionByName(seen.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
+        .withColumn("piece", piece)
+        .repartition(tasks, "user_id", "piece")
+        .groupBy("user_id", "piece", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or("is_seen").alias("is_seen"))
+        .where("NOT is_seen")
+        .select("user_id", "product_id", "score")
+    )
+
+
+def browse_shelves(interests: DataFrame, shelves: DataFrame, tasks: int | None = None) -> DataFrame:
     """Join each interest in a ``shelf`` to the products of its first ``depth`` places.
 
     Every user wants the top of the shop's shelf, so those places are broadcast or salted.
+    ``tasks`` is the number of partitions in which the places are listed and joined.
     """
     spot = F.concat_ws("/", "shelf", "place")
     deepest = interests.groupBy("shelf").agg(F.max("depth").alias("deepest"))
     wanted = lookup_join(shelves, deepest, "shelf").where("place <= deepest")
+    if tasks:
+        interests = interests.repartition(tasks, "user_id", "shelf")
     return lookup_join(
         count_up(interests, "depth", "place").withColumn("spot", spot),
         wanted.withColumn("spot", spot).drop("shelf", "place", "deepest"),
         "spot",
+        tasks=tasks,
     )
 
 

@@ -21,14 +21,19 @@ _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp])?i?b?")
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", weight: str | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    weight: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` that has few rows per key (inner, left, semi or anti).
 
     The lookup is computed once and measured. It is broadcast if its true size is within the
     session's broadcast threshold; otherwise both sides are shuffled and the hot keys salted.
     ``weight`` may name a lookup column that tells how many facts each key has, which saves the
-    pass over the facts that finds the hot keys.
+    pass over the facts that finds the hot keys. ``tasks`` sets the size of the shuffle.
     """
     totals = {"bytes": F.sum(_row_bytes(lookup))}
     if weight:
@@ -37,9 +42,10 @@ def lookup_join(
     if fits_broadcast(facts.sparkSession, measured["bytes"]):
         return facts.join(F.broadcast(lookup), key, how)
     if weight:
-        salting = Salting(lookup.where(F.col(weight) > HOT_SHARE * (measured["facts"] or 0)), key)
+        hot = lookup.where(F.col(weight) > HOT_SHARE * (measured["facts"] or 0))
     else:
-        salting = Salting(frequent_values(facts, key, HOT_SHARE), key)
+        hot = frequent_values(facts, key, HOT_SHARE)
+    salting = Salting(hot, key, tasks)
     return salting.join(salting.spread(facts), lookup, how)
 
 
@@ -97,12 +103,13 @@ class Salting:
     random number it comes out the same when a lost task runs again.
     """
 
-    def __init__(self, hot: DataFrame, key: str):
+    def __init__(self, hot: DataFrame, key: str, tasks: int | None = None):
         """``hot`` has the hot values of ``key``. They are known by a hash, whatever their type."""
         fingerprint = f"xxhash64(string(`{key}`))"
         listed = ", ".join(f"{value}L" for (value,) in hot.selectExpr(fingerprint).collect())
         self.keys = [key, _SALT]
-        self.salts = shuffle_partitions(hot.sparkSession)
+        self.salts = tasks or shuffle_partitions(hot.sparkSession)
+        self._tasks = tasks
         self._hot = F.expr(f"{fingerprint} IN ({listed})") if listed else F.lit(False)
         self._keyless = F.col(key).isNull()
 
@@ -116,6 +123,8 @@ class Salting:
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self._hot, self.salts - 1).otherwise(0)))
         # Without the hint, Spark might still broadcast the lookup by an estimate that is too low.
         repeated = lookup.withColumn(_SALT, every_salt).hint("merge")
+        if self._tasks:
+            spread_facts = spread_facts.repartition(self._tasks, *self.keys)
         return spread_facts.join(repeated, self.keys, how).drop(_SALT)
 
 

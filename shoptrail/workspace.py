@@ -5,6 +5,7 @@ Everything goes to storage that all executors can reach, so losing an executor l
 
 import atexit
 import logging
+import math
 import shutil
 import tempfile
 import uuid
@@ -20,6 +21,9 @@ from shoptrail.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This many rows of the raw log, the widest that the jobs group or sort, take about 60 MB.
+ROWS_PER_TASK = 250_000
+
 log = logging.getLogger(__name__)
 
 
@@ -94,6 +98,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of partitions in which to group, sort or join this many ``rows``.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that their rows take.
+    """
+    fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(fewest, math.ceil(rows / ROWS_PER_TASK))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
