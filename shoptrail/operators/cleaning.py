@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import id_list, json_object, none_if
 from shoptrail.functions.times import as_instant, day_literal, is_day, is_time, utc_day
+from shoptrail.operators.joins import HOT_SHARE, value_census
+from shoptrail.workspace import fits_one_task, tasks_for
 
 ABSENT_ID = -1
 OPTIONAL_IDS = ("user_id", "click_category_id", "click_product_id", "city_id")
@@ -107,14 +109,35 @@ def normalize_products(raw: DataFrame) -> DataFrame:
 
 
 def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per distinct value of ``columns`` (default: all), with its number of ``copies``."""
-    return rows.groupBy(*(columns or rows.columns)).agg(F.count("*").alias("copies"))
+    """One row per distinct value of ``columns`` (default: all), with its number of ``copies``.
+
+    Most rows have no copy, so combining them ahead of the shuffle would hold a whole input split in
+    memory for no gain. So a first pass counts the rows and finds the hot ones. Only those are
+    combined first; the others are shuffled as they come, into as many tasks as their number needs.
+    """
+    keys = columns or rows.columns
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(F.count("*").alias("copies"))
+
+    if rows.isStreaming:
+        return counted(rows)
+    fingerprint = F.xxhash64(*keys)
+    total, frequent = value_census(rows.select(fingerprint.alias("row")), "row", HOT_SHARE).first()
+    if fits_one_task(total):
+        return counted(rows)
+    tasks = tasks_for(rows.sparkSession, total)
+    hot = [value["item"] for value in frequent if value["count"] > 1]
+    if not hot:
+        return counted(rows.repartition(tasks, *keys))
+    is_hot = fingerprint.isin(hot)
+    return counted(rows.where(~is_hot).repartition(tasks, *keys)).union(counted(rows.where(is_hot)))
 
 
 def quality_report(
     raw: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame
 ) -> DataFrame:
-    """Count the log's invalid, valid, repeated, late and dangling rows in one scan."""
+    """Count the log's invalid, valid, repeated, late and dangling rows."""
     whole_log = raw.sparkSession.range(1).drop("id")
     return quality_counts(
         count_copies(raw), F.col("copies") - 1, whole_log, users, products, cities

@@ -81,7 +81,14 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     counters of their own, so no task has to merge them all. Only a group's share of the long tail
     causes error, which keeps a count within about a twentieth of the threshold.
     """
+    found = value_census(rows, column, share).select(F.inline("frequent"))
+    return found.select(F.col("item").alias(column), F.col("count").alias("approx_count"))
+
+
+def value_census(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """One row: the ``total`` of rows with a value, and each ``frequent`` item with its count."""
     counters = int(2 / share)
+    frequent = F.filter("top", lambda value: value["count"] >= share * F.col("total"))
     return (
         rows.where(F.col(column).isNotNull())
         .groupBy(F.pmod(F.xxhash64(column), F.lit(_COUNTER_GROUPS)))
@@ -90,9 +97,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("rows"),
         )
         .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("total"))
-        .select(F.inline("top"), "total")
-        .where(F.col("count") >= share * F.col("total"))
-        .select(F.col("item").alias(column), F.col("count").alias("approx_count"))
+        .select(F.coalesce("total", F.lit(0)).alias("total"), frequent.alias("frequent"))
     )
 
 

@@ -98,6 +98,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_one_task(rows: int) -> bool:
+    """Whether a single task may hold this many ``rows``."""
+    return rows <= ROWS_PER_TASK
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """The number of partitions in which to group, sort or join this many ``rows``.
 

@@ -6,13 +6,31 @@ from datetime import timedelta
 import pytest
 
 from shoptrail import workspace
-from shoptrail.plans import predictions
-from tests.support import action, add_rows, assert_rows, settings, utc
+from shoptrail.plans import predictions, warehouse, warehouse_sql
+from tests.support import action, add_rows, assert_matches_sql, assert_rows, settings, utc
 
 START = utc("2019-09-01 00:00:00")
 BROADCAST_LIMITS = ["10m", "-1"]
 
 
+@pytest.fixture
+def repetitive_shop(tmp_path):
+    """A log of one file, with many distinct rows, some copies and one very frequent row."""
+    rows = [
+        action(f"s{n // 20}", START + timedelta(minutes=n), page=n % 7, user=n % 3)
+        for n in range(6000)
+    ]
+    for n, row in enumerate(rows):
+        row.update(date=f"2019-09-{n % 30 + 1:02}", pay_product_ids=None if n % 33 else "1")
+    return add_rows(
+        tmp_path,
+        user_visit_action=rows + rows[::50] + [rows[1]] * 4000,
+        user_info=[dict(user_id=1)],
+        product_info=[],
+        city_info=[],
+    )
+
+
 @pytest.fixture
 def most_rows_held(spark, tmp_path_factory, monkeypatch):
     """Tells the most rows that a task which groups, sorts or joins has had to shuffle so far."""
@@ -67,3 +85,10 @@ def test_recommendations_are_scored_in_small_tasks(spark, tmp_path, most_rows_he
             ],
         )
     assert most_rows_held() < 1200
+
+
+@pytest.mark.parametrize("job", ["deduplicate_actions", "action_quality_report"])
+def test_copies_are_counted_in_small_tasks(spark, repetitive_shop, most_rows_held, job):
+    result = getattr(warehouse, job)(spark, repetitive_shop)
+    assert_matches_sql(result, repetitive_shop, getattr(warehouse_sql, job.upper()))
+    assert most_rows_held() < 700
