@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.functions.ratios import total_if
 from shoptrail.functions.times import HOUR, MINUTE, minute_key, period_number, period_start, utc_day
 from shoptrail.operators.ad_clicks import CLICK_FIELDS, is_timely
+from shoptrail.operators.cleaning import count_copies
 from shoptrail.operators.visits import number_stretches
 from shoptrail.sources.incremental import IncrementalTable, sum_per
 from shoptrail.streaming.lookups import marked_fresh, touched_by
 from shoptrail.streaming.run import StreamRun, into_table, per_batch
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, materialize_with, tasks_for
 
 _TREND_STEP = 10 * MINUTE
 _STEPS_PER_WINDOW = HOUR // _TREND_STEP
@@ -68,7 +69,7 @@ def hour_trend(clicks: DataFrame, run: StreamRun) -> DataFrame:
     """
 
     def steps(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "step", "ad_id", "user_id").agg(F.count("*").alias("clicks"))
+        return count_copies(rows).withColumnRenamed("copies", "clicks")
 
     def windows(marked: DataFrame) -> DataFrame:
         starts = F.sequence(F.col("step") - _STEPS_PER_WINDOW + 1, "step")
@@ -99,7 +100,9 @@ def hour_trend(clicks: DataFrame, run: StreamRun) -> DataFrame:
     trend = IncrementalTable(run.path("hour_trend"), like, sum_per("window_start", "ad_id"))
 
     def update(arrived: DataFrame, batch: int) -> None:
-        fresh = by_user.apply(batch, steps(arrived))
+        spark = arrived.sparkSession
+        arrived, new = materialize_with(arrived, size=F.count("*"))
+        fresh = by_user.apply(batch, steps(arrived), tasks_for(spark, new["size"]))
         near = [
             utc_day(F.timestamp_seconds(F.col("step") * _TREND_STEP + n)) for n in (-HOUR, HOUR)
         ]
@@ -107,7 +110,11 @@ def hour_trend(clicks: DataFrame, run: StreamRun) -> DataFrame:
         earlier = by_user.read(
             before=batch, within=days, only=touched_by(fresh, "ad_id", "user_id")
         )
-        trend.apply(batch, windows(marked_fresh(earlier, fresh)))
+        earlier, stored = materialize_with(earlier, size=F.count("*"))
+        tasks = tasks_for(spark, (new["size"] + stored["size"]) * _STEPS_PER_WINDOW)
+        # A user's steps on an ad meet before they are repeated per window, and then stay together.
+        marked = marked_fresh(earlier, fresh).repartition(tasks, "ad_id", "user_id")
+        trend.apply(batch, windows(marked))
 
     run.execute(hour_trend=per_batch(timely, update))
     return trend.read()

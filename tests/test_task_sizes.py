@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from shoptrail import workspace
-from shoptrail.plans import predictions, warehouse, warehouse_sql
+from shoptrail.plans import predictions, streams, streams_sql, warehouse, warehouse_sql
 from tests.support import action, add_rows, assert_matches_sql, assert_rows, settings, utc
 
 START = utc("2019-09-01 00:00:00")
@@ -92,3 +92,15 @@ def test_copies_are_counted_in_small_tasks(spark, repetitive_shop, most_rows_hel
     result = getattr(warehouse, job)(spark, repetitive_shop)
     assert_matches_sql(result, repetitive_shop, getattr(warehouse_sql, job.upper()))
     assert most_rows_held() < 700
+
+
+def test_the_hour_trend_counts_users_in_small_tasks(spark, tmp_path, most_rows_held):
+    millis = int(START.timestamp()) * 1000
+    clicks = [
+        dict(message_id=user, received_at=START, line=f"{millis} 1 1 {user} 7")
+        for user in range(1000)
+    ]
+    shop = add_rows(tmp_path, ad_click_log=clicks)
+    trend = streams.stream_ad_hour_trend(spark, shop)
+    assert_matches_sql(trend, shop, streams_sql.STREAM_AD_HOUR_TREND)
+    assert most_rows_held() < 500
