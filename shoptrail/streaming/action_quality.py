@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import is_day, parse_day
 from shoptrail.operators.cleaning import count_copies, quality_counts, rejection_reason
+from shoptrail.operators.joins import lookup_join
 from shoptrail.sources.incremental import IncrementalTable, sum_per
 from shoptrail.streaming.lookups import touched_by
 from shoptrail.streaming.run import StreamRun, per_batch
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, materialize_with, tasks_for
 
 UNKNOWN_DAY = "unknown"
 
@@ -37,11 +38,17 @@ def daily_quality(
     )
 
     def update(arrived: DataFrame, batch: int) -> None:
-        distinct = materialize(count_copies(arrived).withColumns(marks))
+        distinct, measured = materialize_with(
+            count_copies(arrived).withColumns(marks), size=F.count("*")
+        )
+        tasks = tasks_for(distinct.sparkSession, measured["size"])
         valid = distinct.where(rejection_reason().isNull())
         known = materialize(seen.read(before=batch, within=valid, only=touched_by(valid, "digest")))
-        seen.apply(batch, valid.join(known, "digest", "left_anti"))
-        marked = distinct.join(known.select("digest", F.lit(True).alias("known")), "digest", "left")
+        # A digest stands for one distinct row, which is thus its weight in the joins.
+        known = known.select("digest", F.lit(1).alias("known"))
+        unseen = lookup_join(valid, known, "digest", "left_anti", weight="known", tasks=tasks)
+        seen.apply(batch, unseen, tasks)
+        marked = lookup_join(distinct, known, "digest", "left", weight="known", tasks=tasks)
         repeats = F.col("copies") - F.col("known").isNull().cast("int")
         days = distinct.select("filed_day").distinct()
         counts.apply(batch, quality_counts(marked, repeats, days, users, products, cities))

@@ -1,12 +1,14 @@
 """Jobs must cut their rows into more tasks as they grow, not hold more of them in each task."""
 
 import json
+import shutil
 from datetime import timedelta
 
 import pytest
 
 from shoptrail import workspace
 from shoptrail.plans import predictions, streams, streams_sql, warehouse, warehouse_sql
+from shoptrail.streaming.run import StreamRun
 from tests.support import action, add_rows, assert_matches_sql, assert_rows, settings, utc
 
 START = utc("2019-09-01 00:00:00")
@@ -104,3 +106,16 @@ def test_the_hour_trend_counts_users_in_small_tasks(spark, tmp_path, most_rows_h
     trend = streams.stream_ad_hour_trend(spark, shop)
     assert_matches_sql(trend, shop, streams_sql.STREAM_AD_HOUR_TREND)
     assert most_rows_held() < 500
+
+
+@pytest.mark.parametrize("limit", BROADCAST_LIMITS)
+def test_a_batch_that_comes_twice_is_checked_in_small_tasks(
+    spark, repetitive_shop, most_rows_held, limit
+):
+    log = f"{repetitive_shop}/user_visit_action.parquet"
+    shutil.copyfile(f"{log}/0.parquet", f"{log}/1.parquet")
+    run = StreamRun(f"{repetitive_shop}/out", files_per_batch=1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        counts = streams.stream_action_quality(spark, repetitive_shop, run=run)
+    assert_matches_sql(counts, repetitive_shop, streams_sql.STREAM_ACTION_QUALITY)
+    assert most_rows_held() < 2000
