@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.ratios import total_if
 from shoptrail.mining.graphs import Edges
-from shoptrail.operators.cleaning import action_kinds, count_copies
+from shoptrail.operators.cleaning import action_kinds
 from shoptrail.operators.joins import lookup_join
-from shoptrail.operators.pages import VIEW_ORDER, page_moves
-from shoptrail.workspace import materialize, materialize_with
+from shoptrail.operators.pages import page_moves, page_views
+from shoptrail.workspace import materialize, materialize_with, tasks_for
 
 _STEPS_PER_CHECKPOINT = 3
 
@@ -23,15 +23,16 @@ def payment_probability(actions: DataFrame, steps: int) -> DataFrame:
         .groupBy("session_id")
         .agg(F.min("action_time").alias("paid_at"))
     )
+    views, measured = materialize_with(page_views(actions), size=F.count("*"))
+    tasks = tasks_for(actions.sparkSession, measured["size"])
     before_paying = (
-        lookup_join(actions.select("session_id", *VIEW_ORDER), first_payments, "session_id", "left")
+        lookup_join(views, first_payments, "session_id", "left", tasks=tasks)
         .where("paid_at IS NULL OR action_time < paid_at")
         .withColumn("pays", F.col("paid_at").isNotNull())
     )
-    session = ["session_id", "pays"]
     pays_next = F.col("pays") & F.col("to_page").isNull()
     chain, totals = materialize_with(
-        page_moves(count_copies(before_paying, *session, *VIEW_ORDER), session)
+        page_moves(before_paying, ["session_id", "pays"], tasks=tasks)
         .groupBy("from_page", "to_page")
         .agg(F.sum("moves").alias("count"), total_if(pays_next, F.col("moves")).alias("paying")),
         size=F.count("*"),

@@ -31,14 +31,21 @@ def top_k(rows: DataFrame, keys: Sequence[str], best: Sequence[Column | str], k:
 
 
 def with_neighbors(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **offsets: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    tasks: int | None = None,
+    **offsets: int,
 ) -> DataFrame:
     """Add, for each named offset, the ``order`` values of the row that far ahead (or behind).
 
     ``order`` must tell all rows of a key apart. Each new column is a struct, or null where the key
-    has no such row.
+    has no such row. ``tasks`` is the number of partitions to sort in, by default the session's.
     """
 
+    def dealt(part: DataFrame, *by: Column | str) -> DataFrame:
+        return part.repartition(tasks, *by) if tasks else part
+
     def has_row(offset: int, window: WindowSpec) -> Column:
         return F.lead(F.lit(True), offset, False).over(window)
 
@@ -53,9 +60,9 @@ def with_neighbors(
 
     # A neighbor that is missing in the slice is near an edge of another slice. So the edge rows
     # alone meet again under the bare key. Both branches read the same shuffle.
-    sliced = rows.withColumns({**found, "_inner": is_inner})
+    sliced = dealt(rows, *keys, _time_slice(order)).withColumns({**found, "_inner": is_inner})
     in_key = Window.partitionBy(*keys).orderBy(*order)
-    edges = sliced.where("NOT _inner").withColumns(
+    edges = dealt(sliced.where("NOT _inner"), *keys).withColumns(
         {name: F.coalesce(name, row_at(offset, in_key)) for name, offset in offsets.items()}
     )
     return sliced.where("_inner").union(edges).drop("_inner")

@@ -29,7 +29,10 @@ def with_adjacent_views(views: DataFrame, **offsets: int) -> DataFrame:
 
 
 def page_moves(
-    views: DataFrame, keys: Sequence[str] = ("session_id",), order: Sequence[str] = VIEW_ORDER
+    views: DataFrame,
+    keys: Sequence[str] = ("session_id",),
+    order: Sequence[str] = VIEW_ORDER,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Where each action leads: ``moves`` actions go ``from_page`` ``to_page`` at ``action_time``.
 
@@ -40,7 +43,7 @@ def page_moves(
     )
     staying = F.struct(F.col("page_id").alias("to_page"), (F.col("copies") - 1).alias("moves"))
     return (
-        with_neighbors(views, keys, order, next=1)
+        with_neighbors(views, keys, order, tasks, next=1)
         .select(
             *keys,
             "action_time",

@@ -7,7 +7,15 @@ from datetime import timedelta
 import pytest
 
 from shoptrail import workspace
-from shoptrail.plans import predictions, streams, streams_sql, warehouse, warehouse_sql
+from shoptrail.plans import (
+    discovery,
+    discovery_sql,
+    predictions,
+    streams,
+    streams_sql,
+    warehouse,
+    warehouse_sql,
+)
 from shoptrail.streaming.run import StreamRun
 from tests.support import action, add_rows, assert_matches_sql, assert_rows, settings, utc
 
@@ -119,3 +127,14 @@ def test_a_batch_that_comes_twice_is_checked_in_small_tasks(
         counts = streams.stream_action_quality(spark, repetitive_shop, run=run)
     assert_matches_sql(counts, repetitive_shop, streams_sql.STREAM_ACTION_QUALITY)
     assert most_rows_held() < 2000
+
+
+@pytest.mark.parametrize("limit", BROADCAST_LIMITS)
+def test_moves_toward_a_payment_are_found_in_small_tasks(
+    spark, repetitive_shop, most_rows_held, limit
+):
+    few = {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.shuffle.partitions": "2"}
+    with settings(spark, few):
+        values = discovery.page_payment_probability(spark, repetitive_shop)
+    assert_matches_sql(values, repetitive_shop, discovery_sql.PAGE_PAYMENT_PROBABILITY)
+    assert most_rows_held() < 1200
