top_page_paths: shuffle short sessions once

Symptom: top_page_paths wrote ten times its input to shuffle and read fourteen times.
Evidence: On 3 million actions (37 MB) it wrote 377 MB and read 520 MB. Every session was shuffled by view, twice by hour with its edge rows, and again for the distinct count.
Fix: Deal sessions of under 25,000 actions by session once, and count copies, neighbors and distinct paths where they land. Longer sessions keep the hourly slices, at the price of one more scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 702 -> 445 s, shuffle 4.44 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.69 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 671 -> 109 MB; at 6 GB of input CPU 2834 -> 1559 s, shuffle 27.23 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 4.13 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 617 -> 419 s, shuffle 4.44 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.69 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 671 -> 109 MB.

@@ -6,7 +6,7 @@ from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import id_list, json_object, none_if
@@ -108,12 +108,15 @@ def normalize_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
+def count_copies(rows: DataFrame, *columns: str, dealt_by: str | None = None) -> DataFrame:
     """One row per distinct value of ``columns`` (default: all), with its number of ``copies``.
 
     Most rows have no copy, so combining them ahead of the shuffle would hold a whole input split in
     memory for no gain. So a first pass counts the rows and finds the hot ones. Only those are
     combined first; the others are shuffled as they come, into as many tasks as their number needs.
+
+    Rows that are already ``dealt_by`` one of the columns need neither that pass nor a shuffle. They
+    are counted by sorting on the other columns, and later windows in that order share the sort.
     """
     keys = columns or rows.columns
 
@@ -122,6 +125,8 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
 
     if rows.isStreaming:
         return counted(rows)
+    if dealt_by:
+        return _counted_by_sorting(rows.select(*keys), dealt_by)
     fingerprint = F.xxhash64(*keys)
     total, frequent = value_census(rows.select(fingerprint.alias("row")), "row", HOT_SHARE).first()
     if fits_one_task(total):
@@ -134,6 +139,14 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return counted(rows.where(~is_hot).repartition(tasks, *keys)).union(counted(rows.where(is_hot)))
 
 
+def _counted_by_sorting(rows: DataFrame, group: str) -> DataFrame:
+    """Keep the first row of each run of equal rows, with the run's length as ``copies``."""
+    in_order = Window.partitionBy(group).orderBy(*[name for name in rows.columns if name != group])
+    copies = F.count("*").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return rows.withColumns({"copies": copies, "_first": is_first}).where("_first").drop("_first")
+
+
 def quality_report(
     raw: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame
 ) -> DataFrame:

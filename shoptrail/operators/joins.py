@@ -85,10 +85,16 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     return found.select(F.col("item").alias(column), F.col("count").alias("approx_count"))
 
 
-def value_census(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """One row: the ``total`` of rows with a value, and each ``frequent`` item with its count."""
+def value_census(
+    rows: DataFrame, column: str, share: float, enough: int | None = None
+) -> DataFrame:
+    """One row: the ``total`` of rows with a value, and each ``frequent`` item with its count.
+
+    An item that is counted on ``enough`` rows is frequent even below the ``share``.
+    """
     counters = int(2 / share)
-    frequent = F.filter("top", lambda value: value["count"] >= share * F.col("total"))
+    threshold = F.least(share * F.col("total"), F.lit(enough))
+    frequent = F.filter("top", lambda value: value["count"] >= threshold)
     return (
         rows.where(F.col(column).isNotNull())
         .groupBy(F.pmod(F.xxhash64(column), F.lit(_COUNTER_GROUPS)))

@@ -35,12 +35,14 @@ def with_neighbors(
     keys: Sequence[str],
     order: Sequence[str],
     tasks: int | None = None,
+    whole: bool = False,
     **offsets: int,
 ) -> DataFrame:
     """Add, for each named offset, the ``order`` values of the row that far ahead (or behind).
 
     ``order`` must tell all rows of a key apart. Each new column is a struct, or null where the key
     has no such row. ``tasks`` is the number of partitions to sort in, by default the session's.
+    Keys that are known to have few rows may be sorted ``whole``, which spares the slices.
     """
 
     def dealt(part: DataFrame, *by: Column | str) -> DataFrame:
@@ -53,6 +55,12 @@ def with_neighbors(
         values = [F.lead(column, offset).over(window).alias(column) for column in order]
         return F.when(has_row(offset, window), F.struct(*values))
 
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    if whole:
+        return dealt(rows, *keys).withColumns(
+            {name: row_at(offset, in_key) for name, offset in offsets.items()}
+        )
+
     reach = max(abs(offset) for offset in offsets.values())
     in_slice = Window.partitionBy(*keys, _time_slice(order)).orderBy(*order)
     is_inner = has_row(-reach, in_slice) & has_row(reach, in_slice)
@@ -61,7 +69,6 @@ def with_neighbors(
     # A neighbor that is missing in the slice is near an edge of another slice. So the edge rows
     # alone meet again under the bare key. Both branches read the same shuffle.
     sliced = dealt(rows, *keys, _time_slice(order)).withColumns({**found, "_inner": is_inner})
-    in_key = Window.partitionBy(*keys).orderBy(*order)
     edges = dealt(sliced.where("NOT _inner"), *keys).withColumns(
         {name: F.coalesce(name, row_at(offset, in_key)) for name, offset in offsets.items()}
     )

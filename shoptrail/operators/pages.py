@@ -1,7 +1,7 @@
 """How visitors move between pages. A session's actions are ordered by time, then by page id."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,23 +9,30 @@ from pyspark.sql import functions as F
 from shoptrail.functions.ratios import report_ratio, total_if
 from shoptrail.functions.times import MINUTE, period_number, seconds_between
 from shoptrail.operators.cleaning import count_copies
+from shoptrail.operators.joins import HOT_SHARE, value_census
 from shoptrail.operators.ordering import SLICE_SECONDS, with_neighbors
+from shoptrail.workspace import ROWS_PER_TASK, fits_one_task, materialize, tasks_for
 
 VIEW_ORDER = ("action_time", "page_id")
 LONGEST_DWELL = 30 * MINUTE
 
+# A session with fewer actions adds little to a task, and need not be cut into slices.
+LONG_SESSION = ROWS_PER_TASK // 10
 
-def page_views(actions: DataFrame) -> DataFrame:
+
+def page_views(actions: DataFrame, dealt_by: str | None = None) -> DataFrame:
     """One row per session, second and page, with the number of ``copies`` that it stands for.
 
-    The order cannot tell such actions apart, so they are counted before anything is sorted.
+    The order cannot tell such actions apart, so they are counted before neighbors are looked up.
     """
-    return count_copies(actions, "session_id", *VIEW_ORDER)
+    return count_copies(actions, "session_id", *VIEW_ORDER, dealt_by=dealt_by)
 
 
-def with_adjacent_views(views: DataFrame, **offsets: int) -> DataFrame:
+def with_adjacent_views(
+    views: DataFrame, tasks: int | None = None, whole: bool = False, **offsets: int
+) -> DataFrame:
     """Add the time and page of the views at the named offsets within the session."""
-    return with_neighbors(views, ["session_id"], VIEW_ORDER, **offsets)
+    return with_neighbors(views, ["session_id"], VIEW_ORDER, tasks, whole, **offsets)
 
 
 def page_moves(
@@ -120,6 +127,50 @@ def page_conversion(actions: DataFrame, sessions: DataFrame, flow: Sequence[int]
     )
 
 
+def _count_in_sessions(
+    actions: DataFrame, find: Callable[[DataFrame, int | None, bool], DataFrame], *keys: str
+) -> DataFrame:
+    """The ``session_count`` and ``occurrences``, per ``keys``, of what is found in the sessions.
+
+    ``find(views, tasks, whole)`` gives rows of ``session_id``, ``keys`` and ``occurrences``, and
+    hands its last two arguments on to :func:`with_neighbors`.
+
+    Short sessions are shuffled once, by session, and every step up to the totals runs where they
+    land. A first pass finds the long ones, which are set aside and worked on in slices.
+    """
+    spark, actions = actions.sparkSession, actions.select("session_id", *VIEW_ORDER)
+    occurrences = F.sum("occurrences").alias("occurrences")
+
+    def in_whole_sessions(views: DataFrame) -> DataFrame:
+        # Only one row per session and key keeps its session, to be counted. This sort holds the
+        # task's rows once, where grouping would hold them in two hash tables.
+        is_first = F.row_number().over(Window.partitionBy("session_id", *keys).orderBy(*keys)) == 1
+        found = find(views, None, True)
+        return found.withColumn("session_id", F.when(is_first, F.col("session_id")))
+
+    def totals(found: DataFrame) -> DataFrame:
+        return found.groupBy(*keys).agg(F.count("session_id").alias("session_count"), occurrences)
+
+    fingerprint = F.xxhash64("session_id")
+    sessions = actions.select(fingerprint.alias("session"))
+    total, frequent = value_census(sessions, "session", HOT_SHARE, LONG_SESSION).first()
+    if fits_one_task(total):
+        return totals(in_whole_sessions(page_views(actions)))
+    long_sizes = {session: size for session, size in frequent if size >= LONG_SESSION}
+    is_long, long_rows = fingerprint.isin(list(long_sizes)), sum(long_sizes.values())
+
+    # These tasks sort twice and then group, one step more than usual, so they take fewer rows.
+    short_tasks = tasks_for(spark, (total - long_rows) * 3 // 2)
+    short = actions.where(~is_long).repartition(short_tasks, "session_id")
+    in_short = in_whole_sessions(page_views(short, dealt_by="session_id"))
+    if not long_sizes:
+        return totals(in_short)
+
+    long_views = page_views(materialize(actions.where(is_long)))
+    in_long = find(long_views, tasks_for(spark, long_rows), False)
+    return totals(in_short.unionByName(in_long.groupBy("session_id", *keys).agg(occurrences)))
+
+
 def page_transitions(actions: DataFrame) -> DataFrame:
     """Per pair of pages, its moves, its sessions and its share of the first page's moves."""
     leaving = F.sum("transitions").over(Window.partitionBy("from_page"))
@@ -137,21 +188,24 @@ def page_transitions(actions: DataFrame) -> DataFrame:
 
 def top_page_paths(actions: DataFrame, length: int, k: int) -> DataFrame:
     """The ``k`` paths of ``length`` pages that most sessions take; staying on a page is no step."""
-    stops = (
-        with_adjacent_views(page_views(actions), next=1)
-        .where("NOT next.page_id <=> page_id")
-        .select("session_id", *VIEW_ORDER)
-    )
     ahead = {f"ahead_{offset}": offset for offset in range(1, length)}
     pages = ["page_id", *[f"{name}.page_id" for name in ahead]]
-    return (
-        with_adjacent_views(stops, **ahead)
-        .where(F.col(pages[-1]).isNotNull())
-        .groupBy(F.concat_ws(",", *pages).alias("page_path"))
-        .agg(
-            F.count_distinct("session_id").alias("session_count"),
-            F.count("*").alias("occurrences"),
+    path = F.concat_ws(",", *pages).alias("page_path")
+
+    def paths(views: DataFrame, tasks: int | None, whole: bool) -> DataFrame:
+        stops = (
+            with_adjacent_views(views, tasks, whole, next=1)
+            .where("NOT next.page_id <=> page_id")
+            .select("session_id", *VIEW_ORDER)
+        )
+        return (
+            with_adjacent_views(stops, tasks, whole, **ahead)
+            .where(F.col(pages[-1]).isNotNull())
+            .select("session_id", path, F.lit(1).alias("occurrences"))
         )
+
+    return (
+        _count_in_sessions(actions, paths, "page_path")
         .orderBy(F.desc("session_count"), F.desc("occurrences"), "page_path")
         .limit(k)
     )

@@ -7,12 +7,15 @@ from datetime import timedelta
 import pytest
 
 from shoptrail import workspace
+from shoptrail.operators import pages
 from shoptrail.plans import (
     discovery,
     discovery_sql,
     predictions,
     streams,
     streams_sql,
+    traffic,
+    traffic_sql,
     warehouse,
     warehouse_sql,
 )
@@ -138,3 +141,14 @@ def test_moves_toward_a_payment_are_found_in_small_tasks(
         values = discovery.page_payment_probability(spark, repetitive_shop)
     assert_matches_sql(values, repetitive_shop, discovery_sql.PAGE_PAYMENT_PROBABILITY)
     assert most_rows_held() < 1200
+
+
+@pytest.mark.parametrize("job", ["top_page_paths"])
+def test_a_long_session_is_followed_in_small_tasks(
+    spark, repetitive_shop, most_rows_held, monkeypatch, job
+):
+    monkeypatch.setattr(pages, "LONG_SESSION", 50)
+    crawl = [action("crawler", START + timedelta(seconds=30 * n), page=n % 2) for n in range(4000)]
+    shop = add_rows(repetitive_shop, user_visit_action=crawl)
+    assert_matches_sql(getattr(traffic, job)(spark, shop), shop, getattr(traffic_sql, job.upper()))
+    assert most_rows_held() < 1200
