page_transitions: shuffle short sessions once

Symptom: page_transitions wrote seven times its input to shuffle and read ten times.
Evidence: On 3 million actions (37 MB) it wrote 274 MB and read 370 MB. Every session was shuffled by view (85 MB), by hour (96 MB, read twice), for its edge rows (21 MB) and for the distinct count (67 MB).
Fix: Find and count the moves of short sessions after a single shuffle by session, as page paths do. Long sessions keep the hourly slices, at the price of one more scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 551 -> 384 s, shuffle 3.48 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.69 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 2473 -> 1426 s, shuffle 21.62 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 4.13 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 553 -> 425 s, shuffle 3.48 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.69 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 109 MB.

@@ -40,6 +40,7 @@ def page_moves(
     keys: Sequence[str] = ("session_id",),
     order: Sequence[str] = VIEW_ORDER,
     tasks: int | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Where each action leads: ``moves`` actions go ``from_page`` ``to_page`` at ``action_time``.
 
@@ -50,7 +51,7 @@ def page_moves(
     )
     staying = F.struct(F.col("page_id").alias("to_page"), (F.col("copies") - 1).alias("moves"))
     return (
-        with_neighbors(views, keys, order, tasks, next=1)
+        with_neighbors(views, keys, order, tasks, whole, next=1)
         .select(
             *keys,
             "action_time",
@@ -174,14 +175,17 @@ def _count_in_sessions(
 def page_transitions(actions: DataFrame) -> DataFrame:
     """Per pair of pages, its moves, its sessions and its share of the first page's moves."""
     leaving = F.sum("transitions").over(Window.partitionBy("from_page"))
-    return (
-        page_moves(page_views(actions))
-        .where("to_page IS NOT NULL")
-        .groupBy("from_page", "to_page")
-        .agg(
-            F.sum("moves").alias("transitions"),
-            F.count_distinct("session_id").alias("session_count"),
+
+    def moves(views: DataFrame, tasks: int | None, whole: bool) -> DataFrame:
+        return (
+            page_moves(views, tasks=tasks, whole=whole)
+            .where("to_page IS NOT NULL")
+            .selectExpr("session_id", "from_page", "to_page", "moves AS occurrences")
         )
+
+    return (
+        _count_in_sessions(actions, moves, "from_page", "to_page")
+        .selectExpr("from_page", "to_page", "occurrences AS transitions", "session_count")
         .withColumn("share", F.col("transitions") / leaving)
     )
 

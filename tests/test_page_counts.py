@@ -23,7 +23,7 @@ from tests.support import (
 )
 
 START = utc("2019-09-01 22:00:00")
-JOBS = ["top_page_paths"]
+JOBS = ["top_page_paths", "page_transitions"]
 
 # Sessions are all long, some long and some short, or all short.
 LONG_SESSION_LIMITS = [1, 30, 10**6]
@@ -92,6 +92,21 @@ def test_paths_through_odd_rows(odd_actions, monkeypatch, limit):
     assert_rows(pages.top_page_paths(odd_actions, 4, 100), count_by_hand(odd_actions, paths))
 
 
+@pytest.mark.parametrize("limit", LONG_SESSION_LIMITS)
+def test_transitions_through_odd_rows(odd_actions, monkeypatch, limit):
+    def moves(trail):
+        return [move for move in itertools.pairwise(trail) if move[1] is not None]
+
+    counted, leaving = count_by_hand(odd_actions, moves), Counter()
+    for (source, _), _, count in counted:
+        leaving[source] += count
+    monkeypatch.setattr(pages, "LONG_SESSION", limit)
+    assert_rows(
+        pages.page_transitions(odd_actions),
+        [(*move, count, sessions, count / leaving[move[0]]) for move, sessions, count in counted],
+    )
+
+
 def test_views_are_the_same_when_counted_within_sessions(odd_actions):
     views = pages.page_views(odd_actions.repartition(3, "session_id"), dealt_by="session_id")
     assert_rows(views, rows_of(pages.page_views(odd_actions)))

@@ -143,7 +143,7 @@ def test_moves_toward_a_payment_are_found_in_small_tasks(
     assert most_rows_held() < 1200
 
 
-@pytest.mark.parametrize("job", ["top_page_paths"])
+@pytest.mark.parametrize("job", ["top_page_paths", "page_transitions"])
 def test_a_long_session_is_followed_in_small_tasks(
     spark, repetitive_shop, most_rows_held, monkeypatch, job
 ):
