stream_action_quality: shuffle only row digests, and only once

Symptom: stream_action_quality wrote and read seven times its input in shuffles.
Evidence: On 3 million actions (40 MB with the lookup tables) it shuffled 290 MB: 175 MB of whole rows to count copies, then 109 MB of digests to store them by day.
Fix: Find copies among the digests, dealt into ranges of day and digest, and store them where they land. Repeats are the valid rows less the newly stored digests; the other checks are counted straight from the batch. The stored tables keep their format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 635 s, shuffle 3.22 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 151 -> 111 MB; at 6 GB of input CPU 3520 -> 2893 s, shuffle 24.45 -> 8.23 GB, spill 13.05 -> 0.00 GB, read 4.56 -> 4.62 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 647 -> 614 s, shuffle 3.21 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 151 -> 111 MB.

@@ -108,12 +108,15 @@ def normalize_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def count_copies(rows: DataFrame, *columns: str, dealt_by: str | None = None) -> DataFrame:
+def count_copies(
+    rows: DataFrame, *columns: str, dealt_by: str | None = None, ranged: bool = False
+) -> DataFrame:
     """One row per distinct value of ``columns`` (default: all), with its number of ``copies``.
 
     Most rows have no copy, so combining them ahead of the shuffle would hold a whole input split in
     memory for no gain. So a first pass counts the rows and finds the hot ones. Only those are
     combined first; the others are shuffled as they come, into as many tasks as their number needs.
+    If ``ranged``, each task gets a range of the values, for which Spark reads the rows once more.
 
     Rows that are already ``dealt_by`` one of the columns need neither that pass nor a shuffle. They
     are counted by sorting on the other columns, and later windows in that order share the sort.
@@ -133,10 +136,14 @@ def count_copies(rows: DataFrame, *columns: str, dealt_by: str | None = None) ->
         return counted(rows)
     tasks = tasks_for(rows.sparkSession, total)
     hot = [value["item"] for value in frequent if value["count"] > 1]
+
+    def dealt(part: DataFrame) -> DataFrame:
+        return part.repartitionByRange(tasks, *keys) if ranged else part.repartition(tasks, *keys)
+
     if not hot:
-        return counted(rows.repartition(tasks, *keys))
+        return counted(dealt(rows))
     is_hot = fingerprint.isin(hot)
-    return counted(rows.where(~is_hot).repartition(tasks, *keys)).union(counted(rows.where(is_hot)))
+    return counted(dealt(rows.where(~is_hot))).union(counted(rows.where(is_hot)))
 
 
 def _counted_by_sorting(rows: DataFrame, group: str) -> DataFrame:

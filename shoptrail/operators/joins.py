@@ -49,6 +49,12 @@ def lookup_join(
     return salting.join(salting.spread(facts), lookup, how)
 
 
+def is_small_lookup(lookup: DataFrame) -> bool:
+    """Whether :func:`lookup_join` broadcasts ``lookup``, and so leaves the facts in their tasks."""
+    (size,) = lookup.select(F.sum(_row_bytes(lookup))).first()
+    return fits_broadcast(lookup.sparkSession, size)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and mark them for broadcast if their measured size allows it."""
     rows, measured = materialize_with(rows, bytes=F.sum(_row_bytes(rows)))

@@ -107,15 +107,18 @@ class IncrementalTable:
             rows = self._merge(rows)
         return rows.select(self._schema.names)
 
-    def apply(self, batch: int, changes: DataFrame, tasks: int | None = None) -> DataFrame:
+    def apply(
+        self, batch: int, changes: DataFrame, tasks: int | None = None, in_place: bool = False
+    ) -> DataFrame:
         """Merge in ``changes``, one row per key, unless ``batch`` is already applied.
 
         Returns the batch's rows as stored, for later steps to read without computing them again.
-        With ``tasks``, a clustered table sorts and writes the rows in that many even parts.
+        With ``tasks``, a clustered table sorts and writes the rows in that many even parts. Rows
+        that already lie in ranges of ``cluster_by`` can be written ``in_place``, without a shuffle.
         """
         folder, earlier = _Folder(batch, batch), self._current()
         if self._is_new(batch, earlier):
-            self._write(folder, changes, tasks)
+            self._write(folder, changes, tasks, in_place)
             if len(earlier) >= self._most_folders:
                 # This batch stays apart, because a restart may still have to replay it.
                 self._compact(earlier)
@@ -169,10 +172,13 @@ class IncrementalTable:
         rows = self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
         return rows.withColumn(BATCH, batch.cast("bigint"))
 
-    def _write(self, folder: _Folder, rows: DataFrame, tasks: int | None = None) -> None:
+    def _write(
+        self, folder: _Folder, rows: DataFrame, tasks: int | None = None, in_place: bool = False
+    ) -> None:
         rows, clusters = rows.select(self._schema.names), [_CLUSTER] if self._cluster_by else []
         if clusters:
             rows = rows.withColumn(_CLUSTER, F.col(self._cluster_by))
+        if clusters and not in_place:
             if tasks:
                 rows = rows.repartitionByRange(tasks, _CLUSTER, F.xxhash64(*self._schema.names))
             else:

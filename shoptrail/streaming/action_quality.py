@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import is_day, parse_day
 from shoptrail.operators.cleaning import count_copies, quality_counts, rejection_reason
-from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.joins import is_small_lookup, lookup_join
 from shoptrail.sources.incremental import IncrementalTable, sum_per
 from shoptrail.streaming.lookups import touched_by
 from shoptrail.streaming.run import StreamRun, per_batch
@@ -20,7 +20,8 @@ def daily_quality(
     """Keep the table ``daily_quality``: per ``filed_day``, the ``row_count`` of each check.
 
     A copy of a row is filed under the same day, however late it comes. So the digests of the valid
-    rows are stored by day, and a batch looks for its repeats in its own days only.
+    rows are stored by day, and a batch looks for its repeats in its own days only. The other checks
+    judge each row by itself, so only digests are shuffled to find copies, not the rows.
     """
     date = F.col("date")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
@@ -38,20 +39,26 @@ def daily_quality(
     )
 
     def update(arrived: DataFrame, batch: int) -> None:
-        distinct, measured = materialize_with(
-            count_copies(arrived).withColumns(marks), size=F.count("*")
-        )
-        tasks = tasks_for(distinct.sparkSession, measured["size"])
-        valid = distinct.where(rejection_reason().isNull())
+        marked = arrived.withColumns(marks)
+        if_valid = F.when(rejection_reason().isNull(), F.col("digest"))
+        digests = materialize(marked.select("filed_day", "day", if_valid.alias("digest")))
+        distinct = count_copies(digests.where("digest IS NOT NULL"), "day", "digest", ranged=True)
+        valid, measured = materialize_with(distinct.drop("copies"), size=F.count("*"))
+        tasks = tasks_for(valid.sparkSession, measured["size"])
         known = materialize(seen.read(before=batch, within=valid, only=touched_by(valid, "digest")))
         # A digest stands for one distinct row, which is thus its weight in the joins.
         known = known.select("digest", F.lit(1).alias("known"))
         unseen = lookup_join(valid, known, "digest", "left_anti", weight="known", tasks=tasks)
-        seen.apply(batch, unseen, tasks)
-        marked = lookup_join(distinct, known, "digest", "left", weight="known", tasks=tasks)
-        repeats = F.col("copies") - F.col("known").isNull().cast("int")
-        days = distinct.select("filed_day").distinct()
-        counts.apply(batch, quality_counts(marked, repeats, days, users, products, cities))
+        stored = seen.apply(batch, unseen, tasks, in_place=is_small_lookup(known))
+
+        # Every valid row is a repeat, except for one per digest that this batch has stored.
+        days = digests.select("filed_day").distinct()
+        rows = marked.withColumn("copies", F.lit(1))
+        checks = quality_counts(rows, F.col("copies"), days, users, products, cities)
+        firsts = stored.groupBy(F.col("day").cast("string").alias("filed_day")).agg(
+            F.lit("repeated").alias("check_name"), (-F.count("*")).alias("row_count")
+        )
+        counts.apply(batch, sum_per("filed_day", "check_name")(checks.unionByName(firsts)))
 
     run.execute(daily_quality=per_batch(raw, update))
     return counts.read()
